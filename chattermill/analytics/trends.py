@@ -67,6 +67,22 @@ def top_words_by_reach(
     return _labelled(_leaders(counts, (), "word", size), windows).withColumnRenamed("n", "authors")
 
 
+def commonest_words(messages: DataFrame, size: int, tokeniser: Tokeniser = split_words) -> DataFrame:
+    """The commonest words of all texts: ``position``, ``word``, ``n``, and how many ``lines`` hold each."""
+    words = tokeniser(F.col("text"))
+    lists = F.create_map(F.lit("every"), words, F.lit("once"), F.array_distinct(words))
+    counts = (
+        messages.select(F.explode(lists).alias("counting", "words"))
+        .select("counting", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.expr("count_if(counting = 'every') as n"), F.expr("count_if(counting = 'once') as lines"))
+    )
+    leaders = counts.orderBy(F.desc("n"), "word").limit(size)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("n"), "word", "n", "lines")))
+    entries = leaders.agg(in_order.alias("entries")).select(F.posexplode("entries"))
+    return entries.select((F.col("pos") + 1).alias("position"), "col.word", "col.n", "col.lines")
+
+
 def nest_top_words(ranked: DataFrame) -> DataFrame:
     """Fold the few ranked rows of each ``label_ms`` into one list, ``top_words``, of ``word`` and ``n``."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "word", "n")))

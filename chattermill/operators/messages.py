@@ -100,6 +100,22 @@ def with_status_id(records: DataFrame, text: str) -> DataFrame:
     return parsed.withColumn("status_id", as_declared(F.col("fields.id"), INTEGER)).drop("fields", "json_fault")
 
 
+def with_event_time(records: DataFrame, text: str) -> DataFrame:
+    """Add ``event_ms``, and a ``reason`` where there is no object or it has no ``timestamp_ms``."""
+    stamp = F.col("fields.timestamp_ms")
+    reason = F.coalesce("json_fault", F.when(F.isnull(stamp), NO_TIMESTAMP))
+    parsed = parse_fields(records, text, json_object(timestamp_ms=STRING))
+    return parsed.withColumns({"reason": reason, "event_ms": as_integer(stamp)}).drop("fields", "json_fault")
+
+
+def archived_messages(lines: DataFrame) -> DataFrame:
+    """Add ``status_id``, ``event_ms`` and ``text`` to archive lines; ``text`` is null if a line has none."""
+    parsed = _validate(lines, "line", json_object(id=INTEGER, text=STRING))
+    return parsed.withColumns(
+        {"status_id": as_declared(F.col("fields.id"), INTEGER), "text": as_text(F.col("fields.text"))}
+    ).drop("fields")
+
+
 def valid(messages: DataFrame) -> DataFrame:
     """The parsed messages without a fault. These move event time forward."""
     return messages.where(F.isnull("reason"))

@@ -8,17 +8,18 @@ An archive has two shelves, which one pass writes together::
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermill.functions.columns import ColumnOrName
 from chattermill.functions.text import replace_line_breaks
+from chattermill.sinks.shelves import MESSAGES, QUARANTINE, shelf
 from chattermill.storage import files
-from chattermill.storage.commits import CommitFolder
+from chattermill.storage.commits import Versions
 from chattermill.storage.folders import read_lines, write_lines
 
-MESSAGES, QUARANTINE = "messages", "quarantine"
 BY_MINUTE = ("bucket_name",)
 
 
@@ -29,13 +30,8 @@ def object_on_one_line(payload: ColumnOrName) -> Column:
 
 def shelve(rows: DataFrame, line: Column, evidence: Sequence[str]) -> DataFrame:
     """Set ``shelf`` and ``line``. A row with a ``reason`` is quarantined as an object of its evidence columns."""
-    is_sound = F.isnull("reason")
-    return rows.withColumns(
-        {
-            "shelf": F.when(is_sound, MESSAGES).otherwise(QUARANTINE),
-            "line": F.when(is_sound, line).otherwise(F.to_json(F.struct(*evidence))),
-        }
-    )
+    entry = F.to_json(F.struct(*evidence))
+    return rows.withColumns({"shelf": shelf(), "line": F.when(F.isnull("reason"), line).otherwise(entry)})
 
 
 @dataclass(frozen=True)
@@ -56,18 +52,23 @@ class Archive:
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             # Only the stream's own log tells which files are finished. It also spares listing any folder.
             return self.lines().where(F.col(top).between(first, last))
-        shelf = f"{self.path}/shelf={MESSAGES}"
-        names = [name for name in files.names_in(self.spark, shelf) if first <= name.removeprefix(f"{top}=") <= last]
-        return self._shelf(MESSAGES, [f"{shelf}/{name}" for name in names])
+        parent = f"{self.path}/shelf={MESSAGES}"
+        nearby = files.names_in(self.spark, parent, f"{top}={commonprefix([first, last])}")
+        names = [name for name in nearby if first <= name.removeprefix(f"{top}=") <= last]
+        return self._shelf(MESSAGES, [f"{parent}/{name}" for name in names])
 
     def quarantined(self, evidence_schema: str) -> DataFrame:
         """What was set aside: the folder values and the fields of the given schema."""
         entries = self._shelf(QUARANTINE, [self.path]).withColumn("entry", F.from_json("line", evidence_schema))
         return entries.select(*self.folders, "entry.*")
 
-    def _shelf(self, shelf: str, paths: Sequence[str]) -> DataFrame:
+    def both_shelves(self) -> DataFrame:
+        """Every line with its ``shelf``, in the form that ``write_archive`` takes."""
+        return read_lines(self.spark, self.path, ["shelf", *self.folders], [self.path])
+
+    def _shelf(self, name: str, paths: Sequence[str]) -> DataFrame:
         lines = read_lines(self.spark, self.path, ["shelf", *self.folders], paths)
-        return lines.where(F.col("shelf") == shelf).drop("shelf")
+        return lines.where(F.col("shelf") == name).drop("shelf")
 
 
 def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUTE) -> Archive:
@@ -79,12 +80,11 @@ def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUT
     if "shelf" not in lines.columns:
         lines = lines.withColumn("shelf", F.lit(MESSAGES))
     single_lines = lines.withColumn("line", replace_line_breaks("line", "\t"))
-    versions = CommitFolder(lines.sparkSession, root)
-    path = versions.replace(lambda pending: write_lines(single_lines, pending, ["shelf", *folders]))
+    path = Versions(lines.sparkSession, root).add(lambda pending: write_lines(single_lines, pending, ["shelf", *folders]))
     return Archive(lines.sparkSession, path, folders)
 
 
 def open_archive(spark: SparkSession, root: str, folders: Sequence[str] = BY_MINUTE) -> Archive:
     """The newest version that ``write_archive`` left below ``root``, or else the archive at that very path."""
-    versions = CommitFolder(spark, root).current()
+    versions = Versions(spark, root).paths()
     return Archive(spark, versions[-1] if versions else root, folders)

@@ -23,11 +23,8 @@ class BatchLog:
 
     def entry(self, label: str) -> dict[str, Any]:
         """The entry of a batch that was logged."""
-        path = self._commits.find(label)
-        if path is None:
-            raise FileNotFoundError(f"{self._commits.root} has no entry for {label}")
-        return json.loads(files.read_text(self._spark, f"{path}/entry.json"))
+        return json.loads(files.read_text(self._spark, f"{self._commits.root}/{label}/entry.json"))
 
     def read(self, schema: str) -> DataFrame:
         """All entries."""
-        return self._spark.read.schema(schema).json(self._commits.current())
+        return self._commits.read(schema, "json")

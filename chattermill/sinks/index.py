@@ -5,6 +5,7 @@ writing a window again replaces its documents. Both kinds take and return *count
 ``window_start_ms``, ``lang`` and ``doc_count``.
 """
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,19 @@ from pyspark.sql import functions as F
 from chattermill.functions.formats import stats_document_fields, stats_document_id
 from chattermill.settings import Settings
 from chattermill.sinks.keyed_table import KeyedTable
-from chattermill.storage.commits import CommitFolder, commit_number
 
-DOCUMENT_SCHEMA = "count bigint, lang string, `window-start` bigint"
+_STORED_SCHEMA = "count bigint, lang string, `window-start` bigint, written_ns bigint"
 
 
 class FolderIndex:
     """An index kept as files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.documents = KeyedTable(CommitFolder(spark, path), DOCUMENT_SCHEMA, _last_written)
+        self.documents = KeyedTable(spark, path, _STORED_SCHEMA, _last_written)
 
     def upsert(self, counts: DataFrame, label: str | None = None) -> None:
         """Write one document for each count."""
-        self.documents.upsert(counts.select(*stats_document_fields()), label)
+        self.documents.upsert(counts.select(*stats_document_fields(), F.lit(time.time_ns()).alias("written_ns")), label)
 
     def read(self) -> DataFrame:
         """The counts as they are now; later writes do not change the result."""
@@ -68,8 +68,9 @@ def stats_index(spark: SparkSession, settings: Settings) -> Index:
 
 
 def _last_written(documents: DataFrame) -> DataFrame:
-    latest = documents.groupBy("lang", "window-start").agg(F.max_by("count", commit_number()).alias("count"))
-    return latest.select("count", "lang", "window-start")
+    return documents.groupBy("lang", "window-start").agg(
+        F.max_by("count", "written_ns").alias("count"), F.max("written_ns").alias("written_ns")
+    )
 
 
 def _as_counts(documents: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chattermill.storage.commits import CommitFolder
+from chattermill.storage.commits import CommitFolder, Versions
 
 
 @dataclass(frozen=True)
@@ -16,23 +16,30 @@ class KeyedTable:
     stored rows to one for each key, in the same ``schema``.
     """
 
-    commits: CommitFolder
+    spark: SparkSession
+    path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Merge rows, at most one for each key, into the table. A label takes effect only once."""
-        self.commits.add(rows.write.parquet, label)
+        """Merge rows into the table. A label takes effect only once, also across a compaction."""
+        versions = self._versions()
+        if not (label and any(version.has(label) for version in versions[:-1])):
+            versions[-1].add(rows.write.parquet, label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not change the result."""
-        stored = self.commits.read(self.schema)
-        return self.merge(stored) if len(self.commits.current()) > 1 else stored
+        return self.merge(self._versions()[-1].read(self.schema))
 
     def compact(self) -> list[str]:
-        """Store the merged table as one commit, and return the folders that are no longer read.
+        """Store the merged rows in place of all batches, and return the folders that are no longer read.
 
         No other writer may be at work meanwhile.
         """
-        self.commits.replace(self.read().write.parquet)
-        return self.commits.superseded()
+        merged, superseded = self.read(), self._versions()
+        Versions(self.spark, self.path).add(lambda path: merged.write.parquet(f"{path}/compacted"))
+        return [version.root for version in superseded]
+
+    def _versions(self) -> list[CommitFolder]:
+        paths = [f"{self.path}/original", *Versions(self.spark, self.path).paths()]
+        return [CommitFolder(self.spark, path) for path in paths]

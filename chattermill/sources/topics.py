@@ -4,6 +4,7 @@ Both deliver records in the layout of the ``topic_records`` table, and both publ
 ``record_id`` (the message key, which may be null) and ``payload``.
 """
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from chattermill.storage.commits import CommitFolder
 
 _RECORD_SCHEMA = SCHEMAS["topic_records"]
 # monotonically_increasing_id keeps the row number within a task below this.
-_OFFSETS_PER_COMMIT = 1 << 33
+_ROWS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -37,16 +38,14 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """The records published so far."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+        return CommitFolder(self.spark, self.path).read(_RECORD_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish messages. Each task writes one partition, whose offsets jump from batch to batch."""
-        first_offset = CommitFolder(self.spark, self.path).last_number() * _OFFSETS_PER_COMMIT
+        """Publish messages. Each task writes one partition, whose offsets jump ahead from batch to batch."""
         records = messages.select(
             F.col("record_id").cast("bigint"),
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (first_offset + F.monotonically_increasing_id() % _OFFSETS_PER_COMMIT).alias("log_offset"),
+            (time.time_ns() + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("log_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
         )

@@ -1,84 +1,69 @@
-"""All-or-nothing, repeatable writes into a folder, without overwriting or deleting anything."""
+"""All-or-nothing, repeatable writes into a folder, without overwriting or deleting anything.
+
+Each write goes to a hidden sub-folder that is then renamed, so readers see all of it or none.
+This needs an atomic rename, as streaming checkpoints do.
+"""
 
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.storage import files
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(.+)")
-_FULL = "full"
+Writer = Callable[[str], None]
+"""Writes something to the path that it is given."""
+
+_VERSION = "version-"
 
 
 @dataclass(frozen=True)
 class CommitFolder:
-    """A folder that grows by numbered sub-folders, named ``0000000007-<label>``.
-
-    Each is written under a hidden name and then renamed, so readers see all of it or none. This
-    needs one writer at a time and an atomic rename, as streaming checkpoints do.
-    """
+    """A folder that grows by one sub-folder for each batch."""
 
     spark: SparkSession
     root: str
 
-    def add(self, write: Callable[[str], None], label: str | None = None) -> str:
-        """Commit what ``write(path)`` writes, and return where it is.
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label is committed."""
+        return files.exists(self.spark, f"{self.root}/{label}")
 
-        A label that is already committed is not written again, which makes a repeated batch harmless.
-        """
+    def add(self, write: Writer, label: str | None = None) -> None:
+        """Commit a batch. A label that is already there is not written again, so a repeated batch is harmless."""
         label = label or uuid.uuid4().hex
-        return self.find(label) or self._commit(write, label)
-
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Commit a full copy that takes the place of everything before it, and return where it is."""
-        return self._commit(write, _FULL)
-
-    def find(self, label: str) -> str | None:
-        """Where the commit with this label is, if there is one."""
-        return next((self._path(commit) for commit in self._commits() if commit[2] == label), None)
+        if not self.has(label):
+            _commit(self.spark, self.root, label, write)
 
-    def last_number(self) -> int:
-        """The number of the newest commit; 0 if there is none."""
-        return max((int(commit[1]) for commit in self._commits()), default=0)
+    def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
+        """The rows of all batches so far. Later batches do not change the result."""
+        # The batches are named one by one, because Spark takes any two scans of one folder to be the same.
+        paths = [f"{self.root}/{label}" for label in files.names_in(self.spark, self.root)]
+        return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True)
 
-    def current(self) -> list[str]:
-        """The commits that make up the content, oldest first: the last full copy and all after it."""
-        commits = self._commits()
-        return [self._path(commit) for commit in commits[_last_full(commits) :]]
 
-    def superseded(self) -> list[str]:
-        """The commits that a full copy has replaced. They are left for the owner's retention policy."""
-        commits = self._commits()
-        return [self._path(commit) for commit in commits[: _last_full(commits)]]
-
-    def read(self, schema: str) -> DataFrame:
-        """The Parquet rows of the current commits. Later commits do not change the result."""
-        return self.spark.read.schema(schema).parquet(*self.current())
-
-    def _commits(self) -> list[re.Match]:
-        matches = map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, self.root))
-        return [match for match in matches if match]
+@dataclass(frozen=True)
+class Versions:
+    """A folder of numbered whole copies, of which readers take the newest.
 
-    def _path(self, commit: re.Match) -> str:
-        return f"{self.root}/{commit[0]}"
+    Older ones stay for readers that are still at work, until their owner removes them.
+    """
 
-    def _commit(self, write: Callable[[str], None], label: str) -> str:
-        pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
-        write(pending)
-        target = f"{self.root}/{self.last_number() + 1:010d}-{label}"
-        files.rename(self.spark, pending, target)
-        return target
+    spark: SparkSession
+    root: str
 
+    def paths(self) -> list[str]:
+        """Where the versions are, oldest first."""
+        return [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root, _VERSION)]
 
-def commit_number() -> Column:
-    """The number of the commit that a row of ``CommitFolder.read`` comes from."""
-    commit_and_file = F.substring_index(F.col("_metadata.file_path"), "/", -2)
-    return F.substring_index(commit_and_file, "-", 1).cast("bigint")
+    def add(self, write: Writer) -> str:
+        """Commit a new version and return where it is."""
+        number = max((int(path.rpartition("-")[2]) for path in self.paths()), default=0) + 1
+        return _commit(self.spark, self.root, f"{_VERSION}{number:06d}", write)
 
 
-def _last_full(commits: list[re.Match]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit[2] == _FULL), default=0)
+def _commit(spark: SparkSession, root: str, name: str, write: Writer) -> str:
+    pending = f"{root}/_pending-{uuid.uuid4().hex}"
+    write(pending)
+    files.rename(spark, pending, f"{root}/{name}")
+    return f"{root}/{name}"

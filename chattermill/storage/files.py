@@ -1,7 +1,11 @@
 """Folder operations through Hadoop's FileSystem, so that a path means what it means to Spark."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def locate(spark: SparkSession, path: str):
     """The JVM ``FileSystem`` and ``Path`` objects for a path."""
@@ -22,16 +26,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides; none if it is missing."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    hadoop = spark._jvm.org.apache.hadoop
-    # Joined inside the JVM: one call in all instead of several for each entry.
-    paths = hadoop.util.StringUtils.join("\n", hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
-    names = (path.rpartition("/")[2] for path in paths.split("\n"))
-    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with a prefix, without those that Spark hides."""
+    system, pattern = locate(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{prefix}") + "*")
+    names = (entry.getPath().getName() for entry in system.globStatus(pattern))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -11,15 +11,24 @@ from chattermill.session import cores, scoped_conf
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
-def write_foldered(rows: DataFrame, path: str, folders: Sequence[str], file_format: str = "parquet") -> None:
-    """Write to a new path. Rebalancing gives a small folder one file and splits a hot one over many tasks."""
+def _write_foldered(rows: DataFrame, path: str, folders: Sequence[str], file_format: str) -> None:
+    """Rebalancing gives a small folder one file and splits a hot one over many tasks."""
     with scoped_conf(rows.sparkSession, _WRITE_ON_ALL_CORES):
         rows.hint("rebalance", *folders).write.partitionBy(*folders).format(file_format).save(path)
 
 
+def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a new Parquet table, divided by the given columns, and return a scan of it."""
+    if folders:
+        _write_foldered(rows, path, folders, "parquet")
+    else:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Write the column ``line``, which must hold no line break, as text files."""
-    write_foldered(rows.select(*folders, "line"), path, folders, "text")
+    """Write the column ``line``, which must hold no line break, as text files in a new path."""
+    _write_foldered(rows.select(*folders, "line"), path, folders, "text")
 
 
 def read_lines(spark: SparkSession, root: str, folders: Sequence[str], paths: Sequence[str]) -> DataFrame:

@@ -72,7 +72,7 @@ class LosslessCountsJob:
         self.topic = message_topic(spark, settings)
         self.run = Run.resume(spark, settings, "lossless-counts")
         folder = settings.folder(self.run.job, self.run.name)
-        self.counts = KeyedTable(CommitFolder(spark, f"{folder}/counts"), _COUNTS_SCHEMA, _add_up)
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, _add_up)
         self._too_late = CommitFolder(spark, f"{folder}/too-late")
         self._clock = BatchLog(spark, f"{folder}/clock")
 

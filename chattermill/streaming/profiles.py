@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattermill.settings import Settings
 from chattermill.sinks.keyed_table import KeyedTable
-from chattermill.storage.commits import CommitFolder
 from chattermill.streaming.control import Run
 
 JOB = "profiles"
@@ -19,7 +18,7 @@ _SCHEMA = """
 
 def profile_table(spark: SparkSession, settings: Settings) -> KeyedTable:
     """The table, with one row for each ``user_id``."""
-    return KeyedTable(CommitFolder(spark, settings.folder(JOB)), _SCHEMA, newest_profiles)
+    return KeyedTable(spark, settings.folder(JOB), _SCHEMA, newest_profiles)
 
 
 def start_profile_upserts(statuses: DataFrame, settings: Settings, drain: bool = False) -> StreamingQuery:
