@@ -127,7 +127,7 @@ def field_census(records: DataFrame) -> DataFrame:
     fields = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("object").outer()))
     return (
         fields.where(F.isnotnull("key"))
-        .groupBy("scope", F.col("key").alias("field"), json_kind(F.col("value")).alias("kind"))
+        .groupBy("scope", F.col("key").alias("field"), json_kind("value").alias("kind"))
         .agg(F.count("*").alias("records"), F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"))
     )
 

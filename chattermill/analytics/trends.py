@@ -26,14 +26,14 @@ ENTITY_WINDOWS = SlidingWindows(5 * MINUTE_MS, MINUTE_MS)
 
 def words_of(messages: DataFrame, tokeniser: Tokeniser = split_words) -> DataFrame:
     """Repeat each message for each ``word`` of its text."""
-    return messages.withColumn("word", F.explode(tokeniser(F.col("text")))).drop("text")
+    return messages.select("*", _each_word(tokeniser)).drop("text")
 
 
 def word_counts(
     messages: DataFrame, windows: SlidingWindows = WORD_WINDOWS, tokeniser: Tokeniser = split_words
 ) -> DataFrame:
     """The occurrences ``n`` of every ``word`` in every window."""
-    return window_counts(words_of(messages, tokeniser), ["word"], windows)
+    return window_counts(messages, [_each_word(tokeniser)], windows)
 
 
 def top_words(
@@ -50,7 +50,7 @@ def top_words(
     Each value of the ``per`` columns gets its own list. ``missed`` says how many of its earliest
     windows a message came too late for.
     """
-    counts = window_counts(words_of(messages, tokeniser), [*per, "word"], windows, missed)
+    counts = window_counts(messages, [*per, _each_word(tokeniser)], windows, missed)
     return _labelled(_leaders(counts, per, "word", size), windows)
 
 
@@ -62,8 +62,7 @@ def top_words_by_reach(
     size: int = TOP_SIZE,
 ) -> DataFrame:
     """Like ``top_words``, but by the number of different ``user_id`` values, as ``authors``."""
-    words = words_of(messages.where(F.isnotnull("user_id")), tokeniser)
-    counts = window_distinct_counts(words, ["word"], "user_id", windows)
+    counts = window_distinct_counts(messages.where(F.isnotnull("user_id")), [_each_word(tokeniser)], "user_id", windows)
     return _labelled(_leaders(counts, (), "word", size), windows).withColumnRenamed("n", "authors")
 
 
@@ -131,6 +130,10 @@ def top_entities(statuses: DataFrame, windows: SlidingWindows = ENTITY_WINDOWS,
     return _leaders(window_counts(uses, ["kind", "item"], windows), ["kind"], "item", size)
 
 
+def _each_word(tokeniser: Tokeniser) -> Column:
+    return F.explode(tokeniser(F.col("text"))).alias("word")
+
+
 def _leaders(counts: DataFrame, per: Sequence[str], item: str, size: int) -> DataFrame:
     ranked = top_per_group(counts, ["window_start_ms", *per], [F.desc("n"), item], size)
     return ranked.select("window_start_ms", *per, "position", item, "n")

@@ -1,4 +1,7 @@
-"""Reading single JSON values held as VARIANT, where SQL null means absent and JSON null is a value."""
+"""Reading single JSON values held as VARIANT, where SQL null means absent and JSON null is a value.
+
+Each function takes the name of a column or of a field inside one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,27 +11,38 @@ _PLAIN_FRACTION = r"\A\s*[+-]?\d+\.\d*\s*\z"
 _WITH_EXPONENT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d{1,3}\s*\z"
 
 
-def json_kind(value: Column) -> Column:
-    """One of null, string, number, boolean, object and array; SQL null for an absent value."""
-    first = F.left(F.to_json(value), F.lit(1))
-    kinds = {"n": "null", '"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
-    by_first = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_first, first), F.lit("number")))
+def json_kind(value: str) -> Column:
+    """One of null, string, number, boolean, object and array, for a value that is present."""
+    # Objects are told by a cast, because their schema would be worked out for all that is inside.
+    return F.expr(f"""
+        CASE WHEN is_variant_null({value}) THEN 'null'
+             WHEN try_cast({value} AS struct<any: variant>) IS NOT NULL THEN 'object'
+             ELSE coalesce(
+                 try_element_at(map('STR', 'string', 'BOO', 'boolean', 'ARR', 'array'),
+                                left(schema_of_variant({value}), 3)),
+                 'number')
+        END""")
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> Column:
     """A scalar as printed, JSON null as ``null``, a container as the empty string; absent stays null."""
-    is_container = F.left(F.schema_of_variant(value), F.lit(5)).isin("OBJEC", "ARRAY")
-    return F.when(F.is_variant_null(value), "null").when(is_container, "").otherwise(value.cast("string"))
+    return F.expr(f"""
+        CASE WHEN is_variant_null({value}) THEN 'null'
+             WHEN substring_index(schema_of_variant({value}), '<', 1) IN ('OBJECT', 'ARRAY') THEN ''
+             ELSE string({value})
+        END""")
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> Column:
     """A number or numeric string truncated toward zero; 0 for anything else or beyond 64 bits."""
-    printed = value.cast("string")
-    truncated = F.when(
-        printed.rlike(_PLAIN_FRACTION), F.substring_index(printed, ".", 1).try_cast("bigint")
-    ).when(printed.rlike(_WITH_EXPONENT), printed.try_cast("decimal(38,18)").try_cast("bigint"))
-    return F.coalesce(printed.try_cast("bigint"), truncated, F.lit(0))
+    printed = f"string({value})"
+    return F.expr(f"""
+        coalesce(
+            try_cast({printed} AS bigint),
+            CASE WHEN {printed} RLIKE r'{_PLAIN_FRACTION}' THEN try_cast(substring_index({printed}, '.', 1) AS bigint)
+                 WHEN {printed} RLIKE r'{_WITH_EXPONENT}' THEN try_cast(try_cast({printed} AS decimal(38, 18)) AS bigint)
+            END,
+            0)""")
 
 
 def with_variant_leaves(declared: DataType) -> DataType:
@@ -40,15 +54,19 @@ def with_variant_leaves(declared: DataType) -> DataType:
     return VariantType()
 
 
-def as_declared(value: Column, declared: DataType) -> Column:
+def as_declared(value: str, declared: DataType) -> Column:
     """Turn a value of type ``with_variant_leaves(declared)`` into the declared type, coercing nothing.
 
     Leaves may be STRING, BIGINT or BOOLEAN. One of another JSON type becomes null on its own.
     """
+    return F.expr(_declared_sql(value, declared))
+
+
+def _declared_sql(value: str, declared: DataType) -> str:
     if isinstance(declared, StructType):
-        fields = [as_declared(value[field.name], field.dataType).alias(field.name) for field in declared]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        fields = [f"'{field.name}', {_declared_sql(f'{value}.`{field.name}`', field.dataType)}" for field in declared]
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda item: as_declared(item, declared.elementType))
-    type_name = declared.simpleString()
-    return F.when(F.schema_of_variant(value) == type_name.upper(), value.cast(type_name))
+        return f"transform({value}, item -> {_declared_sql('item', declared.elementType)})"
+    type_name = declared.simpleString().upper()
+    return f"if(schema_of_variant({value}) = '{type_name}', cast({value} AS {type_name}), NULL)"

@@ -32,7 +32,7 @@ def normalized_terms(text: ColumnOrName) -> Column:
 
 def utf16_length(text: ColumnOrName) -> Column:
     """The length in UTF-16 units, in which a character above U+FFFF counts twice."""
-    return F.length(text).cast("bigint") + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+    return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("bigint")
 
 
 def replace_line_breaks(text: ColumnOrName, replacement: str) -> Column:

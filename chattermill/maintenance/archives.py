@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.functions.times import minute_name
-from chattermill.operators.json_objects import parse_fields
-from chattermill.operators.messages import (
-    INTEGER,
-    counted,
-    json_object,
-    parse_messages,
-    with_event_time,
-    with_status_id,
-)
+from chattermill.operators.json_objects import MALFORMED, NOT_OBJECT
+from chattermill.operators.messages import NO_TEXT, archived_messages, counted, parse_messages, with_status_id
 from chattermill.sinks.archive import Archive, object_on_one_line, shelve, write_archive
 from chattermill.storage.scratch import materialize
 
@@ -37,7 +30,7 @@ def backfill(records: DataFrame, root: str, languages: Sequence[str]) -> Archive
 def inventory(archive: Archive) -> DataFrame:
     """Each folder's number of ``lines`` and their least and greatest event time."""
     return (
-        with_event_time(archive.lines(), "line")
+        archived_messages(archive.lines())
         .groupBy(*archive.folders)
         .agg(F.count("*").alias("lines"), F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"))
     )
@@ -48,7 +41,8 @@ def compact_hourly(lines: DataFrame, root: str) -> Archive:
 
     Torn lines are quarantined, once for each hour, with the number of ``times`` they occurred.
     """
-    checked = parse_fields(lines, "line", json_object(id=INTEGER)).withColumnRenamed("json_fault", "reason")
+    reason = F.col("reason")
+    checked = archived_messages(lines).withColumn("reason", F.when(reason.isin(MALFORMED, NOT_OBJECT), reason))
     # Lines begin alike, so sorting them is slow unless a hash comes first in the key.
     copies = checked.groupBy(F.xxhash64("line"), "line", "reason", F.when(F.isnotnull("reason"), _hour_name()))
     earliest = copies.agg(F.min(_hour_name()).alias("hour_name"), F.count("*").alias("times"))
@@ -86,8 +80,9 @@ def refiling_report(lines: DataFrame, refiled: Archive) -> DataFrame:
 
 def purge(archive: Archive, status_ids: DataFrame, root: str) -> Archive:
     """Write the archive again without any line whose top-level ``id`` is among the ``status_id`` values."""
-    lines = with_status_id(archive.both_shelves(), "line")
-    return write_archive(lines.join(materialize(status_ids), "status_id", "left_anti"), root, archive.folders)
+    lines = archive.both_shelves()
+    kept = with_status_id(lines, "line").join(materialize(status_ids), "status_id", "left_anti")
+    return write_archive(kept, root, lines.drop("shelf", "file_name", "line").columns)
 
 
 def purge_report(before: Archive, after: Archive) -> DataFrame:
@@ -106,8 +101,8 @@ def _hour_name() -> Column:
 
 
 def _with_event_bucket(lines: DataFrame) -> DataFrame:
-    event_bucket = F.when(F.isnull("reason"), minute_name("event_ms"))
-    return with_event_time(lines, "line").withColumn("event_bucket", event_bucket)
+    dated = archived_messages(lines).withColumn("reason", F.nullif("reason", F.lit(NO_TEXT)))
+    return dated.withColumn("event_bucket", F.when(F.isnull("reason"), minute_name("event_ms")))
 
 
 def _sums_by(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -41,5 +41,5 @@ def deleted_ids(feed: DataFrame) -> DataFrame:
     # The key is either written out or has one of its letters escaped; other lines need no parsing.
     line = F.col("line")
     candidates = feed.where(line.contains('"delete"') | line.contains("\\u006") | line.contains("\\u0074"))
-    status_id = as_declared(F.col("fields.delete.status.id"), INTEGER).alias("status_id")
+    status_id = as_declared("fields.delete.status.id", INTEGER).alias("status_id")
     return parse_fields(candidates, "line", notice).select(status_id).dropna().distinct()

@@ -10,6 +10,8 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
 _MISFIT = "_misfit_text"
+# The parser takes such a scalar only if white space follows, but whatever follows a value is ignored here.
+_BARE_SCALAR = r"\A[ \t\r\n]*(true|false|null|-?\d)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,9 +51,12 @@ def parse_fields(rows: DataFrame, text: str, wanted: StructType) -> DataFrame:
     shape = with_variant_leaves(wanted)
     with_misfit = StructType([*shape, StructField(_MISFIT, StringType())])
     skimmed = evaluate_once(rows, "_skimmed", F.from_json(text, with_misfit, _STRICT_JSON))
-    misfit = F.col(f"_skimmed.{_MISFIT}")
-    fits = F.isnotnull("_skimmed") & F.isnull(misfit)
+    whole = parse_whole(skimmed, F.col(f"_skimmed.{_MISFIT}"), "_whole")
+    fits = F.expr(f"_skimmed IS NOT NULL AND _skimmed.{_MISFIT} IS NULL")
     fields = F.when(fits, F.col("_skimmed").dropFields(_MISFIT)).otherwise(F.col("_whole").try_cast(shape))
-    fault = F.when(F.isnull("fields"), F.when(F.isnull("_whole"), MALFORMED).otherwise(NOT_OBJECT))
-    parsed = evaluate_once(parse_whole(skimmed, misfit, "_whole"), "fields", fields)
-    return parsed.withColumn("json_fault", fault).drop("_skimmed", "_whole")
+    fault = F.expr(f"""
+        CASE WHEN fields IS NOT NULL THEN NULL
+             WHEN _whole IS NOT NULL OR _skimmed.{_MISFIT} RLIKE r'{_BARE_SCALAR}' THEN '{NOT_OBJECT}'
+             ELSE '{MALFORMED}'
+        END""")
+    return evaluate_once(whole, "fields", fields).withColumn("json_fault", fault).drop("_skimmed", "_whole")

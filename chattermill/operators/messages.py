@@ -5,7 +5,7 @@ A message is *valid* if it is a JSON object with ``timestamp_ms`` and ``text``.
 ``lang`` is the detected language and plays no part in that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
@@ -57,16 +57,19 @@ MESSAGE_SCHEMA = json_object(
 )
 
 
-def _validate(records: DataFrame, text: str, wanted: StructType) -> DataFrame:
-    parsed = parse_fields(records, text, StructType([*wanted, StructField("timestamp_ms", STRING)]))
-    stamp = F.col("fields.timestamp_ms")
-    lacking = F.when(F.isnull(stamp), NO_TIMESTAMP).when(F.isnull("fields.text"), NO_TEXT)
-    return parsed.withColumns(
-        {"reason": F.coalesce("json_fault", lacking), "event_ms": as_integer(stamp)}
-    ).drop("json_fault")
+def _validate(records: DataFrame, column: str, wanted: StructType, **added: Column) -> DataFrame:
+    """Add ``reason``, ``event_ms`` and the given columns, which may read the ``wanted`` keys from ``fields``."""
+    parsed = parse_fields(records, column, StructType([*wanted, StructField("timestamp_ms", STRING)]))
+    reason = F.expr(f"""
+        CASE WHEN json_fault IS NOT NULL THEN json_fault
+             WHEN fields.timestamp_ms IS NULL THEN '{NO_TIMESTAMP}'
+             WHEN fields.text IS NULL THEN '{NO_TEXT}'
+        END""")
+    columns = {"reason": reason, "event_ms": as_integer("fields.timestamp_ms"), **added}
+    return parsed.withColumns(columns).drop("fields", "json_fault")
 
 
-def parse_messages(records: DataFrame, text: str = "payload") -> DataFrame:
+def parse_messages(records: DataFrame, column: str = "payload") -> DataFrame:
     """Keep every record and add what the jobs need from its JSON text.
 
     - ``reason``: why the message is not valid, or null
@@ -74,11 +77,14 @@ def parse_messages(records: DataFrame, text: str = "payload") -> DataFrame:
     - ``text`` and ``lang`` (``user.lang``): as read by ``as_text``, and null only if absent
     - ``lang_is_null``: whether ``user.lang`` is JSON null rather than the string ``null``
     """
-    parsed = _validate(records, text, json_object(text=STRING, user=json_object(lang=STRING)))
-    lang = F.col("fields.user.lang")
-    return parsed.withColumns(
-        {"text": as_text(F.col("fields.text")), "lang": as_text(lang), "lang_is_null": F.is_variant_null(lang)}
-    ).drop("fields")
+    return _validate(
+        records,
+        column,
+        json_object(text=STRING, user=json_object(lang=STRING)),
+        text=as_text("fields.text"),
+        lang=as_text("fields.user.lang"),
+        lang_is_null=F.is_variant_null("fields.user.lang"),
+    )
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -86,34 +92,20 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     ``message`` follows ``MESSAGE_SCHEMA``. A field of another JSON type is null and harms no other.
     """
-    return (
-        _validate(records, "payload", MESSAGE_SCHEMA)
-        .withColumn("message", as_declared(F.col("fields"), MESSAGE_SCHEMA))
-        .withColumn("created_ms", parse_created_at("message.created_at"))
-        .drop("fields")
-    )
-
-
-def with_status_id(records: DataFrame, text: str) -> DataFrame:
-    """Add ``status_id``: the top-level ``id`` if it is a 64-bit JSON integer, else null."""
-    parsed = parse_fields(records, text, json_object(id=INTEGER))
-    return parsed.withColumn("status_id", as_declared(F.col("fields.id"), INTEGER)).drop("fields", "json_fault")
+    decoded = _validate(records, "payload", MESSAGE_SCHEMA, message=as_declared("fields", MESSAGE_SCHEMA))
+    return decoded.withColumn("created_ms", parse_created_at("message.created_at"))
 
 
-def with_event_time(records: DataFrame, text: str) -> DataFrame:
-    """Add ``event_ms``, and a ``reason`` where there is no object or it has no ``timestamp_ms``."""
-    stamp = F.col("fields.timestamp_ms")
-    reason = F.coalesce("json_fault", F.when(F.isnull(stamp), NO_TIMESTAMP))
-    parsed = parse_fields(records, text, json_object(timestamp_ms=STRING))
-    return parsed.withColumns({"reason": reason, "event_ms": as_integer(stamp)}).drop("fields", "json_fault")
+def archived_messages(lines: DataFrame) -> DataFrame:
+    """Add ``reason``, ``event_ms``, ``status_id`` and ``text`` to archive lines; ``text`` is null only if absent."""
+    wanted = json_object(id=INTEGER, text=STRING)
+    return _validate(lines, "line", wanted, status_id=as_declared("fields.id", INTEGER), text=as_text("fields.text"))
 
 
-def archived_messages(lines: DataFrame) -> DataFrame:
-    """Add ``status_id``, ``event_ms`` and ``text`` to archive lines; ``text`` is null if a line has none."""
-    parsed = _validate(lines, "line", json_object(id=INTEGER, text=STRING))
-    return parsed.withColumns(
-        {"status_id": as_declared(F.col("fields.id"), INTEGER), "text": as_text(F.col("fields.text"))}
-    ).drop("fields")
+def with_status_id(records: DataFrame, column: str) -> DataFrame:
+    """Add ``status_id``: the top-level ``id`` if it is a 64-bit JSON integer, else null."""
+    parsed = parse_fields(records, column, json_object(id=INTEGER))
+    return parsed.withColumn("status_id", as_declared("fields.id", INTEGER)).drop("fields", "json_fault")
 
 
 def valid(messages: DataFrame) -> DataFrame:

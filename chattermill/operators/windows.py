@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chattermill.functions.columns import ColumnOrName, column
 from chattermill.functions.times import MINUTE_MS, SECOND_MS, floor_to
 
-_WINDOWS_PER_MASK = 16
+_WINDOWS_PER_MASK = 12
 _REACHES_PER_BLOCK = 32
 
 
@@ -60,57 +60,59 @@ WORD_WINDOWS = SlidingWindows(MINUTE_MS, 10 * SECOND_MS)
 
 
 def window_counts(
-    events: DataFrame, keys: Sequence[str], windows: SlidingWindows, missed: Column | None = None
+    events: DataFrame, keys: Sequence[ColumnOrName], windows: SlidingWindows, missed: Column | None = None
 ) -> DataFrame:
     """Count rows by their ``event_ms``: one row of ``window_start_ms``, keys and ``n``.
 
-    ``missed`` says how many of its earliest windows a row stays out of. Rows are first counted per
-    pane, which takes the weight off hot keys, and only those counts are copied to their windows,
-    after the last shuffle.
+    One key may be a generator, such as the words of a text. ``missed`` says how many of its earliest
+    windows a row stays out of.
+
+    A row is not copied for each of its windows. They travel as the bits of a mask, and a key has one
+    row of counters for each block of consecutive windows, which is unfolded after the only shuffle.
     """
-    pane = windows.last_start("event_ms")
     if windows.panes == 1 and missed is None:
-        return events.groupBy(pane.alias("window_start_ms"), *keys).agg(F.count("*").alias("n"))
-    reach = F.lit(windows.panes) if missed is None else windows.panes - missed
-    panes = events.groupBy(pane.alias("pane_ms"), reach.alias("reach"), *keys).agg(F.count("*").alias("n"))
-    return (
-        panes.repartition(*keys)
-        .withColumn("back", F.explode(F.lit(list(range(windows.panes)))))
-        .where(F.col("back") < F.col("reach"))
-        .groupBy((F.col("pane_ms") - F.col("back").cast("bigint") * windows.slide_ms).alias("window_start_ms"), *keys)
-        .agg(F.sum("n").alias("n"))
-    )
+        keyed = events.select(windows.last_start("event_ms").alias("window_start_ms"), *keys)
+        return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("n"))
+    return _count_bits(_with_masks(events, keys, windows, missed), windows)
 
 
 def window_distinct_counts(
-    events: DataFrame, keys: Sequence[str], member: str, windows: SlidingWindows
+    events: DataFrame, keys: Sequence[ColumnOrName], member: str, windows: SlidingWindows
 ) -> DataFrame:
-    """Count the different values of ``member`` exactly: ``window_start_ms``, keys and ``n``.
+    """Like ``window_counts``, but ``n`` is the exact number of different values of ``member``."""
+    masked = _with_masks(events, [*keys, member], windows, None)
+    merged = masked.groupBy(*masked.drop("mask").columns).agg(F.bit_or("mask").alias("mask"))
+    return _count_bits(merged.drop(member), windows)
 
-    The windows in which a member occurs travel as the bits of an integer, one integer for each
-    block of consecutive windows. Merging those removes repeats without a row per window and member.
-    """
-    block_ms = _WINDOWS_PER_MASK * windows.slide_ms
-    first, last = windows.first_start("event_ms"), windows.last_start("event_ms")
-    blocks = F.sequence(floor_to(first, block_ms), floor_to(last, block_ms), F.lit(block_ms))
 
-    def bit_of(start: Column) -> Column:
-        return ((start - F.col("block_ms")) / windows.slide_ms).cast("int")
-
-    spans = events.withColumn("block_ms", F.explode(blocks)).withColumns(
-        {"low": F.greatest(bit_of(first), F.lit(0)), "high": F.least(bit_of(last), F.lit(_WINDOWS_PER_MASK - 1))}
-    )
-    masks = spans.groupBy("block_ms", *keys, member).agg(
-        F.bit_or(F.expr("shiftleft(2, high) - shiftleft(1, low)")).alias("mask")
-    )
-    members = masks.groupBy("block_ms", *keys).agg(
-        F.array(*[F.sum(F.getbit("mask", F.lit(bit))) for bit in range(_WINDOWS_PER_MASK)]).alias("counts")
+def _with_masks(
+    events: DataFrame, keys: Sequence[ColumnOrName], windows: SlidingWindows, missed: Column | None
+) -> DataFrame:
+    """The keys of each row, for each ``block_ms`` that it reaches, with a ``mask`` of its windows there."""
+    slide_ms, block_ms = windows.slide_ms, _WINDOWS_PER_MASK * windows.slide_ms
+    first = windows.first_start("event_ms")
+    if missed is not None:
+        first += missed.cast("bigint") * slide_ms
+    blocks = F.sequence(floor_to("first_ms", block_ms), floor_to("last_ms", block_ms), F.lit(block_ms))
+    low_bit = f"int(greatest((first_ms - block_ms) div {slide_ms}, 0))"
+    high_bit = f"int(least((last_ms - block_ms) div {slide_ms}, {_WINDOWS_PER_MASK - 1}))"
+    return (
+        events.withColumns({"first_ms": first, "last_ms": windows.last_start("event_ms")})
+        .withColumn("block_ms", F.explode(F.when(F.expr("first_ms <= last_ms"), blocks)))
+        .withColumn("mask", F.expr(f"shiftleft(2, {high_bit}) - shiftleft(1, {low_bit})"))
+        .select("block_ms", "mask", *keys)
     )
-    start = F.col("block_ms") + F.col("bit").cast("bigint") * windows.slide_ms
+
+
+def _count_bits(masked: DataFrame, windows: SlidingWindows) -> DataFrame:
+    keys = masked.drop("block_ms", "mask").columns
+    counters = ", ".join(f"sum(shiftright(mask, {bit}) & 1)" for bit in range(_WINDOWS_PER_MASK))
     return (
-        members.select("block_ms", *keys, F.posexplode("counts").alias("bit", "n"))
-        .where(F.col("n") > 0)
-        .select(start.alias("window_start_ms"), *keys, "n")
+        masked.groupBy("block_ms", *keys)
+        .agg(F.expr(f"array({counters}) AS counters"))
+        .select("block_ms", *keys, F.posexplode("counters").alias("bit", "n"))
+        .where("n > 0")
+        .select(F.expr(f"block_ms + bigint(bit) * {windows.slide_ms} AS window_start_ms"), *keys, "n")
     )
 
 
@@ -126,10 +128,12 @@ def trailing_sums(
     block_size = reach * _REACHES_PER_BLOCK
     own, reached = floor_to(position, block_size), floor_to(F.col(position) + reach, block_size)
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    sums = {
-        name: F.coalesce(F.sum(value).over(in_block.rangeBetween(-farthest, -nearest)), F.lit(0))
-        for name, (nearest, farthest) in spans.items()
-    }
+
+    def sum_until(distance: int) -> Column:
+        return F.coalesce(F.sum(value).over(in_block.rangeBetween(Window.unboundedPreceding, -distance)), F.lit(0))
+
+    # Spark adds up a sliding frame anew for every row, but carries a growing one forward.
+    sums = {name: sum_until(nearest) - sum_until(farthest + 1) for name, (nearest, farthest) in spans.items()}
     return (
         rows.withColumn("_block", F.explode(F.array_distinct(F.array(own, reached))))
         .withColumns(sums)

@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermill.plans import accounts, archives, feed, main_job, stats_index, streams, topic, trends, watermarks
+from chattermill.plans import (
+    accounts,
+    archives,
+    feed,
+    main_job,
+    predictions,
+    stats_index,
+    streams,
+    topic,
+    trends,
+    watermarks,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (feed, main_job, streams, topic, watermarks, stats_index, archives, trends, accounts)
+_MODULES = (feed, main_job, streams, topic, watermarks, stats_index, archives, trends, accounts, predictions)
 
 
 def all_queries() -> dict[str, Query]:

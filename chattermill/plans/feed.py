@@ -25,7 +25,7 @@ def ingest_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Run the ingest job in several batches and sum up the lines, bytes and rates that it logged."""
-    with in_batches(spark, data_dir, TABLE, ["line_id"], batches) as (path, batch_files):
+    with in_batches(read_table(spark, data_dir, TABLE), batches) as (path, batch_files):
         feed = {"feed.path": path, "feed.format": "parquet", "batch.max.files": batch_files, "source.partitions": ""}
         return run_ingest(spark, write_job_properties(spark, data_dir, TABLE, feed), drain=True).totals()
 

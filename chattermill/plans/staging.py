@@ -5,10 +5,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermill.session import cores
+from chattermill.session import cores, local_heap_bytes
 from chattermill.settings import Settings, load_settings
 from chattermill.sources.playback import write_for_playback
 from chattermill.sources.tables import leaves_cores_idle, read_table, table_path
@@ -20,18 +20,22 @@ STOP_AT = datetime(2025, 4, 1, tzinfo=UTC)
 """The arrival time at which, by default, a job that is run in two parts stops."""
 
 _STORED_BYTES_PER_STATE_PARTITION = 64 << 20
+# A table that is taken in one batch has all its windows open at once. On the heap that
+# state is up to 40 times the table's stored size, and it should leave half the heap free.
+_HEAP_PER_STORED_BYTE = 80
 
 
 def write_job_properties(spark: SparkSession, data_dir: str, table: str, chosen: Mapping[str, object]) -> str:
     """Write a properties file, with a new work folder and sizes that suit the table, and return its path."""
-    source = table_path(data_dir, table)
+    stored_bytes = files.size_of(spark, table_path(data_dir, table))
     work_dir = new_folder(spark, "job")
     properties = {
         "topic": "statuses",
         "wc-topic": "top-words",
         "work.dir": work_dir,
-        "state.partitions": max(cores(spark), math.ceil(files.size_of(spark, source) / _STORED_BYTES_PER_STATE_PARTITION)),
-        "source.partitions": cores(spark) if leaves_cores_idle(spark, source) else "",
+        "source.partitions": cores(spark) if leaves_cores_idle(spark, stored_bytes) else "",
+        "state.partitions": max(cores(spark), math.ceil(stored_bytes / _STORED_BYTES_PER_STATE_PARTITION)),
+        "state.store": "heap" if stored_bytes * _HEAP_PER_STORED_BYTE < local_heap_bytes(spark) else "rocksdb",
         **chosen,
     }
     path = f"{work_dir}/job.properties"
@@ -56,11 +60,7 @@ def deliveries(spark: SparkSession, data_dir: str, stop_at: datetime, **chosen:
 
 
 @contextmanager
-def in_batches(
-    spark: SparkSession, data_dir: str, table: str, order: Sequence[str], batches: int
-) -> Iterator[tuple[str, int]]:
-    """Copy a table for the length of a block, and give the copy's path and the number of files in a batch."""
-    with temporary_folder(spark, "playback") as folder:
-        path = f"{folder}/{table}"
-        stored_bytes = files.size_of(spark, table_path(data_dir, table))
-        yield path, write_for_playback(read_table(spark, data_dir, table), path, order, batches, stored_bytes)
+def in_batches(rows: DataFrame, batches: int, order: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
+    """Store rows for playback for the length of a block; gives their path and the number of files in a batch."""
+    with temporary_folder(rows.sparkSession, "playback") as folder:
+        yield f"{folder}/rows", write_for_playback(rows, f"{folder}/rows", batches, order)

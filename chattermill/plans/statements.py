@@ -14,8 +14,14 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 def all_statements() -> dict[str, str]:
     """The complete statement of every query that has one, by the query's name."""
+    return {name: complete(select) for name, select in _read_all(_FOLDER).items()}
+
+
+def complete(select: str) -> str:
+    """A SELECT together with the shared expressions that it reads."""
     shared = _read_all(_FOLDER / "shared")
-    return {name: _with_shared(select, shared) for name, select in _read_all(_FOLDER).items()}
+    definitions = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in _needed(select, shared)]
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{select})" if definitions else select
 
 
 def _read_all(folder: Traversable) -> dict[str, str]:
@@ -23,11 +29,6 @@ def _read_all(folder: Traversable) -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
-def _with_shared(select: str, shared: dict[str, str]) -> str:
-    definitions = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in _needed(select, shared)]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{select})" if definitions else select
-
-
 def _needed(select: str, shared: dict[str, str]) -> list[str]:
     """The shared expressions that a SELECT reads, each after those that it reads itself."""
     direct = [name for name in _SOURCE.findall(select) if name in shared]

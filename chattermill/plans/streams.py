@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chattermill.plans.staging import STOP_AT, deliveries, in_batches, job_settings
 from chattermill.settings import STATS
 from chattermill.sinks.index import stats_index
-from chattermill.sources.tables import SCHEMAS, stream_parquet, table_path
+from chattermill.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
@@ -16,7 +16,8 @@ from chattermill.streaming.profiles import profile_table, start_profile_upserts
 
 def stream_lang_counts_live(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Play the topic back in arrival order, batch by batch, and return the language counts of the closed windows."""
-    with in_batches(spark, data_dir, "topic_records", ["appended_at", "record_id"], batches) as (path, batch_files):
+    records = read_table(spark, data_dir, "topic_records")
+    with in_batches(records, batches, ["appended_at", "record_id"]) as (path, batch_files):
         chosen = {"topic.path": path, "batch.max.files": batch_files, "source.partitions": "", "outputs": STATS}
         job = EtlJob(spark, job_settings(spark, data_dir, "topic_records", chosen))
         wait_for(job.start_windows(drain=True))
@@ -52,6 +53,8 @@ def stream_dedupe_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_author_profile_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Stream the statuses in several batches into the table of each account's newest profile, and return it."""
     settings = job_settings(spark, data_dir, "statuses", {})
-    with in_batches(spark, data_dir, "statuses", ["status_id"], batches) as (path, batch_files):
-        wait_for(start_profile_upserts(stream_parquet(spark, path, SCHEMAS["statuses"], batch_files), settings, True))
+    stored = read_table(spark, data_dir, "statuses").select("status_id", "user_id", "timestamp_ms", "author")
+    with in_batches(stored, batches) as (path, batch_files):
+        statuses = stream_parquet(spark, path, SCHEMAS["statuses"], batch_files)
+        wait_for(start_profile_upserts(statuses, settings, drain=True))
     return profile_table(spark, settings).read()

@@ -8,12 +8,7 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "chattermill") -> SparkSession:
     """A session for the command line; master, memory and partitions come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -21,6 +16,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def local_heap_bytes(spark: SparkSession) -> int:
+    """The heap that all tasks share if they run on one machine; 0 on a cluster."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if runs_on_one_machine(spark) else 0
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the application runs at once."""
     return spark.sparkContext.defaultParallelism

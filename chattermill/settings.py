@@ -86,7 +86,7 @@ class Settings:
     batch_records: int | None = _setting("batch.max.records", None, _at_least(1))
     source_partitions: int | None = _setting("source.partitions", None, _at_least(1))
     state_partitions: int | None = _setting("state.partitions", None, _at_least(1))
-    state_store: str | None = _setting("state.store", None, _one_of("heap", "rocksdb"))
+    state_store: str = _setting("state.store", "rocksdb", _one_of("heap", "rocksdb"))
 
     connector_options: Mapping[str, str] = dataclasses.field(default_factory=dict)
 

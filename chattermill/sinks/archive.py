@@ -85,6 +85,6 @@ def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUT
 
 
 def open_archive(spark: SparkSession, root: str, folders: Sequence[str] = BY_MINUTE) -> Archive:
-    """The newest version that ``write_archive`` left below ``root``, or else the archive at that very path."""
-    versions = Versions(spark, root).paths()
-    return Archive(spark, versions[-1] if versions else root, folders)
+    """The archive at ``root``, or the newest of the versions or the main job's runs below it."""
+    names = [name for name in files.names_in(spark, root) if not name.startswith("shelf=")]
+    return Archive(spark, f"{root}/{names[-1]}" if names else root, folders)

@@ -45,3 +45,9 @@ def stream_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     else:
         feed = stream_parquet(spark, path, SCHEMAS["feed_lines"], settings.batch_files)
     return feed.repartition(settings.source_partitions) if settings.source_partitions else feed
+
+
+def read_feed(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Every ``line`` of that feed so far."""
+    reader, path = spark.read.option("recursiveFileLookup", "true"), settings.require("feed_path")
+    return reader.text(path).toDF("line") if settings.feed_format == "text" else reader.parquet(path).select("line")

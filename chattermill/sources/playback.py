@@ -4,26 +4,36 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.functions.times import SECOND_MS
 from chattermill.session import cores
 from chattermill.storage import files
 
-_STORED_BYTES_PER_FILE = 32 << 20
+_FEWEST_ROWS_PER_FILE = 1000
+_MOST_ROWS_PER_FILE = 250_000
 
 
-def write_for_playback(rows: DataFrame, path: str, order: Sequence[str], batches: int, stored_bytes: int) -> int:
-    """Write the rows, unchanged, as Parquet files that a stream takes in the given order.
+def write_for_playback(rows: DataFrame, path: str, batches: int, order: Sequence[str] = ()) -> int:
+    """Write the rows, unchanged, as Parquet files, which a stream takes in ``order`` if one is given.
 
     Returns how many files a batch may take so that there are at least ``batches`` batches, or as
-    many as the rows allow. ``stored_bytes`` is the size of the rows' table and sets the file count.
+    many as the rows allow.
     """
     spark = rows.sparkSession
-    files_per_batch = max(cores(spark), math.ceil(stored_bytes / batches / _STORED_BYTES_PER_FILE))
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(path)
+    batch_rows = max(1, rows.count() // batches)
+    batch_files = max(min(cores(spark), batch_rows // _FEWEST_ROWS_PER_FILE), math.ceil(batch_rows / _MOST_ROWS_PER_FILE))
+    if order:
+        rows.repartitionByRange(batches * batch_files, *order).write.parquet(path)
+        _date_in_order(spark, path)
+    else:
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
+    return batch_files
+
+
+def _date_in_order(spark: SparkSession, path: str) -> None:
+    """A stream takes the oldest file first, so date the files by the number of the task that wrote each."""
     names = sorted(files.names_in(spark, path), key=lambda name: int(name.split("-")[1]))
     now_ms = int(time.time()) * SECOND_MS
-    for age, name in enumerate(reversed(names)):
-        files.set_modified(spark, f"{path}/{name}", now_ms - age)
-    return max(1, len(names) // batches)
+    for age_ms, name in enumerate(reversed(names)):
+        files.set_modified(spark, f"{path}/{name}", now_ms - age_ms)

@@ -46,14 +46,14 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Only a table of a few megabytes is ever shuffled for this.
     """
     table = read_table(spark, data_dir, name)
-    if leaves_cores_idle(spark, table_path(data_dir, name)):
+    if leaves_cores_idle(spark, files.size_of(spark, table_path(data_dir, name))):
         return table.repartition(cores(spark), table.columns[0])
     return table
 
 
-def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether the files at a path are too small to give most cores a scan task."""
-    return files.size_of(spark, path) < cores(spark) * _BYTES_PER_BUSY_CORE
+def leaves_cores_idle(spark: SparkSession, stored_bytes: int) -> bool:
+    """Whether files of this size are too small to give most cores a scan task."""
+    return stored_bytes < cores(spark) * _BYTES_PER_BUSY_CORE
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from chattermill.storage.commits import CommitFolder
 _RECORD_SCHEMA = SCHEMAS["topic_records"]
 # monotonically_increasing_id keeps the row number within a task below this.
 _ROWS_PER_TASK = 1 << 33
+# Small row groups let several tasks parse one file, and payloads hardly ever repeat.
+_PAYLOAD_FILES = {"parquet.block.row.count.limit": 10_000, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class FolderTopic:
 
     def restore(self, records: DataFrame, label: str | None = None) -> None:
         """Put stored records on the topic under their own positions and arrival times."""
-        CommitFolder(self.spark, self.path).add(records.write.parquet, label)
+        writer = records.write.options(**_PAYLOAD_FILES)
+        CommitFolder(self.spark, self.path).add(writer.parquet, label)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path is reached through the operating system rather than a distributed store."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = locate(spark, path)

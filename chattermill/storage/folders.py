@@ -32,13 +32,17 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
 
 
 def read_lines(spark: SparkSession, root: str, folders: Sequence[str], paths: Sequence[str]) -> DataFrame:
-    """The folder values, ``file_name`` and ``line`` of all text files in the given paths below a root."""
+    """The folder values, ``file_name`` and ``line`` of all text files in the given paths below a root.
+
+    ``folders`` names the folder columns in case there is no file to tell them.
+    """
     discovery = {
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
     with scoped_conf(spark, discovery):
         lines = spark.read.option("basePath", root).text(list(paths), lineSep="\n")
-    # Spark writes the empty string as a null folder, and finds no folder columns where there are no files.
-    values = [F.coalesce(name, F.lit("")) if name in lines.columns else F.lit("") for name in folders]
-    return lines.select(*values, "_metadata.file_name", "value").toDF(*folders, "file_name", "line")
+    # Spark writes the empty string as a null folder.
+    found = [f"coalesce(`{name}`, '') AS `{name}`" for name in lines.columns[1:]]
+    values = found or [f"'' AS `{name}`" for name in folders]
+    return lines.selectExpr(*values, "_metadata.file_name", "value AS line")

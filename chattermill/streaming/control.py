@@ -1,22 +1,38 @@
 """Starting, resuming and waiting for streaming queries."""
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chattermill.session import scoped_conf
 from chattermill.settings import Settings
 from chattermill.storage import files
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+_STORE = "spark.sql.streaming.stateStore"
 _STATE_STORES = {
-    "heap": f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider",
-    "rocksdb": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "heap": {f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"},
+    "rocksdb": {
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows for the progress report would cost a read for every write.
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    },
+}
+# A local disk renames atomically and Hadoop keeps checksums on it. Spark's general ways of getting
+# both start several processes for every file there, which takes longer than a small batch.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _POLL_SECONDS = 1
+_RESULTS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -68,14 +84,28 @@ class Run:
 
     def _query_conf(self) -> dict[str, str]:
         # Without a batch after the last data, windows that the data has closed would stay unpublished.
-        conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+        conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "true", **_STATE_STORES[self.settings.state_store]}
+        if files.is_local(self.spark, self.settings.work_dir):
+            conf.update(_LOCAL_CHECKPOINTS)
         if self.settings.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
-        if self.settings.state_store:
-            conf["spark.sql.streaming.stateStore.providerClass"] = _STATE_STORES[self.settings.state_store]
         return conf
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for the length of a block, so that several outputs share one pass over it."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def in_few_tasks(results: DataFrame, size: int) -> DataFrame:
+    """Cached results of a known size in no more tasks than they need, so that a small batch is one write."""
+    return results.coalesce(math.ceil(size / _RESULTS_PER_TASK))
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     running: Sequence[StreamingQuery] = queries

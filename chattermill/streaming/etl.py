@@ -34,8 +34,8 @@ from chattermill.sinks.archive import Archive, object_on_one_line, shelve
 from chattermill.sinks.index import stats_index
 from chattermill.sources.topics import message_topic, words_topic
 from chattermill.storage import files
-from chattermill.streaming.control import Run, wait_for
-from chattermill.streaming.event_time import count_by_window, in_windows, is_in_last_pane, with_watermark
+from chattermill.streaming.control import Run, cached, in_few_tasks, wait_for
+from chattermill.streaming.event_time import count_by_window, in_windows, with_watermark
 
 JOB = "etl"
 
@@ -64,14 +64,13 @@ class EtlJob:
 
     def start(self, drain: bool = False) -> list[StreamingQuery]:
         """Start the job's queries. With ``drain`` they end once they have caught up with the topic."""
-        queries = [self.start_archive(drain)]
-        if {STATS, WORDS} & set(self.settings.outputs):
-            try:
-                queries.append(self.start_windows(drain))
-            except Exception:
-                queries[0].stop()
-                raise
-        return queries
+        queries = [self.start_windows(drain)] if {STATS, WORDS} & set(self.settings.outputs) else []
+        try:
+            return [*queries, self.start_archive(drain)]
+        except Exception:
+            for query in queries:
+                query.stop()
+            raise
 
     def drain(self) -> "EtlJob":
         """Process everything that is on the topic, then stop completely."""
@@ -80,7 +79,7 @@ class EtlJob:
 
     def quarantined(self) -> DataFrame:
         """The records that this run has set aside, with their positions and reasons."""
-        return self.archive.quarantined(DEAD_LETTER_SCHEMA)
+        return self.archive.quarantined(DEAD_LETTER_SCHEMA).select(*DEAD_LETTER_COLUMNS)
 
     def start_archive(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that files archived messages, however late, and invalid records."""
@@ -117,26 +116,30 @@ class EtlJob:
         languages = ["lang"] if STATS in self.settings.outputs else []
         words = F.coalesce(self.tokeniser(F.col("text")), F.array()) if self.words_topic else F.array()
         items = F.when(F.isnotnull("lang"), F.concat(F.array(*languages), words))
-        occurrences = messages.select("event_ms", "event_time", F.posexplode(items).alias("place", "item"))
-        windowed = in_windows(occurrences.withColumn("is_word", F.col("place") >= len(languages)), self.windows)
-        return count_by_window(windowed.where(F.col("is_word") | is_in_last_pane(self.windows)), ["is_word", "item"])
+        # With an inner explode, Spark would drop the messages without items in front of the watermark.
+        occurrences = (
+            in_windows(messages.withColumn("items", items), self.windows)
+            .select("*", F.posexplode_outer("items").alias("place", "item"))
+            .withColumn("is_word", F.col("place") >= len(languages))
+            .where(F.isnotnull("item"))
+            .where(F.col("is_word") | (F.col("event_ms") >= self.windows.label("window_start_ms")))
+        )
+        return count_by_window(occurrences, ["is_word", "item"])
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
+        label = self.run.label(batch_id)
         # Each language is a ranking of its own, so one pass keeps all of them and only the top words.
-        ranking = ["window_start_ms", F.when(~F.col("is_word"), F.col("item"))]
+        ranking = ["window_start_ms", F.expr("if(is_word, NULL, item)")]
         ranked = top_per_group(counts, ranking, [F.desc("n"), "item"], self.settings.top_size)
-        results = ranked.withColumn("label_ms", self.windows.label("window_start_ms")).persist()
-        try:
-            words, languages = results.agg(F.count_if("is_word"), F.count_if(~F.col("is_word"))).first()
+        with cached(ranked.withColumn("label_ms", self.windows.label("window_start_ms"))) as results:
+            words, languages = results.selectExpr("count_if(is_word)", "count_if(NOT is_word)").first()
             if languages:
-                documents = results.where("not is_word").select("label_ms", "item", "n")
-                self.index.upsert(documents.toDF("window_start_ms", "lang", "doc_count"), self.run.label(batch_id))
+                documents = in_few_tasks(results.where("NOT is_word"), languages).select("label_ms", "item", "n")
+                self.index.upsert(documents.toDF("window_start_ms", "lang", "doc_count"), label)
             if words:
-                lists = nest_top_words(results.where("is_word").withColumnRenamed("item", "word"))
-                messages = lists.select("label_ms", top_words_message("label_ms", "top_words"))
-                self.words_topic.publish(messages.toDF("record_id", "payload"), self.run.label(batch_id))
-        finally:
-            results.unpersist()
+                lists = nest_top_words(in_few_tasks(results.where("is_word"), words).withColumnRenamed("item", "word"))
+                messages = lists.orderBy("label_ms").select("label_ms", top_words_message("label_ms", "top_words"))
+                self.words_topic.publish(messages.toDF("record_id", "payload"), label)
 
 
 def run_etl(spark: SparkSession, properties_path: str, *, replay: bool = False, drain: bool = False) -> EtlJob:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.functions.times import CALENDAR_END_MS, CALENDAR_START_MS, clamp
@@ -20,16 +20,12 @@ def with_watermark(events: DataFrame, delay_ms: int) -> DataFrame:
 
 
 def in_windows(events: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Repeat each watermarked row for each ``window`` that holds it."""
+    """Repeat each watermarked row for each ``window`` that holds it, and add that window's ``window_start_ms``."""
     size, slide = f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds"
-    # Zero unless the event lies before the epoch; it moves the window back to where it belongs.
-    shift = windows.last_start(clamp("event_ms", CALENDAR_START_MS, 1)) - windows.last_start(F.lit(1))
-    return events.withColumn("shift_ms", shift).withColumn("window", F.window("event_time", size, slide))
-
-
-def is_in_last_pane(windows: SlidingWindows) -> Column:
-    """Whether a row of ``in_windows`` lies in the last pane of its window."""
-    return F.unix_millis("window.end") - F.unix_millis("event_time") <= windows.slide_ms
+    # The window's own start, moved back by whole windows for an event that lies before the epoch.
+    event_ms = clamp("event_ms", CALENDAR_START_MS, CALENDAR_END_MS)
+    start_ms = event_ms - F.pmod(event_ms - F.unix_millis("window.start"), F.lit(windows.size_ms))
+    return events.withColumn("window", F.window("event_time", size, slide)).withColumn("window_start_ms", start_ms)
 
 
 def count_by_window(windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,5 +33,4 @@ def count_by_window(windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The state is one counter for each key of an open window, and is dropped when the window closes.
     """
-    counts = windowed.groupBy("window", "shift_ms", *keys).agg(F.count("*").alias("n"))
-    return counts.select((F.unix_millis("window.start") + F.col("shift_ms")).alias("window_start_ms"), *keys, "n")
+    return windowed.groupBy("window", "window_start_ms", *keys).agg(F.count("*").alias("n")).drop("window")

@@ -15,7 +15,7 @@ from chattermill.sinks.batch_log import BatchLog
 from chattermill.sources.feed import stream_feed
 from chattermill.sources.topics import message_topic
 from chattermill.storage.commits import CommitFolder
-from chattermill.streaming.control import Run, wait_for
+from chattermill.streaming.control import Run, cached, wait_for
 
 logger = logging.getLogger(__name__)
 
@@ -100,8 +100,7 @@ class IngestJob:
         began = time.perf_counter()
         label = self.run.label(batch_id)
         kept_size = F.when(is_kept(), F.octet_length("line"))
-        lines.persist()
-        try:
+        with cached(lines):
             figures = lines.agg(
                 F.count("*").alias("lines"),
                 F.count_if(is_kept()).alias("kept"),
@@ -113,8 +112,6 @@ class IngestJob:
                 self.topic.publish(lines.where(is_kept()).select("line_id", "line").toDF("record_id", "payload"), label)
             if figures.quarantined:
                 self._quarantine.add(lines.where(is_broken()).withColumnRenamed("kind", "reason").write.parquet, label)
-        finally:
-            lines.unpersist()
         seconds = time.perf_counter() - began
         timing = {"seconds": seconds, "kept_per_s": figures.kept / seconds}
         self._log.record(label, {"run": self.run.name, "batch_id": batch_id, **figures.asDict(), **timing})

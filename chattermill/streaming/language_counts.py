@@ -12,7 +12,7 @@ from chattermill.sinks.index import stats_index
 from chattermill.sinks.keyed_table import KeyedTable
 from chattermill.sources.topics import message_topic
 from chattermill.storage.commits import CommitFolder
-from chattermill.streaming.control import Run
+from chattermill.streaming.control import Run, cached, in_few_tasks
 from chattermill.streaming.event_time import count_by_window, in_windows, with_watermark
 
 _COUNTS_SCHEMA = "window_start_ms bigint, lang string, doc_count bigint"
@@ -46,12 +46,9 @@ def _count_into_index(messages: DataFrame, run: Run, output_mode: str, drain: bo
 
     def upsert(counts: DataFrame, batch_id: int) -> None:
         # Counted first, because a batch must update its state even if the index has it already.
-        documents = counts.where(F.isnotnull("lang")).withColumnRenamed("n", "doc_count").persist()
-        try:
-            if documents.count():
-                index.upsert(documents, run.label(batch_id))
-        finally:
-            documents.unpersist()
+        with cached(counts.where(F.isnotnull("lang")).withColumnRenamed("n", "doc_count")) as documents:
+            if size := documents.count():
+                index.upsert(in_few_tasks(documents, size), run.label(batch_id))
 
     # Messages without a language stay in until the sink. Spark would move an earlier filter in
     # front of the watermark, which they must advance like any other.
@@ -98,15 +95,13 @@ class LosslessCountsJob:
             watermark.alias("watermark_ms"),
             F.when(is_late, F.col("payload")).alias("payload"),
             is_late.alias("is_late"),
-        ).persist()
-        try:
+        )
+        with cached(divided):
             newest_after, late = divided.agg(F.greatest(F.max("event_ms"), newest), F.count_if("is_late")).first()
             in_time = divided.where("lang is not null and not is_late").withColumn("doc_count", F.lit(1))
             self.counts.upsert(_add_up(in_time), label)
             if late:
-                self._too_late.add(divided.where("is_late").drop("is_late").write.parquet, label)
-        finally:
-            divided.unpersist()
+                self._too_late.add(in_few_tasks(divided.where("is_late").drop("is_late"), late).write.parquet, label)
         self._clock.record(label, {"newest_ms": newest_after})
 
 

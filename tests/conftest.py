@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_rows, write_tables
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -11,7 +13,9 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, so that any dependence on the zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -30,3 +34,15 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder of the sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A folder of small tables full of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
