@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chattermill.storage.scratch import materialize, materialize_measured
 
 _JUMPS_PER_WRITE = 3
-_SPREADS_PER_WRITE = 5
+_SPREADS_PER_WRITE = 4
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -155,8 +155,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     for done in range(0, iterations, _SPREADS_PER_WRITE):
         ages = range(done + 1, min(done + _SPREADS_PER_WRITE, iterations) + 1)
         chain = [spreads[-1].where(F.col("age") == done)]
-        for age in ages:
-            chain.append(_spread(chain[-1], shares, age))
+        for _ in ages:
+            chain.append(_spread(chain[-1], shares))
         table, measured = materialize_measured(
             _union(chain[1:]), **{f"age_{age}": F.sum(F.when(F.col("age") == age, F.col("mass"))) for age in ages}
         )
@@ -168,9 +168,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.join(nodes.select("node", "weight_in"), "node")
 
 
-def _spread(masses: DataFrame, shares: DataFrame, age: int) -> DataFrame:
-    received = shares.join(masses, "node").groupBy("target").agg(F.expr("sum(mass * share) as mass"))
-    return received.select(F.col("target").alias("node"), F.lit(age).alias("age"), "mass")
+def _spread(masses: DataFrame, shares: DataFrame) -> DataFrame:
+    passed_on = shares.join(masses, "node").selectExpr("target AS node", "age + 1 AS age", "mass * share AS mass")
+    return passed_on.groupBy("node", "age").agg(F.sum("mass").alias("mass"))
 
 
 def _even_amounts_by_age(totals: list[float]) -> list[float]:

@@ -49,11 +49,15 @@ def trending_words_to_topic(spark: SparkSession, data_dir: str, stop_at: datetim
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
-    """Stop the main job and resume it; the size of each output at the stop (delivery 1) and at the end (2)."""
-    sizes = {}
+    """Stop the main job and resume it; the size of each output at the stop (delivery 1) and at the end (2).
+
+    The end is measured after one more restart, without new records, which must change nothing.
+    """
     for delivery, settings in enumerate(deliveries(spark, data_dir, stop_at), start=1):
-        sizes[delivery] = _output_sizes(EtlJob(spark, settings).drain())
-    return _stacked("delivery", sizes)
+        job = EtlJob(spark, settings).drain()
+        if delivery == 1:
+            at_stop = _output_sizes(job)
+    return _stacked("delivery", {1: at_stop, 2: _output_sizes(EtlJob(spark, settings).drain())})
 
 
 def etl_replay_from_start(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:

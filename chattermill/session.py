@@ -17,8 +17,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap that all tasks share if they run on one machine; 0 on a cluster."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if runs_on_one_machine(spark) else 0
+    """The heap that all tasks share if they run in this one JVM; else 0."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if spark._jsc.isLocal() else 0
 
 
 def cores(spark: SparkSession) -> int:

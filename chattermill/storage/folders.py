@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from chattermill.session import cores, scoped_conf
 
-# Opening a file in each folder costs more than filling it, so even little data is written by all cores.
-_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_FILE_SIZES = {
+    # JSON shrinks about eightfold in a shuffle, so a hot folder gets text files of about 128 MiB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Opening a file in each folder costs more than filling it, so even little data is written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 
 def _write_foldered(rows: DataFrame, path: str, folders: Sequence[str], file_format: str) -> None:
     """Rebalancing gives a small folder one file and splits a hot one over many tasks."""
-    with scoped_conf(rows.sparkSession, _WRITE_ON_ALL_CORES):
+    with scoped_conf(rows.sparkSession, _FILE_SIZES):
         rows.hint("rebalance", *folders).write.partitionBy(*folders).format(file_format).save(path)
 
 
@@ -41,7 +45,7 @@ def read_lines(spark: SparkSession, root: str, folders: Sequence[str], paths: Se
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
     with scoped_conf(spark, discovery):
-        lines = spark.read.option("basePath", root).text(list(paths), lineSep="\n")
+        lines = spark.read.option("basePath", root).text(list(paths))
     # Spark writes the empty string as a null folder.
     found = [f"coalesce(`{name}`, '') AS `{name}`" for name in lines.columns[1:]]
     values = found or [f"'' AS `{name}`" for name in folders]

@@ -25,34 +25,36 @@ _TOO_LATE_SCHEMA = """
 def start_corrected_counts(spark: SparkSession, settings: Settings, drain: bool = False) -> StreamingQuery:
     """Index every count as soon as it changes, and go on correcting it for the correction period."""
     messages = valid(parse_messages(message_topic(spark, settings).stream())).select("event_ms", "lang")
+    windowed = in_windows(with_watermark(messages, settings.correction_ms), tumbling(settings.step_ms))
     run = Run.resume(spark, settings, "corrected-counts")
-    return _count_into_index(with_watermark(messages, settings.correction_ms), run, "update", drain)
+    return _start_indexing(count_by_window(windowed, ["lang"]), run, "update", drain)
 
 
 def start_distinct_counts(statuses: DataFrame, settings: Settings, drain: bool = False) -> StreamingQuery:
     """Index each closed window's count of different messages, from a stream in the ``statuses`` layout.
 
-    Copies have the same event time, so an id is forgotten once the watermark has passed it: from
-    then on its copies are too late anyway.
+    Copies have the same event time, so an id is forgotten once the watermark has passed its window:
+    from then on its copies are too late anyway. They are merged by an aggregation, which unlike
+    ``dropDuplicates`` starts before the shuffle, so that a flood of copies never meets in one task.
     """
-    messages = statuses.select("status_id", "timestamp_ms", "author.lang").toDF("status_id", "event_ms", "lang")
-    timed = with_watermark(messages.where(F.isnotnull("lang")), settings.watermark_delay_ms)
+    messages = statuses.selectExpr("status_id", "timestamp_ms AS event_ms", "author.lang").where(F.isnotnull("lang"))
+    windowed = in_windows(with_watermark(messages, settings.watermark_delay_ms), tumbling(settings.step_ms))
+    once = windowed.groupBy("window", "window_start_ms", "lang", "status_id").count()
     run = Run.resume(statuses.sparkSession, settings, "distinct-counts")
-    return _count_into_index(timed.dropDuplicates(["status_id", "event_time"]), run, "append", drain)
+    return _start_indexing(count_by_window(once, ["lang"]), run, "append", drain)
 
 
-def _count_into_index(messages: DataFrame, run: Run, output_mode: str, drain: bool) -> StreamingQuery:
+def _start_indexing(counts: DataFrame, run: Run, output_mode: str, drain: bool) -> StreamingQuery:
     index = stats_index(run.spark, run.settings)
 
-    def upsert(counts: DataFrame, batch_id: int) -> None:
-        # Counted first, because a batch must update its state even if the index has it already.
-        with cached(counts.where(F.isnotnull("lang")).withColumnRenamed("n", "doc_count")) as documents:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Messages without a language are only dropped here. Spark would move an earlier filter in
+        # front of the watermark, which they must advance like any other.
+        with cached(batch.where(F.isnotnull("lang")).withColumnRenamed("n", "doc_count")) as documents:
+            # Always counted, because a batch must update its state even if the index has it already.
             if size := documents.count():
                 index.upsert(in_few_tasks(documents, size), run.label(batch_id))
 
-    # Messages without a language stay in until the sink. Spark would move an earlier filter in
-    # front of the watermark, which they must advance like any other.
-    counts = count_by_window(in_windows(messages, tumbling(run.settings.step_ms)), ["lang"])
     return run.start(counts.writeStream.outputMode(output_mode).foreachBatch(upsert), "counts", drain)
 
 

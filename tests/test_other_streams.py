@@ -100,7 +100,7 @@ def test_a_redelivery_after_a_restart_is_not_counted_and_old_ids_are_forgotten(s
         query = start_distinct_counts(stream_statuses(spark, settings, rows), settings, drain=True)
         wait_for(query)
     assert rows_of(stats_index(spark, settings).read()) == [(at(0), "en", 1), (at(100), "en", 2)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [0, 1]
 
 
 def test_an_older_status_never_replaces_a_profile(spark, settings):
