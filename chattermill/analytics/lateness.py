@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chattermill.analytics.trends import top_words
 from chattermill.functions.times import MINUTE_MS, SECOND_MS, floor_to
 from chattermill.operators.messages import parse_messages, valid
 from chattermill.operators.running import numbered, preceding_max
@@ -64,6 +65,19 @@ def kept_and_dropped(records: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     )
 
 
+def live_top_words(records: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """The top words of each window, from the records that found it open."""
+    messages = as_arrived(records, "lang", "text").where(F.isnotnull("lang"))
+    return top_words(messages, missed=missed(WORD_WINDOWS, delay_ms))
+
+
+def lost_top_words(records: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """The entries of the complete top lists that are not in those of ``live_top_words``."""
+    messages = as_arrived(records, "lang", "text").where(F.isnotnull("lang"))
+    live = top_words(messages, missed=missed(WORD_WINDOWS, delay_ms))
+    return top_words(messages).join(live, ["label_ms", "word"], "left_anti").select(*live.columns)
+
+
 def cost_of_delays(records: DataFrame, delays_s: Sequence[int]) -> DataFrame:
     """For each candidate delay, the counted records that would be late, and lost to the statistics."""
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chattermill.functions.text import utf16_length
 from chattermill.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
-from chattermill.operators.feed import classify_lines, is_kept
+from chattermill.operators.feed import classify_lines, is_kept, with_withheld_totals
 from chattermill.operators.running import numbered, running_sum
 from chattermill.operators.windows import trailing_sums
+from chattermill.storage.scratch import materialize
 
 MIB = 1 << 20
 GIB = 1 << 30
@@ -77,3 +78,27 @@ def rates_by_minute(feed: DataFrame) -> DataFrame:
         F.max("kept").alias("peak_per_s"),
     )
     return running_sum(minutes, ["minute_ms"], F.col("kept_bytes"), "total_bytes")
+
+
+def coverage_by_minute(feed: DataFrame) -> DataFrame:
+    """For each minute of receipt, the messages ``kept`` and ``withheld``, and the former's share of both.
+
+    Limit notices carry a running total. One that is below the one before starts a new connection.
+    """
+    received_us = F.unix_micros("received_at").alias("received_us")
+    notice = F.when(F.isnotnull("track"), F.struct(received_us, "line_id", "track"))
+    reduced = materialize(
+        with_withheld_totals(feed)
+        .groupBy(floor_to(F.unix_millis("received_at"), MINUTE_MS).alias("minute_ms"), notice.alias("notice"))
+        .agg(F.count_if("is_kept").alias("kept"))
+    )
+    notices = reduced.where(F.isnotnull("notice")).select("minute_ms", "notice.*")
+    in_order = numbered(notices, ["received_us", "line_id"], "place")
+    steps = trailing_sums(in_order, [], "place", F.col("track"), {"previous": (1, 1)})
+    return (
+        steps.selectExpr("minute_ms", "0 AS kept", "if(track < previous, track, track - previous) AS withheld")
+        .unionByName(reduced.selectExpr("minute_ms", "kept", "0 AS withheld"))
+        .groupBy("minute_ms")
+        .agg(F.sum("kept").alias("kept"), F.sum("withheld").alias("withheld"))
+        .withColumn("coverage", F.expr("try_divide(kept, kept + withheld)"))
+    )

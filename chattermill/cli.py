@@ -20,6 +20,7 @@ from chattermill.sinks.archive import open_archive
 from chattermill.sinks.index import FolderIndex, stats_index
 from chattermill.sources.feed import read_feed
 from chattermill.sources.topics import message_topic, words_topic
+from chattermill.storage.scratch import temporary_folder
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import run_etl
 from chattermill.streaming.feed_census import start_feed_census
@@ -70,7 +71,9 @@ def tail(spark: SparkSession, properties: str, *, words: bool, follow: bool, siz
     """Show the newest records of each partition of a topic."""
     topic = (words_topic if words else message_topic)(spark, load_settings(spark, properties))
     if follow:
-        wait_for(topic.stream().writeStream.start(format="console", numRows=size, truncate=False))
+        writer = topic.stream().writeStream.format("console").options(numRows=size, truncate=False)
+        with temporary_folder(spark, "tail") as checkpoint:
+            wait_for(writer.start(checkpointLocation=checkpoint))
     else:
         _show(newest_records(topic.read(), size).orderBy("partition_id", "log_offset"))
 

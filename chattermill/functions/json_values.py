@@ -40,7 +40,8 @@ def as_integer(value: str) -> Column:
         coalesce(
             try_cast({printed} AS bigint),
             CASE WHEN {printed} RLIKE r'{_PLAIN_FRACTION}' THEN try_cast(substring_index({printed}, '.', 1) AS bigint)
-                 WHEN {printed} RLIKE r'{_WITH_EXPONENT}' THEN try_cast(try_cast({printed} AS decimal(38, 18)) AS bigint)
+                 WHEN {printed} RLIKE r'{_WITH_EXPONENT}'
+                     THEN try_cast(try_cast({printed} AS decimal(38, 18)) AS bigint)
             END,
             0)""")
 

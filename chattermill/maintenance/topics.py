@@ -1,11 +1,12 @@
-"""Checking stored topics and turning them into tables."""
+"""Checking stored topics, repairing their records and turning them into tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.analytics.top_lists import parse_lists
 from chattermill.functions.times import hour_name
-from chattermill.operators.messages import decode_messages
+from chattermill.operators.messages import decode_messages, undated_messages
+from chattermill.sinks.archive import object_on_one_line
 from chattermill.sinks.shelves import ShelvedTable, write_shelved
 
 NOT_WELL_FORMED = "not_well_formed"
@@ -27,6 +28,16 @@ def require_no_stops(stops: DataFrame) -> None:
         raise InvalidTopicError(f"nothing is published, because of bad records in {'; '.join(places)}")
 
 
+def redated(records: DataFrame) -> DataFrame:
+    """Messages to send again: those without a readable event time, given one from their ``created_at``.
+
+    The new ``timestamp_ms`` is the last key, so it overrides an unreadable one and leaves that as evidence.
+    """
+    whole = object_on_one_line("payload")
+    payload = F.format_string('%s,"timestamp_ms":"%d"}', F.left(whole, F.length(whole) - 1), "created_ms")
+    return undated_messages(records).where(F.isnotnull("created_ms")).select("record_id", payload.alias("payload"))
+
+
 def decode_to_table(records: DataFrame, path: str) -> ShelvedTable:
     """Write the typed messages to a new table divided by ``event_hour``.
 

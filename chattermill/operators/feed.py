@@ -35,6 +35,13 @@ def is_broken() -> Column:
     return F.col("kind").isin(MALFORMED, NOT_OBJECT)
 
 
+def with_withheld_totals(feed: DataFrame) -> DataFrame:
+    """Add ``is_kept``, and to each limit notice its ``track``: the messages withheld since the feed connected."""
+    parsed = parse_fields(feed, "line", json_object(text=STRING, limit=json_object(track=INTEGER)))
+    track = F.when(F.isnull("fields.text"), as_declared("fields.limit.track", INTEGER))
+    return parsed.withColumns({"is_kept": F.isnotnull("fields.text"), "track": track}).drop("fields", "json_fault")
+
+
 def deleted_ids(feed: DataFrame) -> DataFrame:
     """Each ``status_id`` that a delete notice names, once."""
     notice = json_object(delete=json_object(status=json_object(id=INTEGER)))

@@ -102,6 +102,14 @@ def archived_messages(lines: DataFrame) -> DataFrame:
     return _validate(lines, "line", wanted, status_id=as_declared("fields.id", INTEGER), text=as_text("fields.text"))
 
 
+def undated_messages(records: DataFrame) -> DataFrame:
+    """The records with a ``text`` but no readable event time, and ``created_ms``: their ``created_at`` or null."""
+    wanted = json_object(text=STRING, created_at=STRING)
+    created_ms = parse_created_at(as_declared("fields.created_at", STRING))
+    parsed = _validate(records, "payload", wanted, has_text=F.isnotnull("fields.text"), created_ms=created_ms)
+    return parsed.where("has_text AND event_ms = 0").select(*records.columns, "created_ms")
+
+
 def with_status_id(records: DataFrame, column: str) -> DataFrame:
     """Add ``status_id``: the top-level ``id`` if it is a 64-bit JSON integer, else null."""
     parsed = parse_fields(records, column, json_object(id=INTEGER))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermill.analytics.throughput import rates_by_minute, rates_every_n
+from chattermill.analytics.throughput import coverage_by_minute, rates_by_minute, rates_every_n
 from chattermill.plans.staging import in_batches, job_settings, write_job_properties
 from chattermill.sources.feed import land
 from chattermill.sources.tables import read_spread, read_table, table_path
@@ -47,3 +47,8 @@ def throughput_every_n(spark: SparkSession, data_dir: str, intervals: Sequence[i
 def throughput_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's lines, bytes and busiest second, for sizing the topic."""
     return rates_by_minute(read_spread(spark, data_dir, TABLE))
+
+
+def feed_coverage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the sender withheld each minute, by its limit notices, and so how complete the counts are."""
+    return coverage_by_minute(read_spread(spark, data_dir, TABLE))

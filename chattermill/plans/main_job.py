@@ -53,11 +53,11 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime
 
     The end is measured after one more restart, without new records, which must change nothing.
     """
+    sizes = {}
     for delivery, settings in enumerate(deliveries(spark, data_dir, stop_at), start=1):
         job = EtlJob(spark, settings).drain()
-        if delivery == 1:
-            at_stop = _output_sizes(job)
-    return _stacked("delivery", {1: at_stop, 2: _output_sizes(EtlJob(spark, settings).drain())})
+        sizes[delivery] = _output_sizes(job if delivery == 1 else job.drain())
+    return _stacked("delivery", sizes)
 
 
 def etl_replay_from_start(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
@@ -121,4 +121,5 @@ def _output_sizes(job: EtlJob) -> DataFrame:
 
 def _stacked(name: str, parts: dict[object, DataFrame]) -> DataFrame:
     """All parts in one table, each with its key in a first column of the given name."""
-    return functools.reduce(DataFrame.unionByName, [part.select(F.lit(key).alias(name), "*") for key, part in parts.items()])
+    keyed = [part.select(F.lit(key).alias(name), "*") for key, part in parts.items()]
+    return functools.reduce(DataFrame.unionByName, keyed)

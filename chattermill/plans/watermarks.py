@@ -3,12 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chattermill.analytics import lateness
 from chattermill.analytics.estimates import delay_quantiles
-from chattermill.analytics.trends import top_words
-from chattermill.operators.windows import WORD_WINDOWS
 from chattermill.sources.tables import read_spread
 
 
@@ -23,8 +20,12 @@ def lang_counts_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten lists of a run that takes one record at a time; a late one counts in its open windows."""
-    messages = lateness.as_arrived(_records(spark, data_dir), "lang", "text").where(F.isnotnull("lang"))
-    return top_words(messages, missed=lateness.missed(WORD_WINDOWS))
+    return lateness.live_top_words(_records(spark, data_dir))
+
+
+def top_words_lost_to_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that belong in a window's top ten, but that a live run leaves out because records came late."""
+    return lateness.lost_top_words(_records(spark, data_dir))
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ An archive has two shelves, which one pass writes together::
 from collections.abc import Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Archive:
             return self.lines().where(F.col(top).between(first, last))
         parent = f"{self.path}/shelf={MESSAGES}"
         nearby = files.names_in(self.spark, parent, f"{top}={commonprefix([first, last])}")
-        names = [name for name in nearby if first <= name.removeprefix(f"{top}=") <= last]
+        names = [name for name in nearby if first <= unquote(name.removeprefix(f"{top}=")) <= last]
         return self._shelf(MESSAGES, [f"{parent}/{name}" for name in names])
 
     def quarantined(self, evidence_schema: str) -> DataFrame:
@@ -80,7 +81,8 @@ def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUT
     if "shelf" not in lines.columns:
         lines = lines.withColumn("shelf", F.lit(MESSAGES))
     single_lines = lines.withColumn("line", replace_line_breaks("line", "\t"))
-    path = Versions(lines.sparkSession, root).add(lambda pending: write_lines(single_lines, pending, ["shelf", *folders]))
+    versions = Versions(lines.sparkSession, root)
+    path = versions.add(lambda pending: write_lines(single_lines, pending, ["shelf", *folders]))
     return Archive(lines.sparkSession, path, folders)
 
 

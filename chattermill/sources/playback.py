@@ -22,7 +22,8 @@ def write_for_playback(rows: DataFrame, path: str, batches: int, order: Sequence
     """
     spark = rows.sparkSession
     batch_rows = max(1, rows.count() // batches)
-    batch_files = max(min(cores(spark), batch_rows // _FEWEST_ROWS_PER_FILE), math.ceil(batch_rows / _MOST_ROWS_PER_FILE))
+    busy_cores = min(cores(spark), batch_rows // _FEWEST_ROWS_PER_FILE)
+    batch_files = max(busy_cores, math.ceil(batch_rows / _MOST_ROWS_PER_FILE))
     if order:
         rows.repartitionByRange(batches * batch_files, *order).write.parquet(path)
         _date_in_order(spark, path)

@@ -63,4 +63,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A file stream insists on a folder unless it is given a pattern; this one matches just the path.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{files.as_pattern(name)}}}")

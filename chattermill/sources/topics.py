@@ -76,13 +76,14 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """The options of the streaming source."""
-        optional = {"maxOffsetsPerTrigger": self.settings.batch_records, "minPartitions": self.settings.source_partitions}
-        return {
+        options = {
             **self.client_options(),
             "subscribe": self.name,
             "startingOffsets": self.settings.first_offsets,
-            **{key: str(value) for key, value in optional.items() if value},
+            "maxOffsetsPerTrigger": self.settings.batch_records,
+            "minPartitions": self.settings.source_partitions,
         }
+        return {key: str(value) for key, value in options.items() if value}
 
     def stream(self) -> DataFrame:
         """The records as a stream."""

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
 def locate(spark: SparkSession, path: str):
@@ -13,6 +13,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this text."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -33,7 +38,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with a prefix, without those that Spark hides."""
-    system, pattern = locate(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{prefix}") + "*")
+    system, pattern = locate(spark, as_pattern(f"{folder}/{prefix}") + "*")
     names = (entry.getPath().getName() for entry in system.globStatus(pattern))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 

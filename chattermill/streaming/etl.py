@@ -11,8 +11,9 @@ They are apart so that an outage of the index never holds up the archive.
 """
 
 import dataclasses
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,15 +46,27 @@ class EtlJob:
 
     By default the newest run is resumed. With ``replay`` a new one begins: it reads the topic from
     its earliest record without old state, fills an empty archive and replaces earlier documents.
+
+    ``is_archived``, a condition on the columns of ``parse_messages``, replaces the choice by language.
+    ``tokeniser`` finds the words of a text, and ``render`` writes a label and its top words as a message.
     """
 
     def __init__(
-        self, spark: SparkSession, settings: Settings, *, replay: bool = False, tokeniser: Tokeniser = split_words
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        *,
+        replay: bool = False,
+        is_archived: Column | None = None,
+        tokeniser: Tokeniser = split_words,
+        render: Callable[[Column, Column], Column] = top_words_message,
     ) -> None:
         if replay:
             settings = dataclasses.replace(settings, first_offsets="earliest")
         self.settings = settings
+        self.is_archived = F.col("lang").isin(*settings.archive_languages) if is_archived is None else is_archived
         self.tokeniser = tokeniser
+        self.render = render
         self.topic = message_topic(spark, settings)
         self.index = stats_index(spark, settings)
         self.words_topic = words_topic(spark, settings) if WORDS in settings.outputs else None
@@ -83,11 +96,10 @@ class EtlJob:
 
     def start_archive(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that files archived messages, however late, and invalid records."""
-        settings = self.settings
-        languages = settings.archive_languages if ARCHIVE in settings.outputs else ()
-        chosen = self._messages().where(F.isnotnull("reason") | F.col("lang").isin(list(languages)))
+        is_archived = self.is_archived if ARCHIVE in self.settings.outputs else F.lit(False)
+        chosen = self._messages().where(F.isnotnull("reason") | is_archived)
         clock_ms = F.unix_millis(F.current_timestamp())
-        if settings.archive_clock == "event":
+        if self.settings.archive_clock == "event":
             clock_ms = F.when(F.isnull("reason"), F.col("event_ms")).otherwise(clock_ms)
         lines = shelve(chosen, object_on_one_line("payload"), DEAD_LETTER_COLUMNS).select(
             "shelf", minute_name(clock_ms).alias("bucket_name"), "line"
@@ -134,12 +146,17 @@ class EtlJob:
         with cached(ranked.withColumn("label_ms", self.windows.label("window_start_ms"))) as results:
             words, languages = results.selectExpr("count_if(is_word)", "count_if(NOT is_word)").first()
             if languages:
-                documents = in_few_tasks(results.where("NOT is_word"), languages).select("label_ms", "item", "n")
-                self.index.upsert(documents.toDF("window_start_ms", "lang", "doc_count"), label)
+                self._index_languages(in_few_tasks(results.where("NOT is_word"), languages), label)
             if words:
-                lists = nest_top_words(in_few_tasks(results.where("is_word"), words).withColumnRenamed("item", "word"))
-                messages = lists.orderBy("label_ms").select("label_ms", top_words_message("label_ms", "top_words"))
-                self.words_topic.publish(messages.toDF("record_id", "payload"), label)
+                self._publish_words(in_few_tasks(results.where("is_word"), words), label)
+
+    def _index_languages(self, results: DataFrame, label: str) -> None:
+        self.index.upsert(results.selectExpr("label_ms AS window_start_ms", "item AS lang", "n AS doc_count"), label)
+
+    def _publish_words(self, results: DataFrame, label: str) -> None:
+        lists = nest_top_words(results.withColumnRenamed("item", "word")).orderBy("label_ms")
+        payload = self.render(F.col("label_ms"), F.col("top_words"))
+        self.words_topic.publish(lists.select(F.col("label_ms").alias("record_id"), payload.alias("payload")), label)
 
 
 def run_etl(spark: SparkSession, properties_path: str, *, replay: bool = False, drain: bool = False) -> EtlJob:

@@ -12,13 +12,13 @@ import pyarrow.parquet as pq
 from chattermill.sources.tables import SCHEMAS
 from tests.builders import MIDNIGHT, arrow_table, at, instant
 
-WORDS = ["", "", "a", "A", "b,", "(c)", "),", "x,1", "null", "é", "日本語", "ｚ", "😂", "l\nm", "t\tu", "n b", '"q\\']
-WORDS += ["@name", "http://x.example/abc", "HTTPS://y", "#Tag", "İst", "word-pair", "123", "\u0001"]
+WORDS = ["", "", "a", "A", "b,", "(c)", "),", "x,1", "null", "é", "日本語", "ｚ", "😂", "l\nm", "t\tu"]
+WORDS += ["n\u00a0b", '"q\\', "@name", "http://x.example/abc", "HTTPS://y", "#Tag", "İst", "word-pair", "123", "\u0001"]
 LANGUAGES = ["en"] * 8 + ["es", "es", "ja", "EN", "en ", "en-gb", "", "null", "*", 'q"\\\n\u001f😂']
 STAMPS = ["null", '"soon"', "true", "[1]", '"0"', "-1", '"-25000"', "9999.9", '"1.5e4"']
 VALUES = ["null", "7", "false", "[]", '["en"]', '{"lang":"en"}']
 USERS = ["null", '"joe"', '""', '[{"lang":"en"}]', "{}", '{"lang":"es","lang":"en"}', '{"l\\u0061ng":"\\u0065n"}']
-NOT_MESSAGES = ["", " \t", "try later", "404 gone", "12abc", "nullify", '"text"', "[]", "{}", "{'text':1}", '{"Text":1}']
+JUNK = ["", " \t", "try later", "404 gone", "12abc", "nullify", '"text"', "[]", "{}", "{'text':1}", '{"Text":1}']
 
 
 def write_tables(folder: Path, rows_by_table: dict[str, list]) -> str:
@@ -73,7 +73,7 @@ def _payload(rng: random.Random, event_ms: int) -> str:
     comma = _sometimes(rng, [",\n  ", ",\r\n"], ",")
     whole = "{" + comma.join(f'"{key}":{value}' for key, value in members if rng.random() < 0.93) + "}"
     spoilt = [f" {whole} ", f"{whole} #end", whole + whole, f"{whole}}}", f"[{whole}]", whole[:-1], whole[:40]]
-    return _sometimes(rng, NOT_MESSAGES, _sometimes(rng, spoilt, whole))
+    return _sometimes(rng, JUNK, _sometimes(rng, spoilt, whole))
 
 
 def _topic(rng: random.Random) -> list[tuple]:
@@ -89,7 +89,9 @@ def _topic(rng: random.Random) -> list[tuple]:
 
 def _feed(rng: random.Random) -> list[tuple]:
     notices = [f'{{"delete":{{"status":{{"id":{2**62 + n % 20}}}}}}}' for n in range(30)]
-    notices += [f'{{"d\\u0065lete":{{"status":{{"id":{2**62 + 21}}}}}}}', f'{{"delete":{{"status":{{"id":"{2**62 + 22}"}}}}}}']
+    notices += [f'{{"d\\u0065lete":{{"status":{{"id":{2**62 + 21}}}}}}}']
+    notices += [f'{{"delete":{{"status":{{"id":"{2**62 + 22}"}}}}}}']
+    notices += [f'{{"limit":{{"track":{total}}}}}' for total in (0, 5, 5, 9, 40, 41, 90, '"7"', "null")]
     notices += ['{"delete":null}', '{"limit":{"track":3}}', '{"warning":{"text":"slow"}}']
     times = [_time(rng) for _ in range(400)]
     lines = notices + [_payload(rng, time) for time in times[len(notices) :]]

@@ -72,7 +72,7 @@ def test_distinct_authors(spark, folder):
 
 
 def test_an_account_that_is_active_in_many_minutes_counts_once(spark):
-    posts = spark.range(600_000).selectExpr("id % 200000 as user_id", "id as timestamp_ms", "struct('en' as lang) author")
+    posts = spark.range(600_000).selectExpr("id % 200000 user_id", "id timestamp_ms", "struct('en' lang) author")
     total = reach(author_sketches(posts)).where("grain = 'all'").first()
     assert (total.messages, total.authors) == (600_000, pytest.approx(200_000, rel=0.05))
 

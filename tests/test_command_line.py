@@ -27,7 +27,8 @@ def properties(tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "1.jsonl").write_text("\n".join([*lines, '{"delete":{"status":{"id":2}}}']))
     path = tmp_path / "job.properties"
-    path.write_text(f"topic: statuses\nwc-topic: words\nwork.dir: {tmp_path}\nfeed.path: {tmp_path}/feed\nstate.partitions: 2")
+    folders = f"work.dir: {tmp_path}\nfeed.path: {tmp_path}/feed\n"
+    path.write_text(f"topic: statuses\nwc-topic: words\nstate.partitions: 2\n{folders}")
     return path
 
 

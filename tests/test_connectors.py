@@ -41,7 +41,8 @@ def test_kafka_gets_only_its_own_options(spark):
 def test_the_search_index_gets_only_its_own_options(spark):
     options = stats_index(spark, SETTINGS).options()
     assert all(key.startswith("es.") for key in options)
-    assert options.items() >= {"es.nodes": "search.example", "es.mapping.id": "id", "es.batch.size.entries": "1"}.items()
+    expected = {"es.nodes": "search.example", "es.mapping.id": "id", "es.batch.size.entries": "1"}
+    assert options.items() >= expected.items()
 
 
 def test_folders_stand_in_where_no_server_is_named(spark):
@@ -52,7 +53,8 @@ def test_folders_stand_in_where_no_server_is_named(spark):
 
 def test_kafka_rows_become_records_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    read = from_kafka(table(spark, schema, [(b"7", "é😂".encode(), 1, 5, instant(0)), (b"x", None, 1, 6, instant(0))]))
+    rows = [(b"7", "é😂".encode(), 1, 5, instant(0)), (b"x", None, 1, 6, instant(0))]
+    read = from_kafka(table(spark, schema, rows))
     assert read.dtypes == table(spark, SCHEMAS["topic_records"], []).dtypes
     assert rows_of(to_kafka(read)) == [("7", "é😂"), (None, None)]
 

@@ -133,6 +133,13 @@ def test_languages_windows_and_tokeniser_can_be_chosen(spark, settings):
     assert listed(job) == [(at(0), "b", 2), (at(1), "b", 2)]
 
 
+def test_the_archived_messages_and_the_message_format_can_be_chosen(spark, settings):
+    deliver(spark, settings, message(at(0), "keep", "ja"), message(at(70)))
+    job = EtlJob(spark, settings, is_archived=F.col("text") == "keep", render=lambda _, top: F.to_json(top)).drain()
+    assert [json.loads(line)["text"] for (line,) in rows_of(job.archive.lines(), "line")] == ["keep"]
+    assert rows_of(job.words_topic.read(), "record_id", "payload") == [(at(0), '[{"word":"keep","n":1}]')]
+
+
 def test_a_running_job_publishes_as_it_goes_and_drops_closed_state(spark, settings):
     job = EtlJob(spark, dataclasses.replace(settings, trigger_ms=0, state_store="heap", outputs=("stats",)))
     query = job.start_windows()

@@ -1,6 +1,7 @@
 """Reading messages and feed lines. The faulty texts are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,30 @@ def test_the_first_fault_is_the_reason(spark):
     assert read(spark, "reason", "?", cases) == cases
 
 
+def test_damaged_payloads_are_judged_as_a_plain_parser_judges_them(spark):
+    def reject(constant: str):
+        raise ValueError(constant)
+
+    def reason(payload: str) -> str | None:
+        try:
+            value, _ = json.JSONDecoder(parse_constant=reject).raw_decode(payload.lstrip(" \t\r\n"))
+        except ValueError:
+            return "malformed"
+        if not isinstance(value, dict):
+            return "not_object"
+        return "no_timestamp" if "timestamp_ms" not in value else None if "text" in value else "no_text"
+
+    def damaged(text: str) -> str:
+        place = rng.randrange(len(text))
+        return text[:place] + rng.choice(["", *'{}[]",:\\ \t\n\f/-+.0e1né']) + text[place + rng.randrange(3) :]
+
+    rng = random.Random(4)
+    whole = message(12, 'a "b" é', other=[-1.5e3, 0, True, None, {"deep": ["x"]}])
+    payloads = [damaged(rng.choice([whole, damaged(whole)])) for _ in range(5000)]
+    cases = {payload: reason(payload) for payload in payloads}
+    assert read(spark, "reason", "?", cases) == cases
+
+
 def test_values_read_as_text(spark):
     cases = {
         '"a \\u00e9\\n\\ud83d\\ude02"': "a é\n😂",

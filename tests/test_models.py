@@ -20,8 +20,8 @@ def held_out():
 
 
 def test_the_forecast_beats_no_change(spark, data_dir):
-    errors = language_volume_forecast(spark, data_dir).selectExpr("avg(abs(actual - predicted))", "avg(abs(actual - naive))")
-    model_error, naive_error = errors.first()
+    forecast = language_volume_forecast(spark, data_dir)
+    model_error, naive_error = forecast.selectExpr("avg(abs(actual - predicted))", "avg(abs(actual - naive))").first()
     assert model_error < 0.85 * naive_error
 
 
@@ -50,7 +50,8 @@ def test_a_count_never_affects_its_own_or_earlier_forecasts(spark):
 
 
 def test_imputing_is_more_accurate_than_going_by_the_detected_language(spark, data_dir):
-    rows = database(data_dir).sql("SELECT DISTINCT status_id, user_id % 5 = 0, lang, author.lang FROM statuses").fetchall()
+    select = "SELECT DISTINCT status_id, user_id % 5 = 0, lang, author.lang FROM statuses"
+    rows = database(data_dir).sql(select).fetchall()
     seen = defaultdict(Counter)
     for _, is_held_out, detected, actual in rows:
         if actual is not None and not is_held_out:
@@ -84,7 +85,10 @@ def test_planted_stories_are_told_apart_and_a_flood_is_none(spark):
     rows = [(window, rng.sample(chatter, 3)) for window in range(6) for _ in range(120)]
     for story, window in planted.items():
         rows += [(window, rng.sample(story.split(), 2) + rng.sample(chatter, 2)) for _ in range(40)]
-    posts = [{"user_id": n, "timestamp_ms": at(600 * window), "text": " ".join(words)} for n, (window, words) in enumerate(rows)]
+    posts = [
+        {"user_id": number, "timestamp_ms": at(600 * window), "text": " ".join(words)}
+        for number, (window, words) in enumerate(rows)
+    ]
     posts += [{"user_id": -1, "timestamp_ms": at(1800), "text": "cheap pills"}] * 400
 
     timeline = story_timeline(statuses(spark, posts)).collect()
