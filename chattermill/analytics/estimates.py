@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.analytics.trends import words_of
@@ -55,7 +55,7 @@ def reach(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", F.explode(buckets).alias("grain", "bucket_ms"))
         .groupBy("grain", "bucket_ms", "lang")
-        .agg(F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
+        .agg(F.sum("messages").alias("messages"), _distinct_in("sketch").alias("authors"))
     )
 
 
@@ -72,10 +72,7 @@ def vocabulary_sizes(messages: DataFrame, windows: SlidingWindows = WORD_WINDOWS
     return (
         panes.withColumn("window_start_ms", F.explode(starts))
         .groupBy("window_start_ms")
-        .agg(
-            F.sum("words").alias("total_words"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
-        )
+        .agg(F.sum("words").alias("total_words"), _distinct_in("sketch").alias("distinct_words"))
     )
 
 
@@ -94,3 +91,13 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
             *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)],
         )
     )
+
+
+def _distinct_in(sketches: str) -> Column:
+    """The estimate of a group's sketches together.
+
+    A sketch's own estimate depends on the order in which it met its items. One merged with itself
+    goes by its registers alone, so the same items always give the same number.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -15,23 +15,20 @@ def reply_threads(statuses: DataFrame) -> DataFrame:
     replies run in a circle have no root.
     """
     posts = materialize(statuses.select("status_id", "in_reply_to_status_id").toDF("node", "target").distinct())
-    known = posts.select(F.col("node").alias("target"))
-    replies = posts.where(F.isnotnull("target"))
-    roots = posts.where(F.isnull("target")).unionByName(replies.join(known, "target", "left_anti"))
-    paths = path_ends(replies.join(known, "target", "left_semi")).toDF("status_id", "root_id", "depth")
+    known = posts.selectExpr("node AS target", "true AS has_parent")
+    replies = materialize(posts.where(F.isnotnull("target")).join(known, "target", "left"))
+    paths = path_ends(replies.where("has_parent")).toDF("status_id", "root_id", "depth")
 
-    threads = roots.select(F.col("node").alias("root_id"), F.isnull("target").alias("complete"))
-    threads = materialize(
-        threads.join(paths.groupBy("root_id").count(), "root_id", "left").select(
-            "root_id", "complete", (F.zeroifnull("count") + 1).alias("thread_size")
-        )
+    roots = posts.where(F.isnull("target")).unionByName(replies.where(F.isnull("has_parent")).drop("has_parent"))
+    threads = (
+        roots.selectExpr("node AS root_id", "target IS NULL AS complete")
+        .join(materialize(paths.groupBy("root_id").count()), "root_id", "left")
+        .withColumn("thread_size", F.zeroifnull("count") + 1)
     )
-    tops = threads.withColumns({"status_id": F.col("root_id"), "depth": F.lit(0)})
-    rooted = paths.join(threads, "root_id").unionByName(tops)
     return (
-        posts.select(F.col("node").alias("status_id"))
-        .join(rooted, "status_id", "left")
+        paths.join(threads.where("count > 0"), "root_id", "left")
         .fillna({"complete": False})
+        .unionByName(threads.withColumns({"status_id": F.col("root_id"), "depth": F.lit(0)}))
         .select("status_id", "root_id", "depth", "complete", "thread_size")
     )
 

@@ -21,8 +21,12 @@ from chattermill.operators.graphs import path_ends
 from chattermill.operators.ranking import top_per_group
 from chattermill.storage.scratch import materialize, materialize_measured
 
+# A trending term has this many accounts in a window, and this many times the expected number.
 _LEAST_ACCOUNTS = 3
+_LEAST_LIFT = 2
+# A term follows a stronger one that leads this many of its messages, and this share of them.
 _LEAST_SHARED_MESSAGES = 2
+_LEAST_SHARE = 0.15
 
 
 def story_timeline(
@@ -72,7 +76,7 @@ def trending_terms(uses: DataFrame) -> DataFrame:
         cells.where(seen >= _LEAST_ACCOUNTS)
         .join(of_window, "window_start_ms")
         .join(of_term, "term")
-        .where(seen > expected)
+        .where(seen >= _LEAST_LIFT * expected)
         .groupBy("term")
         .agg(F.max(seen * F.log(seen / expected) - (seen - expected)).alias("strength"))
         .where(F.col("strength") > math.log(measured["size"] + 1))
@@ -85,13 +89,13 @@ def _with_leads(uses: DataFrame) -> DataFrame:
     return uses.join(leads, "status_id").select("window_start_ms", "term", "lead")
 
 
-def _stories(uses: DataFrame, trending: DataFrame, least_share: float = 0.15) -> DataFrame:
-    """Add each trending term's ``story``. It follows a lead that has ``least_share`` of its messages."""
+def _stories(uses: DataFrame, trending: DataFrame) -> DataFrame:
+    """Add each trending term's ``story``: the term at the end of the leads that it follows."""
     together = uses.groupBy("term", "lead").count()
     leads = (
         together.where((F.col("term") != F.col("lead")) & (F.col("count") >= _LEAST_SHARED_MESSAGES))
         .join(together.groupBy("term").agg(F.sum("count").alias("messages")), "term")
-        .where(F.col("count") >= least_share * F.col("messages"))
+        .where(F.col("count") >= _LEAST_SHARE * F.col("messages"))
     )
     pointers = top_per_group(leads, ["term"], [F.desc("count"), "lead"], 1).select("term", "lead")
     heads = path_ends(pointers.toDF("node", "target")).select("node", "target").toDF("term", "story")

@@ -24,7 +24,7 @@ def path_ends(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` to ``target`` until a target has no pointer of its own.
 
     Each node has at most one pointer. The result has ``node``, the final ``target`` and the number
-    of ``steps``; nodes whose path runs into a cycle are left out. Every iteration multiplies the
+    of ``steps``, both null if the path runs into a cycle. Every iteration multiplies the
     distance covered and rewrites only unfinished paths, so the work is logarithmic in the depth.
     """
     open_paths = materialize(
@@ -45,7 +45,8 @@ def path_ends(pointers: DataFrame) -> DataFrame:
         finished.append(paths.where("ended"))
         # The shortest open path always ends in the next iteration, unless only cycles are left.
         if measured["ended"] in (0, measured["size"]):
-            return _union(finished).drop("ended")
+            circling = paths.where("not ended").select("node")
+            return _union(finished).drop("ended").unionByName(circling, allowMissingColumns=True)
         open_paths = paths.where("not ended")
 
 

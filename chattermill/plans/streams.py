@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chattermill.plans.staging import STOP_AT, deliveries, in_batches, job_settings
 from chattermill.settings import STATS
 from chattermill.sinks.index import stats_index
-from chattermill.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
+from chattermill.sources.tables import read_table, stream_table, table_path
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
@@ -45,7 +45,7 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, stop_at: datetim
 def stream_dedupe_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the statuses, drop redeliveries, and return the language counts of the closed windows."""
     settings = job_settings(spark, data_dir, "statuses", {})
-    statuses = stream_parquet(spark, table_path(data_dir, "statuses"), SCHEMAS["statuses"])
+    statuses = stream_table(spark, table_path(data_dir, "statuses"), "statuses")
     wait_for(start_distinct_counts(statuses, settings, drain=True))
     return stats_index(spark, settings).read()
 
@@ -55,6 +55,6 @@ def stream_author_profile_upsert(spark: SparkSession, data_dir: str, batches: in
     settings = job_settings(spark, data_dir, "statuses", {})
     stored = read_table(spark, data_dir, "statuses").select("status_id", "user_id", "timestamp_ms", "author")
     with in_batches(stored, batches) as (path, batch_files):
-        statuses = stream_parquet(spark, path, SCHEMAS["statuses"], batch_files)
+        statuses = stream_table(spark, path, "statuses", batch_files)
         wait_for(start_profile_upserts(statuses, settings, drain=True))
     return profile_table(spark, settings).read()

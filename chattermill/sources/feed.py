@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from chattermill.functions.text import replace_line_breaks
 from chattermill.functions.times import hour_name, parse_utc
+from chattermill.session import cores
 from chattermill.settings import Settings
-from chattermill.sources.tables import SCHEMAS, stream_parquet
+from chattermill.sources.tables import SCHEMAS, stream_files
 from chattermill.storage.folders import write_lines
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def land(feed: DataFrame, path: str) -> None:
     """Write feed lines as a new landing zone: JSON-lines files, in one folder per UTC hour of receipt."""
@@ -18,32 +21,18 @@ def land(feed: DataFrame, path: str) -> None:
     write_lines(lines, path, ["hour"])
 
 
-def stream_landing_zone(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream each text file below a folder once.
+def stream_feed(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The feed that the settings name: a landing zone of text files, or stored lines in Parquet.
 
-    Such lines have no ``line_id``. Their ``received_at`` is the start of their ``hour=`` folder, or
-    the time of their file if it lies in none.
+    Each file is read once. Unless the settings limit a batch's files, its bytes are limited, so that
+    a job can keep a batch while it writes several outputs.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    hour = F.left(F.substring_index("_metadata.file_path", "/hour=", -1), F.lit(len("yyyy-MM-dd-HH")))
-    hour_start = F.timestamp_millis(parse_utc(hour, "yyyy-MM-dd-HH"))
-    in_hour_folder = F.col("_metadata.file_path").contains("/hour=")
-    return reader.text(path).select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.coalesce(F.when(in_hour_folder, hour_start), "_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line"),
-    )
-
-
-def stream_feed(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The feed that the settings name: a landing zone of text files, or stored lines in Parquet."""
-    path = settings.require("feed_path")
-    if settings.feed_format == "text":
-        feed = stream_landing_zone(spark, path, settings.batch_files)
-    else:
-        feed = stream_parquet(spark, path, SCHEMAS["feed_lines"], settings.batch_files)
+    path, file_format = settings.require("feed_path"), settings.feed_format
+    limit = {} if settings.batch_files else {"maxBytesPerTrigger": cores(spark) * _BATCH_BYTES_PER_CORE}
+    schema = "line string" if file_format == "text" else SCHEMAS["feed_lines"]
+    feed = stream_files(spark, path, file_format, schema, settings.batch_files, **limit)
+    if file_format == "text":
+        feed = _as_received(feed)
     return feed.repartition(settings.source_partitions) if settings.source_partitions else feed
 
 
@@ -51,3 +40,11 @@ def read_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     """Every ``line`` of that feed so far."""
     reader, path = spark.read.option("recursiveFileLookup", "true"), settings.require("feed_path")
     return reader.text(path).toDF("line") if settings.feed_format == "text" else reader.parquet(path).select("line")
+
+
+def _as_received(lines: DataFrame) -> DataFrame:
+    """Landed lines have no ``line_id``. They date from the start of their ``hour=`` folder, or else from their file."""
+    hour = F.regexp_extract("_metadata.file_path", r"/hour=([\d-]{13})/", 1)
+    hour_start = F.timestamp_millis(F.when(hour != "", parse_utc(hour, "yyyy-MM-dd-HH")))
+    received_at = F.coalesce(hour_start, "_metadata.file_modification_time")
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), received_at.alias("received_at"), "line")

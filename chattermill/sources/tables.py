@@ -26,8 +26,8 @@ SCHEMAS = {
     "top_word_records": "record_id bigint, appended_at timestamp, payload string",
 }
 
-# Spark gives a scan task at least 4 MiB, so below this much per core most cores would stay idle.
-_BYTES_PER_BUSY_CORE = 2 << 20
+# Spark gives a scan task at least 4 MiB, so below this much per core some cores would stay idle.
+_BYTES_PER_BUSY_CORE = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,15 +52,21 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def leaves_cores_idle(spark: SparkSession, stored_bytes: int) -> bool:
-    """Whether files of this size are too small to give most cores a scan task."""
+    """Whether files of this size are too small to give every core a scan task."""
     return stored_bytes < cores(spark) * _BYTES_PER_BUSY_CORE
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or every file that appears below a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, max_files: int | None = None, **options: object
+) -> DataFrame:
+    """Stream one file, or every file that appears below a folder, oldest first."""
     # A file stream insists on a folder unless it is given a pattern; this one matches just the path.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{files.as_pattern(name)}}}")
+    pattern = f"{parent}{slash}{{{files.as_pattern(name)}}}"
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.load(pattern, file_format, schema, recursiveFileLookup=True, **limit, **options)
+
+
+def stream_table(spark: SparkSession, path: str, layout: str, max_files: int | None = None) -> DataFrame:
+    """Stream Parquet files in the layout of the table with the given name."""
+    return stream_files(spark, path, "parquet", SCHEMAS[layout], max_files)

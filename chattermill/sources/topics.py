@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermill.settings import Settings
-from chattermill.sources.tables import SCHEMAS, stream_parquet
+from chattermill.sources.tables import SCHEMAS, stream_table
 from chattermill.storage import files
 from chattermill.storage.commits import CommitFolder
 
@@ -35,7 +35,7 @@ class FolderTopic:
         """The records as a stream, from the earliest."""
         if not files.exists(self.spark, self.path):
             files.make_folder(self.spark, self.path)
-        records = stream_parquet(self.spark, self.path, _RECORD_SCHEMA, self.batch_files)
+        records = stream_table(self.spark, self.path, "topic_records", self.batch_files)
         return records.repartition(self.partitions, "partition_id", "log_offset") if self.partitions else records
 
     def read(self) -> DataFrame:

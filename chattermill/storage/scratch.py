@@ -53,7 +53,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and return a scan of it.
+    """Compute rows once into a scratch table, which lasts as long as the application, and return a scan of it.
 
     This cuts the lineage, lets each later pass read only its own columns, and gives the planner the
     true size, so that Spark broadcasts the table if it is under the threshold and shuffles it if not.
@@ -61,6 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -77,6 +77,12 @@ def test_an_account_that_is_active_in_many_minutes_counts_once(spark):
     assert (total.messages, total.authors) == (600_000, pytest.approx(200_000, rel=0.05))
 
 
+def test_order_and_repeats_do_not_change_the_estimated_accounts(spark):
+    posts = spark.range(20_000).selectExpr("id user_id", "id * 50 timestamp_ms", "struct('en' lang) author")
+    plain, shuffled = (reach(author_sketches(rows).repartition(n)) for rows, n in [(posts, 1), (posts.union(posts), 3)])
+    assert rows_of(plain.drop("messages")) == rows_of(shuffled.drop("messages"))
+
+
 def test_window_vocabulary(spark, folder):
     truth = """
         SELECT start_ms, count(*), count(DISTINCT word)

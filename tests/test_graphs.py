@@ -20,11 +20,12 @@ def components(links) -> list[tuple]:
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-def test_paths_end_however_deep_and_cycles_are_left_out(spark):
+def test_paths_end_however_deep_unless_they_run_into_a_cycle(spark):
     chain = [(node, node - 1) for node in range(1, 3001)]
     cycles = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), *((node, node + 1) for node in range(-90, -4))]
     ends = path_ends(table(spark, "node bigint, target bigint", chain + cycles))
-    assert rows_of(ends, "node", "target", "steps") == [(node, 0, node) for node in range(1, 3001)]
+    expected = [(node, None, None) for node, _ in sorted(cycles)] + [(node, 0, node) for node, _ in chain]
+    assert rows_of(ends, "node", "target", "steps") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from chattermill.settings import Settings
 from chattermill.sinks.index import stats_index
-from chattermill.sources.tables import SCHEMAS, stream_parquet
+from chattermill.sources.tables import stream_table
 from chattermill.sources.topics import message_topic
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.feed_census import census_table, start_feed_census
@@ -34,7 +34,7 @@ def settings(tmp_path, landing):
 def stream_statuses(spark, settings, rows):
     """Add statuses to a folder, and return the stream of that folder."""
     statuses(spark, rows).coalesce(1).write.mode("append").parquet(settings.folder("statuses"))
-    return stream_parquet(spark, settings.folder("statuses"), SCHEMAS["statuses"])
+    return stream_table(spark, settings.folder("statuses"), "statuses")
 
 
 def test_ingest_publishes_lines_unchanged_and_once(spark, settings, landing):

@@ -8,7 +8,7 @@ from chattermill.session import scoped_conf
 from chattermill.sinks.index import FolderIndex
 from chattermill.sinks.keyed_table import KeyedTable
 from chattermill.sources.playback import write_for_playback
-from chattermill.sources.tables import stream_parquet
+from chattermill.sources.tables import stream_files
 from chattermill.storage.commits import CommitFolder
 from chattermill.storage.scratch import materialize, shared_root, temporary_folder
 from tests.builders import table
@@ -80,7 +80,7 @@ def test_scoped_settings_are_put_back(spark):
 def test_playback_gives_enough_batches_and_keeps_an_order(spark, tmp_path, size, order):
     path, batches = str(tmp_path / "rows"), []
     batch_files = write_for_playback(spark.range(size).repartition(3), path, 4, order)
-    writer = stream_parquet(spark, path, "id bigint", batch_files).writeStream.trigger(availableNow=True)
+    writer = stream_files(spark, path, "parquet", "id bigint", batch_files).writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     played = [number for batch in batches for (number,) in batch]
