@@ -93,15 +93,14 @@ def fastest_rising(
     messages: DataFrame, window_ms: int = 5 * MINUTE_MS, least_count: int = 3, size: int = TOP_SIZE
 ) -> DataFrame:
     """The words of each window that grew most since the one before, by ``(n + 1) / (previous_n + 1)``."""
-    counts = word_counts(messages, tumbling(window_ms))
-    before = counts.select(
-        (F.col("window_start_ms") + window_ms).alias("window_start_ms"), "word", F.col("n").alias("previous_n")
-    )
+    # Each count goes to its own window and to the next, which saves joining the counts with themselves.
+    both_windows = f"stack(2, window_start_ms, n, 0L, window_start_ms + {window_ms}, 0L, n)"
     rising = (
-        counts.where(F.col("n") >= least_count)
-        .join(before, ["window_start_ms", "word"], "left")
-        .fillna({"previous_n": 0})
-        .where("n > previous_n")
+        word_counts(messages, tumbling(window_ms))
+        .selectExpr("word", f"{both_windows} AS (window_start_ms, n, previous_n)")
+        .groupBy("window_start_ms", "word")
+        .agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+        .where((F.col("n") >= least_count) & (F.col("n") > F.col("previous_n")))
         .withColumn("growth", (F.col("n") + 1) / (F.col("previous_n") + 1))
     )
     ranked = top_per_group(rising, ["window_start_ms"], [F.desc("growth"), F.desc("n"), "word"], size)

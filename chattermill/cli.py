@@ -13,26 +13,26 @@ from chattermill.analytics.topic_health import newest_records, strict_stops
 from chattermill.maintenance import archives, indexes
 from chattermill.maintenance.topics import InvalidTopicError, require_no_stops
 from chattermill.operators.feed import deleted_ids
+from chattermill.operators.messages import as_statuses
 from chattermill.plans.catalog import all_queries
 from chattermill.session import build_session
 from chattermill.settings import SettingsError, load_settings
-from chattermill.sinks.archive import open_archive
+from chattermill.sinks.archive import open_archive, write_archive
 from chattermill.sinks.index import FolderIndex, stats_index
 from chattermill.sources.feed import read_feed
+from chattermill.sources.minute_folders import read_minute_folders
 from chattermill.sources.topics import message_topic, words_topic
 from chattermill.storage.scratch import temporary_folder
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import run_etl
 from chattermill.streaming.feed_census import start_feed_census
 from chattermill.streaming.ingest import run_ingest
-from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts
+from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
+from chattermill.streaming.monitoring import ProgressLog
+from chattermill.streaming.profiles import start_profile_upserts
 
 _ROWS_SHOWN = 200
-_SIDE_JOBS = {
-    "feed-census": start_feed_census,
-    "corrected-counts": start_corrected_counts,
-    "lossless-counts": lambda spark, settings, drain: LosslessCountsJob(spark, settings).start(drain),
-}
+_SIDE_JOBS = ("feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles")
 _ARGUMENTS = {
     "properties": {"help": "the properties file"},
     "source": {"help": "the archive to read"},
@@ -64,7 +64,18 @@ def etl(spark: SparkSession, properties: str, *, replay: bool, validate: bool, d
 
 def stream(spark: SparkSession, job: str, properties: str, *, drain: bool) -> None:
     """Run one of the other streaming jobs."""
-    wait_for(_SIDE_JOBS[job](spark, load_settings(spark, properties), drain))
+    settings = load_settings(spark, properties)
+    match job:
+        case "feed-census":
+            wait_for(start_feed_census(spark, settings, drain))
+        case "corrected-counts":
+            wait_for(start_corrected_counts(spark, settings, drain))
+        case "lossless-counts":
+            wait_for(LosslessCountsJob(spark, settings).start(drain))
+        case "distinct-counts":
+            wait_for(start_distinct_counts(as_statuses(message_topic(spark, settings).stream()), settings, drain))
+        case "profiles":
+            wait_for(start_profile_upserts(as_statuses(message_topic(spark, settings).stream()), settings, drain))
 
 
 def tail(spark: SparkSession, properties: str, *, words: bool, follow: bool, size: int) -> None:
@@ -78,6 +89,11 @@ def tail(spark: SparkSession, properties: str, *, words: bool, follow: bool, siz
         _show(newest_records(topic.read(), size).orderBy("partition_id", "log_offset"))
 
 
+def import_archive(spark: SparkSession, source: str, target: str) -> None:
+    """Take over an archive of plain minute folders."""
+    print(write_archive(read_minute_folders(spark, source), target).path)
+
+
 def backfill_archive(spark: SparkSession, properties: str, target: str) -> None:
     """Archive the whole topic by language and event minute."""
     settings = load_settings(spark, properties)
@@ -136,6 +152,7 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     etl,
     stream,
     tail,
+    import_archive,
     backfill_archive,
     compact_archive,
     refile_archive,
@@ -157,11 +174,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark, progress = build_session(f"chattermill {command.__name__}"), ProgressLog()
+    spark.streams.addListener(progress)
     try:
-        command(build_session(f"chattermill {command.__name__}"), **arguments)
+        command(spark, **arguments)
     except (SettingsError, InvalidTopicError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        spark.streams.removeListener(progress)
     return 0
 
 

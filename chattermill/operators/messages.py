@@ -96,6 +96,29 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return decoded.withColumn("created_ms", parse_created_at("message.created_at"))
 
 
+def as_statuses(records: DataFrame) -> DataFrame:
+    """The valid messages that have an ``id``, in the layout of the ``statuses`` table."""
+    entities = "struct(entities.hashtags.text AS hashtags, entities.urls.url AS urls, entities.user_mentions)"
+    return (
+        valid(decode_messages(records))
+        .select("event_ms", "message.*")
+        .where(F.isnotnull("id"))
+        .withColumn("author", F.col("user").dropFields("id"))
+        .selectExpr(
+            "id AS status_id",
+            "user.id AS user_id",
+            "event_ms AS timestamp_ms",
+            "text",
+            "lang",
+            "source AS source_html",
+            "in_reply_to_status_id",
+            "in_reply_to_user_id",
+            "author",
+            f"if(entities IS NULL, NULL, {entities}) AS entities",
+        )
+    )
+
+
 def archived_messages(lines: DataFrame) -> DataFrame:
     """Add ``reason``, ``event_ms``, ``status_id`` and ``text`` to archive lines; ``text`` is null only if absent."""
     wanted = json_object(id=INTEGER, text=STRING)

@@ -1,7 +1,8 @@
 """What the queries return, stated a second time in DuckDB SQL, for checking them on any data.
 
 ``sql/<query>.sql`` is one SELECT over views named like the stored tables. It may also use the common
-table expressions in ``sql/shared``, which are put in front of it as needed.
+table expressions in ``sql/shared``, which are put in front of it as needed. ``sql/bounds`` states
+the exact figures by which estimates, and results that depend on the run, are bounded.
 """
 
 import re
@@ -14,10 +15,15 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 def all_statements() -> dict[str, str]:
     """The complete statement of every query that has one, by the query's name."""
-    return {name: complete(select) for name, select in _read_all(_FOLDER).items()}
+    return {name: _complete(select) for name, select in _read_all(_FOLDER).items()}
 
 
-def complete(select: str) -> str:
+def bounds(name: str) -> str:
+    """The complete statement of ``sql/bounds/<name>.sql``."""
+    return _complete(_read_all(_FOLDER / "bounds")[name])
+
+
+def _complete(select: str) -> str:
     """A SELECT together with the shared expressions that it reads."""
     shared = _read_all(_FOLDER / "shared")
     definitions = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in _needed(select, shared)]

@@ -90,6 +90,10 @@ class Settings:
 
     connector_options: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.word_window_ms % self.step_ms:
+            raise SettingsError("setting 'words.window.ms': must be a multiple of 'window.step.ms'")
+
     @classmethod
     def from_properties(cls, properties: Mapping[str, str]) -> "Settings":
         """Check and convert properties. A key with an empty value counts as not given."""

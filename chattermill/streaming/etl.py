@@ -97,7 +97,12 @@ class EtlJob:
     def start_archive(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that files archived messages, however late, and invalid records."""
         is_archived = self.is_archived if ARCHIVE in self.settings.outputs else F.lit(False)
-        chosen = self._messages().where(F.isnotnull("reason") | is_archived)
+        messages = self._messages().observe(
+            "records",
+            F.count("reason").alias("quarantined"),
+            F.count_if(F.isnull("reason") & is_archived).alias("archived"),
+        )
+        chosen = messages.where(F.isnotnull("reason") | is_archived)
         clock_ms = F.unix_millis(F.current_timestamp())
         if self.settings.archive_clock == "event":
             clock_ms = F.when(F.isnull("reason"), F.col("event_ms")).otherwise(clock_ms)

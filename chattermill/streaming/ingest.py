@@ -1,14 +1,11 @@
 """The ingest job: from the raw feed to the message topic."""
 
-import logging
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattermill.analytics.throughput import GIB, MIB
 from chattermill.operators.feed import classify_lines, is_broken, is_kept
 from chattermill.settings import Settings, load_settings
 from chattermill.sinks.batch_log import BatchLog
@@ -16,8 +13,7 @@ from chattermill.sources.feed import stream_feed
 from chattermill.sources.topics import message_topic
 from chattermill.storage.commits import CommitFolder
 from chattermill.streaming.control import Run, cached, wait_for
-
-logger = logging.getLogger(__name__)
+from chattermill.streaming.monitoring import ThroughputReport
 
 JOB = "ingest"
 
@@ -28,34 +24,6 @@ _LOG_SCHEMA = """
 """
 
 
-class ThroughputReport:
-    """Logs the recent rate whenever a batch takes the kept lines past a multiple of ``every``."""
-
-    def __init__(self, every: int, clock: Callable[[], float] = time.perf_counter) -> None:
-        self._every = every
-        self._clock = clock
-        self._lines = self._bytes = 0
-        self._reported = (clock(), 0, 0)
-
-    def add(self, lines: int, size: int) -> None:
-        """Count a batch's kept lines and their bytes."""
-        self._lines += lines
-        self._bytes += size
-        then, lines_then, bytes_then = self._reported
-        if self._lines // self._every == lines_then // self._every:
-            return
-        now = self._clock()
-        self._reported = (now, self._lines, self._bytes)
-        logger.info(
-            "kept %d lines in %.1f s: %.0f lines/s, %.2f MiB/s; %.2f GiB since the start",
-            self._lines - lines_then,
-            now - then,
-            (self._lines - lines_then) / (now - then),
-            (self._bytes - bytes_then) / (now - then) / MIB,
-            self._bytes / GIB,
-        )
-
-
 class IngestJob:
     """Publishes, unchanged, the feed lines that are JSON objects with ``text``.
 

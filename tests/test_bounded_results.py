@@ -8,7 +8,7 @@ import pytest
 from chattermill.analytics.estimates import author_sketches, heavy_words, reach
 from chattermill.plans.accounts import approx_distinct_authors
 from chattermill.plans.feed import stream_ingest_metrics
-from chattermill.plans.statements import complete
+from chattermill.plans.statements import bounds
 from chattermill.plans.streams import stream_lang_counts_live
 from chattermill.plans.trends import approx_heavy_words, approx_window_vocabulary
 from chattermill.plans.watermarks import approx_arrival_delay_quantiles
@@ -27,8 +27,8 @@ def by_key(rows: list[tuple], key_size: int) -> dict:
     return keyed
 
 
-def exact(folder: str, key_size: int, select: str) -> dict:
-    return by_key(database(folder).sql(complete(select)).fetchall(), key_size)
+def exact(folder: str, key_size: int, name: str) -> dict:
+    return by_key(database(folder).sql(bounds(name)).fetchall(), key_size)
 
 
 def assert_totals_equal_and_estimates_near(estimates: dict, truth: dict) -> None:
@@ -45,11 +45,8 @@ def assert_heavy_words(reported: dict, truth: dict) -> None:
 
 
 def test_heavy_words(spark, folder):
-    truth = """
-        SELECT floor(timestamp_ms / 600000)::BIGINT * 600000 AS start_ms, word, count(*) AS n,
-               sum(n) OVER (PARTITION BY start_ms)
-        FROM status_words GROUP BY start_ms, word"""
-    assert_heavy_words(by_key(rows_of(approx_heavy_words(spark, folder)), 2), exact(folder, 2, truth))
+    reported = by_key(rows_of(approx_heavy_words(spark, folder)), 2)
+    assert_heavy_words(reported, exact(folder, 2, "word_counts_and_totals"))
 
 
 def test_heavy_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
@@ -62,13 +59,8 @@ def test_heavy_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
 
 
 def test_distinct_authors(spark, folder):
-    truth = """
-        SELECT grain, coalesce(floor(timestamp_ms / size_ms)::BIGINT * size_ms, 0), author.lang,
-               count(*), count(DISTINCT user_id)
-        FROM statuses, (VALUES ('minute', 60000), ('hour', 3600000), ('all', NULL)) AS grains(grain, size_ms)
-        WHERE user_id IS NOT NULL AND author.lang IS NOT NULL GROUP BY ALL"""
     estimates = by_key(rows_of(approx_distinct_authors(spark, folder)), 3)
-    assert_totals_equal_and_estimates_near(estimates, exact(folder, 3, truth))
+    assert_totals_equal_and_estimates_near(estimates, exact(folder, 3, "distinct_authors"))
 
 
 def test_an_account_that_is_active_in_many_minutes_counts_once(spark):
@@ -84,18 +76,13 @@ def test_order_and_repeats_do_not_change_the_estimated_accounts(spark):
 
 
 def test_window_vocabulary(spark, folder):
-    truth = """
-        SELECT start_ms, count(*), count(DISTINCT word)
-        FROM (SELECT word, pane_ms - unnest(range(0, 60000, 10000)) AS start_ms FROM status_words) GROUP BY ALL"""
     estimates = by_key(rows_of(approx_window_vocabulary(spark, folder)), 1)
-    assert_totals_equal_and_estimates_near(estimates, exact(folder, 1, truth))
+    assert_totals_equal_and_estimates_near(estimates, exact(folder, 1, "window_vocabulary"))
 
 
 def test_arrival_delay_quantiles(spark, folder):
-    select = """
-        SELECT partition_id, arrival_ms // 3600000 * 3600000, list_sort(list(arrival_ms - event_ms))
-        FROM valid_records WHERE event_ms > 0 GROUP BY ALL"""
-    truth, estimates = exact(folder, 2, select), by_key(rows_of(approx_arrival_delay_quantiles(spark, folder)), 2)
+    truth = exact(folder, 2, "sorted_arrival_delays")
+    estimates = by_key(rows_of(approx_arrival_delay_quantiles(spark, folder)), 2)
     assert estimates.keys() == truth.keys()
     for key, (size, greatest, *quantiles) in estimates.items():
         (delays,) = truth[key]
@@ -106,19 +93,14 @@ def test_arrival_delay_quantiles(spark, folder):
 
 
 def test_a_live_run_loses_only_late_records(spark, folder):
-    select = """
-        SELECT pane_ms, lang, count(*) FILTER ((event_ms < newest_before_ms - 60000) IS NOT TRUE), count(*)
-        FROM counted_records WHERE pane_ms + 10000 <= last_watermark_ms GROUP BY ALL"""
-    bounds, counts = exact(folder, 2, select), by_key(rows_of(stream_lang_counts_live(spark, folder)), 2)
-    assert counts.keys() <= bounds.keys() and (0,) not in counts.values()
-    for key, (in_time, everything) in bounds.items():
+    truth = exact(folder, 2, "timely_and_total_counts")
+    counts = by_key(rows_of(stream_lang_counts_live(spark, folder)), 2)
+    assert counts.keys() <= truth.keys() and (0,) not in counts.values()
+    for key, (in_time, everything) in truth.items():
         assert in_time <= counts.get(key, (0,))[0] <= everything
 
 
 def test_ingest_metrics_add_up_over_the_batches(spark, folder):
-    select = """
-        SELECT count(*), count(size), sum(size), max(size)
-        FROM (SELECT if(is_kept, strlen(line), NULL) AS size FROM parsed_feed)"""
     [(*figures, batches, kept_per_s)] = rows_of(stream_ingest_metrics(spark, folder))
-    assert tuple(figures) == exact(folder, 0, select)[()]
+    assert tuple(figures) == exact(folder, 0, "feed_totals")[()]
     assert batches >= 2 and kept_per_s > 0

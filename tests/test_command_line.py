@@ -9,6 +9,8 @@ from chattermill.sinks.archive import open_archive
 from tests.builders import at, message
 from tests.comparing import rows_of
 
+SPANISH = {"id": 7, "lang": "es"}
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -23,7 +25,7 @@ def run(spark, capsys):
 
 @pytest.fixture
 def properties(tmp_path):
-    lines = [message(at(0), "good day", id=1), message(at(1), id=2), message(at(200), lang="es", id=3)]
+    lines = [message(at(0), "good day", id=1), message(at(1), id=2), message(at(200), user=SPANISH, id=3)]
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "1.jsonl").write_text("\n".join([*lines, '{"delete":{"status":{"id":2}}}']))
     path = tmp_path / "job.properties"
@@ -66,9 +68,22 @@ def test_validation_refuses_to_start(run, properties, tmp_path, capsys):
     assert not (tmp_path / "archive").exists()
 
 
-def test_a_side_job_runs(run, properties, tmp_path):
-    run("stream", "feed-census", properties, "--drain")
-    assert list(tmp_path.glob("feed-census/**/*.parquet"))
+def test_plain_minute_folders_are_imported(spark, run, tmp_path):
+    folder = tmp_path / "plain" / "2025-04-01-00-05"
+    folder.mkdir(parents=True)
+    (folder / "part-0-0").write_text("{}\n")
+    (folder / "_part-0-1.in-progress").write_text('{"te')
+    run("import-archive", folder.parent, tmp_path / "imported")
+    lines = open_archive(spark, str(tmp_path / "imported")).lines()
+    assert rows_of(lines, "bucket_name", "line") == [("2025-04-01-00-05", "{}")]
+
+
+@pytest.mark.parametrize("job", ["feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles"])
+def test_the_other_streaming_jobs_write_their_tables(spark, run, properties, tmp_path, job):
+    run("ingest", properties, "--drain")
+    run("stream", job, properties, "--drain")
+    output = "indexes" if job in ("corrected-counts", "distinct-counts") else job
+    assert not spark.read.parquet(*map(str, tmp_path.glob(f"{output}/**/*.parquet"))).isEmpty()
 
 
 def test_queries_are_listed_shown_and_written(spark, run, data_dir, tmp_path):

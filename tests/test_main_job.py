@@ -2,12 +2,14 @@
 
 import dataclasses
 import json
+import logging
 import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from chattermill.analytics.top_lists import list_entries, parse_lists
 from chattermill.settings import Settings, SettingsError
@@ -15,6 +17,7 @@ from chattermill.sinks.archive import open_archive
 from chattermill.sources.topics import FolderTopic, message_topic
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob, run_etl
+from chattermill.streaming.monitoring import ProgressLog
 from tests.builders import at, lose_last_commits, message, records
 from tests.comparing import rows_of
 
@@ -154,6 +157,21 @@ def test_a_running_job_publishes_as_it_goes_and_drops_closed_state(spark, settin
         query.stop()
 
 
+def test_the_progress_log_shows_what_became_of_the_records(spark, settings, caplog):
+    job = EtlJob(spark, dataclasses.replace(settings, outputs=("archive", "stats")))
+    deliver(spark, settings, message(at(200)))
+    job.drain()
+    deliver(spark, settings, message(at(0)), message(at(200), lang="es"), "junk")
+    queries = job.start(drain=True)
+    wait_for(*queries)
+    with caplog.at_level(logging.INFO, "chattermill"):
+        for query in queries:
+            ProgressLog().onQueryProgress(QueryProgressEvent(query.recentProgress[0]))
+    windows, archive = caplog.messages
+    assert "rows=3" in windows and windows.endswith("watermark=2025-04-01T00:02:20.000Z late_counts=1")
+    assert archive.endswith("quarantined=1 archived=1")
+
+
 @pytest.mark.parametrize(("given", "missing"), [("topic", "wc-topic"), ("wc-topic", "topic")])
 def test_both_topic_names_are_required(spark, tmp_path, given, missing):
     properties = tmp_path / "job.properties"

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattermill.operators.feed import classify_lines, deleted_ids
-from chattermill.operators.messages import counted, decode_messages, parse_messages, with_status_id
+from chattermill.operators.messages import as_statuses, counted, decode_messages, parse_messages, with_status_id
 from chattermill.sinks.archive import object_on_one_line
-from tests.builders import feed_lines, message, records
+from tests.builders import feed_lines, message, records, statuses
 from tests.comparing import rows_of
 
 
@@ -140,6 +140,15 @@ def test_a_mistyped_field_harms_no_other(spark):
     assert (found.hashtags, found.urls, found.user_mentions) == ([("a",), (None,), None], None, [])
 
 
+def test_records_become_rows_of_the_statuses_table(spark):
+    entities = {"hashtags": [{"text": "Tag"}], "urls": [], "user_mentions": [{"id": 8}]}
+    payloads = [message(5, id=1, user={"id": 7, "lang": "en"}, entities=entities), message(5), '{"id":2}']
+    row = {"status_id": 1, "user_id": 7, "timestamp_ms": 5, "text": "hello", "author": {"lang": "en"}}
+    expected = statuses(spark, [{**row, "entities": {**entities, "hashtags": ["Tag"]}}])
+    converted = as_statuses(records(spark, payloads))
+    assert (converted.dtypes, converted.collect()) == (expected.dtypes, expected.collect())
+
+
 @pytest.mark.parametrize("ending", ["", " #end", "}", '{"second":1}'])
 def test_an_archive_line_is_the_same_object(spark, ending):
     whole = {"id": 2**62 + 1, "text": 'a\n"b" 😂', "geo": None, "place": {"box": [1.5, -2]}}

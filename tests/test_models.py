@@ -10,9 +10,9 @@ from chattermill.models.profile_language import impute
 from chattermill.models.stories import story_timeline
 from chattermill.models.volume import backtest
 from chattermill.plans.predictions import language_volume_forecast, profile_language_impute, trend_topics
-from chattermill.plans.statements import complete
+from chattermill.sources.tables import read_table
 from tests.builders import at, statuses, table
-from tests.comparing import database, rows_of
+from tests.comparing import rows_of
 
 
 def held_out():
@@ -26,8 +26,9 @@ def test_the_forecast_beats_no_change(spark, data_dir):
 
 
 def test_the_forecast_has_a_row_for_each_test_window_and_trained_language(spark, odd_dir):
-    stored = database(odd_dir).sql(complete("SELECT window_start_ms, lang, doc_count FROM latest_documents"))
-    counts = Counter({(start, lang): n for start, lang, n in stored.fetchall()})
+    stored = read_table(spark, odd_dir, "stats_docs")
+    oldest_first = rows_of(stored, "indexed_at", "doc_id", "window_start_ms", "lang", "doc_count")
+    counts = Counter({(start, lang): n for _, _, start, lang, n in oldest_first})
     starts = sorted({start for start, _ in counts})
     first_test = len(starts) - len(starts) // 5
     languages = sorted({lang for start, lang in counts if start < starts[first_test]})
@@ -49,19 +50,28 @@ def test_a_count_never_affects_its_own_or_earlier_forecasts(spark):
     assert calm[:11] == surging[:11] and calm[11:] != surging[11:]
 
 
+def labelled(spark, folder: str) -> list[tuple]:
+    """Each status's id, whether it is held out, and its detected and profile language."""
+    rows = set(rows_of(read_table(spark, folder, "statuses"), "status_id", "user_id", "lang", "author.lang"))
+    return [(status_id, user is not None and user % 5 == 0, *languages) for status_id, user, *languages in rows]
+
+
 def test_imputing_is_more_accurate_than_going_by_the_detected_language(spark, data_dir):
-    select = "SELECT DISTINCT status_id, user_id % 5 = 0, lang, author.lang FROM statuses"
-    rows = database(data_dir).sql(select).fetchall()
-    seen = defaultdict(Counter)
+    rows, seen = labelled(spark, data_dir), defaultdict(Counter)
     for _, is_held_out, detected, actual in rows:
         if actual is not None and not is_held_out:
             seen[detected][actual] += 1
     baseline = {detected: labels.most_common(1)[0][0] for detected, labels in seen.items()}
     baseline_hits = sum(baseline.get(detected) == actual for _, is_held_out, detected, actual in rows if is_held_out)
+    assert profile_language_impute(spark, data_dir).where("actual = predicted").count() > baseline_hits
+
 
-    predictions = rows_of(profile_language_impute(spark, data_dir))
-    assert [row[:2] for row in predictions] == sorted((row[0], row[3]) for row in rows if row[1] or row[3] is None)
-    assert sum(actual == predicted for _, actual, predicted in predictions) > baseline_hits
+def test_each_status_that_is_held_out_or_unlabelled_gets_a_known_language(spark, odd_dir):
+    rows, predictions = labelled(spark, odd_dir), rows_of(profile_language_impute(spark, odd_dir))
+    wanted = [(status_id, actual) for status_id, is_held_out, _, actual in rows if is_held_out or actual is None]
+    known = {actual for _, is_held_out, _, actual in rows if not is_held_out and actual is not None}
+    assert [row[:2] for row in predictions] == sorted(wanted)
+    assert {predicted for _, _, predicted in predictions} <= known
 
 
 def test_imputing_learns_a_telling_trait_and_ignores_held_out_labels(spark):
@@ -90,8 +100,10 @@ def test_planted_stories_are_told_apart_and_a_flood_is_none(spark):
         for number, (window, words) in enumerate(rows)
     ]
     posts += [{"user_id": -1, "timestamp_ms": at(1800), "text": "cheap pills"}] * 400
+    posts += [{"text": None, "user_id": -2}, {"text": ""}, *[{"text": "written by nobody"}] * 40]
+    once = statuses(spark, posts)
 
-    timeline = story_timeline(statuses(spark, posts)).collect()
+    timeline = story_timeline(once.union(once.where("status_id > 700"))).collect()
     found = {(row.window_start_ms, frozenset(row.keywords)): (row.messages, row.share) for row in timeline}
     assert found == {
         (at(600 * window), frozenset(story.split())): (40, pytest.approx(0.2 if window == 1 else 0.25))
@@ -103,7 +115,7 @@ def test_stories_of_the_sample_hold_for_accounts_that_were_held_out(spark, data_
     def story_by_term(rows) -> dict[str, str]:
         return {term: row.story for row in story_timeline(rows).collect() for term in row.keywords}
 
-    sample = spark.read.parquet(f"{data_dir}/statuses.parquet")
+    sample = read_table(spark, data_dir, "statuses")
     in_first_half = F.pmod(F.xxhash64("user_id"), F.lit(2)) == 0
     first, second = story_by_term(sample.where(in_first_half)), story_by_term(sample.where(~in_first_half))
     links = [(term, story) for term, story in first.items() if term != story and {term, story} <= second.keys()]

@@ -15,7 +15,8 @@ def test_properties_have_two_separators_comments_and_continued_lines():
 
 
 @pytest.mark.parametrize(
-    ("key", "value"), [("topic", ""), ("words.top", "0"), ("words.top", "ten"), ("outputs", "archive,mail")]
+    ("key", "value"),
+    [("topic", ""), ("words.top", "0"), ("words.top", "ten"), ("outputs", "archive,mail"), ("window.step.ms", "7000")],
 )
 def test_a_bad_setting_is_named(key, value):
     with pytest.raises(SettingsError, match=f"'{key}'"):
