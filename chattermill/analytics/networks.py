@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermill.analytics.trends import hashtags
 from chattermill.operators.graphs import connected_components, links_of_shared_items, page_rank, path_ends
 from chattermill.storage.scratch import materialize
 
@@ -47,8 +46,9 @@ def influence(statuses: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def tag_clusters(statuses: DataFrame) -> DataFrame:
     """Each hashtag's cluster: all tags reached through pairs that two or more statuses use together."""
+    lowered = F.transform(F.array_compact("entities.hashtags"), lambda tag: F.lower(tag))
     tag_sets = materialize(
-        statuses.select("status_id", F.sort_array(hashtags()).alias("items"))
+        statuses.select("status_id", F.sort_array(F.array_distinct(lowered)).alias("items"))
         .where(F.size("items") > 0)
         .distinct()
         .groupBy("items")

@@ -26,14 +26,14 @@ ENTITY_WINDOWS = SlidingWindows(5 * MINUTE_MS, MINUTE_MS)
 
 def words_of(messages: DataFrame, tokeniser: Tokeniser = split_words) -> DataFrame:
     """Repeat each message for each ``word`` of its text."""
-    return messages.select("*", _each_word(tokeniser)).drop("text")
+    return messages.withColumn("word", F.explode(tokeniser(F.col("text")))).drop("text")
 
 
 def word_counts(
     messages: DataFrame, windows: SlidingWindows = WORD_WINDOWS, tokeniser: Tokeniser = split_words
 ) -> DataFrame:
     """The occurrences ``n`` of every ``word`` in every window."""
-    return window_counts(messages, [_each_word(tokeniser)], windows)
+    return window_counts(words_of(messages, tokeniser), ["word"], windows)
 
 
 def top_words(
@@ -50,7 +50,7 @@ def top_words(
     Each value of the ``per`` columns gets its own list. ``missed`` says how many of its earliest
     windows a message came too late for.
     """
-    counts = window_counts(messages, [*per, _each_word(tokeniser)], windows, missed)
+    counts = window_counts(words_of(messages, tokeniser), [*per, "word"], windows, missed)
     return _labelled(_leaders(counts, per, "word", size), windows)
 
 
@@ -62,7 +62,8 @@ def top_words_by_reach(
     size: int = TOP_SIZE,
 ) -> DataFrame:
     """Like ``top_words``, but by the number of different ``user_id`` values, as ``authors``."""
-    counts = window_distinct_counts(messages.where(F.isnotnull("user_id")), [_each_word(tokeniser)], "user_id", windows)
+    words = words_of(messages.where(F.isnotnull("user_id")), tokeniser)
+    counts = window_distinct_counts(words, ["word"], "user_id", windows)
     return _labelled(_leaders(counts, (), "word", size), windows).withColumnRenamed("n", "authors")
 
 
@@ -107,32 +108,22 @@ def fastest_rising(
     return ranked.select("window_start_ms", "position", "word", "n", "previous_n", "growth")
 
 
-def hashtags() -> Column:
-    """The different hashtags of a row of ``statuses``, in lower case."""
-    return F.array_distinct(F.transform(F.array_compact("entities.hashtags"), lambda tag: F.lower(tag)))
-
-
 def top_entities(statuses: DataFrame, windows: SlidingWindows = ENTITY_WINDOWS, size: int = TOP_SIZE) -> DataFrame:
     """The hashtags, links and mentioned accounts that are in the most statuses of each window."""
-    kinds = {
-        "hashtag": hashtags(),
-        "url": F.array_distinct("entities.urls"),
-        "mention": F.array_distinct("entities.user_mentions.id").cast("array<string>"),
-    }
-    lists = F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))
+    lists = """stack(3,
+        'hashtag', entities.hashtags,
+        'url', entities.urls,
+        'mention', cast(entities.user_mentions.id AS array<string>))"""
     uses = (
-        statuses.select("status_id", F.col("timestamp_ms").alias("event_ms"), F.explode(lists).alias("kind", "items"))
+        statuses.selectExpr("status_id", "timestamp_ms AS event_ms", f"{lists} AS (kind, items)")
         .select("status_id", "event_ms", "kind", F.explode("items").alias("item"))
         .where(F.isnotnull("item"))
+        .withColumn("item", F.expr("if(kind = 'hashtag', lower(item), item)"))
         .distinct()
     )
     return _leaders(window_counts(uses, ["kind", "item"], windows), ["kind"], "item", size)
 
 
-def _each_word(tokeniser: Tokeniser) -> Column:
-    return F.explode(tokeniser(F.col("text"))).alias("word")
-
-
 def _leaders(counts: DataFrame, per: Sequence[str], item: str, size: int) -> DataFrame:
     ranked = top_per_group(counts, ["window_start_ms", *per], [F.desc("n"), item], size)
     return ranked.select("window_start_ms", *per, "position", item, "n")

@@ -37,5 +37,7 @@ def utf16_length(text: ColumnOrName) -> Column:
 
 def replace_line_breaks(text: ColumnOrName, replacement: str) -> Column:
     """Put ``replacement`` in place of each CR and each LF."""
-    without_cr = F.replace(text, F.lit("\r"), F.lit(replacement))
-    return F.replace(without_cr, F.lit("\n"), F.lit(replacement))
+    text = column(text)
+    # Looking is several times faster than replacing, and few texts have any.
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n]", replacement)).otherwise(text)

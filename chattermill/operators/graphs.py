@@ -170,7 +170,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 def _spread(masses: DataFrame, shares: DataFrame) -> DataFrame:
-    passed_on = shares.join(masses, "node").selectExpr("target AS node", "age + 1 AS age", "mass * share AS mass")
+    # The masses are hashed so that the far larger edges need no sorting.
+    joined = shares.join(masses.hint("shuffle_hash"), "node")
+    passed_on = joined.selectExpr("target AS node", "age + 1 AS age", "mass * share AS mass")
     return passed_on.groupBy("node", "age").agg(F.sum("mass").alias("mass"))
 
 

@@ -57,18 +57,18 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     fraction = min(1.0, min(slices, _MOST_SLICES) * _SAMPLES_PER_SLICE / size)
     sample = sorted(table.select(*order).sample(fraction, seed=0).collect())
     cuts = [key.asDict() for key in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
-    return table.withColumn("_slice", _cuts_passed(cuts, order))
-
-
-def _cuts_passed(cuts: list[dict], order: Sequence[str]) -> Column:
-    """How many of the sorted cuts lie at or before a row, by binary search."""
-    sorted_cuts = _constant(cuts, f"array<struct<{', '.join(f'{name}: bigint' for name in order)}>>")
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= F.struct(*order), passed + stride).otherwise(passed)
-
-    return F.aggregate(_constant(strides, "array<int>"), F.lit(0), advance)
+    return _with_cuts_passed(table, cuts, order)
+
+
+def _with_cuts_passed(table: DataFrame, cuts: list[dict], order: Sequence[str]) -> DataFrame:
+    """Set ``_slice`` to the number of sorted cuts at or before a row, by a binary search of one step per bit."""
+    keys_type = f"array<struct<{', '.join(f'{name}: bigint' for name in order)}>>"
+    number, key = F.col("_slice"), F.struct(*order)
+    table = table.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = _constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], keys_type)
+        table = table.withColumn("_slice", 2 * number + F.when(F.get(middles, number) <= key, 1).otherwise(0))
+    return table
 
 
 def _slice_totals(sliced: DataFrame, aggregate: Column) -> dict[int, int]:

@@ -60,35 +60,29 @@ WORD_WINDOWS = SlidingWindows(MINUTE_MS, 10 * SECOND_MS)
 
 
 def window_counts(
-    events: DataFrame, keys: Sequence[ColumnOrName], windows: SlidingWindows, missed: Column | None = None
+    events: DataFrame, keys: Sequence[str], windows: SlidingWindows, missed: Column | None = None
 ) -> DataFrame:
     """Count rows by their ``event_ms``: one row of ``window_start_ms``, keys and ``n``.
 
-    One key may be a generator, such as the words of a text. ``missed`` says how many of its earliest
-    windows a row stays out of.
+    ``missed`` says how many of its earliest windows a row stays out of.
 
     A row is not copied for each of its windows. They travel as the bits of a mask, and a key has one
     row of counters for each block of consecutive windows, which is unfolded after the only shuffle.
     """
     if windows.panes == 1 and missed is None:
-        keyed = events.select(windows.last_start("event_ms").alias("window_start_ms"), *keys)
-        return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("n"))
-    return _count_bits(_with_masks(events, keys, windows, missed), windows)
+        start = windows.last_start("event_ms").alias("window_start_ms")
+        return events.groupBy(start, *keys).agg(F.count("*").alias("n"))
+    return _count_bits(_with_masks(events, windows, missed), keys, windows)
 
 
-def window_distinct_counts(
-    events: DataFrame, keys: Sequence[ColumnOrName], member: str, windows: SlidingWindows
-) -> DataFrame:
+def window_distinct_counts(events: DataFrame, keys: Sequence[str], member: str, windows: SlidingWindows) -> DataFrame:
     """Like ``window_counts``, but ``n`` is the exact number of different values of ``member``."""
-    masked = _with_masks(events, [*keys, member], windows, None)
-    merged = masked.groupBy(*masked.drop("mask").columns).agg(F.bit_or("mask").alias("mask"))
-    return _count_bits(merged.drop(member), windows)
+    merged = _with_masks(events, windows).groupBy("block_ms", *keys, member).agg(F.bit_or("mask").alias("mask"))
+    return _count_bits(merged, keys, windows)
 
 
-def _with_masks(
-    events: DataFrame, keys: Sequence[ColumnOrName], windows: SlidingWindows, missed: Column | None
-) -> DataFrame:
-    """The keys of each row, for each ``block_ms`` that it reaches, with a ``mask`` of its windows there."""
+def _with_masks(events: DataFrame, windows: SlidingWindows, missed: Column | None = None) -> DataFrame:
+    """Repeat each row for each ``block_ms`` that it reaches, with a ``mask`` of its windows there."""
     slide_ms, block_ms = windows.slide_ms, _WINDOWS_PER_MASK * windows.slide_ms
     first = windows.first_start("event_ms")
     if missed is not None:
@@ -100,12 +94,10 @@ def _with_masks(
         events.withColumns({"first_ms": first, "last_ms": windows.last_start("event_ms")})
         .withColumn("block_ms", F.explode(F.when(F.expr("first_ms <= last_ms"), blocks)))
         .withColumn("mask", F.expr(f"shiftleft(2, {high_bit}) - shiftleft(1, {low_bit})"))
-        .select("block_ms", "mask", *keys)
     )
 
 
-def _count_bits(masked: DataFrame, windows: SlidingWindows) -> DataFrame:
-    keys = masked.drop("block_ms", "mask").columns
+def _count_bits(masked: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
     counters = ", ".join(f"sum(shiftright(mask, {bit}) & 1)" for bit in range(_WINDOWS_PER_MASK))
     return (
         masked.groupBy("block_ms", *keys)

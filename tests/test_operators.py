@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattermill.operators.ranking import top_per_group
-from chattermill.operators.running import numbered, preceding_max, running_sum
+from chattermill.operators.running import numbered, preceding_max, running_sum, with_slices
 from chattermill.operators.runs import merge_runs, with_next_first
 from chattermill.operators.windows import SlidingWindows, trailing_sums, window_counts, window_distinct_counts
 from tests.builders import table
@@ -79,6 +79,12 @@ def test_running_values_follow_one_order_across_slices(spark, rng):
     assert rows_of(result, "place", "total", "peak") == list(expected)
 
 
+def test_slices_stay_even_when_half_the_rows_share_one_instant(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 7L, id) AS time", "id")
+    sizes = [size for _, size in rows_of(with_slices(rows, ["time", "id"]).groupBy("_slice").count())]
+    assert len(sizes) > 2 and max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_runs_and_gaps_reach_across_blocks(spark, rng):
     points = sorted({(key, time) for time, key, _ in events(rng)} | {("steady", time) for time in range(-400, 400, 5)})
     expected = []
