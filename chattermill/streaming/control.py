@@ -15,7 +15,11 @@ from chattermill.storage import files
 
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_STORES = {
-    "heap": {f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"},
+    "heap": {
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        # The batch before would keep the windows that have just closed in memory.
+        "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+    },
     "rocksdb": {
         f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",

@@ -1,6 +1,7 @@
 """Comparing results without regard to the order of their rows."""
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -21,18 +22,18 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Check names, types and rows against a statement; fractions may differ in their last digits."""
-    actual, expected = table.toArrow(), database(data_dir).sql(statement).to_arrow_table()
-    assert _described(actual) == _described(expected)
+    expected = database(data_dir).sql(statement).to_arrow_table()
+    assert _described(actual) == _described(expected), data_dir
     actual_rows, expected_rows = _ordered(actual.to_pylist()), _ordered(expected.to_pylist())
     for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert actual_row == {name: _tolerant(value) for name, value in expected_row.items()}
-    assert len(actual_rows) == len(expected_rows)
+        assert actual_row == {name: _tolerant(value) for name, value in expected_row.items()}, data_dir
+    assert len(actual_rows) == len(expected_rows), data_dir
 
 
-def _described(arrow_table) -> list[tuple[str, str]]:
-    relation = duckdb.from_arrow(arrow_table)
+def _described(table: pa.Table) -> list[tuple[str, str]]:
+    relation = duckdb.from_arrow(table)
     return list(zip(relation.columns, map(str, relation.types)))
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chattermill.plans.catalog import all_queries
@@ -9,11 +11,14 @@ from tests.comparing import assert_matches_sql
 QUERIES, STATEMENTS = all_queries(), all_statements()
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(spark, data_dir, odd_dir, empty_dir, name):
+    folders = [data_dir, odd_dir, empty_dir]
+    # Small queries leave most cores idle, so the three run side by side, each in a session of its own.
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: QUERIES[name](spark.newSession(), folder).toArrow(), folders)
+        for folder, result in zip(folders, results, strict=True):
+            assert_matches_sql(result, STATEMENTS[name], folder)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
