@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.operators.graphs import connected_components, links_of_shared_items, page_rank, path_ends
+from chattermill.operators.lookups import lookup_by
 from chattermill.storage.scratch import materialize
 
 
@@ -19,13 +20,14 @@ def reply_threads(statuses: DataFrame) -> DataFrame:
     paths = path_ends(replies.where("has_parent")).toDF("status_id", "root_id", "depth")
 
     roots = posts.where(F.isnull("target")).unionByName(replies.where(F.isnull("has_parent")).drop("has_parent"))
-    threads = (
-        roots.selectExpr("node AS root_id", "target IS NULL AS complete")
-        .join(materialize(paths.groupBy("root_id").count()), "root_id", "left")
-        .withColumn("thread_size", F.zeroifnull("count") + 1)
+    members = roots.selectExpr("node AS root_id", "target IS NULL AS complete").unionByName(
+        paths.select("root_id").dropna(), allowMissingColumns=True
+    )
+    threads = materialize(
+        members.groupBy("root_id").agg(F.max("complete").alias("complete"), F.count("*").alias("thread_size"))
     )
     return (
-        paths.join(threads.where("count > 0"), "root_id", "left")
+        paths.join(threads.where("thread_size > 1"), "root_id", "left")
         .fillna({"complete": False})
         .unionByName(threads.withColumns({"status_id": F.col("root_id"), "depth": F.lit(0)}))
         .select("status_id", "root_id", "depth", "complete", "thread_size")
@@ -62,6 +64,6 @@ def tag_clusters(statuses: DataFrame) -> DataFrame:
     return (
         tags.join(merged, "tag", "left")
         .withColumn("cluster_tag", F.coalesce("cluster_tag", "tag"))
-        .join(merged.groupBy("cluster_tag").count(), "cluster_tag", "left")
+        .join(lookup_by(merged, ["cluster_tag"], count=F.count("*")), "cluster_tag", "left")
         .select("tag", "messages", "cluster_tag", (F.zeroifnull("count") + 1).alias("cluster_size"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.functions.columns import named
+from chattermill.operators.lookups import lookup_by
 from chattermill.storage.scratch import materialize, materialize_measured
 
 TRAITS = ("zone", "location", "client")
@@ -57,7 +58,7 @@ class LanguageModel:
             scored = scored.join(lifts, [trait, "label"], "left")
             scored = scored.withColumn("score", F.col("score") * F.coalesce("lift", F.lit(1.0))).drop("lift")
         best = F.min(F.struct(-F.col("score"), "label"))["label"]
-        predictions = rows.join(scored.groupBy(*features).agg(best.alias("predicted")), features, "left")
+        predictions = rows.join(lookup_by(scored, features, predicted=best), features, "left")
         return predictions.withColumn("predicted", F.coalesce("predicted", F.lit(self.commonest)))
 
 
@@ -79,7 +80,7 @@ def _lifts(labelled: DataFrame) -> DataFrame:
         labelled.select("user_id", "label", traits).distinct().groupBy("trait", "value", "label").count(),
         total=F.sum("count"),
     )
-    shares = pairs.groupBy("label").agg((F.sum("count") / (measured["total"] or 1)).alias("share"))
+    shares = lookup_by(pairs, ["label"], share=F.sum("count") / (measured["total"] or 1))
     pairs = pairs.join(shares, "label")
     lift = 1 + F.col("count") / (F.col("prior") * F.col("share"))
     return materialize(pairs.join(_best_priors(pairs), "trait").select("trait", "value", "label", lift.alias("lift")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chattermill.functions.text import Tokeniser, normalized_terms
 from chattermill.functions.times import MINUTE_MS, floor_to
 from chattermill.operators.graphs import path_ends
+from chattermill.operators.lookups import lookup_by
 from chattermill.operators.ranking import top_per_group
 from chattermill.storage.scratch import materialize, materialize_measured
 
@@ -69,7 +70,7 @@ def trending_terms(uses: DataFrame) -> DataFrame:
         size=F.count("*"),
         total=F.sum("accounts"),
     )
-    of_window = cells.groupBy("window_start_ms").agg(F.sum("accounts").alias("of_window"))
+    of_window = lookup_by(cells, ["window_start_ms"], of_window=F.sum("accounts"))
     of_term = cells.groupBy("term").agg(F.sum("accounts").alias("of_term")).where(F.col("of_term") >= _LEAST_ACCOUNTS)
     seen, expected = F.col("accounts"), F.col("of_window") / (measured["total"] or 1) * F.col("of_term")
     return (

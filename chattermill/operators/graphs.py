@@ -10,6 +10,7 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chattermill.operators.lookups import lookup_by
 from chattermill.storage.scratch import materialize, materialize_measured
 
 _JUMPS_PER_WRITE = 3
@@ -75,13 +76,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node of its neighbourhood."""
-    least = edges.groupBy("node").agg(F.min("other")).toDF("other", "least")
+    least = lookup_by(edges, ["node"], least=F.min("other")).withColumnRenamed("node", "other")
     return edges.join(least, "other", "left").select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    least = lookup_by(edges, ["node"], least=F.min("other"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
@@ -100,7 +101,7 @@ def links_of_shared_items(baskets: DataFrame) -> DataFrame:
     held = baskets.where(F.size("items") > 1).select(
         "basket", F.size("items").alias("size"), F.explode("items").alias("item")
     )
-    frequencies = held.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    frequencies = lookup_by(held, ["item"], frequency=F.count("*")).where("frequency > 1")
     held = materialize(held.join(frequencies, "item"))
     corner, opposite = held.alias("corner"), held.alias("opposite")
 

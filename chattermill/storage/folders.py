@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.session import cores, scoped_conf
 
-_FILE_SIZES = {
-    # JSON shrinks about eightfold in a shuffle, so a hot folder gets text files of about 128 MiB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Opening a file in each folder costs more than filling it, so even little data is written by all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# Opening a file in each folder costs more than filling it, so even little data is written by all cores.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# JSON shrinks about eightfold in a shuffle, so a hot folder gets text files of about 128 MiB.
+_TEXT_FILE_SIZE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def _write_foldered(rows: DataFrame, path: str, folders: Sequence[str], file_format: str) -> None:
     """Rebalancing gives a small folder one file and splits a hot one over many tasks."""
-    with scoped_conf(rows.sparkSession, _FILE_SIZES):
+    with scoped_conf(rows.sparkSession, _WRITE_ON_ALL_CORES):
         rows.hint("rebalance", *folders).write.partitionBy(*folders).format(file_format).save(path)
 
 
@@ -31,7 +29,8 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Data
 
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Write the column ``line``, which must hold no line break, as text files in a new path."""
-    _write_foldered(rows.select(*folders, "line"), path, folders, "text")
+    with scoped_conf(rows.sparkSession, _TEXT_FILE_SIZE):
+        _write_foldered(rows.select(*folders, "line"), path, folders, "text")
 
 
 def read_lines(spark: SparkSession, root: str, folders: Sequence[str], paths: Sequence[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """Starting, resuming and waiting for streaming queries."""
 
-import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -107,7 +106,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 def in_few_tasks(results: DataFrame, size: int) -> DataFrame:
     """Cached results of a known size in no more tasks than they need, so that a small batch is one write."""
-    return results.coalesce(math.ceil(size / _RESULTS_PER_TASK))
+    return results.coalesce(size // _RESULTS_PER_TASK + 1)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -11,6 +11,7 @@ They are apart so that an outage of the index never holds up the archive.
 """
 
 import dataclasses
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,7 +98,7 @@ class EtlJob:
     def start_archive(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that files archived messages, however late, and invalid records."""
         is_archived = self.is_archived if ARCHIVE in self.settings.outputs else F.lit(False)
-        messages = self._messages().observe(
+        messages = self._messages.observe(
             "records",
             F.count("reason").alias("quarantined"),
             F.count_if(F.isnull("reason") & is_archived).alias("archived"),
@@ -117,6 +118,7 @@ class EtlJob:
         writer = self._closed_window_counts().writeStream.outputMode("append").foreachBatch(self._publish)
         return self.run.start(writer, "windows", drain)
 
+    @functools.cached_property
     def _messages(self) -> DataFrame:
         messages = parse_messages(self.topic.stream())
         return fail_on_invalid(messages) if self.settings.on_bad_record == "fail" else messages
@@ -128,7 +130,7 @@ class EtlJob:
         together. A message without a language gives no item but still moves the watermark.
         """
         messages = with_watermark(
-            valid(self._messages()).select("event_ms", "lang", "text"), self.settings.watermark_delay_ms
+            valid(self._messages).select("event_ms", "lang", "text"), self.settings.watermark_delay_ms
         )
         languages = ["lang"] if STATS in self.settings.outputs else []
         words = F.coalesce(self.tokeniser(F.col("text")), F.array()) if self.words_topic else F.array()
@@ -150,10 +152,11 @@ class EtlJob:
         ranked = top_per_group(counts, ranking, [F.desc("n"), "item"], self.settings.top_size)
         with cached(ranked.withColumn("label_ms", self.windows.label("window_start_ms"))) as results:
             words, languages = results.selectExpr("count_if(is_word)", "count_if(NOT is_word)").first()
+            gathered = in_few_tasks(results, words + languages)
             if languages:
-                self._index_languages(in_few_tasks(results.where("NOT is_word"), languages), label)
+                self._index_languages(gathered.where("NOT is_word"), label)
             if words:
-                self._publish_words(in_few_tasks(results.where("is_word"), words), label)
+                self._publish_words(gathered.where("is_word"), label)
 
     def _index_languages(self, results: DataFrame, label: str) -> None:
         self.index.upsert(results.selectExpr("label_ms AS window_start_ms", "item AS lang", "n AS doc_count"), label)

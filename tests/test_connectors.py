@@ -3,6 +3,9 @@
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from chattermill.functions.formats import stats_document_fields
 from chattermill.settings import Settings
 from chattermill.sinks.index import FolderIndex, stats_index
@@ -11,6 +14,7 @@ from chattermill.sources.topics import FolderTopic, from_kafka, message_topic, t
 from tests.builders import instant, table
 from tests.comparing import rows_of
 
+COUNTS = "window_start_ms bigint, lang string, doc_count bigint"
 SETTINGS = Settings.from_properties(
     {
         "topic": "statuses",
@@ -26,8 +30,17 @@ SETTINGS = Settings.from_properties(
 )
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The format, options and rows of the last write, which is caught instead of being sent."""
+    caught = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: caught.update(format=name) or writer)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: caught.update(options) or writer)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: caught.update(rows=writer._df.toArrow().to_pylist()))
+    return caught
+
+
 def test_kafka_gets_only_its_own_options(spark):
-    assert words_topic(spark, SETTINGS).name == "top-words"
     assert message_topic(spark, SETTINGS).stream_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "kafka.security.protocol": "SSL",
@@ -38,11 +51,24 @@ def test_kafka_gets_only_its_own_options(spark):
     }
 
 
-def test_the_search_index_gets_only_its_own_options(spark):
-    options = stats_index(spark, SETTINGS).options()
-    assert all(key.startswith("es.") for key in options)
-    expected = {"es.nodes": "search.example", "es.mapping.id": "id", "es.batch.size.entries": "1"}
-    assert options.items() >= expected.items()
+def test_messages_go_to_their_kafka_topic_with_a_key(spark, written):
+    words_topic(spark, SETTINGS).publish(table(spark, "record_id bigint, payload string", [(10, "text")]))
+    assert (written["format"], written["topic"]) == ("kafka", "top-words")
+    assert written["rows"] == [{"key": "10", "value": "text"}]
+
+
+def test_documents_go_to_the_search_index_under_a_stable_id(spark, written):
+    stats_index(spark, SETTINGS).upsert(table(spark, COUNTS, [(10, "en", 3)]))
+    assert written == {
+        "format": "org.elasticsearch.spark.sql",
+        "es.nodes": "search.example",
+        "es.resource": "language-stats",
+        "es.batch.size.entries": "1",
+        "es.mapping.id": "id",
+        "es.mapping.exclude": "id",
+        "es.mapping.date.rich": "false",
+        "rows": [{"id": "10-en", "count": 3, "lang": "en", "window-start": 10}],
+    }
 
 
 def test_folders_stand_in_where_no_server_is_named(spark):
@@ -61,5 +87,5 @@ def test_kafka_rows_become_records_and_back(spark):
 
 def test_the_index_mapping_names_the_document_fields(spark):
     mapping = json.loads((Path(__file__).parent.parent / "conf" / "index-mapping.json").read_text())
-    counts = table(spark, "window_start_ms bigint, lang string, doc_count bigint", [])
+    counts = table(spark, COUNTS, [])
     assert counts.select(*stats_document_fields()).columns == list(mapping["mappings"]["properties"])

@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from chattermill.operators.lookups import lookup_by
 from chattermill.operators.ranking import top_per_group
 from chattermill.operators.running import numbered, preceding_max, running_sum, with_slices
 from chattermill.operators.runs import merge_runs, with_next_first
 from chattermill.operators.windows import SlidingWindows, trailing_sums, window_counts, window_distinct_counts
+from chattermill.session import scoped_conf
 from tests.builders import table
 from tests.comparing import rows_of
 
@@ -108,3 +110,21 @@ def test_each_task_sends_on_only_the_top_of_a_group(spark, rng):
     top = top_per_group(table(spark, "time bigint, key string, n int", rows).repartition(4), ["key"], ["time"], 3)
     assert rows_of(top, "key", "position", "time") == [(k, n + 1, times[k][n]) for k in "abc" for n in range(3)]
     assert "row_number(), 3, Partial" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_join_with_a_lookup_is_split_on_a_hot_key_where_a_plain_aggregate_is_not(spark):
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 7) AS key")
+
+    def is_split(lookup) -> bool:
+        joined = rows.join(lookup, "key").agg(F.sum("id"), F.max("count"))
+        assert joined.collect()[0][1] == 90_000
+        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with scoped_conf(spark, small_limits):
+        assert is_split(lookup_by(rows, ["key"], count=F.count("*")))
+        assert not is_split(rows.groupBy("key").count())
