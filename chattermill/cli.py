@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.analytics.language_stats import recount
 from chattermill.analytics.topic_health import newest_records, strict_stops
+from chattermill.analytics.trends import top_words
 from chattermill.maintenance import archives, indexes
-from chattermill.maintenance.topics import InvalidTopicError, require_no_stops
+from chattermill.maintenance.topics import InvalidTopicError, missing_top_lists, require_no_stops
 from chattermill.operators.feed import deleted_ids
-from chattermill.operators.messages import as_statuses
+from chattermill.operators.messages import as_statuses, counted, parse_messages
 from chattermill.plans.catalog import all_queries
 from chattermill.session import build_session
 from chattermill.settings import SettingsError, load_settings
@@ -138,6 +139,15 @@ def compact_index(spark: SparkSession, properties: str) -> None:
     print("no longer read:", *index.documents.compact())
 
 
+def backfill_words(spark: SparkSession, properties: str) -> None:
+    """Recompute the top words from the whole topic, and publish the lists that are missing."""
+    settings = load_settings(spark, properties)
+    messages = counted(parse_messages(message_topic(spark, settings).read()))
+    ranked = top_words(messages, windows=settings.word_windows, size=settings.top_size)
+    lists = words_topic(spark, settings)
+    lists.publish(missing_top_lists(ranked, lists.read()))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None) -> None:
     """Run a ready-made query over stored tables."""
     result = all_queries()[name](spark, data_dir)
@@ -160,6 +170,7 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     recount_index,
     export_index,
     compact_index,
+    backfill_words,
     query,
 )
 

@@ -11,8 +11,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 # The first instant of year 1 and the last of year 9999.
-CALENDAR_START_MS = -62_135_596_800_000
-CALENDAR_END_MS = 253_402_300_799_999
+_CALENDAR_START_MS = -62_135_596_800_000
+_CALENDAR_END_MS = 253_402_300_799_999
 
 _CREATED_AT = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (\w{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
 
@@ -29,7 +29,7 @@ def clamp(value: ColumnOrName, least: int, greatest: int) -> Column:
 
 def format_utc(epoch_ms: ColumnOrName, pattern: str) -> Column:
     """Spell an instant in UTC. One outside the years 1 to 9999 is spelled as the nearest inside."""
-    instant = F.timestamp_millis(clamp(epoch_ms, CALENDAR_START_MS, CALENDAR_END_MS))
+    instant = F.timestamp_millis(clamp(epoch_ms, _CALENDAR_START_MS, _CALENDAR_END_MS))
     # date_format always uses the session's zone, whereas to_csv accepts one.
     spelled = F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"})
     return F.when(F.isnotnull(epoch_ms), spelled)

@@ -1,13 +1,16 @@
-"""Checking stored topics, repairing their records and turning them into tables."""
+"""Checking and repairing stored topics, and turning them into tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.analytics.top_lists import parse_lists
+from chattermill.analytics.trends import nest_top_words
+from chattermill.functions.formats import top_words_message
 from chattermill.functions.times import hour_name
 from chattermill.operators.messages import decode_messages, undated_messages
 from chattermill.sinks.archive import object_on_one_line
 from chattermill.sinks.shelves import ShelvedTable, write_shelved
+from chattermill.storage.scratch import materialize_measured
 
 NOT_WELL_FORMED = "not_well_formed"
 
@@ -38,6 +41,19 @@ def redated(records: DataFrame) -> DataFrame:
     return undated_messages(records).where(F.isnotnull("created_ms")).select("record_id", payload.alias("payload"))
 
 
+def missing_top_lists(ranked: DataFrame, published: DataFrame) -> DataFrame:
+    """Messages for the lists of ``top_words`` that the top-words topic lacks, up to its newest label.
+
+    Later windows are left to the main job, which may still have them open.
+    """
+    labels, measured = materialize_measured(
+        parse_lists(published).where("well_formed").select("label_ms").distinct(), newest=F.max("label_ms")
+    )
+    due = nest_top_words(ranked.where(F.col("label_ms") < F.lit(measured["newest"])))
+    lists = due.join(labels, "label_ms", "left_anti")
+    return lists.select("label_ms", top_words_message("label_ms", "top_words")).toDF("record_id", "payload")
+
+
 def decode_to_table(records: DataFrame, path: str) -> ShelvedTable:
     """Write the typed messages to a new table divided by ``event_hour``.
 

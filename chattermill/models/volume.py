@@ -18,6 +18,8 @@ from chattermill.storage.scratch import materialize, materialize_measured
 SPANS = (1, 6, 30, 180)
 
 _STEPS_PER_BLOCK = 4096
+# Below this a count is mostly chance, and its relative error says little.
+_NOISE_LEVEL = 10
 
 
 def backtest(counts: DataFrame, test_part: int = 5) -> DataFrame:
@@ -46,11 +48,13 @@ def backtest(counts: DataFrame, test_part: int = 5) -> DataFrame:
 def fit(history: DataFrame) -> list[float]:
     """The weight of each span by least squares. Spark sums up the normal equations in one pass.
 
-    A count's variance grows with its level, so each row is weighted down by that.
+    Errors are taken relative to the recent level, and a count is believed only up to twice that,
+    so that neither the largest language nor one surge decides the weights.
     """
     means = _means()
-    level = means[-1] + 1
-    products = [F.sum(a * b / level) for a, b in itertools.product(means, [*means, F.col("actual")])]
+    level = F.greatest(*means) + _NOISE_LEVEL
+    features, target = [mean / level for mean in means], F.least(F.col("actual") / level, F.lit(2))
+    products = [F.sum(a * b) for a, b in itertools.product(features, [*features, target])]
     sums = np.array(history.agg(*map(F.zeroifnull, products)).first(), dtype=float).reshape(len(means), -1)
     return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-6)[0].tolist()
 

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermill.functions.times import CALENDAR_END_MS, CALENDAR_START_MS, clamp
+from chattermill.functions.times import clamp
 from chattermill.operators.windows import SlidingWindows
 
+# Just inside what a timestamp of 64-bit microseconds can hold.
+_FARTHEST_MS = 9 * 10**15
+
 
 def with_watermark(events: DataFrame, delay_ms: int) -> DataFrame:
     """Add ``event_time`` with a watermark that trails the greatest one by ``delay_ms``.
@@ -15,7 +18,7 @@ def with_watermark(events: DataFrame, delay_ms: int) -> DataFrame:
     Spark's first watermark is the epoch, and its timestamps overflow long before ``event_ms`` does.
     So that a wild time is neither late from the start nor fatal, this clock is held inside those limits.
     """
-    event_time = F.timestamp_millis(clamp("event_ms", 1, CALENDAR_END_MS))
+    event_time = F.timestamp_millis(clamp("event_ms", 1, _FARTHEST_MS))
     return events.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
@@ -23,7 +26,7 @@ def in_windows(events: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Repeat each watermarked row for each ``window`` that holds it, and add that window's ``window_start_ms``."""
     size, slide = f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds"
     # The window's own start, moved back by whole windows for an event that lies before the epoch.
-    event_ms = clamp("event_ms", CALENDAR_START_MS, CALENDAR_END_MS)
+    event_ms = clamp("event_ms", -_FARTHEST_MS, _FARTHEST_MS)
     start_ms = event_ms - F.pmod(event_ms - F.unix_millis("window.start"), F.lit(windows.size_ms))
     return events.withColumn("window", F.window("event_time", size, slide)).withColumn("window_start_ms", start_ms)
 

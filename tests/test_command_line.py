@@ -6,6 +6,7 @@ import pytest
 
 from chattermill.cli import main
 from chattermill.sinks.archive import open_archive
+from chattermill.sources.topics import FolderTopic
 from tests.builders import at, message
 from tests.comparing import rows_of
 
@@ -60,6 +61,21 @@ def test_a_backfilled_archive_can_be_purged(run, properties, tmp_path):
     assert json.loads(file.read_text())["id"] == 1
 
 
+def test_lists_that_late_records_missed_are_backfilled_once(spark, run, properties, tmp_path):
+    def published() -> list[int]:
+        return [label for (label,) in rows_of(FolderTopic(spark, f"{tmp_path}/topics/words").read(), "record_id")]
+
+    (tmp_path / "feed" / "2.jsonl").write_text(message(at(270)))
+    run("ingest", properties, "--drain")
+    run("etl", properties, "--drain")
+    (tmp_path / "feed" / "3.jsonl").write_text(message(at(170)))
+    run("ingest", properties, "--drain")
+    before = published()
+    for _ in range(2):
+        run("backfill-words", properties)
+        assert published() == sorted([*before, at(170), at(180), at(190)])
+
+
 def test_validation_refuses_to_start(run, properties, tmp_path, capsys):
     (tmp_path / "feed" / "2.jsonl").write_text('{"text":"no time"}')
     run("ingest", properties, "--drain")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.listener import QueryProgressEvent
 from chattermill.analytics.top_lists import list_entries, parse_lists
 from chattermill.settings import Settings, SettingsError
 from chattermill.sinks.archive import open_archive
+from chattermill.sinks.index import FolderIndex
 from chattermill.sources.topics import FolderTopic, message_topic
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob, run_etl
@@ -89,6 +90,31 @@ def test_a_batch_that_fails_midway_is_redone_without_doubling(spark, settings, m
     assert (len(lines), counts, len(entries), len(quarantined)) == (2, [(at(0), "en", 1)], 6, 1)
 
 
+@pytest.mark.parametrize("store", ["heap", "rocksdb"])
+def test_closed_windows_are_computed_again_if_an_executor_takes_them_with_it(spark, settings, monkeypatch, store):
+    upsert = FolderIndex.upsert
+
+    def upsert_after_losing_shuffles_and_caches(*arguments):
+        services = spark._jvm.org.apache.spark.SparkEnv.get()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+            services.blockManager().master().removeRdd(cached, True)
+        upsert(*arguments)
+
+    monkeypatch.setattr(FolderIndex, "upsert", upsert_after_losing_shuffles_and_caches)
+    for second in (0, 200, 400):
+        deliver(spark, settings, message(at(second)))
+        job = EtlJob(spark, dataclasses.replace(settings, state_store=store)).drain()
+    assert rows_of(job.index.read()) == [(at(0), "en", 1), (at(200), "en", 1)]
+    assert len(listed(job)) == 12
+
+
+def test_wild_event_times_do_not_stop_the_job(spark, settings):
+    in_microseconds = 1000 * at(0)
+    deliver(spark, settings, *map(message, [-1, in_microseconds, 2**63 - 1]), message(-(2**63), user=None))
+    assert rows_of(EtlJob(spark, settings).drain().index.read()) == [(-10_000, "en", 1), (in_microseconds, "en", 1)]
+
+
 def test_batches_whose_commit_was_lost_and_idle_restarts_change_nothing(spark, settings):
     deliver(spark, settings, message(at(0)), message(at(200)), "junk")
     before = outputs(EtlJob(spark, settings).drain())

@@ -50,6 +50,13 @@ def test_a_count_never_affects_its_own_or_earlier_forecasts(spark):
     assert calm[:11] == surging[:11] and calm[11:] != surging[11:]
 
 
+def test_one_absurd_count_in_training_does_not_spoil_the_forecast(spark):
+    rng = random.Random(6)
+    rows = [(step * 10_000, "en", 10**9 if step == 100 else rng.randint(80, 120)) for step in range(500)]
+    forecast = backtest(table(spark, "window_start_ms bigint, lang string, doc_count bigint", rows))
+    assert all(85 <= predicted <= 115 for (predicted,) in rows_of(forecast, "predicted"))
+
+
 def labelled(spark, folder: str) -> list[tuple]:
     """Each status's id, whether it is held out, and its detected and profile language."""
     rows = set(rows_of(read_table(spark, folder, "statuses"), "status_id", "user_id", "lang", "author.lang"))
