@@ -75,7 +75,7 @@ def lost_top_words(records: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """The entries of the complete top lists that are not in those of ``live_top_words``."""
     messages = as_arrived(records, "lang", "text").where(F.isnotnull("lang"))
     live = top_words(messages, missed=missed(WORD_WINDOWS, delay_ms))
-    return top_words(messages).join(live, ["label_ms", "word"], "left_anti").select(*live.columns)
+    return top_words(messages).join(live.hint("merge"), ["label_ms", "word"], "left_anti").select(*live.columns)
 
 
 def cost_of_delays(records: DataFrame, delays_s: Sequence[int]) -> DataFrame:

@@ -15,6 +15,7 @@ from chattermill.storage.scratch import materialize, materialize_measured
 
 _JUMPS_PER_WRITE = 3
 _SPREADS_PER_WRITE = 4
+_AFFORDABLE_PARTNERS = 16
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -91,18 +92,39 @@ def links_of_shared_items(baskets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect any two items which lie together in two or more baskets.
 
     ``baskets`` has a unique ``basket`` and an array of different ``items``. The links have the same
-    components as all such pairs would, but the pairs within a basket are never all listed.
-
-    Two baskets that share two items form a cycle of four, which is looked for only from its corner
-    with the most neighbours (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms",
-    1985). So an item in a basket costs the smaller of the basket's size and the item's frequency,
-    and neither a huge basket of rare items nor an item in most baskets is squared.
+    components as all such pairs would. If the search for them would give an item many partners on
+    average, a linear pass first settles the baskets that it can, and only the rest are searched.
     """
-    held = baskets.where(F.size("items") > 1).select(
-        "basket", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
+    held = baskets.where("size(items) > 1").selectExpr("basket", "size(items) AS size", "explode(items) AS item")
     frequencies = lookup_by(held, ["item"], frequency=F.count("*")).where("frequency > 1")
-    held = materialize(held.join(frequencies, "item"))
+    # Spark sizes exploded rows by the table they come from, and without a hint might broadcast them.
+    held = held.join(frequencies.hint("shuffle_hash"), "item")
+    held, measured = materialize_measured(held, partners=F.avg(F.least("size", "frequency")))
+    if (measured["partners"] or 0) <= _AFFORDABLE_PARTNERS:
+        return _links_on_cycles(held)
+
+    anchored = materialize(_links_to_anchors(held))
+    merged = connected_components(anchored).withColumnRenamed("node", "item")
+    parts = held.join(merged, "item", "left").select("basket", F.coalesce("component", "item")).distinct()
+    unsettled = parts.groupBy("basket").count().where("count > 1")
+    return anchored.unionByName(_links_on_cycles(materialize(held.join(unsettled, "basket", "left_semi"))))
+
+
+def _links_to_anchors(held: DataFrame) -> DataFrame:
+    """The links that show when each item is paired only with the most frequent one of its basket."""
+    anchors = held.groupBy("basket").agg(F.max(F.struct("frequency", "item"))["item"].alias("a"))
+    pairs = held.join(anchors, "basket").groupBy("a", F.col("item").alias("b")).count()
+    return pairs.where("count > 1 AND a != b").drop("count")
+
+
+def _links_on_cycles(held: DataFrame) -> DataFrame:
+    """All links, from the cycles of four that two baskets form with two shared items.
+
+    A cycle is looked for only from its corner with the most neighbours (Chiba and Nishizeki,
+    "Arboricity and Subgraph Listing Algorithms", 1985). So an item in a basket has as many partners
+    as the smaller of the basket's size and its own frequency, and neither a huge basket of rare
+    items nor an item in most baskets is squared.
+    """
     corner, opposite = held.alias("corner"), held.alias("opposite")
 
     from_items = (

@@ -36,11 +36,13 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     assert rows_of(connected_components(table(spark, "a int, b int", links))) == components(links)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_links_of_shared_items_connect_what_all_pairs_would(spark, seed):
+@pytest.mark.parametrize("flooded", [0, 100])
+@pytest.mark.parametrize("seed", range(2))
+def test_links_of_shared_items_connect_what_all_pairs_would(spark, seed, flooded):
     rng = random.Random(seed)
     sizes = rng.choices([1, 2, 3, 4, 25], [10, 10, 10, 10, 1], k=200)
     baskets = [sorted({*rng.sample(range(400), size), *rng.choice([[0], []])}) for size in sizes]
+    baskets += [sorted({*rng.sample(range(500, 560), 50), rng.randrange(2000)}) for _ in range(flooded)]
     pairs = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
     links = links_of_shared_items(table(spark, "basket int, items array<int>", list(enumerate(baskets))))
     assert components(rows_of(links)) == components(pair for pair, n in pairs.items() if n > 1)
@@ -51,6 +53,11 @@ def test_two_huge_baskets_are_not_squared(spark):
     assert links_of_shared_items(table(spark, "basket int, items array<int>", baskets)).count() == 19_998
 
 
+def test_a_flood_of_the_same_many_items_is_not_squared(spark):
+    baskets = [(number, [*range(100), 1000 + number]) for number in range(200)]
+    assert links_of_shared_items(table(spark, "basket int, items array<int>", baskets)).count() == 99
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_equals_the_plain_iteration(spark, iterations):
     rng = random.Random(5)
