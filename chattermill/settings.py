@@ -71,6 +71,8 @@ class Settings:
     archive_path: str | None = _setting("sinkPath", None)
     archive_languages: tuple[str, ...] = _setting("archive.languages", (ENGLISH,), _list_of(str))
     archive_clock: str = _setting("archive.clock", "wall", _one_of("wall", "event"))
+    archive_trigger_ms: int = _setting("archive.interval.ms", 10 * SECOND_MS, _at_least(0))
+    archive_compression: str = _setting("archive.compression", "none", _one_of("none", "gzip", "bzip2"))
     index_name: str = _setting("index.name", "language-stats")
     index_batch_size: int | None = _setting("bulk.flush.max.actions", None, _at_least(1))
 

@@ -74,12 +74,15 @@ class Run:
         """The name by which outputs recognise a batch that is delivered to them again."""
         return f"{self.name}-batch-{batch_id}"
 
-    def start(self, writer: DataStreamWriter, query: str, drain: bool) -> StreamingQuery:
-        """Start one of the run's queries. With ``drain`` it takes what is there now and then ends."""
+    def start(self, writer: DataStreamWriter, query: str, drain: bool, every_ms: int = 0) -> StreamingQuery:
+        """Start one of the run's queries. With ``drain`` it takes what is there now and then ends.
+
+        Otherwise it starts a batch at the trigger interval of the settings, or at ``every_ms`` if that is longer.
+        """
         if drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.settings.trigger_ms} milliseconds")
+            writer = writer.trigger(processingTime=f"{max(self.settings.trigger_ms, every_ms)} milliseconds")
         checkpoint = self.settings.folder("checkpoints", self.job, self.name, query)
         # A query copies the session's settings as it starts.
         with scoped_conf(self.spark, self._query_conf()):

@@ -110,8 +110,9 @@ class EtlJob:
         lines = shelve(chosen, object_on_one_line("payload"), DEAD_LETTER_COLUMNS).select(
             "shelf", minute_name(clock_ms).alias("bucket_name"), "line"
         )
-        writer = lines.writeStream.format("text").partitionBy("shelf", "bucket_name").option("path", self.archive.path)
-        return self.run.start(writer, "archive", drain)
+        writer = lines.writeStream.format("text").partitionBy("shelf", "bucket_name")
+        writer = writer.options(path=self.archive.path, compression=self.settings.archive_compression)
+        return self.run.start(writer, "archive", drain, self.settings.archive_trigger_ms)
 
     def start_windows(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that publishes each window's statistics and top words once, as it closes."""

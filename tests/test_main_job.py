@@ -143,6 +143,13 @@ def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, settings):
     assert archive.lines().count() == archive.lines_between("2025", "2026").count() == 1
 
 
+def test_a_compressed_archive_reads_like_any_other(spark, settings):
+    deliver(spark, settings, message(at(0)))
+    job = EtlJob(spark, dataclasses.replace(settings, outputs=("archive",), archive_compression="gzip")).drain()
+    [(file_name, line)] = rows_of(job.archive.lines(), "file_name", "line")
+    assert file_name.endswith(".gz") and json.loads(line) == json.loads(message(at(0)))
+
+
 def test_the_strict_policy_stops_at_a_bad_record_and_names_it(spark, settings):
     deliver(spark, settings, message(at(0)), '{"timestamp_ms":1}', message(at(200)))
     job = EtlJob(spark, dataclasses.replace(settings, on_bad_record="fail"))

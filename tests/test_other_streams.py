@@ -11,9 +11,11 @@ from chattermill.sinks.index import stats_index
 from chattermill.sources.tables import stream_table
 from chattermill.sources.topics import message_topic
 from chattermill.streaming.control import wait_for
+from chattermill.streaming.etl import EtlJob
 from chattermill.streaming.feed_census import census_table, start_feed_census
-from chattermill.streaming.ingest import IngestJob, ThroughputReport
+from chattermill.streaming.ingest import IngestJob
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
+from chattermill.streaming.monitoring import ThroughputReport
 from chattermill.streaming.profiles import profile_table, start_profile_upserts
 from tests.builders import at, lose_last_commits, message, records, statuses
 from tests.comparing import rows_of
@@ -52,6 +54,23 @@ def test_ingest_publishes_lines_unchanged_and_once(spark, settings, landing):
     assert job.totals().first()[:5] == (7, 3, sum(sizes), max(sizes), 2)
 
 
+def test_both_jobs_run_side_by_side_from_an_empty_start(spark, settings, landing):
+    settings = dataclasses.replace(settings, words_topic="top-words", trigger_ms=100, archive_trigger_ms=100)
+    main_job = EtlJob(spark, settings)
+    queries = [IngestJob(spark, settings).start(), *main_job.start()]
+    try:
+        for step in range(3):
+            (landing / "_unfinished").write_text(message(at(200 * step)))
+            (landing / "_unfinished").rename(landing / f"{step}.jsonl")
+            for query in queries:
+                query.processAllAvailable()
+            outputs = (main_job.archive.lines(), main_job.index.read(), main_job.words_topic.read())
+            assert [output.count() for output in outputs] == [step + 1, step, 6 * step]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_throughput_is_reported_at_each_multiple(caplog):
     report = ThroughputReport(5000, clock=itertools.count(step=2).__next__)
     with caplog.at_level(logging.INFO, "chattermill"):
