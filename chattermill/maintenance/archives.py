@@ -17,7 +17,6 @@ from chattermill.sinks.archive import Archive, object_on_one_line, shelve, write
 from chattermill.storage.scratch import materialize
 
 BY_LANGUAGE = ("lang", "bucket_name")
-BY_HOUR = ("hour_name",)
 
 
 def backfill(records: DataFrame, root: str, languages: Sequence[str]) -> Archive:
@@ -45,8 +44,8 @@ def compact_hourly(lines: DataFrame, root: str) -> Archive:
     checked = archived_messages(lines).withColumn("reason", F.when(reason.isin(MALFORMED, NOT_OBJECT), reason))
     # Lines begin alike, so sorting them is slow unless a hash comes first in the key.
     copies = checked.groupBy(F.xxhash64("line"), "line", "reason", F.when(F.isnotnull("reason"), _hour_name()))
-    earliest = copies.agg(F.min(_hour_name()).alias("hour_name"), F.count("*").alias("times"))
-    return write_archive(shelve(earliest, F.col("line"), ["reason", "times", "line"]), root, BY_HOUR)
+    earliest = copies.agg(F.min(_hour_name()).alias("bucket_name"), F.count("*").alias("times"))
+    return write_archive(shelve(earliest, F.col("line"), ["reason", "times", "line"]), root)
 
 
 def compaction_report(lines: DataFrame, compacted: Archive) -> DataFrame:
@@ -54,8 +53,8 @@ def compaction_report(lines: DataFrame, compacted: Archive) -> DataFrame:
     before = lines.groupBy(_hour_name().alias("hour_name")).agg(
         F.count_distinct("bucket_name", "file_name").alias("files_in"), F.count("*").alias("lines_in")
     )
-    torn = compacted.quarantined("times bigint").withColumnRenamed("times", "torn")
-    after = compacted.lines().select("hour_name", F.lit(1).alias("lines_out"))
+    torn = compacted.quarantined("times bigint").toDF("hour_name", "torn")
+    after = compacted.lines().select(_hour_name().alias("hour_name"), F.lit(1).alias("lines_out"))
     copies = (F.col("lines_in") - F.col("torn") - F.col("lines_out")).alias("copies")
     return _sums_by("hour_name", before, torn, after).select(*before.columns, "torn", copies, "lines_out")
 

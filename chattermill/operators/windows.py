@@ -77,34 +77,34 @@ def window_counts(
 
 def window_distinct_counts(events: DataFrame, keys: Sequence[str], member: str, windows: SlidingWindows) -> DataFrame:
     """Like ``window_counts``, but ``n`` is the exact number of different values of ``member``."""
-    merged = _with_masks(events, windows).groupBy("block_ms", *keys, member).agg(F.bit_or("mask").alias("mask"))
+    merged = _with_masks(events, windows).groupBy("_block", *keys, member).agg(F.bit_or("_mask").alias("_mask"))
     return _count_bits(merged, keys, windows)
 
 
 def _with_masks(events: DataFrame, windows: SlidingWindows, missed: Column | None = None) -> DataFrame:
-    """Repeat each row for each ``block_ms`` that it reaches, with a ``mask`` of its windows there."""
+    """Repeat each row for each ``_block`` that it reaches, with a ``_mask`` of its windows there."""
     slide_ms, block_ms = windows.slide_ms, _WINDOWS_PER_MASK * windows.slide_ms
     first = windows.first_start("event_ms")
     if missed is not None:
         first += missed.cast("bigint") * slide_ms
-    blocks = F.sequence(floor_to("first_ms", block_ms), floor_to("last_ms", block_ms), F.lit(block_ms))
-    low_bit = f"int(greatest((first_ms - block_ms) div {slide_ms}, 0))"
-    high_bit = f"int(least((last_ms - block_ms) div {slide_ms}, {_WINDOWS_PER_MASK - 1}))"
+    blocks = F.sequence(floor_to("_first_ms", block_ms), floor_to("_last_ms", block_ms), F.lit(block_ms))
+    low_bit = f"int(greatest((_first_ms - _block) div {slide_ms}, 0))"
+    high_bit = f"int(least((_last_ms - _block) div {slide_ms}, {_WINDOWS_PER_MASK - 1}))"
     return (
-        events.withColumns({"first_ms": first, "last_ms": windows.last_start("event_ms")})
-        .withColumn("block_ms", F.explode(F.when(F.expr("first_ms <= last_ms"), blocks)))
-        .withColumn("mask", F.expr(f"shiftleft(2, {high_bit}) - shiftleft(1, {low_bit})"))
+        events.withColumns({"_first_ms": first, "_last_ms": windows.last_start("event_ms")})
+        .withColumn("_block", F.explode(F.when(F.expr("_first_ms <= _last_ms"), blocks)))
+        .withColumn("_mask", F.expr(f"shiftleft(2, {high_bit}) - shiftleft(1, {low_bit})"))
     )
 
 
 def _count_bits(masked: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    counters = ", ".join(f"sum(shiftright(mask, {bit}) & 1)" for bit in range(_WINDOWS_PER_MASK))
+    counters = ", ".join(f"sum(shiftright(_mask, {bit}) & 1)" for bit in range(_WINDOWS_PER_MASK))
     return (
-        masked.groupBy("block_ms", *keys)
+        masked.groupBy("_block", *keys)
         .agg(F.expr(f"array({counters}) AS counters"))
-        .select("block_ms", *keys, F.posexplode("counters").alias("bit", "n"))
+        .select("_block", *keys, F.posexplode("counters").alias("bit", "n"))
         .where("n > 0")
-        .select(F.expr(f"block_ms + bigint(bit) * {windows.slide_ms} AS window_start_ms"), *keys, "n")
+        .select(F.expr(f"_block + bigint(bit) * {windows.slide_ms} AS window_start_ms"), *keys, "n")
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chattermill.functions.text import replace_line_breaks
 from chattermill.functions.times import hour_name, parse_utc
 from chattermill.session import cores
-from chattermill.settings import Settings
+from chattermill.settings import Settings, SettingsError
 from chattermill.sources.tables import SCHEMAS, stream_files
+from chattermill.storage import files
 from chattermill.storage.folders import write_lines
 
 _BATCH_BYTES_PER_CORE = 128 << 20
@@ -28,6 +29,8 @@ def stream_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     a job can keep a batch while it writes several outputs.
     """
     path, file_format = settings.require("feed_path"), settings.feed_format
+    if not files.exists(spark, path):
+        raise SettingsError(f"setting 'feed.path': {path} does not exist")
     limit = {} if settings.batch_files else {"maxBytesPerTrigger": cores(spark) * _BATCH_BYTES_PER_CORE}
     schema = "line string" if file_format == "text" else SCHEMAS["feed_lines"]
     feed = stream_files(spark, path, file_format, schema, settings.batch_files, **limit)

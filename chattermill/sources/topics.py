@@ -40,6 +40,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """The records published so far."""
+        if files.is_file(self.spark, self.path):
+            return self.spark.read.schema(_RECORD_SCHEMA).parquet(self.path)
         return CommitFolder(self.spark, self.path).read(_RECORD_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
@@ -63,7 +65,7 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package.
 
-    Spark publishes to Kafka at least once. A message that is sent again has the same key.
+    Spark publishes to Kafka at least once. A message that is sent again has the same key, if it has one.
     """
 
     spark: SparkSession

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether a path is reached through the operating system rather than a distributed store."""
     return locate(spark, path)[0].getUri().getScheme() == "file"

@@ -51,6 +51,7 @@ def test_from_the_feed_to_all_outputs_and_their_upkeep(spark, run, properties, t
     run("purge-archive", properties, tmp_path / "tidy", tmp_path / "tidy")
     assert rows_of(open_archive(spark, str(tmp_path / "tidy")).lines(), "bucket_name") == [("2025-04-01-00-00",)]
     assert "2025-04-01-00" in run("compact-archive", tmp_path / "tidy", tmp_path / "hours")
+    assert "2025-04-01-00" in run("compact-archive", tmp_path / "hours", tmp_path / "hours")
 
 
 def test_a_backfilled_archive_can_be_purged(run, properties, tmp_path):
@@ -84,6 +85,18 @@ def test_validation_refuses_to_start(run, properties, tmp_path, capsys):
     assert not (tmp_path / "archive").exists()
 
 
+def test_a_topic_that_is_one_stored_file_is_validated_too(spark, properties, data_dir, capsys):
+    properties.write_text(f"{properties.read_text()}topic.path: {data_dir}/topic_records.parquet")
+    assert main(["etl", str(properties), "--validate", "--drain"]) == 1
+    assert "bad records in partition" in capsys.readouterr().err
+
+
+def test_a_feed_that_is_not_there_is_reported(spark, properties, tmp_path, capsys):
+    properties.write_text(f"{properties.read_text()}feed.path: {tmp_path}/mistyped")
+    assert main(["ingest", str(properties), "--drain"]) == 1
+    assert "'feed.path'" in capsys.readouterr().err
+
+
 def test_plain_minute_folders_are_imported(spark, run, tmp_path):
     folder = tmp_path / "plain" / "2025-04-01-00-05"
     folder.mkdir(parents=True)

@@ -35,13 +35,13 @@ def test_compaction_keeps_the_earliest_copy_in_one_file_for_each_hour(spark, tmp
     entries = [("01-00", "{}"), ("00-59", "{}"), ("00-58", '{"a":1}'), ("01-00", " {}"), ("01-01", "{"), ("01-02", "{")]
     compacted = archives.compact_hourly(filed(spark, *entries), str(tmp_path))
     survivors = [("2025-04-01-00", '{"a":1}'), ("2025-04-01-00", "{}"), ("2025-04-01-01", " {}")]
-    assert rows_of(compacted.lines(), "hour_name", "line") == survivors
+    assert rows_of(compacted.lines(), "bucket_name", "line") == survivors
     assert len(list(Path(compacted.path).glob("shelf=messages/*/part-*"))) == 2
     quarantined = compacted.quarantined("reason string, times bigint, line string")
     assert rows_of(quarantined) == [("2025-04-01-01", "malformed", 2, "{")]
 
-    again = archives.compact_hourly(compacted.lines().withColumnRenamed("hour_name", "bucket_name"), str(tmp_path))
-    assert rows_of(again.lines(), "hour_name", "line") == survivors
+    again = archives.compact_hourly(compacted.lines(), str(tmp_path))
+    assert rows_of(again.lines(), "bucket_name", "line") == survivors
 
 
 def test_refiling_accounts_for_every_line(spark, tmp_path):
