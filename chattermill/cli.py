@@ -189,7 +189,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.streams.addListener(progress)
     try:
         command(spark, **arguments)
-    except (SettingsError, InvalidTopicError) as error:
+    except (SettingsError, InvalidTopicError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:

@@ -2,7 +2,8 @@
 
 *Lines* are rows with ``bucket_name``, ``file_name`` and ``line``, as ``Archive.lines`` and the
 ``archive_lines`` table give them. Every job writes a whole new version below its ``root``, so a
-rerun doubles nothing and a failed run leaves the earlier version in use.
+rerun doubles nothing and a failed run leaves the earlier version in use. What an earlier job
+quarantined stays where it is; only a purge carries it over.
 """
 
 from collections.abc import Sequence

@@ -78,10 +78,12 @@ def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUT
     Rows without a ``shelf`` column are all messages. A line break inside a line becomes a tab,
     which JSON allows and forbids in the same places, so no line changes its meaning.
     """
+    versions = Versions(lines.sparkSession, root)
+    if len(files.names_in(lines.sparkSession, root)) > len(versions.paths()):
+        raise FileExistsError(f"{root} holds something other than versions of an archive, which a new one would hide")
     if "shelf" not in lines.columns:
         lines = lines.withColumn("shelf", F.lit(MESSAGES))
     single_lines = lines.withColumn("line", replace_line_breaks("line", "\t"))
-    versions = Versions(lines.sparkSession, root)
     path = versions.add(lambda pending: write_lines(single_lines, pending, ["shelf", *folders]))
     return Archive(lines.sparkSession, path, folders)
 

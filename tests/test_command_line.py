@@ -47,6 +47,7 @@ def test_from_the_feed_to_all_outputs_and_their_upkeep(spark, run, properties, t
     exported = [json.loads(line) for file in tmp_path.glob("export/part-*") for line in file.read_text().splitlines()]
     assert {entry["_id"]: entry["_source"]["count"] for entry in exported} == {f"{at(0)}-en": 2, f"{at(200)}-es": 1}
 
+    assert main(["refile-archive", f"{tmp_path}/archive", f"{tmp_path}/archive"]) == 1
     run("refile-archive", tmp_path / "archive", tmp_path / "tidy")
     run("purge-archive", properties, tmp_path / "tidy", tmp_path / "tidy")
     assert rows_of(open_archive(spark, str(tmp_path / "tidy")).lines(), "bucket_name") == [("2025-04-01-00-00",)]
