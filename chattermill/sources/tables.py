@@ -41,12 +41,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, dealt out to all cores if its scan would not be.
+    """A table whose rows are costly to process; see ``spread``."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The scan of a path, dealt out to all cores if it would not be.
 
     Only a table of a few megabytes is ever shuffled for this.
     """
-    table = read_table(spark, data_dir, name)
-    if leaves_cores_idle(spark, files.size_of(spark, table_path(data_dir, name))):
+    spark = table.sparkSession
+    if leaves_cores_idle(spark, files.size_of(spark, path)):
         return table.repartition(cores(spark), table.columns[0])
     return table
 

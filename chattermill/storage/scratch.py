@@ -10,13 +10,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from chattermill.session import runs_on_one_machine
+from chattermill.functions.columns import named
+from chattermill.session import runs_on_one_machine, scoped_conf
 from chattermill.storage import files
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str | None:
     """The session's shared folder. Only a session on one machine may do without."""
@@ -58,16 +63,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets each later pass read only its own columns, and gives the planner the
     true size, so that Spark broadcasts the table if it is under the threshold and shuffles it if not.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    system, location = files.locate(spark, folder)
+    folder = new_folder(rows.sparkSession, "table")
+    table = _stored(rows, folder)
+    system, location = files.locate(rows.sparkSession, folder)
     system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also evaluate aggregates over all rows in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return table, observation.get
+    return materialize(rows.observe(observation, *named(measures))), observation.get
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The intermediate tables of one job, which go when the job has its result."""
+
+    folder: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for as long as the workspace lasts."""
+        return _stored(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``store``, and also evaluate aggregates over all rows in the same pass."""
+        observation = Observation()
+        return self.store(rows.observe(observation, *named(measures))), observation.get
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace for the length of a block. What is to outlast it must be given to ``materialize``."""
+    with temporary_folder(spark, "work") as folder:
+        yield Workspace(folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    with scoped_conf(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
