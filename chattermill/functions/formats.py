@@ -8,8 +8,7 @@ from chattermill.functions.times import format_utc, parse_utc
 
 _LABEL_AFTER_WEEKDAY = "MMM dd HH:mm:ss 'UTC' yyyy"
 _LABEL_LENGTH = len("Tue Apr 01 00:05:30 UTC 2025")
-_HEAD_LENGTH = 2 * _LABEL_LENGTH + len(" - (,[(")
-_TAIL_LENGTH = len(")])")
+_BEFORE_ENTRIES, _AFTER_ENTRIES = ",[(", ")])"
 
 
 def top_words_message(label_ms: ColumnOrName, entries: ColumnOrName) -> Column:
@@ -37,13 +36,14 @@ def top_words_entries(message: ColumnOrName) -> Column:
         word = F.left(text, F.length(text) - F.length(digits) - 1)
         return F.struct(word.alias("word"), digits.try_cast("bigint").alias("n"))
 
-    body = F.substring(message, _HEAD_LENGTH + 1, F.length(message) - (_HEAD_LENGTH + _TAIL_LENGTH))
+    first = F.instr(message, _BEFORE_ENTRIES) + len(_BEFORE_ENTRIES)
+    body = F.substring(message, first, F.length(message) - len(_AFTER_ENTRIES) - first + 1)
     return F.transform(F.split(body, r"\), \("), entry)
 
 
-def stats_document_id() -> Column:
-    """The id under which a language count is indexed; writing it again replaces the document."""
-    return F.concat_ws("-", "window_start_ms", "lang")
+def stats_document_id(key: ColumnOrName = "lang") -> Column:
+    """The id under which a window's statistics for a key are indexed; writing it again replaces the document."""
+    return F.concat_ws("-", "window_start_ms", key)
 
 
 def stats_document_fields() -> list[Column]:

@@ -10,9 +10,11 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The first instant of year 1 and the last of year 9999.
-_CALENDAR_START_MS = -62_135_596_800_000
-_CALENDAR_END_MS = 253_402_300_799_999
+FARTHEST_MS = 4 * 10**15
+"""How far from the epoch an event time may lie, about 126,000 years. Spark's streaming clock carries no wider span."""
+
+# Just inside what a timestamp of 64-bit microseconds can hold.
+_LAST_TIMESTAMP_MS = 9 * 10**15
 
 _CREATED_AT = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (\w{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
 
@@ -22,17 +24,17 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
     return column(value) - F.pmod(value, F.lit(step))
 
 
-def clamp(value: ColumnOrName, least: int, greatest: int) -> Column:
-    """A non-null value, moved into a range that includes both ends."""
-    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+def in_range(event_ms: ColumnOrName) -> Column:
+    """Whether an event time can be put into windows. Batch and streaming jobs go by this one rule."""
+    return column(event_ms).between(-FARTHEST_MS, FARTHEST_MS)
 
 
 def format_utc(epoch_ms: ColumnOrName, pattern: str) -> Column:
-    """Spell an instant in UTC. One outside the years 1 to 9999 is spelled as the nearest inside."""
-    instant = F.timestamp_millis(clamp(epoch_ms, _CALENDAR_START_MS, _CALENDAR_END_MS))
+    """Spell an instant in UTC, with as many digits as its year has; null if no timestamp can hold it."""
     # date_format always uses the session's zone, whereas to_csv accepts one.
-    spelled = F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"})
-    return F.when(F.isnotnull(epoch_ms), spelled)
+    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
+    spelled = F.replace(F.to_csv(F.struct(F.timestamp_millis(epoch_ms)), options), F.lit("+"))
+    return F.when(column(epoch_ms).between(-_LAST_TIMESTAMP_MS, _LAST_TIMESTAMP_MS), spelled)
 
 
 def minute_name(epoch_ms: ColumnOrName) -> Column:

@@ -1,8 +1,8 @@
 """What the jobs read from a status message. Everything here works on tables and on streams.
 
-A message is *valid* if it is a JSON object with ``timestamp_ms`` and ``text``. A valid message is
-*counted* if it also has ``user.lang``, the language of its author's profile. The top-level
-``lang`` is the detected language and plays no part in that.
+A message is *valid* if it is a JSON object with ``timestamp_ms`` and ``text``, and its event time is
+``in_range``. A valid message is *counted* if it also has ``user.lang``, the language of its author's
+profile. The top-level ``lang`` is the detected language and plays no part in that.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from chattermill.functions.json_values import as_declared, as_integer, as_text
-from chattermill.functions.times import parse_created_at
-from chattermill.operators.json_objects import parse_fields
+from chattermill.functions.times import in_range, parse_created_at
+from chattermill.operators.json_objects import evaluate_once, parse_fields
 
 ENGLISH = "en"
 NO_TIMESTAMP = "no_timestamp"
 NO_TEXT = "no_text"
+TIME_OUT_OF_RANGE = "time_out_of_range"
 
 DEAD_LETTER_SCHEMA = "record_id bigint, partition_id bigint, log_offset bigint, reason string, payload string"
 DEAD_LETTER_COLUMNS = ("record_id", "partition_id", "log_offset", "reason", "payload")
@@ -57,33 +58,56 @@ MESSAGE_SCHEMA = json_object(
 )
 
 
-def _validate(records: DataFrame, column: str, wanted: StructType, **added: Column) -> DataFrame:
+def _combined(first: StructType, second: StructType) -> StructType:
+    """The type of a JSON object with the keys of both, at every depth."""
+    fields = {field.name: field.dataType for field in first}
+    for field in second:
+        own = fields.get(field.name)
+        both_nested = isinstance(own, StructType) and isinstance(field.dataType, StructType)
+        fields[field.name] = _combined(own, field.dataType) if both_nested else field.dataType
+    return json_object(**fields)
+
+
+def _validate(
+    records: DataFrame, column: str, wanted: StructType, event_time: Column | None = None, **added: Column
+) -> DataFrame:
     """Add ``reason``, ``event_ms`` and the given columns, which may read the ``wanted`` keys from ``fields``."""
-    parsed = parse_fields(records, column, StructType([*wanted, StructField("timestamp_ms", STRING)]))
-    reason = F.expr(f"""
-        CASE WHEN json_fault IS NOT NULL THEN json_fault
-             WHEN fields.timestamp_ms IS NULL THEN '{NO_TIMESTAMP}'
-             WHEN fields.text IS NULL THEN '{NO_TEXT}'
-        END""")
-    columns = {"reason": reason, "event_ms": as_integer("fields.timestamp_ms"), **added}
-    return parsed.withColumns(columns).drop("fields", "json_fault")
+    if event_time is None:
+        event_time = F.when(F.isnotnull("fields.timestamp_ms"), as_integer("fields.timestamp_ms"))
+    parsed = parse_fields(records, column, _combined(wanted, json_object(timestamp_ms=STRING)))
+    reason = (
+        F.when(F.isnotnull("json_fault"), F.col("json_fault"))
+        .when(F.isnull("_stated_ms"), NO_TIMESTAMP)
+        .when(F.isnull("fields.text"), NO_TEXT)
+        .when(~in_range("_stated_ms"), TIME_OUT_OF_RANGE)
+    )
+    columns = {"reason": reason, "event_ms": F.zeroifnull("_stated_ms"), **added}
+    working = {"fields", "json_fault", "_stated_ms"} - added.keys()
+    return evaluate_once(parsed, "_stated_ms", event_time.cast("bigint")).withColumns(columns).drop(*working)
 
 
-def parse_messages(records: DataFrame, column: str = "payload") -> DataFrame:
+def parse_messages(
+    records: DataFrame, column: str = "payload", fields: StructType | None = None, event_time: Column | None = None
+) -> DataFrame:
     """Keep every record and add what the jobs need from its JSON text.
 
     - ``reason``: why the message is not valid, or null
     - ``event_ms``: its ``timestamp_ms``; 0 if that is no number
     - ``text`` and ``lang`` (``user.lang``): as read by ``as_text``, and null only if absent
     - ``lang_is_null``: whether ``user.lang`` is JSON null rather than the string ``null``
+
+    The further keys that ``fields`` names are read in the same pass, into a column ``fields`` with VARIANT leaves.
+    ``event_time`` gives epoch milliseconds from those in place of ``timestamp_ms``, and null if the message has none.
     """
     return _validate(
         records,
         column,
-        json_object(text=STRING, user=json_object(lang=STRING)),
+        _combined(fields or StructType(), json_object(text=STRING, user=json_object(lang=STRING))),
+        event_time,
         text=as_text("fields.text"),
         lang=as_text("fields.user.lang"),
         lang_is_null=F.is_variant_null("fields.user.lang"),
+        **({"fields": F.col("fields")} if fields else {}),
     )
 
 
@@ -126,11 +150,25 @@ def archived_messages(lines: DataFrame) -> DataFrame:
 
 
 def undated_messages(records: DataFrame) -> DataFrame:
-    """The records with a ``text`` but no readable event time, and ``created_ms``: their ``created_at`` or null."""
+    """The records that are invalid only for their event time, and ``created_ms``: their ``created_at`` or null."""
     wanted = json_object(text=STRING, created_at=STRING)
     created_ms = parse_created_at(as_declared("fields.created_at", STRING))
     parsed = _validate(records, "payload", wanted, has_text=F.isnotnull("fields.text"), created_ms=created_ms)
-    return parsed.where("has_text AND event_ms = 0").select(*records.columns, "created_ms")
+    return parsed.where("has_text AND reason IS NOT NULL").select(*records.columns, "created_ms")
+
+
+def with_repost_fields(records: DataFrame) -> DataFrame:
+    """Add ``reason``, ``event_ms`` and the integers ``status_id``, ``original_id``, ``user_id`` and ``followers``."""
+    paths = {
+        "status_id": "id",
+        "original_id": "retweeted_status.id",
+        "user_id": "user.id",
+        "followers": "user.followers_count",
+    }
+    author = json_object(id=INTEGER, followers_count=INTEGER)
+    wanted = json_object(id=INTEGER, text=STRING, user=author, retweeted_status=json_object(id=INTEGER))
+    integers = {name: as_declared(f"fields.{path}", INTEGER) for name, path in paths.items()}
+    return _validate(records, "payload", wanted, **integers)
 
 
 def with_status_id(records: DataFrame, column: str) -> DataFrame:

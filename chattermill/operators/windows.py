@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattermill.functions.columns import ColumnOrName, column
-from chattermill.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from chattermill.functions.times import MINUTE_MS, SECOND_MS, floor_to, in_range
 
 _WINDOWS_PER_MASK = 12
 _REACHES_PER_BLOCK = 32
@@ -64,14 +64,14 @@ def window_counts(
 ) -> DataFrame:
     """Count rows by their ``event_ms``: one row of ``window_start_ms``, keys and ``n``.
 
-    ``missed`` says how many of its earliest windows a row stays out of.
+    ``missed`` says how many of its earliest windows a row stays out of. A time that is not ``in_range`` has none.
 
     A row is not copied for each of its windows. They travel as the bits of a mask, and a key has one
     row of counters for each block of consecutive windows, which is unfolded after the only shuffle.
     """
     if windows.panes == 1 and missed is None:
         start = windows.last_start("event_ms").alias("window_start_ms")
-        return events.groupBy(start, *keys).agg(F.count("*").alias("n"))
+        return events.where(in_range("event_ms")).groupBy(start, *keys).agg(F.count("*").alias("n"))
     return _count_bits(_with_masks(events, windows, missed), keys, windows)
 
 
@@ -91,7 +91,8 @@ def _with_masks(events: DataFrame, windows: SlidingWindows, missed: Column | Non
     low_bit = f"int(greatest((_first_ms - _block) div {slide_ms}, 0))"
     high_bit = f"int(least((_last_ms - _block) div {slide_ms}, {_WINDOWS_PER_MASK - 1}))"
     return (
-        events.withColumns({"_first_ms": first, "_last_ms": windows.last_start("event_ms")})
+        events.where(in_range("event_ms"))
+        .withColumns({"_first_ms": first, "_last_ms": windows.last_start("event_ms")})
         .withColumn("_block", F.explode(F.when(F.expr("_first_ms <= _last_ms"), blocks)))
         .withColumn("_mask", F.expr(f"shiftleft(2, {high_bit}) - shiftleft(1, {low_bit})"))
     )

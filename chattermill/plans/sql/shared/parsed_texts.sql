@@ -14,13 +14,15 @@ WITH top AS (
     FROM top
 )
 SELECT origin, id, keys, members, user_keys, user_members,
+       coalesce(try_cast(trunc(try_cast(time_value ->> '$' AS DECIMAL(38, 12))) AS BIGINT), 0) AS event_ms,
+       event_ms BETWEEN -4e15 AND 4e15 AS in_range,
        CASE WHEN json_kind IS NULL THEN 'malformed' WHEN json_kind <> 'OBJECT' THEN 'not_object'
-            WHEN time_value IS NULL THEN 'no_timestamp' WHEN text_value IS NULL THEN 'no_text' END AS reason,
+            WHEN time_value IS NULL THEN 'no_timestamp' WHEN text_value IS NULL THEN 'no_text'
+            WHEN NOT in_range THEN 'time_out_of_range' END AS reason,
        json_kind IS NOT DISTINCT FROM 'OBJECT' AS is_object,
        CASE WHEN json_type(id_value) LIKE '%BIGINT' THEN try_cast(id_value ->> '$' AS BIGINT) END AS status_id,
-       coalesce(try_cast(trunc(try_cast(time_value ->> '$' AS DECIMAL(38, 12))) AS BIGINT), 0) AS event_ms,
-       floor(event_ms / 10000)::BIGINT * 10000 AS pane_ms,
-       floor(event_ms / 60000)::BIGINT * 60000 AS event_minute_ms,
+       CASE WHEN in_range THEN floor(event_ms / 10000)::BIGINT * 10000 END AS pane_ms,
+       CASE WHEN in_range THEN floor(event_ms / 60000)::BIGINT * 60000 END AS event_minute_ms,
        CASE json_type(text_value) WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN ''
             ELSE text_value ->> '$' END AS text,
        CASE json_type(lang_value) WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN ''

@@ -4,4 +4,4 @@ FROM (
                   AS created_ms
     FROM parsed_records
 )
-WHERE text IS NOT NULL AND event_ms = 0 AND created_ms IS NOT NULL
+WHERE text IS NOT NULL AND reason IS NOT NULL AND created_ms IS NOT NULL

@@ -1,39 +1,47 @@
-"""Watermarks and windowed counts over a stream's ``event_ms``."""
+"""Watermarks and windowed aggregates over a stream's ``event_ms``.
+
+Spark's first watermark is the epoch, so to it any earlier time is late from the start. The clock that it is given
+therefore runs a fixed number of years ahead. Results always hold the true times.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermill.functions.times import clamp
+from chattermill.functions.columns import named
+from chattermill.functions.times import DAY_MS, in_range
 from chattermill.operators.windows import SlidingWindows
 
-# Just inside what a timestamp of 64-bit microseconds can hold.
-_FARTHEST_MS = 9 * 10**15
+# The calendar repeats after 400 years of 146,097 days, so the clock shows the right month, day and time.
+_YEARS_AHEAD = 130_000
+_AHEAD_MS = _YEARS_AHEAD // 400 * 146_097 * DAY_MS
 
 
 def with_watermark(events: DataFrame, delay_ms: int) -> DataFrame:
-    """Add ``event_time`` with a watermark that trails the greatest one by ``delay_ms``.
+    """Add the clock ``event_time``, whose watermark trails by ``delay_ms``, to the events that are ``in_range``."""
+    event_time = F.timestamp_millis(F.col("event_ms") + _AHEAD_MS)
+    clocked = events.where(in_range("event_ms")).withColumn("event_time", event_time)
+    return clocked.withWatermark("event_time", f"{delay_ms} milliseconds")
 
-    Spark's first watermark is the epoch, and its timestamps overflow long before ``event_ms`` does.
-    So that a wild time is neither late from the start nor fatal, this clock is held inside those limits.
-    """
-    event_time = F.timestamp_millis(clamp("event_ms", 1, _FARTHEST_MS))
-    return events.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_ms} milliseconds")
+
+def true_time(reported: str) -> str | None:
+    """The ISO time that one in a progress report stands for; none for a watermark that has not moved yet."""
+    year, _, rest = reported.partition("-")
+    return None if int(year) == 1970 else f"{int(year) - _YEARS_AHEAD:04d}-{rest}"
 
 
 def in_windows(events: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Repeat each watermarked row for each ``window`` that holds it, and add that window's ``window_start_ms``."""
-    size, slide = f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds"
-    # The window's own start, moved back by whole windows for an event that lies before the epoch.
-    event_ms = clamp("event_ms", -_FARTHEST_MS, _FARTHEST_MS)
-    start_ms = event_ms - F.pmod(event_ms - F.unix_millis("window.start"), F.lit(windows.size_ms))
-    return events.withColumn("window", F.window("event_time", size, slide)).withColumn("window_start_ms", start_ms)
+    lengths = (f"{ms} milliseconds" for ms in (windows.size_ms, windows.slide_ms, _AHEAD_MS % windows.slide_ms))
+    windowed = events.withColumn("window", F.window("event_time", *lengths))
+    return windowed.withColumn("window_start_ms", F.unix_millis("window.start") - _AHEAD_MS)
 
 
-def count_by_window(windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count rows of ``in_windows``: ``window_start_ms``, keys and ``n``.
+def count_by_window(windowed: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """Count rows of ``in_windows``: ``window_start_ms``, keys, ``n`` and any further aggregates.
 
-    The state is one counter for each key of an open window, and is dropped when the window closes.
+    The state is one row for each key of an open window, and is dropped when the window closes.
     """
-    return windowed.groupBy("window", "window_start_ms", *keys).agg(F.count("*").alias("n")).drop("window")
+    groups = windowed.groupBy("window", "window_start_ms", *keys)
+    return groups.agg(F.count("*").alias("n"), *named(aggregates)).drop("window")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from chattermill.analytics.throughput import GIB, MIB
+from chattermill.streaming.event_time import true_time
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ class ProgressLog(StreamingQueryListener):
         for observed in batch.observedMetrics.values():
             figures.update(observed.asDict())
         if batch.stateOperators:
-            figures["watermark"] = batch.eventTime["watermark"]
+            figures["watermark"] = true_time(batch.eventTime["watermark"])
             figures["late_counts"] = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
         listed = " ".join(f"{name}={value}" for name, value in figures.items())
         logger.info("%s: batch %d %s", batch.name, batch.batchId, listed)

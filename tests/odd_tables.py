@@ -16,6 +16,7 @@ WORDS = ["", "", "a", "A", "b,", "(c)", "),", "x,1", "null", "é", "日本語",
 WORDS += ["n\u00a0b", '"q\\', "@name", "http://x.example/abc", "HTTPS://y", "#Tag", "İst", "word-pair", "123", "\u0001"]
 LANGUAGES = ["en"] * 8 + ["es", "es", "ja", "EN", "en ", "en-gb", "", "null", "*", 'q"\\\n\u001f😂']
 STAMPS = ["null", '"soon"', "true", "[1]", '"0"', "-1", '"-25000"', "9999.9", '"1.5e4"']
+STAMPS += [-(2**63), 2**63 - 1, 10**6 * MIDNIGHT]
 VALUES = ["null", "7", "false", "[]", '["en"]', '{"lang":"en"}']
 USERS = ["null", '"joe"', '""', '[{"lang":"en"}]', "{}", '{"lang":"es","lang":"en"}', '{"l\\u0061ng":"\\u0065n"}']
 JUNK = ["", " \t", "try later", "404 gone", "12abc", "nullify", '"text"', "[]", "{}", "{'text':1}", '{"Text":1}']
@@ -57,15 +58,18 @@ def _sometimes(rng: random.Random, odd_ones: list, usual):
 
 def _payload(rng: random.Random, event_ms: int) -> str:
     lang = _sometimes(rng, VALUES, json.dumps(rng.choice(LANGUAGES)))
-    user = f'{{"id":{_sometimes(rng, VALUES, 5)},"screen_name":"joe","followers_count":1.5,"lang":{lang}}}'
+    reach = f'"followers_count":{rng.choice([1.5, 0, 7, 30, *VALUES])},"time_zone":{_sometimes(rng, VALUES, lang)}'
+    user = f'{{"id":{_sometimes(rng, VALUES, rng.randrange(9))},"screen_name":"joe",{reach},"lang":{lang}}}'
+    original = _sometimes(rng, ["null", '"1"', 1, 2**62 + 1], 2**62)
     entities = '{"hashtags":[{"text":"a"},{"text":1},7,null],"user_mentions":[{"id":9007199254740993},{"id":"2"}]}'
+    created = instant(event_ms + 3_600_000).strftime('"%a %b %d %H:%M:%S +0100 %Y"')
     members = [
         ("text", '"overwritten"'),
-        ("created_at", _sometimes(rng, ['"Tue Feb 30 00:05:30 +0000 2025"', "7"], '"Tue Apr 01 00:05:30 +0100 2025"')),
+        ("created_at", _sometimes(rng, ['"Tue Feb 30 00:05:30 +0000 2025"', "7"], created)),
         ("id", _sometimes(rng, ['"17"', "1.0", 2**63, "null"], 2**62 + rng.randrange(150))),
         ("text", _sometimes(rng, VALUES, json.dumps(_text(rng), ensure_ascii=rng.random() < 0.5))),
         ("user", _sometimes(rng, USERS, user)),
-        ("retweeted_status", f'{{"id":{2**62},"text":"inner","user":{{"lang":"en"}},"timestamp_ms":"1"}}'),
+        ("retweeted_status", f'{{"id":{original},"text":"inner","user":{{"lang":"en"}},"timestamp_ms":"1"}}'),
         ("entities", _sometimes(rng, ['{"hashtags":[],"user_mentions":{"id":1}}', *VALUES], entities)),
         ("lang", '"en"'),
         ("timestamp_ms", _sometimes(rng, [*STAMPS, event_ms, f"{event_ms}.75"], f'"{event_ms}"')),

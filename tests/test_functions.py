@@ -47,7 +47,8 @@ def test_flooring_goes_down_for_negative_times(spark):
 
 
 def test_minute_folders_are_named_in_utc(spark):
-    cases = {0: "1970-01-01-00-00", -1: "1969-12-31-23-59", at(359.999): "2025-04-01-00-05", 2**62: "9999-12-31-23-59"}
+    cases = {0: "1970-01-01-00-00", -1: "1969-12-31-23-59", at(359.999): "2025-04-01-00-05", None: None, 2**62: None}
+    cases[at(25 * 146_097 * 86_400)] = "12025-04-01-00-00"
     assert applied(spark, minute_name, "bigint", cases) == cases
 
 
