@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattermill.operators.lookups import lookup_by
-from chattermill.storage.scratch import materialize, materialize_measured
+from chattermill.storage.scratch import materialize, materialize_measured, workspace
 
 _JUMPS_PER_WRITE = 3
 _SPREADS_PER_WRITE = 4
-_AFFORDABLE_PARTNERS = 16
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -59,10 +58,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges = materialize(ordered.where("node != other").distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "component")
+    with workspace(links.sparkSession) as work:
+        edges = work.store(ordered.where("node != other").distinct())
+        while not _is_star_forest(edges):
+            edges = work.store(_small_star(_large_star(edges)))
+        return materialize(edges.withColumnRenamed("other", "component"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -92,22 +92,24 @@ def links_of_shared_items(baskets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect any two items which lie together in two or more baskets.
 
     ``baskets`` has a unique ``basket`` and an array of different ``items``. The links have the same
-    components as all such pairs would. If the search for them would give an item many partners on
-    average, a linear pass first settles the baskets that it can, and only the rest are searched.
+    components as all such pairs would. A linear pass first joins what it can. Only the baskets that
+    then still span several components are searched, as integers, and only for pairs that are still apart.
     """
-    held = baskets.where("size(items) > 1").selectExpr("basket", "size(items) AS size", "explode(items) AS item")
-    frequencies = lookup_by(held, ["item"], frequency=F.count("*")).where("frequency > 1")
-    # Spark sizes exploded rows by the table they come from, and without a hint might broadcast them.
-    held = held.join(frequencies.hint("shuffle_hash"), "item")
-    held, measured = materialize_measured(held, partners=F.avg(F.least("size", "frequency")))
-    if (measured["partners"] or 0) <= _AFFORDABLE_PARTNERS:
-        return _links_on_cycles(held)
-
-    anchored = materialize(_links_to_anchors(held))
-    merged = connected_components(anchored).withColumnRenamed("node", "item")
-    parts = held.join(merged, "item", "left").select("basket", F.coalesce("component", "item")).distinct()
-    unsettled = parts.groupBy("basket").count().where("count > 1")
-    return anchored.unionByName(_links_on_cycles(materialize(held.join(unsettled, "basket", "left_semi"))))
+    listed = baskets.where("size(items) > 1").selectExpr("basket", "size(items) AS size", "explode(items) AS name")
+    with workspace(baskets.sparkSession) as work:
+        frequencies = listed.groupBy("name").agg(F.count("*").alias("frequency")).where("frequency > 1")
+        items = work.store(frequencies.withColumn("item", F.monotonically_increasing_id()))
+        # Spark sizes exploded rows by the table they come from, and without a hint might broadcast them.
+        held = work.store(listed.join(items.hint("shuffle_hash"), "name").drop("name"))
+        merged = connected_components(_links_to_anchors(held)).toDF("item", "component")
+
+        placed = held.join(merged, "item", "left").withColumn("component", F.coalesce("component", "item"))
+        split = placed.groupBy("basket").agg((F.min("component") < F.max("component")).alias("is_split"))
+        unsettled = work.store(placed.join(split.where("is_split"), "basket", "left_semi"))
+        links = merged.toDF("a", "b").unionByName(_links_on_cycles(unsettled))
+        for end in ("a", "b"):
+            links = links.join(items.selectExpr(f"item AS {end}", "name"), end).drop(end).withColumnRenamed("name", end)
+        return materialize(links.select("a", "b"))
 
 
 def _links_to_anchors(held: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def _links_to_anchors(held: DataFrame) -> DataFrame:
 
 
 def _links_on_cycles(held: DataFrame) -> DataFrame:
-    """All links, from the cycles of four that two baskets form with two shared items.
+    """All links between components, from the cycles of four that two baskets form with two shared items.
 
     A cycle is looked for only from its corner with the most neighbours (Chiba and Nishizeki,
     "Arboricity and Subgraph Listing Algorithms", 1985). So an item in a basket has as many partners
@@ -130,7 +132,8 @@ def _links_on_cycles(held: DataFrame) -> DataFrame:
     from_items = (
         corner.where("frequency >= size")
         .join(opposite, "basket")
-        .where("(opposite.frequency, opposite.item) < (corner.frequency, corner.item)")
+        .where("opposite.component != corner.component")
+        .where("opposite.frequency - int(opposite.item < corner.item) < corner.frequency")
         .groupBy(F.col("corner.item").alias("a"), F.col("opposite.item").alias("b"))
         .count()
         .where("count > 1")

@@ -45,6 +45,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark) or _local_root()}/scratch/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a scratch folder that lasts as long as the application."""
+    folder = new_folder(spark, purpose)
+    files.make_folder(spark, folder)
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a scratch folder for the length of a block, and remove that same folder afterwards."""
@@ -63,11 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets each later pass read only its own columns, and gives the planner the
     true size, so that Spark broadcasts the table if it is under the threshold and shuffles it if not.
     """
-    folder = new_folder(rows.sparkSession, "table")
-    table = _stored(rows, folder)
-    system, location = files.locate(rows.sparkSession, folder)
-    system.deleteOnExit(location)
-    return table
+    return _stored(rows, f"{session_folder(rows.sparkSession, 'table')}/rows")
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
