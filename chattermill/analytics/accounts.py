@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.functions.times import DAY_MS, MINUTE_MS, floor_to
+from chattermill.operators.lookups import lookup_by
+from chattermill.operators.running import numbered
 from chattermill.operators.runs import merge_runs
 from chattermill.storage.scratch import materialize
 
@@ -61,3 +63,31 @@ def language_agreement(statuses: DataFrame) -> DataFrame:
             (F.col("messages") / F.col("of_detected")).alias("share_of_detected"),
         )
     )
+
+
+def language_history(statuses: DataFrame) -> DataFrame:
+    """Each account's periods of one profile language, numbered by ``version``; the last one has no end.
+
+    Statuses and periods are numbered along one order of all accounts, and each meets its neighbour by a join on
+    that number. So no task gets all of a flooding account, even if it changes its language with every status.
+    """
+    posts = statuses.select("user_id", "timestamp_ms", "status_id", "author.lang").dropna().distinct()
+    posts = materialize(numbered(posts, ["user_id", "timestamp_ms", "status_id"], "place").drop("status_id"))
+    before = posts.withColumn("place", F.col("place") + 1)
+    starts = materialize(numbered(posts.join(before, ["place", "user_id", "lang"], "left_anti"), ["place"], "period"))
+    following = starts.selectExpr(
+        "user_id", "period - 1 AS period", "timestamp_ms AS valid_to_ms", "place AS next_place"
+    )
+    both = posts.unionByName(starts, allowMissingColumns=True)
+    return (
+        starts.join(following, ["user_id", "period"], "left")
+        .join(lookup_by(both, ["user_id"], first_period=F.min("period"), last_place=F.max("place")), "user_id")
+        .selectExpr(
+            "user_id",
+            "period - first_period + 1 AS version",
+            "lang",
+            "timestamp_ms AS valid_from_ms",
+            "valid_to_ms",
+            "coalesce(next_place, last_place + 1) - place AS messages",
+        )
+    )

@@ -1,8 +1,9 @@
 """What a watermark that moves with every single record would do to the stored topic.
 
-Valid records arrive by ``appended_at``, then ``record_id``, across all partitions. A record's
-watermark is the greatest event time before it, minus the delay; the first record has none. It
-misses every window whose last millisecond is at or before that watermark.
+Valid records arrive by ``appended_at``, then ``record_id``, across all partitions; where ids are
+null or equal, partition and offset decide. A record's watermark is the greatest event time before it,
+minus the delay; the first record has none.
+It misses every window whose last millisecond is at or before that watermark.
 """
 
 from collections.abc import Sequence
@@ -23,9 +24,12 @@ DELAY_MS = MINUTE_MS
 def as_arrived(records: DataFrame, *carried: str) -> DataFrame:
     """The valid records' ``record_id``, ``event_ms`` and carried columns, with ``newest_before_ms``."""
     arrivals = valid(parse_messages(records)).select(
-        F.unix_micros("appended_at").alias("arrival_us"), "record_id", "event_ms", *carried
+        F.unix_micros("appended_at").alias("arrival_us"),
+        F.zeroifnull("record_id").alias("id_order"),
+        *["partition_id", "log_offset", "record_id", "event_ms", *carried],
     )
-    return preceding_max(arrivals, ["arrival_us", "record_id"], F.col("event_ms"), "newest_before_ms")
+    order = ["arrival_us", "id_order", "partition_id", "log_offset"]
+    return preceding_max(arrivals, order, F.col("event_ms"), "newest_before_ms")
 
 
 def watermark(delay_ms: int) -> Column:

@@ -11,29 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from chattermill.analytics.language_stats import recount
 from chattermill.analytics.topic_health import newest_records, strict_stops
 from chattermill.analytics.trends import top_words
-from chattermill.maintenance import archives, indexes
-from chattermill.maintenance.topics import InvalidTopicError, missing_top_lists, require_no_stops
+from chattermill.maintenance import archives, indexes, topics
 from chattermill.operators.feed import deleted_ids
 from chattermill.operators.messages import as_statuses, counted, parse_messages
 from chattermill.plans.catalog import all_queries
 from chattermill.session import build_session
 from chattermill.settings import SettingsError, load_settings
-from chattermill.sinks.archive import open_archive, write_archive
+from chattermill.sinks.archive import every_archive, open_archive, write_archive
 from chattermill.sinks.index import FolderIndex, stats_index
 from chattermill.sources.feed import read_feed
 from chattermill.sources.minute_folders import read_minute_folders
-from chattermill.sources.topics import message_topic, words_topic
-from chattermill.storage.scratch import temporary_folder
-from chattermill.streaming.control import wait_for
+from chattermill.sources.topics import message_topic, open_topic, retry_topic, words_topic
+from chattermill.storage.scratch import materialize, temporary_folder
+from chattermill.streaming.control import cached, wait_for
 from chattermill.streaming.etl import run_etl
 from chattermill.streaming.feed_census import start_feed_census
 from chattermill.streaming.ingest import run_ingest
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
 from chattermill.streaming.monitoring import ProgressLog
 from chattermill.streaming.profiles import start_profile_upserts
+from chattermill.streaming.retractions import RetractionJob
 
-_ROWS_SHOWN = 200
-_SIDE_JOBS = ("feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles")
+_PREVIEW_ROWS = 200
+_SIDE_JOBS = ("feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles", "retractions")
 _ARGUMENTS = {
     "properties": {"help": "the properties file"},
     "source": {"help": "the archive to read"},
@@ -59,7 +59,7 @@ def ingest(spark: SparkSession, properties: str, *, drain: bool) -> None:
 def etl(spark: SparkSession, properties: str, *, replay: bool, validate: bool, drain: bool) -> None:
     """Stream the topic to the archive, the statistics index and the top-words topic."""
     if validate:
-        require_no_stops(strict_stops(message_topic(spark, load_settings(spark, properties)).read()))
+        topics.require_no_stops(strict_stops(message_topic(spark, load_settings(spark, properties)).read()))
     run_etl(spark, properties, replay=replay, drain=drain)
 
 
@@ -77,6 +77,8 @@ def stream(spark: SparkSession, job: str, properties: str, *, drain: bool) -> No
             wait_for(start_distinct_counts(as_statuses(message_topic(spark, settings).stream()), settings, drain))
         case "profiles":
             wait_for(start_profile_upserts(as_statuses(message_topic(spark, settings).stream()), settings, drain))
+        case "retractions":
+            wait_for(RetractionJob(spark, settings).start(drain))
 
 
 def tail(spark: SparkSession, properties: str, *, words: bool, follow: bool, size: int) -> None:
@@ -114,9 +116,25 @@ def refile_archive(spark: SparkSession, source: str, target: str) -> None:
 
 def purge_archive(spark: SparkSession, properties: str, source: str, target: str) -> None:
     """Write an archive again without the messages that the feed's delete notices name."""
-    before = open_archive(spark, source)
-    after = archives.purge(before, deleted_ids(read_feed(spark, load_settings(spark, properties))), target)
-    print(f"wrote {after.path}; the deleted messages are gone once you remove {before.path}")
+    status_ids = materialize(deleted_ids(read_feed(spark, load_settings(spark, properties))))
+    after = archives.purge(open_archive(spark, source), status_ids, target)
+    older = [found for root in {source, target} for found in every_archive(spark, root) if found.path != after.path]
+    print(f"wrote {after.path}")
+    for path in archives.still_holding(older, status_ids):
+        print(f"deleted messages remain until you remove {path}")
+
+
+def restore_topic(spark: SparkSession, properties: str, source: str) -> None:
+    """Rebuild a topic from an archive, for times that the brokers no longer hold."""
+    settings = load_settings(spark, properties)
+    topic, lines = open_topic(spark, settings, settings.restore_topic), open_archive(spark, source).lines()
+    topics.restore_topic(lines, topic, settings.restore_partitions, settings.folder("restore-quarantine"))
+
+
+def repair_times(spark: SparkSession, properties: str) -> None:
+    """Date the records that are quarantined for their event time by created_at, and send each again once."""
+    settings = load_settings(spark, properties)
+    print("sent again:", topics.send_repaired(message_topic(spark, settings).read(), retry_topic(spark, settings)))
 
 
 def recount_index(spark: SparkSession, properties: str) -> None:
@@ -132,11 +150,12 @@ def export_index(spark: SparkSession, properties: str, target: str) -> None:
 
 
 def compact_index(spark: SparkSession, properties: str) -> None:
-    """Merge the batches of an index that is kept as files, while no job writes to it."""
+    """Merge the batches of an index that is kept as files into one, so that the older files can be removed."""
     index = stats_index(spark, load_settings(spark, properties))
     if not isinstance(index, FolderIndex):
         raise SettingsError("only an index that is kept as files needs compacting")
-    print("no longer read:", *index.documents.compact())
+    index.documents.compact()
+    print("the Parquet files of all commits before this one are no longer read:", index.documents.folders()[-1])
 
 
 def backfill_words(spark: SparkSession, properties: str) -> None:
@@ -145,7 +164,7 @@ def backfill_words(spark: SparkSession, properties: str) -> None:
     messages = counted(parse_messages(message_topic(spark, settings).read()))
     ranked = top_words(messages, windows=settings.word_windows, size=settings.top_size)
     lists = words_topic(spark, settings)
-    lists.publish(missing_top_lists(ranked, lists.read()))
+    lists.publish(topics.missing_top_lists(ranked, lists.read()))
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None) -> None:
@@ -154,7 +173,7 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None)
     if output:
         result.write.parquet(output)
     else:
-        _show(result)
+        result.show(_PREVIEW_ROWS, truncate=False)
 
 
 _COMMANDS: Sequence[Callable[..., None]] = (
@@ -167,6 +186,8 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     compact_archive,
     refile_archive,
     purge_archive,
+    restore_topic,
+    repair_times,
     recount_index,
     export_index,
     compact_index,
@@ -189,7 +210,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.streams.addListener(progress)
     try:
         command(spark, **arguments)
-    except (SettingsError, InvalidTopicError, FileExistsError) as error:
+    except (SettingsError, topics.InvalidTopicError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:
@@ -212,4 +233,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+    """Show all rows of a report."""
+    with cached(rows):
+        rows.show(rows.count(), truncate=False)

@@ -6,15 +6,24 @@ rerun doubles nothing and a failed run leaves the earlier version in use. What a
 quarantined stays where it is; only a purge carries it over.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermill.functions.times import minute_name
+from chattermill.functions.times import in_range, minute_name
 from chattermill.operators.json_objects import MALFORMED, NOT_OBJECT
-from chattermill.operators.messages import NO_TEXT, archived_messages, counted, parse_messages, with_status_id
+from chattermill.operators.messages import (
+    NO_TEXT,
+    TIME_OUT_OF_RANGE,
+    archived_messages,
+    counted,
+    parse_messages,
+    with_status_id,
+)
 from chattermill.sinks.archive import Archive, object_on_one_line, shelve, write_archive
+from chattermill.sinks.shelves import QUARANTINE
 from chattermill.storage.scratch import materialize
 
 BY_LANGUAGE = ("lang", "bucket_name")
@@ -79,12 +88,29 @@ def refiling_report(lines: DataFrame, refiled: Archive) -> DataFrame:
 
 
 def purge(archive: Archive, status_ids: DataFrame, root: str) -> Archive:
-    """Write the archive again without any line whose top-level ``id`` is among the ``status_id`` values."""
+    """Write the archive again without the messages, on either shelf, whose ``id`` is among the ``status_id`` values."""
     lines = archive.both_shelves()
-    kept = with_status_id(lines, "line").join(materialize(status_ids), "status_id", "left_anti")
+    kept = _with_message_id(lines).join(materialize(status_ids), "status_id", "left_anti")
     return write_archive(kept, root, lines.drop("shelf", "file_name", "line").columns)
 
 
+def still_holding(archives: Sequence[Archive], status_ids: DataFrame) -> list[str]:
+    """The folders of those archives' shelves from which a purge would remove a line."""
+    scans = [one.both_shelves().selectExpr(f"{n} AS archive", "shelf", "line") for n, one in enumerate(archives)]
+    named = _with_message_id(functools.reduce(DataFrame.union, scans)).join(status_ids, "status_id", "left_semi")
+    return sorted(archives[n].shelf_path(name) for n, name in named.select("archive", "shelf").distinct().collect())
+
+
+def _with_message_id(lines: DataFrame) -> DataFrame:
+    """Add ``status_id``. A quarantine entry wraps its message, and if that is torn its first ``id`` is taken."""
+    entry = F.from_json("line", "payload string, line string")
+    wrapped = F.when(F.col("shelf") == QUARANTINE, F.coalesce(entry["payload"], entry["line"]))
+    unwrapped = lines.withColumn("wrapped", wrapped).withColumn("message", F.coalesce("wrapped", "line"))
+    first_id = F.regexp_extract("wrapped", r'"id"\s*:\s*(-?\d+)', 1).try_cast("bigint")
+    identified = with_status_id(unwrapped, "message").withColumn("status_id", F.coalesce("status_id", first_id))
+    return identified.drop("wrapped", "message")
+
+
 def purge_report(before: Archive, after: Archive) -> DataFrame:
     """For each minute folder, its lines before and after a purge."""
     totals = _sums_by(
@@ -101,7 +127,8 @@ def _hour_name() -> Column:
 
 
 def _with_event_bucket(lines: DataFrame) -> DataFrame:
-    dated = archived_messages(lines).withColumn("reason", F.nullif("reason", F.lit(NO_TEXT)))
+    reason = F.when(~in_range("event_ms"), TIME_OUT_OF_RANGE).otherwise(F.nullif("reason", F.lit(NO_TEXT)))
+    dated = archived_messages(lines).withColumn("reason", reason)
     return dated.withColumn("event_bucket", F.when(F.isnull("reason"), minute_name("event_ms")))
 
 

@@ -1,4 +1,4 @@
-"""Checking and repairing stored topics, and turning them into tables."""
+"""Checking, repairing and restoring topics, and turning them into tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,18 @@ from chattermill.analytics.top_lists import parse_lists
 from chattermill.analytics.trends import nest_top_words
 from chattermill.functions.formats import top_words_message
 from chattermill.functions.times import hour_name
-from chattermill.operators.messages import decode_messages, undated_messages
+from chattermill.operators.messages import archived_messages, decode_messages, undated_messages, valid
+from chattermill.operators.running import numbered
+from chattermill.session import cores
 from chattermill.sinks.archive import object_on_one_line
 from chattermill.sinks.shelves import ShelvedTable, write_shelved
-from chattermill.storage.scratch import materialize_measured
+from chattermill.sources.topics import Topic
+from chattermill.storage.commits import Versions
+from chattermill.storage.scratch import materialize_measured, workspace
 
 NOT_WELL_FORMED = "not_well_formed"
 
-_STOPS_NAMED = 20
+_RESTORED_PER_CORE = 250_000
 
 
 class InvalidTopicError(ValueError):
@@ -22,25 +26,74 @@ class InvalidTopicError(ValueError):
 
 
 def require_no_stops(stops: DataFrame) -> None:
-    """Raise an error that names partitions, offsets and reasons if ``strict_stops`` found a bad record."""
-    found = stops.where(F.isnotnull("reason")).orderBy("partition_id").take(_STOPS_NAMED + 1)
+    """Raise an error that names every partition, offset and reason at which ``strict_stops`` found a bad record."""
+    found = stops.where(F.isnotnull("reason")).orderBy("partition_id").collect()
     places = [f"partition {stop.partition_id} at offset {stop.stop_offset}: {stop.reason}" for stop in found]
-    if len(places) > _STOPS_NAMED:
-        places[-1] = "and further partitions"
     if places:
         raise InvalidTopicError(f"nothing is published, because of bad records in {'; '.join(places)}")
 
 
 def redated(records: DataFrame) -> DataFrame:
-    """Messages to send again: those without a readable event time, given one from their ``created_at``.
+    """Messages to send again: those that are quarantined for their event time, given one from their ``created_at``.
 
-    The new ``timestamp_ms`` is the last key, so it overrides an unreadable one and leaves that as evidence.
+    The new ``timestamp_ms`` is the last key, so it overrides one that is out of range and leaves that as evidence.
+    A message whose time merely reads as 0 is valid and already archived, so it is not among them.
     """
     whole = object_on_one_line("payload")
     payload = F.format_string('%s,"timestamp_ms":"%d"}', F.left(whole, F.length(whole) - 1), "created_ms")
     return undated_messages(records).where(F.isnotnull("created_ms")).select("record_id", payload.alias("payload"))
 
 
+def send_repaired(records: DataFrame, retries: Topic) -> int:
+    """Publish the ``redated`` records that are not on the retry topic yet, and return their number."""
+    sent = retries.read().select("record_id", "payload").where(F.col("payload").rlike(r',"timestamp_ms":"-?\d+"\}\z'))
+    with workspace(records.sparkSession) as work:
+        due, measured = work.store_measured(redated(records).exceptAll(sent), size=F.count("*"))
+        if measured["size"]:
+            retries.publish(due)
+    return measured["size"]
+
+
+def restore_topic(lines: DataFrame, topic: Topic, partitions: int, quarantine: str) -> None:
+    """Put the valid lines of an archive on a topic, each different line once and in the order of event time.
+
+    The lines are dealt to the partitions in turn, and published in stretches of time so that a replay can take them
+    in bounded batches. Of equal lines the least ``line_id``, if there is one, becomes the key. Invalid lines are
+    written with their reasons as a new version below ``quarantine``. A rerun publishes only what is still missing,
+    and a topic that holds anything else is refused.
+    """
+    spark = lines.sparkSession
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
+    checked = archived_messages(lines)
+    Versions(spark, quarantine).add(checked.where(F.isnotnull("reason")).select(*lines.columns, "reason").write.parquet)
+
+    order = ["event_ms", "hash", "checksum"]
+    hashed = valid(checked).withColumns({"hash": F.xxhash64("line"), "checksum": F.crc32("line")})
+    distinct = hashed.groupBy(*order, "line").agg(F.min("line_id").alias("record_id"))
+    with workspace(spark) as work:
+        planned, measured = work.store_measured(
+            numbered(distinct, order, "place").selectExpr(
+                "record_id",
+                f"(place - 1) % {partitions} AS partition_id",
+                f"(place - 1) DIV {partitions} AS log_offset",
+                "current_timestamp() AS appended_at",
+                "line AS payload",
+            ),
+            last_offset=F.max("log_offset"),
+        )
+        identity, there = ["partition_id", "log_offset", "payload"], topic.read()
+        if not there.isEmpty():
+            if not there.join(planned, identity, "left_anti").isEmpty():
+                raise InvalidTopicError("the topic to restore holds records that are not from this archive")
+            planned = work.store(planned.join(there, identity, "left_anti").select(*planned.columns))
+        stretch = max(cores(spark) * _RESTORED_PER_CORE // partitions, 1)
+        for first in range(0, (measured["last_offset"] or 0) + 1, stretch):
+            due = planned.where(F.col("log_offset").between(first, first + stretch - 1))
+            if not due.isEmpty():
+                topic.restore(due)
+
+
 def missing_top_lists(ranked: DataFrame, published: DataFrame) -> DataFrame:
     """Messages for the lists of ``top_words`` that the top-words topic lacks, up to its newest label.
 

@@ -42,11 +42,22 @@ def with_withheld_totals(feed: DataFrame) -> DataFrame:
     return parsed.withColumns({"is_kept": F.isnotnull("fields.text"), "track": track}).drop("fields", "json_fault")
 
 
-def deleted_ids(feed: DataFrame) -> DataFrame:
-    """Each ``status_id`` that a delete notice names, once."""
+def delete_notices(feed: DataFrame) -> DataFrame:
+    """The delete notices, each with the ``status_id`` that it names."""
     notice = json_object(delete=json_object(status=json_object(id=INTEGER)))
     # The key is either written out or has one of its letters escaped; other lines need no parsing.
     line = F.col("line")
     candidates = feed.where(line.contains('"delete"') | line.contains("\\u006") | line.contains("\\u0074"))
     status_id = as_declared("fields.delete.status.id", INTEGER).alias("status_id")
-    return parse_fields(candidates, "line", notice).select(status_id).dropna().distinct()
+    return parse_fields(candidates, "line", notice).select(*feed.columns, status_id).dropna(subset="status_id")
+
+
+def deleted_ids(feed: DataFrame) -> DataFrame:
+    """Each ``status_id`` that a delete notice names, once."""
+    return delete_notices(feed).select("status_id").distinct()
+
+
+def identified_statuses(feed: DataFrame) -> DataFrame:
+    """The lines that have ``text`` and an integer ``id``, each with that as ``status_id``."""
+    parsed = parse_fields(feed, "line", json_object(text=STRING, id=INTEGER)).where(F.isnotnull("fields.text"))
+    return parsed.select(*feed.columns, as_declared("fields.id", INTEGER).alias("status_id")).dropna(subset="status_id")

@@ -22,6 +22,11 @@ def profile_vs_detected_language(spark: SparkSession, data_dir: str) -> DataFram
     return accounts.language_agreement(_statuses(spark, data_dir))
 
 
+def author_language_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each account's profile languages with their periods, to tell when it entered or left the archive."""
+    return write_table(accounts.language_history(_statuses(spark, data_dir)), new_folder(spark, "language-history"))
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the accounts per language and minute, and merge those into hours and a total."""
     sketches = estimates.author_sketches(_statuses(spark, data_dir))

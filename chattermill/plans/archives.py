@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.analytics.trends import commonest_words
 from chattermill.maintenance import archives
+from chattermill.maintenance.topics import restore_topic
 from chattermill.operators.feed import deleted_ids
-from chattermill.operators.messages import archived_messages
+from chattermill.operators.messages import archived_messages, parse_messages
+from chattermill.plans.staging import job_settings
 from chattermill.sinks.archive import write_archive
 from chattermill.sources.tables import read_spread, read_table
+from chattermill.sources.topics import open_topic
 from chattermill.storage.scratch import materialize, new_folder, temporary_folder
 
 TABLE = "archive_lines"
@@ -51,3 +54,12 @@ def archive_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
         before = write_archive(read_table(spark, data_dir, TABLE), folder)
         after = archives.purge(before, status_ids, new_folder(spark, "archive"))
         return materialize(archives.purge_report(before, after))
+
+
+def archive_restore_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a topic from the archive, each message once and in event-time order, and read it back."""
+    settings = job_settings(spark, data_dir, TABLE, {})
+    topic, lines = open_topic(spark, settings, settings.restore_topic), read_spread(spark, data_dir, TABLE)
+    restore_topic(lines, topic, settings.restore_partitions, settings.folder("restore-quarantine"))
+    restored = parse_messages(topic.read())
+    return restored.selectExpr("record_id AS line_id", "payload", "event_ms", "partition_id", "log_offset")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermill.analytics.throughput import coverage_by_minute, rates_by_minute, rates_every_n
-from chattermill.plans.staging import in_batches, job_settings, write_job_properties
+from chattermill.plans.staging import in_any_batches, job_settings, write_job_properties
 from chattermill.sources.feed import land
 from chattermill.sources.tables import read_spread, read_table, table_path
 from chattermill.storage.scratch import temporary_folder
@@ -25,7 +25,7 @@ def ingest_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Run the ingest job in several batches and sum up the lines, bytes and rates that it logged."""
-    with in_batches(read_table(spark, data_dir, TABLE), batches) as (path, batch_files):
+    with in_any_batches(spark, data_dir, TABLE, batches) as (path, batch_files):
         feed = {"feed.path": path, "feed.format": "parquet", "batch.max.files": batch_files, "source.partitions": ""}
         return run_ingest(spark, write_job_properties(spark, data_dir, TABLE, feed), drain=True).totals()
 

@@ -10,12 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermill.analytics.top_lists import list_entries, parse_lists
-from chattermill.functions.times import MINUTE_MS, floor_to
-from chattermill.operators.messages import archived_messages, counted, parse_messages
+from chattermill.functions.formats import top_words_entries
+from chattermill.functions.json_values import as_declared, as_text
+from chattermill.functions.times import MINUTE_MS, floor_to, parse_created_at
+from chattermill.operators.messages import INTEGER, STRING, archived_messages, counted, json_object, parse_messages
 from chattermill.plans.staging import STOP_AT, deliveries, write_job_properties
 from chattermill.settings import ARCHIVE, STATS, WORDS
+from chattermill.sinks.archive import CURRENT
+from chattermill.sources.minute_folders import read_minute_folders
 from chattermill.sources.tables import table_path
+from chattermill.storage import files
+from chattermill.storage.scratch import materialize, new_folder
 from chattermill.streaming.etl import EtlJob, run_etl
 from chattermill.streaming.ingest import run_ingest
 
@@ -70,6 +75,39 @@ def etl_replay_from_start(spark: SparkSession, data_dir: str, stop_at: datetime
     return replayed.join(first.withColumnRenamed("n", "first_n"), ["sink", "at_ms", "item"], "left")
 
 
+def etl_custom_statistics(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+    """Run the main job with hooks, and across a restart: the followers reached per time zone, by ``created_at``."""
+    followers = F.zeroifnull(as_declared("fields.user.followers_count", INTEGER))
+    hooks = {
+        "fields": json_object(created_at=STRING, user=json_object(time_zone=STRING, followers_count=INTEGER)),
+        "event_time": parse_created_at(as_declared("fields.created_at", STRING)),
+        "key": as_text("fields.user.time_zone"),
+        "aggregates": {"followers": F.try_sum(followers)},
+        "document": F.expr("struct(window_start_ms AS `window-start`, key AS `time-zone`, n AS messages, followers)"),
+    }
+    for settings in deliveries(spark, data_dir, stop_at, outputs=STATS):
+        job = EtlJob(spark, settings, **hooks).drain()
+    documents = job.index.read_documents("`window-start` bigint, `time-zone` string, messages bigint, followers bigint")
+    return documents.toDF("window_start_ms", "time_zone", "messages", "followers")
+
+
+def archive_for_outside_readers(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+    """The lines per event time that a reader of the archive's fixed path sees after a run, a replay and a resume."""
+    path = new_folder(spark, "archive")
+
+    def seen() -> DataFrame:
+        lines = read_minute_folders(spark, f"{path}/{files.read_text(spark, f'{path}/{CURRENT}').strip()}")
+        return materialize(archived_messages(lines).groupBy("event_ms").agg(F.count("*").alias("lines")))
+
+    stages = {}
+    delivered = deliveries(spark, data_dir, stop_at, outputs=ARCHIVE, sinkPath=path)
+    for settings, names in zip(delivered, [("run", "replay"), ("resume",)], strict=True):
+        for stage in names:
+            EtlJob(spark, settings, replay=stage == "replay").drain()
+            stages[stage] = seen()
+    return _stacked("stage", stages)
+
+
 def ingest_then_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs from one properties file, and count what passed each stage from the feed to the outputs."""
     feed = {"feed.path": table_path(data_dir, "feed_lines"), "feed.format": "parquet"}
@@ -105,8 +143,7 @@ def _indexed(job: EtlJob) -> DataFrame:
 
 
 def _listed(job: EtlJob) -> DataFrame:
-    entries = list_entries(parse_lists(job.words_topic.read()))
-    return entries.select("label_ms", "word", "n").toDF("at_ms", "item", "n")
+    return job.words_topic.read().select("record_id", F.inline(top_words_entries("payload"))).toDF("at_ms", "item", "n")
 
 
 def _output_sizes(job: EtlJob) -> DataFrame:

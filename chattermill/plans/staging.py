@@ -1,6 +1,5 @@
 """Setting up a streaming job to run over a stored table."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -8,9 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermill.session import cores, local_heap_bytes
+from chattermill.session import cores
 from chattermill.settings import Settings, load_settings
-from chattermill.sources.playback import write_for_playback
+from chattermill.sources.playback import Playback, files_per_batch, write_in_pieces
 from chattermill.sources.tables import leaves_cores_idle, read_table, table_path
 from chattermill.sources.topics import FolderTopic
 from chattermill.storage import files
@@ -19,14 +18,15 @@ from chattermill.storage.scratch import new_folder, temporary_folder
 STOP_AT = datetime(2025, 4, 1, tzinfo=UTC)
 """The arrival time at which, by default, a job that is run in two parts stops."""
 
-_STORED_BYTES_PER_STATE_PARTITION = 64 << 20
-# A table that is taken in one batch has all its windows open at once. On the heap that
-# state is up to 40 times the table's stored size, and it should leave half the heap free.
-_HEAP_PER_STORED_BYTE = 80
+WHOLE_FOLDER = 2**31 - 1
+"""A limit on the files of a batch that never cuts up the folder of a playback."""
+
+# No record of a stored table or a delivery may be late for another one of it, so each is a single batch.
+_WHOLE_DELIVERY = 1 << 62
 
 
 def write_job_properties(spark: SparkSession, data_dir: str, table: str, chosen: Mapping[str, object]) -> str:
-    """Write a properties file, with a new work folder and sizes that suit the table, and return its path."""
+    """Write a properties file, with a new work folder and sizes that suit the cores, and return its path."""
     stored_bytes = files.size_of(spark, table_path(data_dir, table))
     work_dir = new_folder(spark, "job")
     properties = {
@@ -34,8 +34,9 @@ def write_job_properties(spark: SparkSession, data_dir: str, table: str, chosen:
         "wc-topic": "top-words",
         "work.dir": work_dir,
         "source.partitions": cores(spark) if leaves_cores_idle(spark, stored_bytes) else "",
-        "state.partitions": max(cores(spark), math.ceil(stored_bytes / _STORED_BYTES_PER_STATE_PARTITION)),
-        "state.store": "heap" if stored_bytes * _HEAP_PER_STORED_BYTE < local_heap_bytes(spark) else "rocksdb",
+        "state.partitions": cores(spark),
+        "batch.max.bytes": _WHOLE_DELIVERY,
+        "trigger.interval.ms": 0,
         **chosen,
     }
     path = f"{work_dir}/job.properties"
@@ -60,7 +61,19 @@ def deliveries(spark: SparkSession, data_dir: str, stop_at: datetime, **chosen:
 
 
 @contextmanager
-def in_batches(rows: DataFrame, batches: int, order: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
-    """Store rows for playback for the length of a block; gives their path and the number of files in a batch."""
+def in_order(rows: DataFrame, batches: int, order: Sequence[str]) -> Iterator[Playback]:
+    """A playback of rows for the length of a block."""
     with temporary_folder(rows.sparkSession, "playback") as folder:
-        yield f"{folder}/rows", write_for_playback(rows, f"{folder}/rows", batches, order)
+        yield Playback.prepare(rows, folder, batches, order)
+
+
+@contextmanager
+def in_any_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> Iterator[tuple[str, int]]:
+    """A path that holds a table, and how many of its files make a batch. Only a table of too few files is copied."""
+    rows = read_table(spark, data_dir, table)
+    if batch_files := files_per_batch(rows, batches):
+        yield table_path(data_dir, table), batch_files
+    else:
+        with temporary_folder(spark, "playback") as folder:
+            copy = write_in_pieces(rows, f"{folder}/rows", batches * cores(spark))
+            yield f"{folder}/rows", max(files_per_batch(copy, batches), 1)

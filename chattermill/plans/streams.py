@@ -1,10 +1,10 @@
-"""The other streaming jobs over the stored tables: variants of the language count, and the profile table."""
+"""The other streaming jobs over the stored tables: variants of the language count, profiles and retractions."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermill.plans.staging import STOP_AT, deliveries, in_batches, job_settings
+from chattermill.plans.staging import STOP_AT, WHOLE_FOLDER, deliveries, in_any_batches, in_order, job_settings
 from chattermill.settings import STATS
 from chattermill.sinks.index import stats_index
 from chattermill.sources.tables import read_table, stream_table, table_path
@@ -12,15 +12,16 @@ from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
 from chattermill.streaming.profiles import profile_table, start_profile_upserts
+from chattermill.streaming.retractions import RetractionJob
 
 
 def stream_lang_counts_live(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Play the topic back in arrival order, batch by batch, and return the language counts of the closed windows."""
     records = read_table(spark, data_dir, "topic_records")
-    with in_batches(records, batches, ["appended_at", "record_id"]) as (path, batch_files):
-        chosen = {"topic.path": path, "batch.max.files": batch_files, "source.partitions": "", "outputs": STATS}
+    with in_order(records, batches, ["unix_micros(appended_at)", "record_id"]) as playback:
+        chosen = {"topic.path": playback.path, "outputs": STATS}
         job = EtlJob(spark, job_settings(spark, data_dir, "topic_records", chosen))
-        wait_for(job.start_windows(drain=True))
+        playback.play(job.start_windows())
     return job.index.read()
 
 
@@ -53,8 +54,17 @@ def stream_dedupe_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_author_profile_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Stream the statuses in several batches into the table of each account's newest profile, and return it."""
     settings = job_settings(spark, data_dir, "statuses", {})
-    stored = read_table(spark, data_dir, "statuses").select("status_id", "user_id", "timestamp_ms", "author")
-    with in_batches(stored, batches) as (path, batch_files):
+    with in_any_batches(spark, data_dir, "statuses", batches) as (path, batch_files):
         statuses = stream_table(spark, path, "statuses", batch_files)
         wait_for(start_profile_upserts(statuses, settings, drain=True))
     return profile_table(spark, settings).read()
+
+
+def stream_retract_deleted(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Play the feed back in order, and return the retractions for messages with a delete notice within an hour."""
+    feed = read_table(spark, data_dir, "feed_lines")
+    with in_order(feed, batches, ["unix_micros(received_at)", "line_id"]) as playback:
+        chosen = {"feed.path": playback.path, "feed.format": "parquet", "batch.max.files": WHOLE_FOLDER}
+        job = RetractionJob(spark, job_settings(spark, data_dir, "feed_lines", chosen | {"source.partitions": ""}))
+        playback.play(job.start())
+    return job.retractions()

@@ -16,11 +16,6 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap that all tasks share if they run in this one JVM; else 0."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if spark._jsc.isLocal() else 0
-
-
 def cores(spark: SparkSession) -> int:
     """How many tasks the application runs at once."""
     return spark.sparkContext.defaultParallelism

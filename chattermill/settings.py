@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from chattermill.functions.times import MINUTE_MS, SECOND_MS
+from chattermill.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
 from chattermill.operators.messages import ENGLISH
 from chattermill.operators.windows import WORD_WINDOWS, SlidingWindows
 from chattermill.storage import files
@@ -59,6 +59,10 @@ class Settings:
     topic: str = _setting("topic")
     work_dir: str = _setting("work.dir")
     words_topic: str | None = _setting("wc-topic", None)
+    retry_topic: str | None = _setting("retry.topic", None)
+    retractions_topic: str = _setting("retractions.topic", "retractions")
+    restore_topic: str = _setting("restore.topic", "restored")
+    restore_partitions: int = _setting("restore.partitions", 8, _at_least(1))
 
     brokers: str | None = _setting("bootstrap.servers", None)
     first_offsets: str = _setting("auto.offset.reset", "earliest", _one_of("earliest", "latest"))
@@ -78,6 +82,7 @@ class Settings:
 
     watermark_delay_ms: int = _setting("watermark.delay.ms", MINUTE_MS, _at_least(0))
     correction_ms: int = _setting("correction.period.ms", 10 * MINUTE_MS, _at_least(0))
+    retraction_horizon_ms: int = _setting("retractions.horizon.ms", HOUR_MS, _at_least(0))
     step_ms: int = _setting("window.step.ms", WORD_WINDOWS.slide_ms, _at_least(1))
     word_window_ms: int = _setting("words.window.ms", WORD_WINDOWS.size_ms, _at_least(1))
     top_size: int = _setting("words.top", 10, _at_least(1))
@@ -85,6 +90,7 @@ class Settings:
 
     trigger_ms: int = _setting("trigger.interval.ms", SECOND_MS, _at_least(0))
     batch_files: int | None = _setting("batch.max.files", None, _at_least(1))
+    batch_bytes: int | None = _setting("batch.max.bytes", None, _at_least(1))
     batch_records: int | None = _setting("batch.max.records", None, _at_least(1))
     source_partitions: int | None = _setting("source.partitions", None, _at_least(1))
     state_partitions: int | None = _setting("state.partitions", None, _at_least(1))

@@ -1,12 +1,19 @@
 """Archives of JSON lines.
 
-An archive has two shelves, which one pass writes together::
+An archive that a batch job writes has two shelves, which one pass writes together::
 
     shelf=messages/bucket_name=2025-04-01-00-05/part-....txt     one message on each line
     shelf=quarantine/bucket_name=2025-04-01-00-05/part-....txt   what was set aside, with its reason
+
+The main job's *rolling* archive is laid out for readers that know only its path::
+
+    CURRENT                                           one line: the name of the run to read
+    run-000002-1f2e3d4c/2025-04-01-00-05/....txt      finished files of messages, and nothing else
+    _quarantine/run-000002-1f2e3d4c/2025-04-01-00-05/....txt
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from os.path import commonprefix
 from urllib.parse import unquote
@@ -14,19 +21,34 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermill.functions.columns import ColumnOrName
+from chattermill.functions.columns import ColumnOrName, column
 from chattermill.functions.text import replace_line_breaks
 from chattermill.sinks.shelves import MESSAGES, QUARANTINE, shelf
+from chattermill.sources.minute_folders import read_minute_folders
 from chattermill.storage import files
-from chattermill.storage.commits import Versions
+from chattermill.storage.commits import CommitFolder, Versions
 from chattermill.storage.folders import read_lines, write_lines
 
 BY_MINUTE = ("bucket_name",)
+CURRENT = "CURRENT"
+
+_RENAMES_AT_ONCE = 8
+# From the end of the last match to the next brace that is not inside a string.
+_UP_TO_BRACE = r'(?s)\G(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
 
 
 def object_on_one_line(payload: ColumnOrName) -> Column:
-    """The JSON object that a payload starts with, all fields kept, without indentation or what follows it."""
-    return F.get_json_object(payload, "$")
+    """The JSON object that a payload starts with, character for character, but with spaces for line breaks."""
+
+    def passed(read: Column, piece: Column) -> Column:
+        depth = read["depth"] + F.when(piece.endswith("{"), 1).otherwise(-1)
+        further = F.struct(depth.alias("depth"), (read["bytes"] + F.octet_length(piece)).alias("bytes"))
+        return F.when((read["depth"] == 0) & (read["bytes"] > 0), read).otherwise(further)
+
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("bytes"))
+    size = F.aggregate(F.regexp_extract_all(payload, F.lit(_UP_TO_BRACE), 0), nothing, passed)["bytes"]
+    whole = F.substring(column(payload).cast("binary"), 1, size).cast("string")
+    return replace_line_breaks(F.ltrim(whole, F.lit(" \t\r\n")), " ")
 
 
 def shelve(rows: DataFrame, line: Column, evidence: Sequence[str]) -> DataFrame:
@@ -37,7 +59,7 @@ def shelve(rows: DataFrame, line: Column, evidence: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive:
-    """An archive to read. Of one that a stream writes, only the files of finished batches are seen."""
+    """An archive to read."""
 
     spark: SparkSession
     path: str
@@ -45,31 +67,87 @@ class Archive:
 
     def lines(self) -> DataFrame:
         """The messages: the folder values, ``file_name`` and ``line``."""
-        return self._shelf(MESSAGES, [self.path])
+        return self._shelf(MESSAGES)
 
     def lines_between(self, first: str, last: str) -> DataFrame:
         """The messages in the top folders named from ``first`` to ``last``; no other folder is opened."""
         top = self.folders[0]
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
-            # Only the stream's own log tells which files are finished. It also spares listing any folder.
-            return self.lines().where(F.col(top).between(first, last))
-        parent = f"{self.path}/shelf={MESSAGES}"
+        parent = self.shelf_path(MESSAGES)
         nearby = files.names_in(self.spark, parent, f"{top}={commonprefix([first, last])}")
         names = [name for name in nearby if first <= unquote(name.removeprefix(f"{top}=")) <= last]
-        return self._shelf(MESSAGES, [f"{parent}/{name}" for name in names])
+        paths = [f"{parent}/{name}" for name in names]
+        return read_lines(self.spark, self.path, ["shelf", *self.folders], paths).drop("shelf")
 
     def quarantined(self, evidence_schema: str) -> DataFrame:
         """What was set aside: the folder values and the fields of the given schema."""
-        entries = self._shelf(QUARANTINE, [self.path]).withColumn("entry", F.from_json("line", evidence_schema))
+        entries = self._shelf(QUARANTINE).withColumn("entry", F.from_json("line", evidence_schema))
         return entries.select(*self.folders, "entry.*")
 
     def both_shelves(self) -> DataFrame:
         """Every line with its ``shelf``, in the form that ``write_archive`` takes."""
         return read_lines(self.spark, self.path, ["shelf", *self.folders], [self.path])
 
-    def _shelf(self, name: str, paths: Sequence[str]) -> DataFrame:
-        lines = read_lines(self.spark, self.path, ["shelf", *self.folders], paths)
-        return lines.where(F.col("shelf") == name).drop("shelf")
+    def shelf_path(self, name: str) -> str:
+        """The folder of a shelf."""
+        return f"{self.path}/shelf={name}"
+
+    def _shelf(self, name: str) -> DataFrame:
+        return self.both_shelves().where(F.col("shelf") == name).drop("shelf")
+
+
+class RollingArchive(Archive):
+    """One run of the main job, which grows batch by batch."""
+
+    @classmethod
+    def begin(cls, spark: SparkSession, root: str, run: str) -> "RollingArchive":
+        """The archive of a run, which from now on is the one that readers of ``root`` are sent to."""
+        current = _current_run(spark, root)
+        if current is not None and current not in files.names_in(spark, root, "run-"):
+            raise FileExistsError(f"{root}/{CURRENT} names no run of the main job, and would be overwritten")
+        archive = cls(spark, f"{root}/{run}")
+        for name in (MESSAGES, QUARANTINE):
+            files.make_folder(spark, archive.shelf_path(name))
+        if current != run:
+            files.point_to(spark, root, CURRENT, run)
+        return archive
+
+    def add(self, lines: DataFrame, label: str, compression: str) -> None:
+        """Add rows of ``shelf``, ``bucket_name`` and ``line``, once for each label.
+
+        The batch is committed out of sight, and its finished files are then renamed into their minute folders.
+        If that is interrupted, the same call moves the rest.
+        """
+        staged = CommitFolder(self.spark, self._beside("staged"))
+        staged.add(lines.write.partitionBy("shelf", "bucket_name").option("compression", compression).text, label)
+        moves = {}
+        for source in files.matching(self.spark, files.as_pattern(f"{staged.root}/{label}") + "/*=*/*=*/part-*"):
+            name, minute, file = (part.rpartition("=")[2] for part in source.split("/")[-3:])
+            moves[source] = f"{self.shelf_path(name)}/{minute}/{file}"
+        for folder in {target.rpartition("/")[0] for target in moves.values()}:
+            files.make_folder(self.spark, folder)
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda move: files.rename(self.spark, *move), moves.items()))
+
+    def lines_between(self, first: str, last: str) -> DataFrame:
+        """The messages in the folders named from ``first`` to ``last``; no other folder is opened."""
+        nearby = files.names_in(self.spark, self.path, commonprefix([first, last]))
+        return read_minute_folders(self.spark, [f"{self.path}/{name}" for name in nearby if first <= name <= last])
+
+    def both_shelves(self) -> DataFrame:
+        """Every line with its ``shelf``, in the form that ``write_archive`` takes."""
+        shelves = [self._shelf(name).select(F.lit(name).alias("shelf"), "*") for name in (MESSAGES, QUARANTINE)]
+        return DataFrame.unionByName(*shelves)
+
+    def shelf_path(self, name: str) -> str:
+        """The folder of a shelf."""
+        return self.path if name == MESSAGES else self._beside(name)
+
+    def _shelf(self, name: str) -> DataFrame:
+        return read_minute_folders(self.spark, self.shelf_path(name))
+
+    def _beside(self, name: str) -> str:
+        root, _, run = self.path.rpartition("/")
+        return f"{root}/_{name}/{run}"
 
 
 def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUTE) -> Archive:
@@ -89,6 +167,24 @@ def write_archive(lines: DataFrame, root: str, folders: Sequence[str] = BY_MINUT
 
 
 def open_archive(spark: SparkSession, root: str, folders: Sequence[str] = BY_MINUTE) -> Archive:
-    """The archive at ``root``, or the newest of the versions or the main job's runs below it."""
-    names = [name for name in files.names_in(spark, root) if not name.startswith("shelf=")]
-    return Archive(spark, f"{root}/{names[-1]}" if names else root, folders)
+    """The archive at ``root``, the newest of the versions below it, or the main job's current run there."""
+    current = _current_run(spark, root)
+    return RollingArchive(spark, f"{root}/{current}") if current else every_archive(spark, root, folders)[-1]
+
+
+def every_archive(spark: SparkSession, root: str, folders: Sequence[str] = BY_MINUTE) -> list[Archive]:
+    """The archive at ``root``, or all versions or runs below it, oldest first."""
+    paths = [f"{root}/{name}" for name in files.names_in(spark, root) if name.startswith(("version-", "run-"))]
+    return [
+        RollingArchive(spark, path) if _is_run(spark, path) else Archive(spark, path, folders)
+        for path in paths or [root.rstrip("/")]
+    ]
+
+
+def _is_run(spark: SparkSession, path: str) -> bool:
+    return files.is_file(spark, f"{path.rpartition('/')[0]}/{CURRENT}")
+
+
+def _current_run(spark: SparkSession, root: str) -> str | None:
+    pointer = f"{root}/{CURRENT}"
+    return files.read_text(spark, pointer).strip() if files.exists(spark, pointer) else None

@@ -1,40 +1,63 @@
-"""The language statistics index: Elasticsearch, or a keyed table that stands in for it.
+"""The statistics index: Elasticsearch, or a keyed table that stands in for it.
 
-A document has the fields ``count``, ``lang`` and ``window-start``. The last two identify it, so
-writing a window again replaces its documents. Both kinds take and return *counts*: rows of
+Both hold documents under ids, so writing an id again replaces its document. The language statistics have the
+fields ``count``, ``lang`` and ``window-start``, and are given and returned as *counts*: rows of
 ``window_start_ms``, ``lang`` and ``doc_count``.
 """
 
-import time
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from chattermill.functions.formats import stats_document_fields, stats_document_id
 from chattermill.settings import Settings
 from chattermill.sinks.keyed_table import KeyedTable
 
-_STORED_SCHEMA = "count bigint, lang string, `window-start` bigint, written_ns bigint"
+_COUNT_DOCUMENT = StructType().add("count", LongType()).add("lang", StringType()).add("window-start", LongType())
 
 
-class FolderIndex:
-    """An index kept as files."""
+class Index(ABC):
+    """What both kinds of index offer."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.documents = KeyedTable(spark, path, _STORED_SCHEMA, _last_written)
+    @abstractmethod
+    def put(self, documents: DataFrame, label: str | None = None) -> None:
+        """Write the struct ``document`` of each row under its ``id``."""
+
+    @abstractmethod
+    def read_documents(self, schema: str | StructType) -> DataFrame:
+        """The given fields of all documents."""
 
     def upsert(self, counts: DataFrame, label: str | None = None) -> None:
         """Write one document for each count."""
-        self.documents.upsert(counts.select(*stats_document_fields(), F.lit(time.time_ns()).alias("written_ns")), label)
+        document = F.struct(*stats_document_fields())
+        self.put(counts.select(stats_document_id().alias("id"), document.alias("document")), label)
 
     def read(self) -> DataFrame:
-        """The counts as they are now; later writes do not change the result."""
-        return _as_counts(self.documents.read())
+        """The counts."""
+        documents = self.read_documents(_COUNT_DOCUMENT)
+        return documents.select("window-start", "lang", "count").toDF("window_start_ms", "lang", "doc_count")
+
+
+class FolderIndex(Index):
+    """An index kept as files, with the documents as JSON. Of two with one id, the later commit wins."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.documents = KeyedTable(spark, path, "id string, source string, commit bigint", _last_written, "commit")
+
+    def put(self, documents: DataFrame, label: str | None = None) -> None:
+        """Write the struct ``document`` of each row under its ``id``."""
+        self.documents.upsert(documents.select("id", F.to_json("document").alias("source")), label)
+
+    def read_documents(self, schema: str | StructType) -> DataFrame:
+        """The given fields of the documents as they are now; later writes do not change the result."""
+        return self.documents.read().select(F.from_json("source", schema).alias("document")).select("document.*")
 
 
 @dataclass(frozen=True)
-class SearchIndex:
+class SearchIndex(Index):
     """An Elasticsearch index; needs the ``elasticsearch-spark`` package and ``conf/index-mapping.json``."""
 
     spark: SparkSession
@@ -47,17 +70,16 @@ class SearchIndex:
             options["es.batch.size.entries"] = str(self.settings.index_batch_size)
         return {**options, "es.mapping.date.rich": "false", **self.settings.options_for("es.")}
 
-    def upsert(self, counts: DataFrame, label: str | None = None) -> None:
-        """Write one document for each count. The label is not needed, since the ids make repeats harmless."""
-        documents = counts.select(stats_document_id().alias("id"), *stats_document_fields())
-        documents.write.format("org.elasticsearch.spark.sql").options(**self.options()).mode("append").save()
-
-    def read(self) -> DataFrame:
-        """The counts that the index holds when the result is computed."""
-        return _as_counts(self.spark.read.format("org.elasticsearch.spark.sql").options(**self.options()).load())
+    def put(self, documents: DataFrame, label: str | None = None) -> None:
+        """Write each ``document``. The label is not needed, since the ids make repeats harmless."""
+        writer = documents.select("id", "document.*").write.format("org.elasticsearch.spark.sql")
+        writer.options(**self.options()).mode("append").save()
 
-
-Index = FolderIndex | SearchIndex
+    def read_documents(self, schema: str | StructType) -> DataFrame:
+        """The given fields of the documents that the index holds when the result is computed."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        documents = self.spark.read.format("org.elasticsearch.spark.sql").options(**self.options()).load()
+        return documents.select(*(documents[field.name].cast(field.dataType) for field in fields))
 
 
 def stats_index(spark: SparkSession, settings: Settings) -> Index:
@@ -68,12 +90,4 @@ def stats_index(spark: SparkSession, settings: Settings) -> Index:
 
 
 def _last_written(documents: DataFrame) -> DataFrame:
-    return documents.groupBy("lang", "window-start").agg(
-        F.max_by("count", "written_ns").alias("count"), F.max("written_ns").alias("written_ns")
-    )
-
-
-def _as_counts(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.col("window-start").cast("bigint").alias("window_start_ms"), "lang", F.col("count").alias("doc_count")
-    )
+    return documents.groupBy("id").agg(F.max_by("source", "commit").alias("source"), F.max("commit").alias("commit"))

@@ -4,42 +4,84 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chattermill.storage.commits import CommitFolder, Versions
+from chattermill.storage import files
+from chattermill.storage.commits import CommitLog
+
+_FOLDED = 8
+_WHOLE = "_whole-table"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert commits only its own rows, and reading merges the commits by key.
+    """An upsert commits its own rows, and reading merges the commits by key.
+
+    Every 8th commit also takes in the 7 batches before it, every 64th the 63 before it, and so on. A read after a
+    million batches thus opens under 50 folders, and a row has been rewritten at most six times.
 
-    So a batch costs as much as the batch, however large the table has grown. ``merge`` reduces
-    stored rows to one for each key, in the same ``schema``.
+    ``merge`` reduces stored rows to one for each key, in the same ``schema``. If ``order_column`` names a column of
+    the schema, the table fills it with the number of each row's commit.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | StructType
     merge: Callable[[DataFrame], DataFrame]
+    order_column: str | None = None
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge rows into the table. A label takes effect only once, also across a compaction."""
-        versions = self._versions()
-        if not (label and any(version.has(label) for version in versions[:-1])):
-            versions[-1].add(rows.write.parquet, label)
+
+        def write(path: str, number: int) -> None:
+            own = rows.withColumn(self.order_column, F.lit(number).cast("bigint")) if self.order_column else rows
+            earlier = self._folders(number - 1, after=number - _batches_in(number))
+            (self.merge(self._scan(earlier).unionByName(own)) if earlier else own).write.parquet(path)
+            if earlier and self._is_whole(earlier[-1]):
+                files.write_text(self.spark, f"{path}/{_WHOLE}", "")
+
+        self._log.append(write, label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not change the result."""
-        return self.merge(self._versions()[-1].read(self.schema))
+        return self.merge(self._scan(self.folders()))
+
+    def folders(self) -> list[str]:
+        """The commits that a read opens. The Parquet files of all others may be removed."""
+        return self._folders(self._log.last())
 
     def compact(self) -> list[str]:
-        """Store the merged rows in place of all batches, and return the folders that are no longer read.
+        """Commit the whole table as one batch, and return the folders that were read until then."""
+        superseded = []
+
+        def write(path: str, number: int) -> None:
+            superseded[:] = self._folders(number - 1)
+            self.merge(self._scan(superseded)).write.parquet(path)
+            files.write_text(self.spark, f"{path}/{_WHOLE}", "")
+
+        self._log.append(write)
+        return superseded
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
+
+    def _folders(self, number: int, after: int = 0) -> list[str]:
+        """The commits that hold the batches up to ``number``, back to ``after`` or to a whole table."""
+        folders = []
+        while number > after:
+            folders.append(self._log.path(number))
+            number = 0 if self._is_whole(folders[-1]) else number - _batches_in(number)
+        return folders
+
+    def _is_whole(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{_WHOLE}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", self.schema)
 
-        No other writer may be at work meanwhile.
-        """
-        merged, superseded = self.read(), self._versions()
-        Versions(self.spark, self.path).add(lambda path: merged.write.parquet(f"{path}/compacted"))
-        return [version.root for version in superseded]
 
-    def _versions(self) -> list[CommitFolder]:
-        paths = [f"{self.path}/original", *Versions(self.spark, self.path).paths()]
-        return [CommitFolder(self.spark, path) for path in paths]
+def _batches_in(number: int) -> int:
+    """How many batches the commit with this number holds."""
+    return 1 if number % _FOLDED else _FOLDED * _batches_in(number // _FOLDED)

@@ -1,5 +1,7 @@
 """The raw feed as a stream, in the layout of the ``feed_lines`` table."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def stream_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     path, file_format = settings.require("feed_path"), settings.feed_format
     if not files.exists(spark, path):
         raise SettingsError(f"setting 'feed.path': {path} does not exist")
-    limit = {} if settings.batch_files else {"maxBytesPerTrigger": cores(spark) * _BATCH_BYTES_PER_CORE}
+    batch_bytes = min(settings.batch_bytes or math.inf, cores(spark) * _BATCH_BYTES_PER_CORE)
+    limit = {} if settings.batch_files else {"maxBytesPerTrigger": batch_bytes}
     schema = "line string" if file_format == "text" else SCHEMAS["feed_lines"]
     feed = stream_files(spark, path, file_format, schema, settings.batch_files, **limit)
     if file_format == "text":

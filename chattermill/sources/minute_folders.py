@@ -1,11 +1,14 @@
-"""Archives that other tools wrote, as JSON-lines files in folders named ``yyyy-MM-dd-HH-mm``."""
+"""Archives that are plain JSON-lines files in folders named ``yyyy-MM-dd-HH-mm``."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_minute_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_minute_folders(spark: SparkSession, roots: str | list[str]) -> DataFrame:
     """The ``bucket_name``, ``file_name`` and ``line`` of every file, except unfinished ones that start with ``_``."""
-    lines = spark.read.text(root, recursiveFileLookup=True)
+    # Spark takes two scans with the same folders and options to be one, even if files came in between.
+    lines = spark.read.option("scan", uuid.uuid4().hex).text(roots, recursiveFileLookup=True)
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
     return lines.select(folder.alias("bucket_name"), "_metadata.file_name", F.col("value").alias("line"))

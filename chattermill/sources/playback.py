@@ -1,40 +1,65 @@
-"""Preparing stored rows so that a file stream plays them back in several batches."""
+"""Playing stored rows back to a file stream in several batches."""
 
-import math
-import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from chattermill.functions.times import SECOND_MS
-from chattermill.session import cores
+from chattermill.operators.running import numbered
 from chattermill.storage import files
 
-_FEWEST_ROWS_PER_FILE = 1000
-_MOST_ROWS_PER_FILE = 250_000
-
-
-def write_for_playback(rows: DataFrame, path: str, batches: int, order: Sequence[str] = ()) -> int:
-    """Write the rows, unchanged, as Parquet files, which a stream takes in ``order`` if one is given.
-
-    Returns how many files a batch may take so that there are at least ``batches`` batches, or as
-    many as the rows allow.
-    """
-    spark = rows.sparkSession
-    batch_rows = max(1, rows.count() // batches)
-    busy_cores = min(cores(spark), batch_rows // _FEWEST_ROWS_PER_FILE)
-    batch_files = max(busy_cores, math.ceil(batch_rows / _MOST_ROWS_PER_FILE))
-    if order:
-        rows.repartitionByRange(batches * batch_files, *order).write.parquet(path)
-        _date_in_order(spark, path)
-    else:
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
-    return batch_files
-
-
-def _date_in_order(spark: SparkSession, path: str) -> None:
-    """A stream takes the oldest file first, so date the files by the number of the task that wrote each."""
-    names = sorted(files.names_in(spark, path), key=lambda name: int(name.split("-")[1]))
-    now_ms = int(time.time()) * SECOND_MS
-    for age_ms, name in enumerate(reversed(names)):
-        files.set_modified(spark, f"{path}/{name}", now_ms - age_ms)
+
+@dataclass(frozen=True)
+class Playback:
+    """Batches that wait in one folder each. They enter ``path`` by a rename, so their order needs no file times."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, folder: str, batches: int, order: Sequence[str]) -> "Playback":
+        """Cut the rows into equal batches along ``order``, whose SQL expressions are integers and together unique.
+
+        Only the keys are shuffled to find the cuts; the rows are written where they lie.
+        """
+        names = [f"key_{place}" for place in range(len(order))]
+        size = rows.count()
+        places = sorted({size * batch // batches + 1 for batch in range(1, batches)})
+        keys = numbered(rows.selectExpr(*order).toDF(*names), names, "place")
+        cuts = keys.where(F.col("place").isin(places)).select(*names).collect()
+        key = F.array(*map(F.expr, order))
+        batch = sum(((key >= F.lit(list(cut)).cast("array<bigint>")).cast("int") for cut in cuts), F.lit(0))
+        rows.withColumn("_batch", batch).write.partitionBy("_batch").parquet(f"{folder}/waiting")
+        playback = cls(rows.sparkSession, folder)
+        files.make_folder(playback.spark, playback.path)
+        return playback
+
+    @property
+    def path(self) -> str:
+        """The folder to stream."""
+        return f"{self.folder}/played"
+
+    def play(self, query: StreamingQuery) -> None:
+        """Give a running query one batch after the other, then stop it."""
+        waiting = files.matching(self.spark, f"{files.as_pattern(self.folder)}/waiting/_batch=*")
+        try:
+            for number, batch in sorted((int(path.rpartition("=")[2]), path) for path in waiting):
+                files.rename(self.spark, batch, f"{self.path}/batch-{number}")
+                # A trigger that began before the rename may end the first wait without having seen the batch.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def files_per_batch(table: DataFrame, batches: int) -> int:
+    """How many of a stored table's files a batch may take if so many batches are to have rows; 0 if it has too few."""
+    return table.select("_metadata.file_path").distinct().count() // batches
+
+
+def write_in_pieces(rows: DataFrame, path: str, pieces: int) -> DataFrame:
+    """Copy rows into at least so many files, rows permitting, and return a scan of the copy."""
+    rows.write.option("maxRecordsPerFile", max(rows.count() // pieces, 1)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

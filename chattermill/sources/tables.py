@@ -28,6 +28,8 @@ SCHEMAS = {
 
 # Spark gives a scan task at least 4 MiB, so below this much per core some cores would stay idle.
 _BYTES_PER_BUSY_CORE = 4 << 20
+# By default a stream skips, without a word, every file that is dated seven days before the newest it has seen.
+_ANY_AGE = "100000000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,15 +63,23 @@ def leaves_cores_idle(spark: SparkSession, stored_bytes: int) -> bool:
     return stored_bytes < cores(spark) * _BYTES_PER_BUSY_CORE
 
 
+def stream_matching(
+    spark: SparkSession, pattern: str, file_format: str, schema: str, max_files: int | None = None, **options: object
+) -> DataFrame:
+    """Stream every file that appears at or below the paths of a glob pattern, oldest first and however old."""
+    if max_files:
+        options["maxFilesPerTrigger"] = max_files
+    return spark.readStream.load(pattern, file_format, schema, recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, max_files: int | None = None, **options: object
 ) -> DataFrame:
-    """Stream one file, or every file that appears below a folder, oldest first."""
+    """Stream one file, or every file that appears below a folder."""
     # A file stream insists on a folder unless it is given a pattern; this one matches just the path.
     parent, slash, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent}{slash}{{{files.as_pattern(name)}}}"
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.load(pattern, file_format, schema, recursiveFileLookup=True, **limit, **options)
+    return stream_matching(spark, pattern, file_format, schema, max_files, **options)
 
 
 def stream_table(spark: SparkSession, path: str, layout: str, max_files: int | None = None) -> DataFrame:

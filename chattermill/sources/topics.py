@@ -4,22 +4,27 @@ Both deliver records in the layout of the ``topic_records`` table, and both publ
 ``record_id`` (the message key, which may be null) and ``payload``.
 """
 
-import time
+import bisect
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattermill.session import cores
 from chattermill.settings import Settings
-from chattermill.sources.tables import SCHEMAS, stream_table
+from chattermill.sources.tables import SCHEMAS, stream_matching, stream_table
 from chattermill.storage import files
-from chattermill.storage.commits import CommitFolder
+from chattermill.storage.commits import CommitFolder, CommitLog
 
 _RECORD_SCHEMA = SCHEMAS["topic_records"]
 # monotonically_increasing_id keeps the row number within a task below this.
 _ROWS_PER_TASK = 1 << 33
 # Small row groups let several tasks parse one file, and payloads hardly ever repeat.
 _PAYLOAD_FILES = {"parquet.block.row.count.limit": 10_000, "parquet.enable.dictionary": False}
+_BATCH_RECORDS_PER_CORE = 250_000
+_FIRST_OFFSETS = "_first-offsets.json"
+_BYTES_SO_FAR = "_bytes-so-far"
 
 
 @dataclass(frozen=True)
@@ -31,11 +36,14 @@ class FolderTopic:
     batch_files: int | None = None
     partitions: int | None = None
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the earliest."""
+    def stream(self, up_to: int | None = None) -> DataFrame:
+        """The records as a stream, from the earliest; with ``up_to`` only those of so many commits."""
         if not files.exists(self.spark, self.path):
             files.make_folder(self.spark, self.path)
-        records = stream_table(self.spark, self.path, "topic_records", self.batch_files)
+        if up_to:
+            records = stream_matching(self.spark, self._log.pattern_up_to(up_to), "parquet", _RECORD_SCHEMA)
+        else:
+            records = stream_table(self.spark, self.path, "topic_records", self.batch_files)
         return records.repartition(self.partitions, "partition_id", "log_offset") if self.partitions else records
 
     def read(self) -> DataFrame:
@@ -45,20 +53,58 @@ class FolderTopic:
         return CommitFolder(self.spark, self.path).read(_RECORD_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish messages. Each task writes one partition, whose offsets jump ahead from batch to batch."""
-        records = messages.select(
-            F.col("record_id").cast("bigint"),
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (time.time_ns() + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("log_offset"),
-            F.current_timestamp().alias("appended_at"),
-            "payload",
-        )
-        self.restore(records, label)
+        """Publish messages. Each task writes one partition, whose offsets go on from its last record."""
+
+        def write(path: str, number: int) -> None:
+            firsts = json.dumps(self._next_offsets(number - 1))
+            partition = F.spark_partition_id()
+            first = F.try_element_at(F.from_json(F.lit(firsts), "map<string, bigint>"), partition.cast("string"))
+            records = messages.select(
+                F.col("record_id").cast("bigint"),
+                partition.cast("bigint").alias("partition_id"),
+                (F.zeroifnull(first) + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("log_offset"),
+                F.current_timestamp().alias("appended_at"),
+                "payload",
+            )
+            self._write(records, path, number)
+            files.write_text(self.spark, f"{path}/{_FIRST_OFFSETS}", firsts)
+
+        self._log.append(write, label)
 
     def restore(self, records: DataFrame, label: str | None = None) -> None:
         """Put stored records on the topic under their own positions and arrival times."""
-        writer = records.write.options(**_PAYLOAD_FILES)
-        CommitFolder(self.spark, self.path).add(writer.parquet, label)
+        self._log.append(lambda path, number: self._write(records, path, number), label)
+
+    def next_stop(self, after: int, batch_bytes: int) -> int | None:
+        """The commit that fills a batch of this size which starts after a commit; none if the batch takes the rest."""
+        last, full = self._log.last(), self._bytes_up_to(after) + batch_bytes
+        stop = bisect.bisect_left(range(last), full, lo=after + 1, key=self._bytes_up_to)
+        return stop if stop < last else None
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
+
+    def _write(self, records: DataFrame, path: str, number: int) -> None:
+        records.write.options(**_PAYLOAD_FILES).parquet(path)
+        so_far = self._bytes_up_to(number - 1) + files.size_of(self.spark, path)
+        files.write_text(self.spark, f"{path}/{_BYTES_SO_FAR}", str(so_far))
+
+    def _bytes_up_to(self, number: int) -> int:
+        return int(files.read_text(self.spark, f"{self._log.path(number)}/{_BYTES_SO_FAR}")) if number else 0
+
+    def _next_offsets(self, number: int) -> dict[str, int]:
+        """Each partition's next offset after a commit. Only the commits since the last published one are read."""
+        offsets, folders = {}, []
+        for folder in map(self._log.path, range(number, 0, -1)):
+            folders.append(folder)
+            if files.exists(self.spark, f"{folder}/{_FIRST_OFFSETS}"):
+                offsets = json.loads(files.read_text(self.spark, f"{folder}/{_FIRST_OFFSETS}"))
+                break
+        if folders:
+            ends = self.spark.read.load(folders, "parquet", _RECORD_SCHEMA).groupBy("partition_id").max("log_offset")
+            offsets |= {str(partition): last + 1 for partition, last in ends.collect()}
+        return offsets
 
 
 @dataclass(frozen=True)
@@ -82,7 +128,7 @@ class KafkaTopic:
             **self.client_options(),
             "subscribe": self.name,
             "startingOffsets": self.settings.first_offsets,
-            "maxOffsetsPerTrigger": self.settings.batch_records,
+            "maxOffsetsPerTrigger": self.settings.batch_records or cores(self.spark) * _BATCH_RECORDS_PER_CORE,
             "minPartitions": self.settings.source_partitions,
         }
         return {key: str(value) for key, value in options.items() if value}
@@ -99,6 +145,12 @@ class KafkaTopic:
         """Publish messages. The label is not used, since Kafka cannot be asked whether it has a batch."""
         to_kafka(messages).write.format("kafka").options(**self.client_options(), topic=self.name).save()
 
+    def restore(self, records: DataFrame, label: str | None = None) -> None:
+        """Send stored records to their own partitions, in the order of their offsets."""
+        ordered = records.repartition("partition_id").sortWithinPartitions("partition_id", "log_offset")
+        addressed = to_kafka(ordered, F.col("partition_id").cast("int").alias("partition"))
+        addressed.write.format("kafka").options(**self.client_options(), topic=self.name).save()
+
 
 Topic = FolderTopic | KafkaTopic
 
@@ -114,22 +166,28 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+def to_kafka(messages: DataFrame, *more: Column) -> DataFrame:
     """Turn messages into rows for the Kafka sink, which sends strings as UTF-8."""
-    return messages.select(F.col("record_id").cast("string").alias("key"), F.col("payload").alias("value"))
+    return messages.select(F.col("record_id").cast("string").alias("key"), F.col("payload").alias("value"), *more)
 
 
 def message_topic(spark: SparkSession, settings: Settings) -> Topic:
     """The topic that the ingest job writes and the main job reads."""
-    return _open(spark, settings, settings.topic, settings.topic_path)
+    return open_topic(spark, settings, settings.topic, settings.topic_path)
 
 
 def words_topic(spark: SparkSession, settings: Settings) -> Topic:
     """The topic of the top-words messages."""
-    return _open(spark, settings, settings.require("words_topic"), None)
+    return open_topic(spark, settings, settings.require("words_topic"))
+
+
+def retry_topic(spark: SparkSession, settings: Settings) -> Topic:
+    """Where repaired records are sent: by default back to the message topic."""
+    return open_topic(spark, settings, settings.retry_topic) if settings.retry_topic else message_topic(spark, settings)
 
 
-def _open(spark: SparkSession, settings: Settings, name: str, path: str | None) -> Topic:
+def open_topic(spark: SparkSession, settings: Settings, name: str, path: str | None = None) -> Topic:
+    """The topic at a path if one is given; else the one with this name on the brokers or in the work folder."""
     if settings.brokers and not path:
         return KafkaTopic(spark, name, settings)
     return FolderTopic(spark, path or settings.folder("topics", name), settings.batch_files, settings.source_partitions)

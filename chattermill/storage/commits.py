@@ -4,8 +4,10 @@ Each write goes to a hidden sub-folder that is then renamed, so readers see all
 This needs an atomic rename, as streaming checkpoints do.
 """
 
+import bisect
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ Writer = Callable[[str], None]
 """Writes something to the path that it is given."""
 
 _VERSION = "version-"
+_COMMIT = "commit-"
+_COMMIT_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,66 @@ class CommitFolder:
 
     def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
         """The rows of all batches so far. Later batches do not change the result."""
-        # The batches are named one by one, because Spark takes any two scans of one folder to be the same.
-        paths = [f"{self.root}/{label}" for label in files.names_in(self.spark, self.root)]
+        # A pattern names the batches one by one, whereas Spark takes any two scans of one folder to be the same.
+        batches = f"{files.as_pattern(self.root)}/[^_.]*"
+        paths = [batches] if files.has_match(self.spark, batches) else []
         return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class CommitLog:
+    """Like ``CommitFolder``, but the batches are numbered from 1 as they are committed, whatever any clock says.
+
+    Nothing here lists the folder, so a long history costs a few more look-ups only.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def path(self, number: int) -> str:
+        """Where a commit lies."""
+        return f"{self.root}/{_COMMIT}{number:0{_COMMIT_DIGITS}d}"
+
+    def pattern_up_to(self, number: int) -> str:
+        """A short glob pattern for the commits from the first to this one."""
+        digits = f"{number + 1:0{_COMMIT_DIGITS}d}"
+        lower = [f"{digits[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(digits) if digit != "0"]
+        return f"{files.as_pattern(self.root)}/{_COMMIT}{{{','.join(lower)}}}"
+
+    def last(self) -> int:
+        """The number of the newest commit, or 0."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self.path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label is committed."""
+        tried = files.names_in(self.spark, f"{self.root}/_labels/{label}")
+        return any(files.exists(self.spark, f"{self.path(int(number))}/_label-{label}") for number in tried)
+
+    def append(self, write: Callable[[str, int], None], label: str | None = None) -> None:
+        """Commit a batch unless its label is there. ``write`` gets a path and the number of the commit.
+
+        If another writer takes that number first, the batch is written again under the next.
+        """
+        label = label or uuid.uuid4().hex
+
+        def write_labelled(path: str) -> None:
+            write(path, number)
+            files.write_text(self.spark, f"{path}/_label-{label}", "")
+
+        while not self.has(label):
+            number = self.last() + 1
+            files.make_folder(self.spark, f"{self.root}/_labels/{label}/{number}")
+            with suppress(FileExistsError):
+                _commit(self.spark, self.root, self.path(number).rpartition("/")[2], write_labelled)
+
+
 @dataclass(frozen=True)
 class Versions:
     """A folder of numbered whole copies, of which readers take the newest.

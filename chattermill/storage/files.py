@@ -1,15 +1,21 @@
 """Folder operations through Hadoop's FileSystem, so that a path means what it means to Spark."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
+def _java(spark: SparkSession, name: str):
+    """A JVM class, found in one call instead of one for each part of its name."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str):
     """The JVM ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,11 +48,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern. They leave the JVM in one call, however many they are."""
+    system, location = locate(spark, pattern)
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    if not found:
+        return []
+    # Py4J passes an array only to a parameter of exactly its type.
+    paths = spark.sparkContext._gateway.new_array(_java(spark, "java.lang.Object"), len(found))
+    _java(spark, "java.lang.System").arraycopy(found, 0, paths, 0, len(found))
+    return sorted(_java(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\0").split("\0"))
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with a prefix, without those that Spark hides."""
-    system, pattern = locate(spark, as_pattern(f"{folder}/{prefix}") + "*")
-    names = (entry.getPath().getName() for entry in system.globStatus(pattern))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in matching(spark, as_pattern(f"{folder}/{prefix}") + "*"))
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -64,12 +87,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set the time by which a file stream orders this file."""
-    system, location = locate(spark, path)
-    system.setTimes(location, epoch_ms, -1)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)
@@ -93,3 +110,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that does not exist yet."""
     write_bytes(spark, path, text.encode())
+
+
+def point_to(spark: SparkSession, folder: str, pointer: str, name: str) -> None:
+    """Make a one-line file in a folder hold a name. Readers see its old content or its new, never a part."""
+    pending = f"{folder}/_pending-{uuid.uuid4().hex}"
+    write_text(spark, pending, f"{name}\n")
+    system, source = locate(spark, pending)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, locate(spark, f"{folder}/{pointer}")[1], options)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chattermill.session import scoped_conf
+from chattermill.session import cores, scoped_conf
 from chattermill.settings import Settings
 from chattermill.storage import files
 
@@ -74,6 +74,10 @@ class Run:
         """The name by which outputs recognise a batch that is delivered to them again."""
         return f"{self.name}-batch-{batch_id}"
 
+    def folder(self, *names: str) -> str:
+        """A path among the run's checkpoints."""
+        return self.settings.folder("checkpoints", self.job, self.name, *names)
+
     def start(self, writer: DataStreamWriter, query: str, drain: bool, every_ms: int = 0) -> StreamingQuery:
         """Start one of the run's queries. With ``drain`` it takes what is there now and then ends.
 
@@ -83,19 +87,16 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{max(self.settings.trigger_ms, every_ms)} milliseconds")
-        checkpoint = self.settings.folder("checkpoints", self.job, self.name, query)
         # A query copies the session's settings as it starts.
         with scoped_conf(self.spark, self._query_conf()):
-            return writer.queryName(f"{self.job} {query} {self.name}").start(checkpointLocation=checkpoint)
+            return writer.queryName(f"{self.job} {query} {self.name}").start(checkpointLocation=self.folder(query))
 
     def _query_conf(self) -> dict[str, str]:
         # Without a batch after the last data, windows that the data has closed would stay unpublished.
         conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "true", **_STATE_STORES[self.settings.state_store]}
         if files.is_local(self.spark, self.settings.work_dir):
             conf.update(_LOCAL_CHECKPOINTS)
-        if self.settings.state_partitions:
-            conf["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
-        return conf
+        return conf | {"spark.sql.shuffle.partitions": str(self.settings.state_partitions or cores(self.spark))}
 
 
 @contextmanager

@@ -4,22 +4,22 @@ It runs as two queries, each of which parses a record once::
 
     topic -+- archive query (no state) ---+- archived languages, by minute
            |                              +- quarantine
-           +- windows query (one state) --+- messages per language and window -> index
+           +- windows query (one state) --+- statistics per key and window ---> index
                                           +- top words per sliding window ------> topic
 
 They are apart so that an outage of the index never holds up the archive.
 """
 
 import dataclasses
-import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chattermill.analytics.trends import nest_top_words
-from chattermill.functions.formats import top_words_message
+from chattermill.functions.formats import stats_document_id, top_words_message
 from chattermill.functions.text import Tokeniser, split_words
 from chattermill.functions.times import minute_name
 from chattermill.operators.messages import (
@@ -31,16 +31,20 @@ from chattermill.operators.messages import (
 )
 from chattermill.operators.ranking import top_per_group
 from chattermill.operators.windows import SlidingWindows, tumbling
+from chattermill.session import cores
 from chattermill.settings import ARCHIVE, STATS, WORDS, Settings, load_settings
-from chattermill.sinks.archive import Archive, object_on_one_line, shelve
+from chattermill.sinks.archive import RollingArchive, object_on_one_line, shelve
 from chattermill.sinks.index import stats_index
-from chattermill.sources.topics import message_topic, words_topic
+from chattermill.sources.topics import FolderTopic, message_topic, words_topic
 from chattermill.storage import files
 from chattermill.streaming.control import Run, cached, in_few_tasks, wait_for
 from chattermill.streaming.event_time import count_by_window, in_windows, with_watermark
 
 JOB = "etl"
 
+_BATCH_BYTES_PER_CORE = 32 << 20
+_COUNT_DOCUMENT = "struct(n AS count, key AS lang, window_start_ms AS `window-start`)"
+
 
 class EtlJob:
     """One run of the main job, and readers for what it has written.
@@ -48,8 +52,15 @@ class EtlJob:
     By default the newest run is resumed. With ``replay`` a new one begins: it reads the topic from
     its earliest record without old state, fills an empty archive and replaces earlier documents.
 
-    ``is_archived``, a condition on the columns of ``parse_messages``, replaces the choice by language.
-    ``tokeniser`` finds the words of a text, and ``render`` writes a label and its top words as a message.
+    The hooks are expressions over the columns of ``parse_messages``, which reads any further JSON keys that
+    ``fields`` names. Left unset they give the English archive, the language statistics and the top words.
+
+    - ``event_time``: epoch milliseconds; a message for which it is null is quarantined
+    - ``is_archived``: a condition that replaces the choice by language
+    - ``key``: what the statistics are kept by; a message for which it is null is in none
+    - ``aggregates``: by name, what is worked out for each window and key besides the count ``n``
+    - ``document``: the struct that is indexed, from ``window_start_ms``, ``key``, ``n`` and the aggregates
+    - ``tokeniser`` finds the words of a text, and ``render`` writes a label and its top words as a message
     """
 
     def __init__(
@@ -58,33 +69,39 @@ class EtlJob:
         settings: Settings,
         *,
         replay: bool = False,
+        fields: StructType | None = None,
+        event_time: Column | None = None,
         is_archived: Column | None = None,
+        key: Column | None = None,
+        aggregates: Mapping[str, Column] | None = None,
+        document: Column | None = None,
         tokeniser: Tokeniser = split_words,
         render: Callable[[Column, Column], Column] = top_words_message,
     ) -> None:
         if replay:
             settings = dataclasses.replace(settings, first_offsets="earliest")
         self.settings = settings
+        self.fields, self.event_time = fields, event_time
         self.is_archived = F.col("lang").isin(*settings.archive_languages) if is_archived is None else is_archived
-        self.tokeniser = tokeniser
-        self.render = render
+        self.key = F.col("lang") if key is None else key.cast("string")
+        self.aggregates = aggregates or {}
+        self.document = F.expr(_COUNT_DOCUMENT) if document is None else document
+        self.tokeniser, self.render = tokeniser, render
         self.topic = message_topic(spark, settings)
         self.index = stats_index(spark, settings)
         self.words_topic = words_topic(spark, settings) if WORDS in settings.outputs else None
         self.windows: SlidingWindows = settings.word_windows if self.words_topic else tumbling(settings.step_ms)
         self.run = (Run.new if replay else Run.resume)(spark, settings, JOB)
-        self.archive = Archive(spark, f"{settings.archive_path or settings.folder('archive')}/{self.run.name}")
-        files.make_folder(spark, self.archive.path)
+        self.archive = RollingArchive.begin(spark, settings.archive_path or settings.folder("archive"), self.run.name)
 
     def start(self, drain: bool = False) -> list[StreamingQuery]:
-        """Start the job's queries. With ``drain`` they end once they have caught up with the topic."""
-        queries = [self.start_windows(drain)] if {STATS, WORDS} & set(self.settings.outputs) else []
-        try:
-            return [*queries, self.start_archive(drain)]
-        except Exception:
-            for query in queries:
-                query.stop()
-            raise
+        """Start the job's queries. With ``drain`` they end once they have caught up with the topic.
+
+        If a folder topic's backlog is larger than a batch, this first works through all of it but the last batch.
+        """
+        if isinstance(self.topic, FolderTopic):
+            self._catch_up(self.topic)
+        return self._start_both(self._messages(self.topic.stream()), drain)
 
     def drain(self) -> "EtlJob":
         """Process everything that is on the topic, then stop completely."""
@@ -97,8 +114,40 @@ class EtlJob:
 
     def start_archive(self, drain: bool = False) -> StreamingQuery:
         """Start only the query that files archived messages, however late, and invalid records."""
+        return self._start_archive(self._messages(self.topic.stream()), drain)
+
+    def start_windows(self, drain: bool = False) -> StreamingQuery:
+        """Start only the query that publishes each window's statistics and top words once, as it closes."""
+        return self._start_windows(self._messages(self.topic.stream()), drain)
+
+    def _catch_up(self, topic: FolderTopic) -> None:
+        """Take the backlog in batches of whole commits.
+
+        The files of a commit cover the same time, so a cut between them, as Spark's own limits make, would leave
+        the records of some behind the watermark of the others.
+        """
+        spark, stops = self.run.spark, self.run.folder("backlog")
+        stop = max(map(int, files.names_in(spark, stops)), default=0)
+        while stop := topic.next_stop(stop, self.settings.batch_bytes or cores(spark) * _BATCH_BYTES_PER_CORE):
+            wait_for(*self._start_both(self._messages(topic.stream(up_to=stop)), drain=True))
+            files.make_folder(spark, f"{stops}/{stop}")
+
+    def _messages(self, records: DataFrame) -> DataFrame:
+        messages = parse_messages(records, fields=self.fields, event_time=self.event_time)
+        return fail_on_invalid(messages) if self.settings.on_bad_record == "fail" else messages
+
+    def _start_both(self, messages: DataFrame, drain: bool) -> list[StreamingQuery]:
+        queries = [self._start_windows(messages, drain)] if {STATS, WORDS} & set(self.settings.outputs) else []
+        try:
+            return [*queries, self._start_archive(messages, drain)]
+        except Exception:
+            for query in queries:
+                query.stop()
+            raise
+
+    def _start_archive(self, messages: DataFrame, drain: bool) -> StreamingQuery:
         is_archived = self.is_archived if ARCHIVE in self.settings.outputs else F.lit(False)
-        messages = self._messages.observe(
+        messages = messages.observe(
             "records",
             F.count("reason").alias("quarantined"),
             F.count_if(F.isnull("reason") & is_archived).alias("archived"),
@@ -110,57 +159,52 @@ class EtlJob:
         lines = shelve(chosen, object_on_one_line("payload"), DEAD_LETTER_COLUMNS).select(
             "shelf", minute_name(clock_ms).alias("bucket_name"), "line"
         )
-        writer = lines.writeStream.format("text").partitionBy("shelf", "bucket_name")
-        writer = writer.options(path=self.archive.path, compression=self.settings.archive_compression)
-        return self.run.start(writer, "archive", drain, self.settings.archive_trigger_ms)
 
-    def start_windows(self, drain: bool = False) -> StreamingQuery:
-        """Start only the query that publishes each window's statistics and top words once, as it closes."""
-        writer = self._closed_window_counts().writeStream.outputMode("append").foreachBatch(self._publish)
-        return self.run.start(writer, "windows", drain)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self.archive.add(batch, self.run.label(batch_id), self.settings.archive_compression)
 
-    @functools.cached_property
-    def _messages(self) -> DataFrame:
-        messages = parse_messages(self.topic.stream())
-        return fail_on_invalid(messages) if self.settings.on_bad_record == "fail" else messages
+        return self.run.start(lines.writeStream.foreachBatch(add), "archive", drain, self.settings.archive_trigger_ms)
 
-    def _closed_window_counts(self) -> DataFrame:
-        """Count languages and words as *items* of one aggregation, under one watermark.
+    def _start_windows(self, messages: DataFrame, drain: bool) -> StreamingQuery:
+        writer = self._closed_windows(messages).writeStream.outputMode("append").foreachBatch(self._publish)
+        return self.run.start(writer, "windows", drain)
+
+    def _closed_windows(self, messages: DataFrame) -> DataFrame:
+        """Aggregate keys and words as *items* of one aggregation, under one watermark.
 
-        A language window is the last pane of the word window that ends with it, so both close
-        together. A message without a language gives no item but still moves the watermark.
+        A statistics window is the last pane of the word window that ends with it, so both close
+        together. A message without a key or a language gives no item but still moves the watermark.
         """
-        messages = with_watermark(
-            valid(self._messages).select("event_ms", "lang", "text"), self.settings.watermark_delay_ms
-        )
-        languages = ["lang"] if STATS in self.settings.outputs else []
-        words = F.coalesce(self.tokeniser(F.col("text")), F.array()) if self.words_topic else F.array()
-        items = F.when(F.isnotnull("lang"), F.concat(F.array(*languages), words))
+        keys = F.array(self.key) if STATS in self.settings.outputs else F.array()
+        words = F.when(F.isnotnull("lang"), self.tokeniser(F.col("text"))) if self.words_topic else F.array()
+        items = F.concat(keys, F.coalesce(words, F.array()))
+        clocked = with_watermark(valid(messages), self.settings.watermark_delay_ms).withColumn("items", items)
         # With an inner explode, Spark would drop the messages without items in front of the watermark.
         occurrences = (
-            in_windows(messages.withColumn("items", items), self.windows)
+            in_windows(clocked, self.windows)
             .select("*", F.posexplode_outer("items").alias("place", "item"))
-            .withColumn("is_word", F.col("place") >= len(languages))
+            .withColumn("is_word", F.col("place") >= int(STATS in self.settings.outputs))
             .where(F.isnotnull("item"))
             .where(F.col("is_word") | (F.col("event_ms") >= self.windows.label("window_start_ms")))
         )
-        return count_by_window(occurrences, ["is_word", "item"])
+        return count_by_window(occurrences, ["is_word", "item"], **self.aggregates)
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         label = self.run.label(batch_id)
-        # Each language is a ranking of its own, so one pass keeps all of them and only the top words.
+        # Each key is a ranking of its own, so one pass keeps all of them and only the top words.
         ranking = ["window_start_ms", F.expr("if(is_word, NULL, item)")]
         ranked = top_per_group(counts, ranking, [F.desc("n"), "item"], self.settings.top_size)
         with cached(ranked.withColumn("label_ms", self.windows.label("window_start_ms"))) as results:
-            words, languages = results.selectExpr("count_if(is_word)", "count_if(NOT is_word)").first()
-            gathered = in_few_tasks(results, words + languages)
-            if languages:
-                self._index_languages(gathered.where("NOT is_word"), label)
+            words, keys = results.selectExpr("count_if(is_word)", "count_if(NOT is_word)").first()
+            gathered = in_few_tasks(results, words + keys)
+            if keys:
+                self._index(gathered.where("NOT is_word"), label)
             if words:
                 self._publish_words(gathered.where("is_word"), label)
 
-    def _index_languages(self, results: DataFrame, label: str) -> None:
-        self.index.upsert(results.selectExpr("label_ms AS window_start_ms", "item AS lang", "n AS doc_count"), label)
+    def _index(self, results: DataFrame, label: str) -> None:
+        statistics = results.withColumns({"window_start_ms": F.col("label_ms"), "key": F.col("item")})
+        self.index.put(statistics.select(stats_document_id("key").alias("id"), self.document.alias("document")), label)
 
     def _publish_words(self, results: DataFrame, label: str) -> None:
         lists = nest_top_words(results.withColumnRenamed("item", "word")).orderBy("label_ms")

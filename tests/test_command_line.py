@@ -7,7 +7,7 @@ import pytest
 from chattermill.cli import main
 from chattermill.sinks.archive import open_archive
 from chattermill.sources.topics import FolderTopic
-from tests.builders import at, message
+from tests.builders import at, message, records
 from tests.comparing import rows_of
 
 SPANISH = {"id": 7, "lang": "es"}
@@ -108,7 +108,9 @@ def test_plain_minute_folders_are_imported(spark, run, tmp_path):
     assert rows_of(lines, "bucket_name", "line") == [("2025-04-01-00-05", "{}")]
 
 
-@pytest.mark.parametrize("job", ["feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles"])
+@pytest.mark.parametrize(
+    "job", ["feed-census", "corrected-counts", "lossless-counts", "distinct-counts", "profiles", "retractions"]
+)
 def test_the_other_streaming_jobs_write_their_tables(spark, run, properties, tmp_path, job):
     run("ingest", properties, "--drain")
     run("stream", job, properties, "--drain")
@@ -121,3 +123,39 @@ def test_queries_are_listed_shown_and_written(spark, run, data_dir, tmp_path):
     assert "missing_offsets" in run("query", "topic_partition_health", data_dir)
     run("query", "topic_tail", data_dir, "--output", tmp_path / "tail")
     assert not spark.read.parquet(str(tmp_path / "tail")).isEmpty()
+
+
+def test_tail_shows_every_partition(spark, run, properties, tmp_path):
+    topic = records(spark, [f"<{number}>" for number in range(600)])
+    spread = topic.selectExpr("* EXCEPT (partition_id)", "record_id % 30 AS partition_id")
+    FolderTopic(spark, f"{tmp_path}/topics/statuses").restore(spread)
+    shown = run("tail", properties)
+    assert all(f"<{number}>" in shown for number in range(600))
+
+
+def test_a_purge_clears_both_shelves_and_names_every_folder_that_is_not_clear(run, properties, tmp_path):
+    undated = ['{"id":2,"text":"regret"}', '{"id":2,"text":"regret and', '{"id":4,"text":"harmless","user":{"id":2}}']
+    (tmp_path / "feed" / "2.jsonl").write_text("\n".join([message(at(2), "regret", id=2), *undated]))
+    properties.write_text(f"{properties.read_text()}outputs: archive")
+    run("ingest", properties, "--drain")
+    for _ in range(2):
+        run("etl", properties, "--replay", "--drain")
+
+    said = run("purge-archive", properties, tmp_path / "archive", tmp_path / "purged")
+    left = "".join(file.read_text() for file in tmp_path.glob("purged/**/part-*"))
+    assert "regret" not in left and "harmless" in left and "good day" in left
+    holding = {str(file.parent.parent) for file in tmp_path.glob("archive/**/part-*") if "regret" in file.read_text()}
+    assert len(holding) == 4 and {line.split()[-1] for line in said.splitlines()[1:]} == holding
+
+
+def test_a_repaired_record_reaches_the_archive_exactly_once(spark, run, properties, tmp_path):
+    dated = {"created_at": "Tue Apr 01 00:03:00 +0000 2025", "user": {"lang": "en"}, "text": "x"}
+    lines = [dated | {"id": 5}, dated | {"id": 6, "timestamp_ms": "soon"}, dated | {"id": 7, "timestamp_ms": 2**62}]
+    (tmp_path / "feed" / "2.jsonl").write_text("\n".join(map(json.dumps, lines)))
+    properties.write_text(f"{properties.read_text()}outputs: archive")
+    run("ingest", properties, "--drain")
+    for sent in (2, 0):
+        assert run("repair-times", properties) == f"sent again: {sent}\n"
+        run("etl", properties, "--drain")
+    archived = rows_of(open_archive(spark, str(tmp_path / "archive")).lines(), "line")
+    assert sorted(json.loads(line)["id"] for (line,) in archived) == [1, 2, 5, 6, 7]

@@ -89,3 +89,14 @@ def test_the_index_mapping_names_the_document_fields(spark):
     mapping = json.loads((Path(__file__).parent.parent / "conf" / "index-mapping.json").read_text())
     counts = table(spark, COUNTS, [])
     assert counts.select(*stats_document_fields()).columns == list(mapping["mappings"]["properties"])
+
+
+def test_restored_records_go_to_their_own_kafka_partitions_in_order(spark, written):
+    rows = [(None, 3, offset, instant(0), f"line {offset}") for offset in (1, 0)]
+    message_topic(spark, SETTINGS).restore(table(spark, SCHEMAS["topic_records"], rows))
+    assert written["rows"] == [{"key": None, "value": f"line {offset}", "partition": 3} for offset in (0, 1)]
+
+
+def test_a_kafka_batch_is_bounded_by_default(spark):
+    settings = Settings("statuses", "/work", brokers="broker.example:9092")
+    assert int(message_topic(spark, settings).stream_options()["maxOffsetsPerTrigger"]) > 0

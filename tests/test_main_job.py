@@ -3,6 +3,7 @@
 import dataclasses
 import json
 import logging
+import os
 import time
 from pathlib import Path
 
@@ -11,11 +12,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import QueryProgressEvent
 
+from chattermill.analytics.language_stats import recount
 from chattermill.analytics.top_lists import list_entries, parse_lists
+from chattermill.functions.json_values import as_declared, as_text
+from chattermill.functions.times import FARTHEST_MS
+from chattermill.operators.messages import INTEGER, STRING, json_object
 from chattermill.settings import Settings, SettingsError
 from chattermill.sinks.archive import open_archive
 from chattermill.sinks.index import FolderIndex
 from chattermill.sources.topics import FolderTopic, message_topic
+from chattermill.storage import files
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob, run_etl
 from chattermill.streaming.monitoring import ProgressLog
@@ -109,10 +115,60 @@ def test_closed_windows_are_computed_again_if_an_executor_takes_them_with_it(spa
     assert len(listed(job)) == 12
 
 
-def test_wild_event_times_do_not_stop_the_job(spark, settings):
+def test_a_wild_event_time_gets_its_true_window_or_a_reason_in_batch_and_stream(spark, settings):
     in_microseconds = 1000 * at(0)
-    deliver(spark, settings, *map(message, [-1, in_microseconds, 2**63 - 1]), message(-(2**63), user=None))
-    assert rows_of(EtlJob(spark, settings).drain().index.read()) == [(-10_000, "en", 1), (in_microseconds, "en", 1)]
+    too_far = [1000 * in_microseconds, 1000 * in_microseconds + 10**9, 2**63 - 1, -(2**63)]
+    deliver(spark, settings, *map(message, [-FARTHEST_MS, -1, in_microseconds, *too_far]))
+    deliver(spark, settings, message(FARTHEST_MS, user=None))
+    job = EtlJob(spark, settings).drain()
+
+    starts = [-FARTHEST_MS, -10_000, in_microseconds]
+    assert rows_of(job.index.read()) == rows_of(recount(job.topic.read())) == [(start, "en", 1) for start in starts]
+    assert rows_of(job.quarantined(), "reason") == [("time_out_of_range",)] * len(too_far)
+    labels, payloads = zip(*rows_of(job.words_topic.read(), "record_id", "payload"))
+    assert labels == tuple(start + step for start in starts for step in range(0, 60_000, 10_000))
+    assert len(set(payloads)) == len(labels)
+
+
+def test_windows_before_the_epoch_close_like_any_other(spark, settings):
+    settings = dataclasses.replace(settings, outputs=("stats",), step_ms=11_000, word_window_ms=11_000)
+    deliver(spark, settings, message(-100_000), message(-60_000), message(0))
+    assert rows_of(EtlJob(spark, settings).drain().index.read()) == [(-110_000, "en", 1)]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_that_lose_nothing_to_the_order_of_files(spark, settings, tmp_path):
+    settings = dataclasses.replace(settings, outputs=("archive", "stats"), batch_bytes=1)
+    for first in (0, 1000, 2000):
+        payloads = [message(at(first + second)) for second in range(0, 1000, 100)]
+        message_topic(spark, settings).publish(records(spark, payloads).repartition(4))
+    for age, file in enumerate(sorted(tmp_path.glob("topics/statuses/*/part-*"))):
+        os.utime(file, (0, 10**9 - age * 86_400))
+
+    job = EtlJob(spark, settings, replay=True).drain()
+    assert rows_of(job.index.read()) == [(at(second), "en", 1) for second in range(0, 2900, 100)]
+    assert job.archive.lines().count() == 30
+    assert len(list(Path(job.run.folder("archive", "commits")).glob("[0-9]*"))) == 3
+
+
+def test_followers_are_summed_per_time_zone_across_a_restart(spark, settings):
+    def sent(second, zone, followers):
+        return json.dumps({"text": "x", "sent": second, "user": {"time_zone": zone, "followers_count": followers}})
+
+    hooks = {
+        "fields": json_object(sent=INTEGER, user=json_object(time_zone=STRING, followers_count=INTEGER)),
+        "event_time": 1000 * as_declared("fields.sent", INTEGER),
+        "key": as_text("fields.user.time_zone"),
+        "aggregates": {"reach": F.sum(as_declared("fields.user.followers_count", INTEGER))},
+        "document": F.struct("window_start_ms", "key", "n", "reach"),
+    }
+    deliver(spark, settings, sent(1, "Lima", 5), sent(2, None, 1), message(at(0)))
+    EtlJob(spark, settings, **hooks).drain()
+    deliver(spark, settings, sent(9, "Lima", 7), sent(3, "Lima", "many"), sent(70, "Oslo", 1))
+    job = EtlJob(spark, settings, **hooks).drain()
+
+    documents = job.index.read_documents("window_start_ms bigint, key string, n bigint, reach bigint")
+    assert rows_of(documents) == [(0, "Lima", 3, 12), (0, "null", 1, 1)]
+    assert rows_of(job.quarantined(), "reason") == [("no_timestamp",)]
 
 
 def test_batches_whose_commit_was_lost_and_idle_restarts_change_nothing(spark, settings):
@@ -135,12 +191,27 @@ def test_a_replay_starts_with_an_empty_archive_and_replaces_documents(spark, set
     assert EtlJob(spark, settings).run.name == replay.run.name
 
 
-def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, settings):
+@pytest.mark.parametrize("renames", [0, 2])
+def test_an_outside_reader_sees_only_finished_lines_and_each_once(spark, settings, tmp_path, monkeypatch, renames):
+    def seen() -> list[tuple]:
+        run = tmp_path / "archive" / (tmp_path / "archive" / "CURRENT").read_text().strip()
+        found = [file for file in run.rglob("[!.]*") if file.is_file()]
+        lines = [(file.parent, line) for file in found for line in file.read_text().splitlines()]
+        return sorted((str(folder.relative_to(run)), line) for folder, line in lines)
+
     settings = dataclasses.replace(settings, outputs=("archive",), archive_clock="event")
-    deliver(spark, settings, message(at(0)))
-    archive = EtlJob(spark, settings).drain().archive
-    (Path(archive.path) / "shelf=messages" / "bucket_name=2025-04-01-00-00" / "part-9.txt").write_text('{"te')
-    assert archive.lines().count() == archive.lines_between("2025", "2026").count() == 1
+    expected = [(f"2025-04-01-00-0{minute}", message(at(60 * minute))) for minute in range(3)]
+    deliver(spark, settings, "junk", *(line for _, line in expected))
+    working = [files.rename] * renames
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(files, "rename", lambda *arguments: working.pop()(*arguments))
+        EtlJob(spark, settings).drain()
+    assert set(seen()) < set(expected) and len(seen()) <= renames
+
+    for replay in (False, True):
+        archive = EtlJob(spark, settings, replay=replay).drain().archive
+        assert seen() == expected
+    assert rows_of(archive.lines_between("2025-04-01-00-01", "2026"), "bucket_name", "line") == expected[1:]
 
 
 def test_a_compressed_archive_reads_like_any_other(spark, settings):

@@ -6,13 +6,22 @@ from pathlib import Path
 import pytest
 
 from chattermill.analytics.topic_health import strict_stops
-from chattermill.maintenance import archives
+from chattermill.functions.times import FARTHEST_MS
+from chattermill.maintenance import archives, topics
 from chattermill.maintenance.indexes import export_documents, merge_counts
-from chattermill.maintenance.topics import InvalidTopicError, decode_to_table, require_no_stops, top_lists_to_table
+from chattermill.maintenance.topics import (
+    InvalidTopicError,
+    decode_to_table,
+    require_no_stops,
+    restore_topic,
+    top_lists_to_table,
+)
+from chattermill.plans.archives import archive_restore_topic
 from chattermill.sinks.archive import open_archive, write_archive
 from chattermill.sinks.index import FolderIndex
+from chattermill.sources.topics import FolderTopic
 from tests.builders import at, message, records, table
-from tests.comparing import rows_of
+from tests.comparing import database, rows_of
 
 COUNTS = "window_start_ms bigint, lang string, doc_count bigint"
 
@@ -103,3 +112,50 @@ def test_validation_names_the_first_bad_record(spark):
     require_no_stops(strict_stops(records(spark, [message(1)])))
     with pytest.raises(InvalidTopicError, match="partition 0 at offset 1: not_object$"):
         require_no_stops(strict_stops(records(spark, [message(1), "[]", "{"])))
+
+
+def test_a_refusal_names_every_bad_partition(spark):
+    topic = records(spark, ["junk"] * 25).selectExpr("* EXCEPT (partition_id)", "record_id AS partition_id")
+    with pytest.raises(InvalidTopicError) as refusal:
+        require_no_stops(strict_stops(topic))
+    assert all(f"partition {number} at offset {number}: malformed" in str(refusal.value) for number in range(25))
+
+
+def test_a_restore_that_is_run_again_sends_only_what_is_missing(spark, tmp_path, monkeypatch):
+    payloads = [message(at(second)) for second in range(40)]
+    lines = filed(spark, *[("00-00", line) for line in [*reversed(payloads), payloads[3], '{"te']])
+    topic, quarantine = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "quarantine")
+    monkeypatch.setattr(topics, "cores", lambda _: 1)
+    monkeypatch.setattr(topics, "_RESTORED_PER_CORE", 15)
+    working = [FolderTopic.restore]
+    with monkeypatch.context() as broken, pytest.raises(IndexError):
+        broken.setattr(FolderTopic, "restore", lambda *arguments: working.pop()(*arguments))
+        restore_topic(lines, topic, 3, quarantine)
+    assert topic.read().count() == 15
+
+    for _ in range(2):
+        restore_topic(lines, topic, 3, quarantine)
+        restored = rows_of(topic.read(), "log_offset", "partition_id", "payload")
+        assert restored == [(*divmod(place, 3), line) for place, line in enumerate(payloads)]
+    assert rows_of(spark.read.parquet(f"{quarantine}/version-000003"), "reason", "line") == [("malformed", '{"te')]
+    with pytest.raises(InvalidTopicError):
+        restore_topic(filed(spark, ("00-00", message(1))), topic, 3, quarantine)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_a_restored_topic_holds_each_usable_line_once_in_even_ordered_partitions(spark, request, folder):
+    def is_usable(line: str) -> bool:
+        try:
+            value, _ = json.JSONDecoder().raw_decode(line.lstrip())
+        except ValueError:
+            return False
+        is_whole = isinstance(value, dict) and {"text", "timestamp_ms"} <= value.keys()
+        return is_whole and not (isinstance(value["timestamp_ms"], int) and abs(value["timestamp_ms"]) > FARTHEST_MS)
+
+    data_dir = request.getfixturevalue(folder)
+    firsts = database(data_dir).sql("SELECT min(line_id), line FROM archive_lines GROUP BY line ORDER BY 1").fetchall()
+    restored = archive_restore_topic(spark, data_dir)
+    assert rows_of(restored, "line_id", "payload") == [row for row in firsts if is_usable(row[1])]
+    places = rows_of(restored, "log_offset", "partition_id", "event_ms")
+    assert [place[:2] for place in places] == [divmod(number, 8) for number in range(len(places))]
+    assert [place[2] for place in places] == sorted(place[2] for place in places)

@@ -38,6 +38,8 @@ def test_the_first_fault_is_the_reason(spark):
         "{}": "no_timestamp",
         '{"text":"x","delete":{"timestamp_ms":1}}': "no_timestamp",
         '{"Text":"x","timestamp_ms":1}': "no_text",
+        '{"text":"x","timestamp_ms":4000000000000001}': "time_out_of_range",
+        '{"text":"x","timestamp_ms":-4000000000000000}': None,
         '{"text":null,"timestamp_ms":null}': None,
         ' {"text":"x",\n"timestamp_ms":1} junk': None,
         '{"text":"x","timestamp_ms":1,"_misfit_text":"[]"}': None,
@@ -157,6 +159,14 @@ def test_an_archive_line_is_the_same_object(spark, ending):
     assert "\n" not in line and json.loads(line) == whole
 
 
+def test_an_archive_line_keeps_every_character_of_its_numbers_and_strings(spark):
+    whole = r'{"a":12345678901234567.5,"b":1e400,"c":1743465599999.99999,"d":{"\\":"}\"{\u00e9é"},'
+    whole += '"e":"' + "\\n" * 99_999 + '"}'
+    payloads = [whole, f'\n\t{whole}, "x": "}}', whole.replace(",", ",\r\n") + "{"]
+    lines = records(spark, payloads).select("record_id", object_on_one_line("payload"))
+    assert rows_of(lines) == [(0, whole), (1, whole), (2, whole.replace(",", ",  "))]
+
+
 def test_feed_lines_are_told_apart(spark):
     cases = {
         "": "blank",

@@ -3,13 +3,21 @@
 import dataclasses
 import itertools
 import logging
+import os
+import time
 
 import pytest
 
+from chattermill.analytics.lateness import late_records
+from chattermill.analytics.topic_health import partition_health
+from chattermill.operators import running
+from chattermill.plans.staging import job_settings
+from chattermill.session import cores
 from chattermill.settings import Settings
 from chattermill.sinks.index import stats_index
-from chattermill.sources.tables import stream_table
+from chattermill.sources.tables import SCHEMAS, stream_table
 from chattermill.sources.topics import message_topic
+from chattermill.storage import files
 from chattermill.streaming.control import wait_for
 from chattermill.streaming.etl import EtlJob
 from chattermill.streaming.feed_census import census_table, start_feed_census
@@ -17,7 +25,8 @@ from chattermill.streaming.ingest import IngestJob
 from chattermill.streaming.language_counts import LosslessCountsJob, start_corrected_counts, start_distinct_counts
 from chattermill.streaming.monitoring import ThroughputReport
 from chattermill.streaming.profiles import profile_table, start_profile_upserts
-from tests.builders import at, lose_last_commits, message, records, statuses
+from chattermill.streaming.retractions import RetractionJob
+from tests.builders import at, instant, lose_last_commits, message, records, statuses, table
 from tests.comparing import rows_of
 
 
@@ -127,3 +136,58 @@ def test_an_older_status_never_replaces_a_profile(spark, settings):
         row = {"status_id": status_id, "user_id": 1, "timestamp_ms": at(second), "author": {"screen_name": name}}
         wait_for(start_profile_upserts(stream_statuses(spark, settings, [row]), settings, drain=True))
     assert rows_of(profile_table(spark, settings).read()) == [(1, 6, at(10), None, None, None, at(0))]
+
+
+def test_a_file_dated_a_year_back_is_published_once_after_a_restart(spark, settings, landing):
+    for name, age_days in [("new", 0), ("newer", 0), ("old", 365), ("newest", 0)]:
+        (landing / name).write_text(message(at(0), name))
+        os.utime(landing / name, (0, time.time() - age_days * 86_400))
+        wait_for(IngestJob(spark, settings).start(drain=True))
+    published = rows_of(message_topic(spark, settings).read(), "payload")
+    assert published == [(message(at(0), name),) for name in ("new", "newer", "newest", "old")]
+
+
+def test_a_topic_ingested_from_text_has_no_gaps_and_one_order_of_arrival(spark, settings, landing, monkeypatch):
+    for batch in range(3):
+        for file in range(2):
+            times = (at(1000 * batch + 200 * (line % 2 == 0)) for line in range(500))
+            (landing / f"{batch}-{file}.jsonl").write_text("\n".join(map(message, times)))
+        wait_for(IngestJob(spark, settings).start(drain=True))
+    topic = message_topic(spark, settings).read()
+    health = rows_of(partition_health(topic), "records", "first_offset", "last_offset", "gaps")
+    assert health == [(1500, 0, 1499, 0)] * 2
+
+    sliced, with_slices = [], running.with_slices
+    monkeypatch.setattr(running, "with_slices", lambda *arguments: sliced.append(with_slices(*arguments)) or sliced[-1])
+    late = rows_of(late_records(topic))
+    assert len(late) == 1500 and rows_of(late_records(topic.repartition(7))) == late
+    assert max(size for _, size in sliced[0].groupBy("_slice").count().collect()) < 1000
+
+
+def test_streams_over_huge_tables_are_sized_by_the_cores_and_use_the_same_store(spark, data_dir, monkeypatch):
+    small = job_settings(spark, data_dir, "topic_records", {})
+    monkeypatch.setattr(files, "size_of", lambda *_: 100 * 10**12)
+    huge = job_settings(spark, data_dir, "topic_records", {})
+    assert (huge.state_partitions, huge.state_store) == (cores(spark), small.state_store)
+
+
+def test_waiting_messages_and_notices_survive_a_stop_and_old_ones_are_forgotten(spark, settings):
+    def notice(status_id):
+        return f'{{"delete":{{"status":{{"id":{status_id}}}}}}}'
+
+    first, second, third, fourth = (message(0, id=number) for number in (1, 2, 3, 4))
+    deliveries = [
+        [(0, first), (0, notice(2)), (0, third), (1, notice(2)), (1, notice(4))],
+        [(99, notice(1)), (99, notice(1)), (100, second), (100.001, notice(3)), (100.5, second)],
+        [(100, notice(1)), (101.001, fourth), (900, message(0, id=8)), (900, notice(9))],
+    ]
+    settings = dataclasses.replace(settings, feed_format="parquet", retraction_horizon_ms=100_000)
+    for number, delivery in enumerate(deliveries):
+        rows = [(10 * number + n, instant(at(seconds)), line) for n, (seconds, line) in enumerate(delivery)]
+        table(spark, SCHEMAS["feed_lines"], rows).coalesce(1).write.parquet(f"{settings.feed_path}/{number}")
+        job = RetractionJob(spark, dataclasses.replace(settings, state_store="heap"))
+        wait_for(query := job.start(drain=True))
+        lose_last_commits(settings)
+    assert rows_of(job.retractions()) == [(0, 1, 10, 99_000), (12, 2, 1, -100_000), (14, 2, 3, -99_500)]
+    # One message is left, and one notice with its eight salts.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 9

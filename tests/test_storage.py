@@ -1,17 +1,19 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from chattermill.plans.staging import in_any_batches, in_order
 from chattermill.session import scoped_conf
 from chattermill.sinks.index import FolderIndex
 from chattermill.sinks.keyed_table import KeyedTable
-from chattermill.sources.playback import write_for_playback
 from chattermill.sources.tables import stream_files
-from chattermill.storage.commits import CommitFolder
-from chattermill.storage.scratch import materialize, shared_root, temporary_folder
-from tests.builders import table
+from chattermill.storage import files
+from chattermill.storage.commits import CommitFolder, CommitLog
+from chattermill.storage.scratch import materialize, shared_root, temporary_folder, workspace
+from tests.builders import feed_lines, table
 from tests.comparing import rows_of
 
 
@@ -76,13 +78,70 @@ def test_scoped_settings_are_put_back(spark):
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
 
 
-@pytest.mark.parametrize(("size", "order"), [(4, []), (4, ["id"]), (9001, []), (9001, ["id"])])
-def test_playback_gives_enough_batches_and_keeps_an_order(spark, tmp_path, size, order):
-    path, batches = str(tmp_path / "rows"), []
-    batch_files = write_for_playback(spark.range(size).repartition(3), path, 4, order)
-    writer = stream_files(spark, path, "parquet", "id bigint", batch_files).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
-    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    played = [number for batch in batches for (number,) in batch]
-    assert len(list(filter(None, batches))) >= 4
-    assert (played if order else sorted(played)) == list(range(size))
+def test_a_workspace_goes_but_what_was_materialized_from_it_stays(spark):
+    with workspace(spark) as work:
+        result = materialize(work.store(spark.range(3)))
+    assert not Path(work.folder.removeprefix("file:")).exists() and result.count() == 3
+
+
+def test_a_writer_that_loses_its_number_takes_the_next(spark, tmp_path):
+    log, tried = CommitLog(spark, str(tmp_path)), []
+
+    def write_slowly(path, number):
+        if not tried:
+            log.append(lambda *_: None, "quick")
+        tried.append(number)
+
+    log.append(write_slowly, "slow")
+    log.append(write_slowly, "slow")
+    assert (tried, log.last(), log.has("quick"), log.has("other")) == ([1, 2], 2, True, False)
+
+
+def test_folded_commits_count_every_batch_once(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+    for batch in range(17):
+        totals.upsert(spark.range(2**batch, 2**batch + 1, numPartitions=1), f"batch-{batch}")
+        if batch == 9:
+            assert (rows_of(totals.read()), len(totals.folders())) == ([(2**10 - 1,)], 3)
+            totals.compact()
+    assert (rows_of(totals.read()), len(totals.folders())) == ([(2**17 - 1,)], 3)
+
+
+def test_a_read_after_thousands_of_batches_opens_few_folders(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 3601):
+        Path(log.path(number)).mkdir()
+    numbers = [3600, 3592, *range(3584, 0, -512)]
+    assert KeyedTable(spark, log.root, "id bigint", lambda rows: rows).folders() == list(map(log.path, numbers))
+    assert [len(files.matching(spark, log.pattern_up_to(number))) for number in (1, 99, 2047)] == [1, 99, 2047]
+
+
+def test_the_later_document_wins_although_the_clock_was_set_back(spark, tmp_path, monkeypatch):
+    index, schema = FolderIndex(spark, str(tmp_path)), "window_start_ms bigint, lang string, doc_count bigint"
+    index.upsert(table(spark, schema, [(0, "en", 5)]))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    index.upsert(table(spark, schema, [(0, "en", 3)]))
+    assert rows_of(index.read()) == [(0, "en", 3)]
+
+
+@pytest.mark.parametrize("size", [0, 2, 4, 9001])
+def test_playback_gives_enough_batches_in_order(spark, tmp_path, size):
+    batches = []
+    with in_order(spark.range(size).repartition(3), 4, ["id DIV 5000", "id"]) as playback:
+        writer = stream_files(spark, playback.path, "parquet", "id bigint").writeStream
+        writer = writer.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+        playback.play(writer.start(checkpointLocation=str(tmp_path)))
+    assert len(batches) == min(size, 4)
+    assert [number for batch in batches for (number,) in batch] == list(range(size))
+
+
+@pytest.mark.parametrize(("size", "stored_files"), [(4, 1), (901, 1), (901, 9)])
+def test_a_table_is_copied_for_batches_only_if_it_has_too_few_files(spark, tmp_path, size, stored_files):
+    stored, batches = str(tmp_path / "feed_lines.parquet"), []
+    feed_lines(spark, [""] * size).repartition(stored_files).write.parquet(stored)
+    with in_any_batches(spark, str(tmp_path), "feed_lines", 4) as (path, batch_files):
+        writer = stream_files(spark, path, "parquet", "line_id bigint", batch_files).writeStream
+        writer = writer.trigger(availableNow=True).foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert (path == stored) == (stored_files >= 4) and len(list(filter(None, batches))) >= 4
+    assert sorted(number for batch in batches for (number,) in batch) == list(range(size))
