@@ -36,3 +36,8 @@ def statistics_of(texts: Sequence[bytes]) -> np.ndarray:
 
     shares = np.sqrt(np.column_stack([byte_shares, *word_shares]))
     return np.column_stack([shares, np.log1p(words.counts), np.log1p(per_word(lengths))]).astype(np.float32)
+
+
+def has_words(statistics: np.ndarray) -> np.ndarray:
+    """Whether each row is of a text with at least one word."""
+    return statistics[:, -2] > 0

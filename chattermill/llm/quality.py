@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chattermill.llm.documents import ROW, keyed_texts
 from chattermill.llm.kernels import positive_unlabelled
-from chattermill.llm.kernels.text_statistics import FEATURES, statistics_of
+from chattermill.llm.kernels.text_statistics import FEATURES, has_words, statistics_of
 from chattermill.llm.tasks import (
     Batches,
     binary_as_rows,
@@ -49,10 +49,11 @@ class QualityModel:
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """From 0 to 1, and higher for a text that is likelier to be good."""
-        return positive_unlabelled.sigmoid((self.inputs(statistics) * self.weights).sum(axis=1))
+        margins = (self.inputs(statistics) * self.weights).sum(axis=1)
+        return positive_unlabelled.sigmoid(margins) * has_words(statistics)
 
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The score of a whole text, which depends on nothing else. A null text scores as an empty one."""
+        """The score of a whole text, which depends on nothing else. One that is null or has no words scores 0."""
         return column_function(spark, _score_texts, "double", model=self)(text.cast("binary"))
 
 
@@ -61,7 +62,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 2
 
     The prior is estimated over all documents. The weights are fitted on at most ``max_examples`` trusted and as many
     unlabelled ones, chosen by a hash, so reruns agree. Null and repeated trusted ids add nothing. If no document is
-    trusted there is nothing to learn, and every text scores 0.5.
+    trusted there is nothing to learn, and every text with words scores 0.5.
     """
     blank = QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(2 * FEATURES + 1), prior=1.0)
     described = map_batches(keyed_texts(docs), _describe, f"{ROW}, statistics binary")

@@ -13,7 +13,8 @@ from tests.llm.corpus import documents, prose, stored_rows, words
 def junk(seed):
     """Deliberately bad text, made up for the test."""
     own = words(seed, 80)
-    return random.Random(seed).choice([" > ".join(own), " ".join(own).upper(), " ".join(own[:4] * 30), " 12 345 ".join(own)])
+    kinds = [" > ".join(own), " ".join(own).upper(), " ".join(own[:4] * 30), " 12 345 ".join(own)]
+    return random.Random(seed).choice(kinds)
 
 
 def trusted(spark, ids):
@@ -30,15 +31,16 @@ def test_it_learns_from_good_examples_alone_and_copes_with_odd_rows(spark):
 
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes
-    assert {row.doc_id for row in kept.collect()} - {900, 901, 902} == {n for n in range(800) if n % 4}
+    assert {row.doc_id for row in kept.collect()} - {902} == {n for n in range(800) if n % 4}
     scores = dict(docs.select("doc_id", model.score(spark, F.col("text"))).collect())
-    assert scores[900] == scores[901] and all(0 <= score <= 1 for score in scores.values())
+    assert scores[900] == scores[901] == 0 and all(0 <= score <= 1 for score in scores.values())
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
-def test_without_a_trusted_document_all_stay(spark, rows):
+def test_without_a_trusted_document_all_texts_with_words_stay(spark, rows):
     docs = documents(spark, rows)
-    assert rows_of(drop_low_quality(docs, fit_quality_model(docs, trusted(spark, [9]))), "doc_id", "text") == rows
+    kept = drop_low_quality(docs, fit_quality_model(docs, trusted(spark, [9])))
+    assert rows_of(kept, "doc_id", "text") == rows[:1]
 
 
 def test_a_clean_corpus_stays_whole(spark):
@@ -53,4 +55,5 @@ def test_the_query_is_accurate_on_held_out_labels_of_both_classes(spark, data_di
         row.doc_id for row in scored if row.held_out
     }
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        held_out = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) >= 0.9
