@@ -45,7 +45,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings: floa
     broadcast: a larger benchmark is looked for in several passes, with the same result.
     """
     found = docs.select(row_key()).join(_matches(docs, benchmark, **settings), "row", "left")
-    return found.selectExpr("row.doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches")
+    return found.selectExpr(
+        "row.doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -161,7 +163,8 @@ class _Items:
             open_starts = np.flatnonzero((known[span:] - known[:-span]) / totals >= self._threshold)
             for starts in filter(len, np.split(open_starts, run_bounds(open_starts // _WINDOWS_AT_ONCE))):
                 covered = slice(starts[0], starts[-1] + span)
-                window, near = index.within_radius(fingerprints(hashes[covered], weights[covered], starts - starts[0], span))
+                probes = fingerprints(hashes[covered], weights[covered], starts - starts[0], span)
+                window, near = index.within_radius(probes)
                 for start, item in zip(starts[window].tolist(), members[near].tolist()):
                     shared = _shared_weight(np.sort(hashes[start : start + span]), *self._item(item, size))
                     similarity = shared / (totals[start] + self._totals[item] - shared)

@@ -19,7 +19,7 @@ from chattermill.llm.tasks import Batches, map_batches
 from chattermill.operators.lookups import lookup_by
 from chattermill.session import cores
 from chattermill.storage import files
-from chattermill.storage.scratch import materialize, new_folder, workspace
+from chattermill.storage.scratch import materialize, session_folder, workspace
 
 # A node at depth d is named by the first d of these. Those of all five are the records.
 _PATH = ("shelf", "file", "wide_range", "narrow_range", "offset")
@@ -41,12 +41,14 @@ class MerkleTree:
 
     @classmethod
     def build(cls, spark: SparkSession, replica: str, folder: str | None = None) -> "MerkleTree":
-        """Hash all ``.warc`` and ``.warc.gz`` files below ``replica`` into a new folder, by default a scratch one."""
-        tree = cls(spark, folder or new_folder(spark, "merkle"))
+        """Hash all ``.warc`` and ``.warc.gz`` files below ``replica`` into a new folder, or a temporary one."""
+        tree = cls(spark, folder or session_folder(spark, "merkle"))
         system, location = files.locate(spark, replica)
         root = system.makeQualified(location).toString().rstrip("/")
-        found = spark.read.load(files.as_pattern(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        names = found.select(F.substr("path", F.lit(len(root) + 2)).alias("file"), F.col("_metadata.file_path").alias("uri"))
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+        names = reader.load(files.as_pattern(root), "binaryFile").selectExpr(
+            f"substr(path, {len(root) + 2}) AS file", "_metadata.file_path AS uri"
+        )
         leaves = map_batches(names.repartition(_TASKS_PER_CORE * cores(spark)), _hash_records, _LEAVES).selectExpr(
             "*",
             f"pmod(xxhash64(file), {_SHELVES}) AS shelf",
@@ -116,14 +118,15 @@ def _findings(records: DataFrame, replicas: list[str]) -> DataFrame:
     finding = """CASE
         WHEN own IS NULL THEN 'absent' WHEN NOT own.sound THEN 'corrupt' WHEN own.moved THEN 'moved'
         WHEN votes < rival_votes THEN 'outvoted' WHEN votes = rival_votes THEN 'disputed' ELSE 'good' END"""
+    ballots = F.collect_list(F.when(F.col("sound"), F.col("digest")))
     votes_for = "size(filter(ballots, ballot -> ballot = {}))".format
+    rival_votes = f"array_max(transform(array_remove(ballots, own.digest), rival -> {votes_for('rival')}))"
     return (
         held.groupBy("file", "offset")
-        .agg(F.map_from_entries(F.collect_list(copy)).alias("copies"), F.expr("collect_list(if(sound, digest, NULL)) AS ballots"))
+        .agg(F.map_from_entries(F.collect_list(copy)).alias("copies"), ballots.alias("ballots"))
         .withColumn("replica", F.explode(F.lit(replicas)))
         .withColumn("own", F.try_element_at("copies", "replica"))
-        .withColumn("votes", F.expr(votes_for("own.digest")))
-        .withColumn("rival_votes", F.expr(f"array_max(transform(array_remove(ballots, own.digest), rival -> {votes_for('rival')}))"))
+        .withColumns({"votes": F.expr(votes_for("own.digest")), "rival_votes": F.expr(rival_votes)})
         .selectExpr("file", "offset", "replica", f"{finding} AS finding", "own.length", "own.record_id", "own.url")
     )
 

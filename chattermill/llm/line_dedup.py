@@ -65,11 +65,11 @@ def _edited(
     keyed, text = keyed_documents(docs), F.col("doc.text").cast("binary")
     with workspace(spark) as work:
         counted = lines.groupBy("high", "low").agg(F.count("*").alias("count"), F.max("row.doc_id").alias("keeper"))
-        is_repeated = F.col("count") > 1
-        counted, census = work.store_measured(counted, repeated=F.count_if(is_repeated), single=F.count_if(~is_repeated))
+        repeats = F.col("count") > 1
+        counted, census = work.store_measured(counted, repeated=F.count_if(repeats), single=F.count_if(~repeats))
         shards = max(math.ceil(census["repeated"] / lines_per_shard), 1)
 
-        in_shards = counted.where(is_repeated).withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
+        in_shards = counted.where(repeats).withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
         stored_size = F.expr("sum(length(marks) + length(fingerprints) + length(counts) + length(keepers))")
         index, measured = work.store_measured(in_shards.applyInArrow(_build_shard, _INDEX), size=stored_size)
 
@@ -92,8 +92,8 @@ def _probe_at_shards(lines: DataFrame, index: DataFrame, shards: int, misses: in
     copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     probes = (
         lines.withColumn("shard", F.pmod("high", F.lit(shards)))
-        .join(index.selectExpr("shard + 0 AS shard", "copies + 0 AS ways"), "shard")
-        .selectExpr("shard", "pmod(xxhash64(row), ways) AS copy", "row", "high", "low")
+        .join(index.select("shard", "copies"), "shard")
+        .selectExpr("shard", "pmod(xxhash64(row), copies) AS copy", "row", "high", "low")
         .distinct()
     )
 

@@ -174,7 +174,13 @@ def split_quotas(work: Workspace, quotas: DataFrame, blocks: int, shard_blocks:
     shards = max(math.ceil(blocks / shard_blocks), 1)
     lined_up = quotas.where("quota > 0").selectExpr("*", "xxhash64(origin) AS lot", "xxhash64(1, origin) AS tie")
     nodes = running_sum(lined_up, ["lot", "tie"], F.col("quota"), "end").selectExpr(
-        "origin", "0L AS low", f"{shards}L AS high", f"{blocks}L AS total", "end - quota AS begin", "end", "0L AS first_draw"
+        "origin",
+        "0L AS low",
+        f"{shards}L AS high",
+        f"{blocks}L AS total",
+        "end - quota AS begin",
+        "end",
+        "0L AS first_draw",
     )
     each, spare = divmod(blocks, shards)
     going_left = drawn_before("edge", "total", "room", f"{seed}, low, high")

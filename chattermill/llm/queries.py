@@ -9,7 +9,12 @@ from chattermill.llm.top_k import top_k
 from chattermill.llm.trigram_index import TrigramIndex
 from chattermill.sources.tables import spread, table_path
 
-URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -20,7 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are labelled as good, without the third that is held out for measuring the classifier."""
-    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     base = [rule.kind for rule in BASE_RULES]
     return scan_secrets(TrigramIndex.build(_documents(spark, data_dir))).select(

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattermill.functions.columns import named
 from chattermill.llm.trigram_index import TrigramIndex
 from chattermill.llm.trigram_query import query_of
 
@@ -57,13 +58,13 @@ def scan_secrets(index: TrigramIndex, rules: Sequence[Rule] = BASE_RULES + VENDO
     if not rules:
         raise ValueError("there must be at least one rule")
     marked = index.candidates([query_of(rule.pattern) for rule in rules])
-    found = [
-        F.when(F.col("candidate")[number], F.regexp_extract_all("text", F.lit(rule.pattern), 0)).alias(f"found_{number}")
+    found = {
+        f"found_{number}": F.when(F.col("candidate")[number], F.regexp_extract_all("text", F.lit(rule.pattern), 0))
         for number, rule in enumerate(rules)
-    ]
+    }
     spans = [_spans(rule, number, F.col(f"found_{number}")) for number, rule in enumerate(rules)]
     ordered = F.transform(F.sort_array(F.concat(*spans)), lambda span: span.dropFields("rule"))
-    return marked.select("doc_id", "text", *found).select("doc_id", ordered.alias("spans"))
+    return marked.withColumns(found).select("doc_id", ordered.alias("spans"))
 
 
 def _spans(rule: Rule, number: int, matches: Column) -> Column:
@@ -72,8 +73,8 @@ def _spans(rule: Rule, number: int, matches: Column) -> Column:
     ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), F.size(matches))
 
     def span(match: Column, end: Column) -> Column:
-        start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        fields = {"start": end - F.length(match), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*named(fields))
 
     checked = F.zip_with(
         F.zip_with(matches, ends, span),

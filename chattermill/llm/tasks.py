@@ -32,7 +32,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch.new_folder(spark, 'code')}/{_ARCHIVE}"
+    path = f"{scratch.session_folder(spark, 'code')}/{_ARCHIVE}"
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
 

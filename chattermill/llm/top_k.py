@@ -10,7 +10,7 @@ import operator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -44,7 +44,7 @@ def top_k(
     queries, blocks = _dealt(_usable(queries, number).distinct(), "block", tile_rows)
     corpus, shards = _dealt(_usable(corpus, number), "shard", tile_rows)
 
-    def everywhere(rows: DataFrame, name: str, count: int):
+    def everywhere(rows: DataFrame, name: str, count: int) -> GroupedData:
         return rows.withColumn(name, F.explode(F.expr(f"sequence(0L, {count - 1}L)"))).groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -52,7 +52,8 @@ def top_k(
 
     # An id is carried as its complement, so that one descending sort orders by score and then by ascending id.
     layout = f"serial bigint, id bigint, shard bigint, best array<struct<score: {number}, complement: bigint>>"
-    lists = everywhere(queries, "shard", shards).cogroup(everywhere(corpus, "block", blocks)).applyInArrow(search, layout)
+    tiles = everywhere(queries, "shard", shards).cogroup(everywhere(corpus, "block", blocks))
+    lists = tiles.applyInArrow(search, layout)
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best")), asc=False), 1, k).alias("best")
     while shards > 1:
         lists = lists.groupBy("serial", "id", F.expr(f"shard DIV {fan_in} AS shard")).agg(merged)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermill.llm.trigram_query import ANY_TEXT, AllOf, Query, trigrams_in
-from chattermill.storage.scratch import new_folder
+from chattermill.storage.scratch import session_folder
 
 _PLACES_AT_ONCE = 65536
 
@@ -27,12 +27,12 @@ class TrigramIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> "TrigramIndex":
-        """Index every three bytes of the lower-cased texts into a new folder, by default a shared scratch folder.
+        """Index every three bytes of the lower-cased texts into a new folder, by default a temporary one.
 
         Every row gets a slot of its own, and a null text is stored as an empty one.
         """
         spark = docs.sparkSession
-        folder = folder or new_folder(spark, "trigrams")
+        folder = folder or session_folder(spark, "trigrams")
         numbered = docs.selectExpr("monotonically_increasing_id() AS slot", "doc_id", "coalesce(text, '') AS text")
         numbered.write.parquet(f"{folder}/documents", compression="zstd")
         last = f"least(stretch + {_PLACES_AT_ONCE - 1}, length(bytes) - 2)"

@@ -1,9 +1,9 @@
 """Judging URLs by allow and block rules that are kept in sorted digest arrays.
 
 Spark compiles the rules into shards that every executor memory-maps, so a list of hundreds of millions of rules costs
-no heap and the URLs are never shuffled. Two kinds of key are stored: a host, whose value lists the lengths of its rules'
-paths, and a host with a path, whose value is the verdict. A URL asks first for its host's suffixes, and then only for
-the path prefixes that can have a rule.
+no heap and the URLs are never shuffled. Two kinds of key are stored: a host, whose value lists the lengths of its
+rules' paths, and a host with a path, whose value is the verdict. A URL asks first for its host's suffixes, and then
+only for the path prefixes that can have a rule.
 """
 
 import math
@@ -52,7 +52,7 @@ def compile_rules(rules: DataFrame, keys_per_shard: int = 1 << 20, max_copied_by
     )
     of_hosts = distinct.groupBy("host").agg(F.expr("array_join(collect_set(string(octet_length(path))), ' ') AS value"))
     of_rules = distinct.selectExpr("host", "verdict AS value", "concat(host, '/', path) AS key")
-    folder = scratch.new_folder(spark, "url-rules")
+    folder = f"{scratch.session_folder(spark, 'url-rules')}/shards"
     with scratch.workspace(spark) as work:
         entries, measured = work.store_measured(
             of_rules.unionByName(of_hosts.withColumn("key", F.col("host"))),
@@ -119,9 +119,12 @@ def _rulings(hosts: pa.Array, paths: pa.Array, index: RuleIndex) -> pa.Array:
         for start, end in pairwise(run_bounds(shard_of).tolist()):
             if array := arrays.get(int(shard_of[start])):
                 asking = order[start:end].tolist()
-                yield from ((asking[hit], value) for hit, value in array.find(digests[asking], [keys[i] for i in asking]))
+                for hit, value in array.find(digests[asking], [keys[number] for number in asking]):
+                    yield asking[hit], value
 
-    domains = [(row, domain) for row, host in enumerate(hosts.to_pylist()) for domain in _domains(host, index.longest_host)]
+    domains = [
+        (row, domain) for row, host in enumerate(hosts.to_pylist()) for domain in _domains(host, index.longest_host)
+    ]
     path_of, candidates = paths.to_pylist(), []
     for hit, lengths in find([domain for _, domain in domains]):
         row, domain = domains[hit]

@@ -46,7 +46,7 @@ class Stretch(NamedTuple):
 
 
 def write_warc(pages: DataFrame, folder: str, crawled_at: str, pages_per_file: int = 20_000) -> DataFrame:
-    """Write ``page_id``, ``url`` and ``html`` to a new folder as gzipped resource records; list ``file`` and ``records``.
+    """Write ``page_id``, ``url`` and ``html`` as gzipped records to a new folder; list ``file`` and ``records``.
 
     ``crawled_at`` is an ISO 8601 instant. Every row becomes a record; a null page is empty and a null URL is
     ``about:blank``. The files are the same in every run, and each appears whole or not at all.

@@ -22,7 +22,8 @@ def brute_force(rows, items):
     spread = Counter(shingle for _, bag in bags for shingle in bag)
 
     def weight(bag):
-        return sum(n * (2 + len(bags).bit_length() - max(spread[shingle], 1).bit_length()) for shingle, n in bag.items())
+        rarest = 2 + len(bags).bit_length()
+        return sum(n * (rarest - max(spread[shingle], 1).bit_length()) for shingle, n in bag.items())
 
     for doc_id, text in rows:
         own, matches = shingles(text), []

@@ -19,7 +19,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(number, body=None):
-    return warc.resource_record(uuid.UUID(int=number), f"http://a.test/{number}", DATE, body or prose(number, 300).encode())
+    html = body or prose(number, 300).encode()
+    return warc.resource_record(uuid.UUID(int=number), f"http://a.test/{number}", DATE, html)
 
 
 def flipped(content, place):
@@ -37,7 +38,8 @@ def replica(spark, folder, contents):
 @pytest.mark.parametrize("gzipped", [False, True])
 def test_damage_anywhere_changes_only_the_stretch_that_holds_it(gzipped):
     chance = random.Random(1)
-    records = [record(0), record(1, b"WARC/1.1\r\n\r\n\x1f\x8b\x08"), record(2, bytes(3 << 20)), record(3, chance.randbytes(9000))]
+    bodies = [None, b"WARC/1.1\r\n\r\n\x1f\x8b\x08", bytes(3 << 20), chance.randbytes(9000)]
+    records = [record(number, body) for number, body in enumerate(bodies)]
     parts = [gzip.compress(part) if gzipped else part for part in records]
     content, offsets = b"".join(parts), [0, *accumulate(map(len, parts))]
     sound = list(warc.stretches_of(io.BytesIO(content), gzipped))
@@ -53,8 +55,10 @@ def test_damage_anywhere_changes_only_the_stretch_that_holds_it(gzipped):
 
 def test_pages_come_back_from_their_files_and_a_copy_has_the_same_root(spark, tmp_path):
     rows = [(n, f"http://a.test/{n}", prose(n, 50)) for n in range(30)] + [(7, "http://a.test/again", "again")] * 25
-    rows += [(None, None, None), (31, "http://a.test/\r\nContent-Length: 1", ""), (32, "http://é.test/", prose(1, 200_000))]
-    written = dict(warc.write_warc(documents(spark, rows, PAGES), str(tmp_path / "one"), DATE, pages_per_file=10).collect())
+    rows += [(None, None, None), (31, "http://a.test/\r\nContent-Length: 1", "")]
+    rows += [(32, "http://é.test/", prose(1, 200_000))]
+    pages = documents(spark, rows, PAGES)
+    written = dict(warc.write_warc(pages, str(tmp_path / "one"), DATE, pages_per_file=10).collect())
     content = b"".join(gzip.decompress((tmp_path / "one" / name).read_bytes()) for name in written)
     assert len(written) > 2 and sum(written.values()) == len(rows)
     assert sorted(content.split(b"\r\n\r\n")[1::2]) == sorted((html or "").encode() for *_, html in rows)
@@ -65,7 +69,7 @@ def test_pages_come_back_from_their_files_and_a_copy_has_the_same_root(spark, tm
     assert trees["one"].root() == trees["two"].root()
     assert audit(trees).collect() == []
     with pytest.raises(FileExistsError):
-        warc.write_warc(documents(spark, rows, PAGES), str(tmp_path / "one"), DATE)
+        warc.write_warc(pages, str(tmp_path / "one"), DATE)
 
 
 def test_the_audit_names_each_fault_and_the_good_copies(spark, tmp_path):

@@ -77,7 +77,8 @@ def test_the_perfect_hash_is_minimal_and_small(size):
 
 def test_a_digest_array_tells_apart_keys_with_one_digest(tmp_path):
     keys = [b"a", b"bb", b"", b"c"]
-    (tmp_path / "shard").write_bytes(digest_array.pack(3, np.array([9, 9, 9, 2], np.uint64), keys, [b"1", b"2", b"", b"4"]))
+    packed = digest_array.pack(3, np.array([9, 9, 9, 2], np.uint64), keys, [b"1", b"2", b"", b"4"])
+    (tmp_path / "shard").write_bytes(packed)
     array = digest_array.DigestArray(str(tmp_path / "shard"))
     found = array.find(np.array([9, 9, 2, 2**64 - 1, 9], np.uint64), [b"bb", b"impostor", b"c", b"a", b""])
     assert (array.shard, list(found)) == (3, [(0, b"2"), (2, b"4"), (4, b"")])
@@ -101,7 +102,8 @@ def test_a_sliding_fingerprint_is_that_of_the_window_alone():
 def sketch_pairs(pairs, size, shared):
     pool = random_words(size, pairs, 2 * size - shared)
     sizes = np.full(pairs, size)
-    return *(hyperminhash.sketch(Hashes(np.sort(side).ravel(), sizes)) for side in (pool[:, :size], pool[:, -size:])), sizes
+    sets = (Hashes(np.sort(side).ravel(), sizes) for side in (pool[:, :size], pool[:, -size:]))
+    return *map(hyperminhash.sketch, sets), sizes
 
 
 @pytest.mark.parametrize("size", [9, 90, 900])
@@ -125,12 +127,14 @@ def test_learning_without_negatives_recovers_the_prior_and_the_classes(prior):
     chance = np.random.default_rng(0)
 
     def examples(is_positive):
-        return np.column_stack([np.ones(len(is_positive)), chance.normal(4.0 * is_positive - 2, 1, (2, len(is_positive))).T])
+        features = chance.normal(4.0 * is_positive - 2, 1, (2, len(is_positive))).T
+        return np.column_stack([np.ones(len(is_positive)), features])
 
     truth = chance.random(4000) < prior
     positives, unlabelled = examples(np.ones(2000)), examples(truth)
     ranker = positive_unlabelled.fit_labelled_or_not(positives, unlabelled)
-    histograms = (np.histogram(positive_unlabelled.sigmoid(side @ ranker), 200, (0, 1))[0] for side in (positives, unlabelled))
+    scores = (positive_unlabelled.sigmoid(side @ ranker) for side in (positives, unlabelled))
+    histograms = (np.histogram(side, 200, (0, 1))[0] for side in scores)
     estimate = positive_unlabelled.best_bin_prior(*histograms)
     weights = positive_unlabelled.fit_non_negative(positives, unlabelled, estimate, ranker)
     assert estimate == pytest.approx(prior, abs=0.03)

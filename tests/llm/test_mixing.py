@@ -29,7 +29,8 @@ def expected_targets(rows):
 
 def assert_meets_targets(usage, rows):
     sizes, targets = expected_targets(rows)
-    assert in_order((row.doc_id, row.size) for row in usage) == in_order((row[0], len(split_words(row[1]))) for row in rows)
+    counted = in_order((doc_id, len(split_words(text))) for doc_id, text, _ in rows)
+    assert in_order((row.doc_id, row.size) for row in usage) == counted
     for row in usage:
         epochs = round(row.target) / max(row.source_size, 1)
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
@@ -72,7 +73,8 @@ def test_the_tree_keeps_both_margins_and_varies_as_a_shuffle_would(spark):
         cells = rows_of(split_quotas(work, table, 10_000, 100, seed=1))
     assert Counter(shard for shard, _, _, count in cells for _ in range(count)) == dict.fromkeys(range(100), 100)
     for name, quota in quotas.items():
-        assert [first + n for _, origin, first, count in cells if origin == name for n in range(count)] == [*range(quota)]
+        draws = [first + n for _, origin, first, count in cells if origin == name for n in range(count)]
+        assert draws == list(range(quota))
     assert 15 < sum((count - 50) ** 2 for _, origin, _, count in cells if origin == "a") / 100 < 38
 
 

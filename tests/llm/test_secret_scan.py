@@ -17,8 +17,8 @@ PLAIN_RULES = (BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", min_chars=18), Rul
 
 # All credentials here are made up for the test.
 FRAGMENTS = [
-    "ToKeN", "api_key", "apikey'", "secret", "passwd", "to\u212aen", " = ", ":", '"', "AKIA", "MADEUP0FOR0TEST", "0123abcd",
-    "not-a-real-one", "ghp_" + "x" * 36, "-----BEGIN PRIVATE KEY-----", " ", "\n", "İ", "\U0001f600",
+    "ToKeN", "api_key", "apikey'", "secret", "passwd", "to\u212aen", " = ", ":", '"', "AKIA", "MADEUP0FOR0TEST",
+    "0123abcd", "not-a-real-one", "ghp_" + "x" * 36, "-----BEGIN PRIVATE KEY-----", " ", "\n", "İ", "\U0001f600",
 ]
 
 
@@ -46,9 +46,11 @@ def test_spans_and_candidates_equal_those_of_a_full_scan(spark, tmp_path):
     TrigramIndex.build(documents(spark, rows), str(tmp_path / "index"))
     index = TrigramIndex.open(spark, str(tmp_path / "index"))
 
-    assert rows_of(scan_secrets(index)) == in_order((n, brute_force(text, PLAIN_RULES + VENDOR_RULES)) for n, text in rows)
+    expected = in_order((doc_id, brute_force(text, PLAIN_RULES + VENDOR_RULES)) for doc_id, text in rows)
+    assert rows_of(scan_secrets(index)) == expected
     asked = [query_of(rule.pattern) for rule in BASE_RULES + VENDOR_RULES]
-    assert all(row.candidate == [holds(query, row.text) for query in asked] for row in index.candidates(asked).collect())
+    for row in index.candidates(asked).collect():
+        assert row.candidate == [holds(query, row.text) for query in asked]
     assert scan_secrets(index, BASE_RULES[2:]).where("size(spans) = 5000").count() == 1
 
 
@@ -62,7 +64,9 @@ def test_mandatory_trigrams():
     assert [rule.kind for rule in BASE_RULES + VENDOR_RULES if query_of(rule.pattern) == ANY_TEXT] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", ["ab", "(abc)?d", "abc|d", "[^a]bc", "ééé", r"\p{L}abc", "[a[b]]cde", r"ab\vc", "abc{,2}"])
+@pytest.mark.parametrize(
+    "pattern", ["ab", "(abc)?d", "abc|d", "[^a]bc", "ééé", r"\p{L}abc", "[a[b]]cde", r"ab\vc", "abc{,2}"]
+)
 def test_expressions_without_safe_trigrams_scan_fully(pattern):
     assert query_of(pattern) == ANY_TEXT
 

@@ -26,7 +26,8 @@ def odd_corpus():
     return [
         *((100 + seed, prose(100 + seed, seed) + passage[seed:] + prose(200 + seed, 40)) for seed in range(40)),
         (1, None), (2, ""), (3, "short"), (4, "short"), (5, "a" * 400), (6, "b" * 401), (7, "é" * 9000 + "end"),
-        (8, "<" + exact[:400] + ">"), (9, "[" + exact[:400] + "]"), (10, "<" + exact[400:799]), (11, "[" + exact[400:799]),
+        (8, "<" + exact[:400] + ">"), (9, "[" + exact[:400] + "]"),
+        (10, "<" + exact[400:799]), (11, "[" + exact[400:799]),
         (12, exact[800:1000]), (13, exact[1000:1200]), (14, exact[800:1200]), (15, exact[:400] * 2),
         (16, prose(3, 90) + "|" + prose(3, 90)), (17, prose(4, 90)), (17, prose(4, 90)), (17, prose(5, 90)),
         (None, "é" + prose(6, 90) + "é"), (None, "ũ" + prose(6, 90) + "è"), (18, prose(7, 90_000) + passage),

@@ -37,12 +37,14 @@ def test_verdicts_equal_trying_every_rule(spark, max_copied_bytes):
 
     rules = [(host(), path(), chance.choice(["allow", "block"])) for _ in range(200)]
     urls = [f"https://{host().upper()}{path()}{chance.choice(['', '?x=/a', '#/en/'])}" for _ in range(500)]
-    urls += [None, "", "test/a", "://", "x://a?u=y://b/", "x://a\n.b/\n", "x://" + "a." * 200_000 + "test" + "/a" * 200_000]
-    pages = documents(spark, [(number % 400 or None, url, "mine", "mine") for number, url in enumerate(urls)] * 2, PAGES)
+    urls += [None, "", "test/a", "://", "x://a?u=y://b/", "x://a\n.b/\n"]
+    urls += ["x://" + "a." * 200_000 + "test" + "/a" * 200_000]
+    rows = [(number % 400 or None, url) for number, url in enumerate(urls)]
+    pages = documents(spark, [(*row, "mine", "mine") for row in rows] * 2, PAGES)
     ignored = [(None, "/", "block"), ("a", "/", None), ("a/b", "", "block")]
     index = compile_rules(documents(spark, [*rules, *ignored, ("TEST", None, "block")], RULES), 40, max_copied_bytes)
 
-    expected = [brute_force(number % 400 or None, url, [*rules, ("test", "", "block")]) for number, url in enumerate(urls)]
+    expected = [brute_force(*row, [*rules, ("test", "", "block")]) for row in rows]
     assert index.shards > 3
     assert rows_of(judge_urls(pages, index), *COLUMNS) == in_order(expected * 2)
 
