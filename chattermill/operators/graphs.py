@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattermill.operators.lookups import lookup_by
-from chattermill.storage.scratch import materialize, materialize_measured, workspace
+from chattermill.storage.scratch import Workspace, materialize, workspace
 
 _JUMPS_PER_WRITE = 3
 _SPREADS_PER_WRITE = 4
@@ -28,7 +28,12 @@ def path_ends(pointers: DataFrame) -> DataFrame:
     of ``steps``, both null if the path runs into a cycle. Every iteration multiplies the
     distance covered and rewrites only unfinished paths, so the work is logarithmic in the depth.
     """
-    open_paths = materialize(
+    with workspace(pointers.sparkSession) as work:
+        return materialize(_path_ends(work, pointers))
+
+
+def _path_ends(work: Workspace, pointers: DataFrame) -> DataFrame:
+    open_paths = work.store(
         pointers.select("node", "target", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("ended"))
     )
     finished: list[DataFrame] = []
@@ -42,7 +47,7 @@ def path_ends(pointers: DataFrame) -> DataFrame:
                 (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
                 F.coalesce("next_ended", F.lit(True)).alias("ended"),
             )
-        paths, measured = materialize_measured(paths, ended=F.count_if("ended"), size=F.count("*"))
+        paths, measured = work.store_measured(paths, ended=F.count_if("ended"), size=F.count("*"))
         finished.append(paths.where("ended"))
         # The shortest open path always ends in the next iteration, unless only cycles are left.
         if measured["ended"] in (0, measured["size"]):
@@ -160,18 +165,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     spreads. Those spreads chain without waiting for a global total in between; the weights follow
     from their totals at the end.
     """
-    edges = materialize(edges)
+    with workspace(edges.sparkSession) as work:
+        return materialize(_page_rank(work, work.store(edges), iterations, damping))
+
+
+def _page_rank(work: Workspace, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
         F.struct(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
     )
-    nodes, measured = materialize_measured(
+    nodes, measured = work.store_measured(
         edges.select(F.inline(ends))
         .groupBy("node")
         .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
         size=F.count("*"),
     )
-    shares = materialize(
+    shares = work.store(
         edges.join(nodes, F.col("source") == F.col("node")).select(
             "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
         )
@@ -184,7 +193,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         chain = [spreads[-1].where(F.col("age") == done)]
         for _ in ages:
             chain.append(_spread(chain[-1], shares))
-        table, measured = materialize_measured(
+        table, measured = work.store_measured(
             _union(chain[1:]), **{f"age_{age}": F.sum(F.when(F.col("age") == age, F.col("mass"))) for age in ages}
         )
         spreads.append(table)
