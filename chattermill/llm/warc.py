@@ -14,7 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, starmap
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -49,27 +49,20 @@ def write_warc(pages: DataFrame, folder: str, crawled_at: str, pages_per_file: i
     """Write ``page_id``, ``url`` and ``html`` as gzipped records to a new folder; list ``file`` and ``records``.
 
     ``crawled_at`` is an ISO 8601 instant. Every row becomes a record; a null page is empty and a null URL is
-    ``about:blank``. The files are the same in every run, and each appears whole or not at all.
+    ``about:blank``. Nothing is shuffled: each partition writes its own files, which a repeated task writes alike
+    and which appear whole or not at all.
     """
     if files.exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
     files.make_folder(pages.sparkSession, folder)
-    count = max(math.ceil(pages.count() / pages_per_file), 1)
     rows = pages.selectExpr(
         "page_id",
         r"regexp_replace(coalesce(url, 'about:blank'), '[\\x00-\\x20]', '%20') AS url",
         "binary(coalesce(html, '')) AS html",
     )
-    # Equal rows travel as one, and their copies are then spread over the files.
-    stacks = rows.groupBy("page_id", "url", "html").count()
-    dealt = (
-        stacks.withColumn("first", F.explode(F.expr(f"sequence(0L, count - 1, {pages_per_file}L)")))
-        .withColumn("count", F.least(F.col("count") - F.col("first"), F.lit(pages_per_file)))
-        .withColumn("number", F.pmod(F.xxhash64("page_id", "url", "html", "first"), F.lit(count)))
-        .repartition(count, "number")
-        .sortWithinPartitions("number", "page_id", "url", "first", "html")
-    )
-    return materialize(map_batches(dealt, _write_files, "file string, records bigint", folder=folder, date=crawled_at))
+    ordered = rows.sortWithinPartitions("page_id", "url", "html").withColumn("part", F.spark_partition_id())
+    settings = {"folder": folder, "date": crawled_at, "pages_per_file": pages_per_file}
+    return materialize(map_batches(ordered, _write_files, "file string, records bigint", **settings))
 
 
 def resource_record(record_id: uuid.UUID, url: str, date: str, html: bytes) -> bytes:
@@ -122,17 +115,15 @@ def stretches_of(file: BinaryIO, gzipped: bool) -> Iterator[Stretch]:
         offset = end
 
 
-def _write_files(batches: Batches, folder: str, date: str) -> Batches:
-    def records(rows: Iterable[dict]) -> Iterator[bytes]:
-        for row in rows:
-            for copy in range(row["first"], row["first"] + row["count"]):
-                name = f"{row['url']} {row['page_id']} {zlib.crc32(row['html'])} {copy} {date}"
-                record = resource_record(uuid.uuid5(uuid.NAMESPACE_URL, name), row["url"], date, row["html"])
-                yield gzip.compress(record, compresslevel=1, mtime=0)
+def _write_files(batches: Batches, folder: str, date: str, pages_per_file: int) -> Batches:
+    def member(place: int, page: dict) -> bytes:
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{page['url']} {date} {page['part']} {place}")
+        return gzip.compress(resource_record(record_id, page["url"], date, page["html"]), compresslevel=1, mtime=0)
 
-    for number, rows in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), lambda row: row["number"]):
-        name = f"pages-{number:06d}.warc.gz"
-        yield pa.record_batch({"file": [name], "records": [write_file(f"{folder}/{name}", records(rows))]})
+    pages = enumerate(chain.from_iterable(batch.to_pylist() for batch in batches))
+    for (part, number), own in groupby(pages, lambda page: (page[1]["part"], page[0] // pages_per_file)):
+        name = f"pages-{part:06d}-{number:04d}.warc.gz"
+        yield pa.record_batch({"file": [name], "records": [write_file(f"{folder}/{name}", starmap(member, own))]})
 
 
 def _chunks(file: BinaryIO, start: int, end: float = math.inf) -> Iterator[bytes]:
