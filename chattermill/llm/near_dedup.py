@@ -4,10 +4,12 @@ Documents with the same set of word shingles become one node. Nodes whose sketch
 a pair from a bucket is estimated from its sketches and, if it may reach the threshold, verified on its full sets.
 
 No bucket is capped, and none is expanded into all its pairs. A first pass compares each member with its bucket's
-leader, which joins up any flood of near copies in linear work. A second pass takes the buckets that still span
-several components and compares, in tiles of bounded size, just the members that are not joined yet.
+leader. In large buckets, a second lets each member that is still apart try its likeliest partner in a slice of the
+others. Both are linear, and join up a flood of near copies. The last pass takes the buckets that still span several
+components and compares, in tiles of bounded size, all members that are not joined yet.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -37,6 +39,7 @@ from chattermill.storage.scratch import Workspace, materialize, workspace
 _TILE_SIDE = 512
 _PROBES_AT_ONCE = 32
 _SHINGLES_PER_BLOCK = 200_000
+_LINKS_PER_TASK = 500_000
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -98,10 +101,23 @@ def _components(work: Workspace, nodes: DataFrame, texts: DataFrame, width: int,
     followers = memberships.where("node != leader")
 
     alone = pool.withColumn("component", F.col("node"))
-    early = connected_components(_verified(_leader_candidates(followers, pool, threshold), alone, width, threshold))
-    tiles = _tiles(work.store(_with_component(followers.drop("leader"), early)))
-    links = _verified(_tile_candidates(tiles, pool, threshold), _with_component(pool, early), width, threshold)
-    return connected_components(links.union(early.select("node", "component")))
+    candidates = work.store(_leader_candidates(followers, pool, threshold))
+    components = _merged(work, _verified(candidates, alone, width, threshold))
+    for exhaustive in (False, True):
+        tiles = _tiles(_with_component(followers.drop("leader"), components), exhaustive)
+        tiles, measured = work.store_measured(tiles, size=F.count("*"))
+        if measured["size"]:
+            candidates = work.store(_tile_candidates(tiles, pool, threshold, exhaustive))
+            links = _verified(candidates, _with_component(pool, components), width, threshold)
+            components = _merged(work, links.union(components))
+    return components
+
+
+def _merged(work: Workspace, links: DataFrame) -> DataFrame:
+    """The components of links. Tasks first turn bounded portions into stars, which spares most of the joins."""
+    stored, measured = work.store_measured(links, size=F.count("*"))
+    portions = stored.repartition(max(math.ceil(measured["size"] / _LINKS_PER_TASK), 1))
+    return connected_components(map_batches(portions, _into_stars, "a bigint, b bigint"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -131,11 +147,12 @@ def _leader_candidates(followers: DataFrame, pool: DataFrame, threshold: float)
     return likely.groupBy("block", F.col("leader").alias("node")).agg(F.collect_list("node").alias("hosts"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, exhaustive: bool) -> DataFrame:
     """Deal the members of the buckets that span several components into tiles.
 
-    A bucket's largest component is its core, and the others are strays. Both are cut into slices, and each slice
-    of strays meets every slice. The core never meets itself.
+    A bucket's largest component is its core, and the others are strays. Both are cut into slices, and the core never
+    meets itself. If ``exhaustive``, each slice of strays meets every slice. If not, it meets itself and one slice of
+    the core, and the buckets for which that would be all their slices are left for the exhaustive pass.
     """
     parts = members.groupBy("bucket", "component").count()
     plans = lookup_by(
@@ -144,30 +161,35 @@ def _tiles(members: DataFrame) -> DataFrame:
         core=F.max(F.struct("count", "component"))["component"],
         stray_slices=F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE),
         core_slices=F.ceil(F.max("count") / _TILE_SIDE),
-    ).where("stray_slices > 0")
-    sliced = members.join(plans, "bucket").selectExpr(
-        "bucket",
-        "node",
-        "component",
-        "if(component = core, stray_slices + pmod(hash(node), core_slices), pmod(hash(node), stray_slices)) AS own",
-        "explode(sequence(0, stray_slices - 1 + if(component = core, 0, core_slices))) AS other",
+    ).where(f"stray_slices > 0 AND ({exhaustive} OR stray_slices + core_slices > 2)")
+    if exhaustive:
+        of_core, of_stray = "sequence(0, stray_slices - 1)", "sequence(0, stray_slices + core_slices - 1)"
+    else:
+        of_core = "if(own < 2 * stray_slices, sequence(own - stray_slices, stray_slices - 1, core_slices), NULL)"
+        of_stray = "array(own, stray_slices + own % core_slices)"
+    own = "if(component = core, stray_slices + pmod(hash(node), core_slices), pmod(hash(node), stray_slices))"
+    sliced = (
+        members.join(plans, "bucket")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr(f"if(component = core, {of_core}, {of_stray})")))
     )
     tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
     return sliced.selectExpr(tile, "node", "component", "own <= other AS probes", "own >= other AS hosts")
 
 
-def _tile_candidates(tiles: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
+def _tile_candidates(tiles: DataFrame, pool: DataFrame, threshold: float, exhaustive: bool) -> DataFrame:
     """``block``, ``node`` and ``hosts``: each stray with the members of other components that may be like it."""
     dealt = tiles.join(pool.drop("text"), "node").repartition("tile").sortWithinPartitions("tile", "block")
-    likely = map_batches(dealt, _estimate_tiles, "block bigint, node bigint, hosts array<bigint>", threshold=threshold)
+    layout = "block bigint, node bigint, hosts array<bigint>"
+    likely = map_batches(dealt, _estimate_tiles, layout, threshold=threshold, exhaustive=exhaustive)
     return likely.groupBy("block", "node").agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
 
 
 def _verified(candidates: DataFrame, pool: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links ``a``, ``b`` between components that connect all that the true pairs among the candidates do."""
-    texts = pool.select("node", "component", "text")
-    hosts = candidates.select("block", F.explode("hosts").alias("node")).distinct()
-    visits = candidates.unionByName(hosts, allowMissingColumns=True).join(texts, "node")
+    hosts = pool.select("block", "node", "component", "text").join(candidates, "block", "left_semi")
+    guests = candidates.join(pool.select("node", "component", "text"), "node")
+    visits = guests.unionByName(hosts, allowMissingColumns=True)
     dealt = visits.repartition("block").sortWithinPartitions("block", F.col("hosts").isNotNull())
     return map_batches(dealt, _verify, "a bigint, b bigint", width=width, threshold=threshold)
 
@@ -202,10 +224,10 @@ def _estimate_pairs(batches: Batches, threshold: float) -> Batches:
         yield batch.select(["block", "leader", "node"]).filter(hyperminhash.may_reach(*sketches, *sizes, threshold))
 
 
-def _estimate_tiles(batches: Batches, threshold: float) -> Batches:
+def _estimate_tiles(batches: Batches, threshold: float, exhaustive: bool) -> Batches:
     for batch, bounds in whole_groups(batches, "tile"):
         nodes, blocks = batch["node"].to_numpy(), batch["block"].to_numpy()
-        found = list(_likely_pairs(batch, bounds, threshold))
+        found = list(_likely_pairs(batch, bounds, threshold, exhaustive))
         if found:
             probe, host = np.concatenate(found, axis=1)
             lists = np.union1d(run_bounds(probe), run_bounds(blocks[host]))
@@ -214,8 +236,13 @@ def _estimate_tiles(batches: Batches, threshold: float) -> Batches:
             yield pa.record_batch({"block": blocks[host[firsts]], "node": nodes[probe[firsts]], "hosts": hosts})
 
 
-def _likely_pairs(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
-    """The row numbers of the probes and hosts, of one tile and different components, that may be alike."""
+def _likely_pairs(
+    batch: pa.RecordBatch, bounds: np.ndarray, threshold: float, exhaustive: bool
+) -> Iterator[np.ndarray]:
+    """The row numbers of the probes and hosts, of one tile and different components, that may be alike.
+
+    Unless ``exhaustive``, a probe gets only the host with which most registers match.
+    """
     registers = _registers(batch["registers"])
     sizes, components, probing, hosting = (
         batch[name].to_numpy(zero_copy_only=False) for name in ("n_shingles", "component", "probes", "hosts")
@@ -228,9 +255,12 @@ def _likely_pairs(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -
         for first in range(0, len(all_probes), _PROBES_AT_ONCE):
             probes = all_probes[first : first + _PROBES_AT_ONCE, None]
             matches = np.bitwise_count((unmatchable[probes] == registers[hosts]).view(np.uint64)).sum(axis=2)
-            apart = np.less if hosting[probes[0, 0]] else np.not_equal
-            row, column = np.nonzero((matches >= needed[probes]) & apart(components[probes], components[hosts]))
-            if len(row):
+            apart = np.less if exhaustive and hosting[probes[0, 0]] else np.not_equal
+            is_open = (matches >= needed[probes]) & apart(components[probes], components[hosts])
+            if is_open.any():
+                if not exhaustive:
+                    is_open &= np.arange(len(hosts)) == np.argmax(matches * is_open, axis=1, keepdims=True)
+                row, column = np.nonzero(is_open)
                 probe, host = probes[row, 0], hosts[column]
                 likely = hyperminhash.may_reach(registers[probe], registers[host], sizes[probe], sizes[host], threshold)
                 yield np.stack([probe[likely], host[likely]])
@@ -253,7 +283,21 @@ def _verify(batches: Batches, width: int, threshold: float) -> Batches:
                 if ours != theirs and _jaccard(shingles, other_shingles) >= threshold:
                     parents[max(ours, theirs)] = min(ours, theirs)
                     links.append((ours, theirs))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        yield _as_links(links)
+
+
+def _into_stars(batches: Batches) -> Batches:
+    parents = {}
+    for batch in batches:
+        for a, b in zip(*batch.to_pydict().values()):
+            ours, theirs = _root(parents, a), _root(parents, b)
+            if ours != theirs:
+                parents[max(ours, theirs)] = min(ours, theirs)
+    yield _as_links([(node, _root(parents, node)) for node in parents])
+
+
+def _as_links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 def _root(parents: dict[int, int], node: int) -> int:

@@ -19,7 +19,7 @@ def brute_force(rows, width):
             joined = groups[a] | groups[b]
             for member in joined:
                 groups[member] = joined
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return in_order((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least))
 
 
@@ -34,7 +34,8 @@ def odd_corpus():
     return [
         *swarm,
         *chain,
-        (1, None), (2, ""), (3, " \t\n"), (4, "Word"), (5, "word\n"), (6, "É"), (7, "é"), (8, "a b a b a"), (9, "b a b"),
+        (1, None), (2, ""), (3, " \t\n"), (4, "Word"), (5, "word\n"), (6, "É"), (7, "é"),
+        (8, "a b a b a"), (9, "b a b"),
         (10, " ".join(exact)), (11, " ".join(exact[:9])), (12, " ".join(exact[3:])),
         (13, prose(4, 150_000)), (14, prose(4, 140_000)),
         (15, prose(5, 30)), (15, prose(5, 30)), (15, prose(6, 30)), (None, prose(5, 30)), (None, prose(7, 30)),
@@ -45,13 +46,15 @@ def odd_corpus():
 def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_TILE_SIDE", 8)
     monkeypatch.setattr(near_dedup, "_SHINGLES_PER_BLOCK", 1500)
+    monkeypatch.setattr(near_dedup, "_LINKS_PER_TASK", 40)
     rows = odd_corpus()
     assert rows_of(near_dedup.near_duplicates(documents(spark, rows), shingle_words=2)) == brute_force(rows, 2)
 
 
 def test_exactly_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    rows = [(3, text), (3, text), (5, text + " more"), (None, text), (3, prose(2, 50)), (7, None), (8, None), (9, "a b")]
+    rows = [(3, text), (3, text), (5, text + " more"), (None, text)]
+    rows += [(3, prose(2, 50)), (7, None), (8, None), (9, "a b")]
     docs = documents(spark, rows)
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
