@@ -47,7 +47,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Words end at ASCII whitespace and A to Z count as lower case. A text with fewer than ``shingle_words`` words
     has one shingle; a null or wordless text has none and is linked with nothing. Every link is confirmed on the
-    full sets, and the sketches miss a pair that is just at the threshold about once in 100,000 times.
+    full sets of 64-bit shingle hashes. The sketches miss a pair just at the threshold about once in 100,000 times.
 
     There is one result row per input row: ``doc_id``, ``n_shingles``, ``component_id``, the least id in its group,
     and ``kept``, whether that is its own. Repeated rows get the same result. A null id is never the least unless
