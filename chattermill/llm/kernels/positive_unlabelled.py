@@ -38,22 +38,26 @@ def best_bin_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(min(unlabelled_tail[best] / positive_tail[best], 1))
 
 
-def risks(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, float]:
-    """The sigmoid loss on the positive class and its unbiased estimate on the negative one, from scores."""
-    return prior * (1 - positives.mean()), unlabelled.mean() - prior * positives.mean()
+def risk_terms(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean sigmoid loss of taking the examples for negative, followed by its gradient."""
+    scores = sigmoid(examples @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ examples) / len(examples)
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def fit_non_negative(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray, correction: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Minimise the non-negative risk (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 
-    Where the estimate for the negative class falls below zero the model is overfitting, and the step undoes that.
+    The loss on the negative class is estimated as that on the unlabelled less the positives' share of it. Where this
+    falls below zero the model is overfitting, and the step undoes that. ``correction`` is added to the ``risk_terms``
+    of the unlabelled examples, so that a sample can stand for a larger set.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        of_positives, of_unlabelled = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
-        positive_slope = prior * (of_positives * (1 - of_positives)) @ positives / len(positives)
-        negative_slope = (of_unlabelled * (1 - of_unlabelled)) @ unlabelled / len(unlabelled) - positive_slope
-        return negative_slope - positive_slope if risks(of_positives, of_unlabelled, prior)[1] >= 0 else -negative_slope
+        of_positives = prior * risk_terms(positives, weights)
+        of_negatives = risk_terms(unlabelled, weights) + correction - of_positives
+        return (of_negatives - of_positives if of_negatives[0] >= 0 else -of_negatives)[1:]
 
     return _descend(gradient, start)
 

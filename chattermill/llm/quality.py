@@ -28,6 +28,7 @@ from chattermill.storage.scratch import workspace
 ACCEPTED_FROM = 0.5
 
 _SCORE_BINS = 1000
+_CORPUS_PASSES = 2
 _LEAST_SPREAD = 0.02
 _USUAL_DEVIATIONS = 2
 
@@ -60,8 +61,9 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against all documents as unlabelled text.
 
-    The prior is estimated over all documents. The weights are fitted on at most ``max_examples`` trusted and as many
-    unlabelled ones, chosen by a hash, so reruns agree. Null and repeated trusted ids add nothing. If no document is
+    At most ``max_examples`` trusted documents are used, chosen by a hash. The prior and the unlabelled risk cover all
+    documents: the gradient steps run on a sample of the same size, and are then repeated with that sample's risk and
+    gradient corrected to those of the whole corpus. Null and repeated trusted ids add nothing. If no document is
     trusted there is nothing to learn, and every text with words scores 0.5.
     """
     blank = QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(2 * FEATURES + 1), prior=1.0)
@@ -77,7 +79,13 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 2
         examples = model.inputs(positives), model.inputs(unlabelled)
         ranker = replace(model, weights=positive_unlabelled.fit_labelled_or_not(*examples))
         prior = _class_prior(corpus, ranker)
-    return replace(model, weights=positive_unlabelled.fit_non_negative(*examples, prior, ranker.weights), prior=prior)
+        weights = positive_unlabelled.fit_non_negative(*examples, prior, ranker.weights)
+        for _ in range(_CORPUS_PASSES):
+            of_sample = positive_unlabelled.risk_terms(examples[1], weights)
+            # Without its last digits, the correction does not depend on the order in which the tasks were summed.
+            correction = np.round(_risk_terms(corpus, replace(model, weights=weights)) - of_sample, 7)
+            weights = positive_unlabelled.fit_non_negative(*examples, prior, weights, correction)
+    return replace(model, weights=weights, prior=prior)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -98,6 +106,18 @@ def _class_prior(corpus: DataFrame, ranker: QualityModel) -> float:
     return positive_unlabelled.best_bin_prior(positives, unlabelled)
 
 
+def _risk_terms(corpus: DataFrame, model: QualityModel) -> np.ndarray:
+    sums = map_batches(corpus.select("statistics"), _sum_terms, "term bigint, total double, size bigint", model=model)
+    return np.array(sorted(sums.groupBy("term").agg(F.sum("total") / F.sum("size")).collect()))[:, 1]
+
+
+def _sum_terms(batches: Batches, model: QualityModel) -> Batches:
+    for batch in batches:
+        inputs = model.inputs(binary_as_rows(batch["statistics"], np.float32, FEATURES))
+        totals = len(inputs) * positive_unlabelled.risk_terms(inputs, model.weights)
+        yield pa.record_batch({"term": range(len(totals)), "total": totals, "size": [len(inputs)] * len(totals)})
+
+
 def _describe(batches: Batches) -> Batches:
     for batch, texts in with_texts(batches):
         yield pa.record_batch({"row": batch["row"], "statistics": rows_as_binary(statistics_of(texts))})
