@@ -5,8 +5,9 @@ overlapping segments such that equal windows get the same key, and a key's segme
 size. Each block's suffixes are sorted bucket by bucket with a difference cover, and a window is repeated if a
 neighbour in that order equals it. Keys only decide where bytes are compared.
 
-Segments whose key occurs once hold no repeat and are not moved. Equal segments are merged before they are moved,
-and a key with too many different ones is split by cutting them again with longer keys.
+Segments whose key occurs once hold no repeat and are not moved. Equal segments are merged before they are moved.
+A key with too many different ones is salted over several blocks. Each of those passes on its different windows once,
+and they are cut again with longer keys.
 """
 
 from collections.abc import Sequence
@@ -61,34 +62,37 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, block_bytes:
         covered = F.expr(f"struct(first AS start, first + windows + {length - 1} AS end)")
         by_text = runs.groupBy("id").agg(F.sort_array(F.collect_set(covered)).alias("covered"))
         spans = materialize(by_text.selectExpr("id", f"{_SPANS} AS spans"))
-    marked = texts.join(spans, "id", "left").selectExpr(
+    # Hashing the small side spares sorting, and so spilling, the texts.
+    marked = texts.join(spans.hint("shuffle_hash"), "id", "left").selectExpr(
         "id.doc_id", "text", "CAST(length(text) AS bigint) AS n_bytes", "coalesce(spans, array()) AS spans"
     )
     return marked.selectExpr("doc_id", "n_bytes", "spans", f"{_KEPT} AS kept")
 
 
 def _repeated_runs(work: Workspace, texts: DataFrame, length: int, grams: Sequence[int], block_bytes: int) -> DataFrame:
-    """``id``, ``first`` and ``windows``: disjoint runs that hold the starts of all repeated windows.
+    """``id``, ``first`` and ``windows``: disjoint runs that hold the starts of the repeated windows.
 
-    Each of the ``texts`` stands for a number of ``copies``. Their keys are made of ``grams[0]`` bytes.
+    Keys are made of ``grams[0]`` bytes. A text that stands for several ``copies`` is only matched against.
     """
     pieces = work.store(_shared_segments(work, texts, length, grams[0]))
-    merged = pieces.groupBy("key", F.col("digest").alias("id"), "windows", "text").agg(F.sum("copies").alias("copies"))
-    segments = work.store(merged)
-    crowded = work.store(
-        segments.groupBy("key").agg(F.sum(F.col("windows") + length).alias("size")).where(F.col("size") > block_bytes)
-    )
+    segments = work.store(pieces.groupBy("key", "digest", "windows", "text").agg(F.sum("copies").alias("copies")))
     # With keys as long as the windows, the segments of a key differ only in how often they repeat one byte.
-    if len(grams) == 1 or crowded.isEmpty():
-        runs = _suffix_sorted_runs(segments, length, block_bytes)
-    else:
-        runs = _suffix_sorted_runs(segments.join(crowded, "key", "left_anti"), length, block_bytes)
-        to_split = work.store(segments.join(crowded, "key", "left_semi").select("id", "text", "copies").repartition("id"))
-        runs = runs.unionByName(_repeated_runs(work, to_split, length, grams[1:], block_bytes))
-    places = pieces.selectExpr("id", "digest", "first AS offset")
-    return places.join(runs.withColumnRenamed("id", "digest"), "digest").selectExpr(
-        "id", "offset + first AS first", "windows"
+    salts = F.ceil(F.sum(F.col("windows") + length) / block_bytes) if len(grams) > 1 else F.lit(1)
+    crowded = work.store(segments.groupBy("key").agg(salts.alias("salts")).where("salts > 1"))
+    salted = segments.join(crowded, "key", "left").withColumn("key", F.expr("xxhash64(key, pmod(hash(digest), salts))"))
+
+    layout = "digest binary, first bigint, windows bigint, copies bigint, text binary"
+    dealt = salted.repartition("key").sortWithinPartitions("key")
+    found, measured = work.store_measured(
+        map_batches(dealt, _sort_blocks, layout, length=length, block_bytes=block_bytes), passed_on=F.count("text")
     )
+    runs = found.where(F.isnull("copies")).select("digest", "first", "windows")
+    if measured["passed_on"]:
+        passed_on = found.where(F.isnotnull("copies")).selectExpr("struct(digest, first) AS id", "text", "copies")
+        across = _repeated_runs(work, passed_on, length, grams[1:], block_bytes)
+        runs = runs.union(across.selectExpr("id.digest", "id.first + first", "windows"))
+    places = pieces.where("copies = 1").selectExpr("id", "digest", "first AS offset")
+    return places.join(runs, "digest").selectExpr("id", "offset + first AS first", "windows")
 
 
 def _shared_segments(work: Workspace, texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -102,14 +106,8 @@ def _shared_segments(work: Workspace, texts: DataFrame, length: int, gram: int)
         .agg(F.collect_set(F.struct("first", "windows", "key")).alias("wanted"))
     )
     piece = F.expr(f"substring(text, CAST(first + 1 AS int), CAST(windows + {length - 1} AS int))")
-    pieces = texts.join(wanted, "id").select("id", "copies", "text", F.inline("wanted")).withColumn("text", piece)
-    return pieces.withColumn("digest", F.unhex(F.sha2("text", 256)))
-
-
-def _suffix_sorted_runs(segments: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    dealt = segments.repartition("key").sortWithinPartitions("key")
-    layout = "id binary, first bigint, windows bigint"
-    return map_batches(dealt, _sort_blocks, layout, length=length, block_bytes=block_bytes)
+    pieces = texts.join(wanted.hint("shuffle_hash"), "id").select("id", "copies", "text", F.inline("wanted"))
+    return pieces.withColumn("text", piece).withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _cut(batches: Batches, length: int, gram: int) -> Batches:
@@ -128,20 +126,33 @@ def _sort_blocks(batches: Batches, length: int, block_bytes: int) -> Batches:
     for batch, bounds in whole_groups(batches, "key"):
         key_sizes = np.add.reduceat(batch["windows"].to_numpy() + length, bounds[:-1])
         for start, end in portions(key_sizes, block_bytes):
-            yield _runs_in_block(batch[bounds[start] : bounds[end]], length)
+            yield from _runs_in_block(batch[bounds[start] : bounds[end]], length)
 
 
-def _runs_in_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _runs_in_block(block: pa.RecordBatch, length: int) -> Batches:
+    """The runs of repeated windows; and for salted keys the runs of different windows, with ``text`` and ``copies``."""
     text, windows = b"".join(block["text"].to_pylist()), block["windows"].to_numpy()
+    is_salted = block["salts"].is_valid().to_numpy(zero_copy_only=False)
     offsets = offsets_of(windows + length - 1)
     starts = ranges(offsets[:-1], windows)
-    repeated = np.zeros(len(text), bool)
+    repeated, passed_on = np.zeros((2, len(text)), bool)
     repeated[starts] = np.repeat(block["copies"].to_numpy() > 1, windows)
     for order, new in SuffixSorter(text, length).buckets(starts, _SUFFIXES_PER_BUCKET):
         repeated[order[is_tied(new)]] = True
-
-    firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    segment = np.searchsorted(offsets, firsts, side="right") - 1
-    return pa.record_batch(
-        {"id": block["id"].take(segment), "first": firsts - offsets[segment], "windows": ends - firsts}
-    )
+        if is_salted.any():
+            passed_on[np.minimum.reduceat(order, np.flatnonzero(new))] = True
+    passed_on[starts] &= np.repeat(is_salted, windows)
+
+    for marked, copies in ((repeated, None), (passed_on & ~repeated, 1), (passed_on & repeated, 2)):
+        firsts, ends = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        segment = np.searchsorted(offsets, firsts, side="right") - 1
+        texts = [copies and text[first : end + length - 1] for first, end in zip(firsts.tolist(), ends.tolist())]
+        yield pa.record_batch(
+            {
+                "digest": block["digest"].take(segment),
+                "first": firsts - offsets[segment],
+                "windows": ends - firsts,
+                "copies": pa.array([copies] * len(firsts), pa.int64()),
+                "text": pa.array(texts, pa.binary()),
+            }
+        )
