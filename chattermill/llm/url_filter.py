@@ -68,7 +68,8 @@ def compile_rules(rules: DataFrame, keys_per_shard: int = 1 << 20, max_copied_by
         # The text writer puts a row's bytes into a file unchanged, on any store and under Spark's commit protocol.
         packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
 
-    names = files.names_in(spark, folder)
+    # Spark's first task leaves a file even if it has no rows.
+    names = [name for name in files.names_in(spark, folder) if files.size_of(spark, f"{folder}/{name}")]
     if files.size_of(spark, folder) <= max_copied_bytes:
         for name in names:
             spark.sparkContext.addFile(f"{folder}/{name}")

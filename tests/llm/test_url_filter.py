@@ -5,6 +5,7 @@ import pytest
 
 from chattermill.llm import queries, statements
 from chattermill.llm.url_filter import compile_rules, judge_urls
+from chattermill.session import scoped_conf
 from tests.comparing import rows_of
 from tests.llm.corpus import ASCII_LOWER, assert_matches_statement, documents, in_order
 
@@ -56,5 +57,7 @@ def test_no_rules_and_no_pages(spark):
     assert judge_urls(documents(spark, [], PAGES), index).collect() == []
 
 
-def test_the_query_equals_its_sql(spark, data_dir):
-    assert_matches_statement(queries.url_verdicts(spark, data_dir), statements.URL_VERDICTS, data_dir)
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_the_query_equals_its_sql_also_if_most_tasks_have_no_rules(spark, data_dir, coalesced):
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesced}):
+        assert_matches_statement(queries.url_verdicts(spark, data_dir), statements.URL_VERDICTS, data_dir)
