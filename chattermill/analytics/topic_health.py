@@ -7,9 +7,10 @@ from chattermill.functions.json_values import json_kind
 from chattermill.functions.text import split_words
 from chattermill.functions.times import MINUTE_MS, floor_to
 from chattermill.operators.json_objects import parse_whole
+from chattermill.operators.lookups import broadcast_if_few
 from chattermill.operators.messages import ENGLISH, parse_messages, with_status_id
 from chattermill.operators.ranking import top_per_group
-from chattermill.storage.scratch import materialize, materialize_measured
+from chattermill.storage.scratch import materialize_measured
 
 _OFFSETS_PER_BLOCK = 1 << 14
 
@@ -28,10 +29,11 @@ def newest_records(records: DataFrame, size: int) -> DataFrame:
     cutoffs, measured = materialize_measured(
         ranked.groupBy("partition_id").agg(F.min("log_offset").alias("cutoff"), F.min("appended_at").alias("since")),
         since_us=F.unix_micros(F.min("since")),
+        size=F.count("*"),
     )
     # A constant bound reaches the scan, which then skips all older files and row groups.
     recent = records.where(F.col("appended_at") >= F.timestamp_micros(F.lit(measured["since_us"]).cast("bigint")))
-    candidates = recent.join(cutoffs, "partition_id").where("log_offset >= cutoff")
+    candidates = recent.join(broadcast_if_few(cutoffs, measured["size"]), "partition_id").where("log_offset >= cutoff")
     tails = top_per_group(candidates, ["partition_id"], newest_first, size)
     return tails.select("partition_id", "log_offset", "position", "payload")
 
@@ -83,15 +85,16 @@ def partition_health(records: DataFrame) -> DataFrame:
 def strict_stops(records: DataFrame) -> DataFrame:
     """Where a reader that may not pass a bad record stops in each partition, and why."""
     bad = parse_messages(records).where(F.isnotnull("reason"))
-    stops = materialize(
+    stops, measured = materialize_measured(
         bad.groupBy("partition_id")
         .agg(F.min(F.struct("log_offset", "record_id", "reason")).alias("stop"), F.count("*").alias("bad_records"))
-        .select("partition_id", F.col("stop.log_offset").alias("stop_offset"), "stop.reason", "bad_records")
+        .select("partition_id", F.col("stop.log_offset").alias("stop_offset"), "stop.reason", "bad_records"),
+        size=F.count("*"),
     )
     is_ahead = F.isnull("stop_offset") | (F.col("log_offset") < F.col("stop_offset"))
     return (
         records.select("partition_id", "log_offset")
-        .join(stops, "partition_id", "left")
+        .join(broadcast_if_few(stops, measured["size"]), "partition_id", "left")
         .groupBy("partition_id", "stop_offset", "reason")
         .agg(F.count_if(is_ahead).alias("good_before"), F.zeroifnull(F.max("bad_records")).alias("bad_records"))
     )

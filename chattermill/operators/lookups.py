@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chattermill.functions.columns import named
 
+_MOST_BROADCAST_ROWS = 200_000
+
 
 def lookup_by(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row of keys and aggregates for each group, in a form whose joins Spark can split on a hot key.
@@ -15,3 +17,8 @@ def lookup_by(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Dat
     plain aggregate is joined where it already lies. Grouping by a hash as well has it shuffled again.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*named(aggregates)).drop("_hash")
+
+
+def broadcast_if_few(table: DataFrame, size: int) -> DataFrame:
+    """A table of ``size`` narrow rows, which goes to every task if they are few, whatever the session's threshold."""
+    return F.broadcast(table) if size <= _MOST_BROADCAST_ROWS else table
