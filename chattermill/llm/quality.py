@@ -71,10 +71,11 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 2
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = described.selectExpr("row.doc_id", "xxhash64(row) AS lot", "statistics").join(marks, "doc_id", "left")
     with workspace(docs.sparkSession) as work:
-        corpus = work.store(marked.drop("doc_id"))
-        positives, unlabelled = _sample(corpus.where("trusted"), max_examples), _sample(corpus, max_examples)
-        if not len(positives):
+        corpus, sizes = work.store_measured(marked.drop("doc_id"), trusted=F.count("trusted"), all=F.count("*"))
+        if not sizes["trusted"]:
             return blank
+        positives = _sample(corpus.where("trusted"), sizes["trusted"], max_examples)
+        unlabelled = _sample(corpus, sizes["all"], max_examples)
         model = replace(blank, centre=positives.mean(axis=0), spread=np.maximum(positives.std(axis=0), _LEAST_SPREAD))
         examples = model.inputs(positives), model.inputs(unlabelled)
         ranker = replace(model, weights=positive_unlabelled.fit_labelled_or_not(*examples))
@@ -93,8 +94,11 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession, F.col("text")) >= ACCEPTED_FROM)
 
 
-def _sample(corpus: DataFrame, size: int) -> np.ndarray:
-    chosen = corpus.orderBy("lot").limit(size).select("statistics").toArrow()
+def _sample(corpus: DataFrame, rows: int, size: int) -> np.ndarray:
+    """The rows with the least lots. A rough cut comes first, or every task would send on a whole sample of its own."""
+    cut = min(2 * size * 2**64 // rows, 2**64 - 1) - 2**63
+    (least,) = corpus.select(F.min("lot")).first()
+    chosen = corpus.where(F.col("lot") <= max(cut, least)).orderBy("lot").limit(size).select("statistics").toArrow()
     return binary_as_rows(chosen["statistics"], np.float32, FEATURES).astype(np.float64)
 
 
