@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROW = "row struct<doc_id: bigint, text_hash: bigint>"
+_ROW_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
+ROW = f"row {_ROW_TYPE}"
 """The key of a document: ids may be null or repeated, so the text's hash is part of it. Null ids match in joins."""
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def row_key() -> Column:
-    """The ``row`` of a document."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row")
+    """The ``row`` of a document, in just the type that it has once stored. A cast in a join would cost a shuffle."""
+    return F.struct("doc_id", F.xxhash64("text")).cast(_ROW_TYPE).alias("row")
 
 
 def text_bytes() -> Column:
