@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chattermill.llm.documents import WORD, one_per_row, row_key
 from chattermill.llm.sampling import drawn_before, permuted
-from chattermill.operators.lookups import lookup_by
 from chattermill.operators.running import numbered, running_sum
 from chattermill.session import cores
 from chattermill.storage.scratch import Workspace, materialize, materialize_measured, workspace
@@ -70,7 +69,9 @@ class Mix:
         """Each document once for every draw of a block that it reaches into, with the words that the draw takes."""
         width = self.block_words
         reached = f"if(size > 0, sequence(start DIV {width}, (start + size - 1) DIV {width}), array(-1 - serial))"
-        pieces = self.layout.withColumn("block", F.explode(F.expr(reached))).join(self.draws, ["origin", "block"], how)
+        # The draws grow with the corpus, but are stored so compactly that without a hint Spark might broadcast them.
+        draws = self.draws.hint("shuffle_hash")
+        pieces = self.layout.withColumn("block", F.explode(F.expr(reached))).join(draws, ["origin", "block"], how)
         begin = F.greatest("start", F.col("block") * width)
         end = F.least(F.col("start") + F.col("size"), F.col("block") * width + F.coalesce("words", F.lit(0)))
         return pieces.withColumns(
