@@ -4,30 +4,32 @@ One aggregation counts the documents of every distinct line hash. Each shard of
 hash that indexes three plain arrays: fingerprints, counts, and the ids of the documents that keep the lines. Documents
 probe those arrays; lines are never joined. A line of a single document always stays, so it needs no slot: its
 fingerprint just matches nothing.
+
+Tasks build the shards and memory-map them, at some 20 bytes for each repeated line, so no text is shuffled. Where the
+arrays outgrow an executor's disk, the probes travel to the shards instead and their hits come back to the documents.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.llm.documents import ROW, keyed_documents, keyed_texts
 from chattermill.llm.kernels.perfect_hash import PerfectHash
-from chattermill.llm.tasks import Batches, column_function, map_batches, text_portions, with_texts
+from chattermill.llm.shard_files import ShardFiles
+from chattermill.llm.tasks import Batches, as_lists, column_function, map_batches, text_portions, with_texts
 from chattermill.storage.scratch import materialize, workspace
 
 _PROBES_PER_TASK = 1 << 20
 _NO_ID = np.iinfo(np.int64).min
-_INDEX = (
-    "shard bigint, level_sizes array<bigint>, marks binary, fingerprints binary, counts binary, keepers binary, "
-    "occurrences bigint"
-)
+_INDEX = "shard bigint, content binary, occurrences bigint"
+_MOST_BYTES_PER_LINE = 21
+_MOST_BYTES_PER_HEADER = 4096
 _EDIT = pa.struct([("n_lines", pa.int64()), ("n_dropped", pa.int64()), ("text", pa.binary())])
 _EDIT_DDL = "struct<n_lines: bigint, n_dropped: bigint, text: binary>"
 
@@ -40,8 +42,8 @@ def line_report(docs: DataFrame, min_chars: int = 40, min_documents: int = 5, **
     is in ``min_documents`` rows or more loses all its lines, except in the rows with the largest id that holds it.
     Repeated rows each count, and a null id is less than any other.
 
-    ``sizes`` never change the result: ``lines_per_shard``, and ``max_broadcast_bytes``, up to which the arrays are
-    sent to the documents. Beyond it the documents' probes are sent to the shards.
+    ``sizes`` never change the result: ``lines_per_shard``, and ``max_copied_bytes``, up to which the arrays are
+    copied to each executor's disk. Beyond it the documents' probes are sent to the shards.
     """
     edited = _edited(docs, min_chars, min_documents, **sizes)
     return edited.select("doc.doc_id", "edit.n_lines", "edit.n_dropped", "text")
@@ -58,7 +60,7 @@ def _edited(
     min_chars: int,
     min_documents: int,
     lines_per_shard: int = 1 << 18,
-    max_broadcast_bytes: int = 64 << 20,
+    max_copied_bytes: int = 4 << 30,
 ) -> DataFrame:
     spark = docs.sparkSession
     lines = map_batches(keyed_texts(docs), _hash_lines, f"{ROW}, high bigint, low bigint", min_chars=min_chars)
@@ -70,16 +72,15 @@ def _edited(
         shards = max(math.ceil(census["repeated"] / lines_per_shard), 1)
 
         in_shards = counted.where(repeats).withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
-        stored_size = F.expr("sum(length(marks) + length(fingerprints) + length(counts) + length(keepers))")
-        index, measured = work.store_measured(in_shards.applyInArrow(_build_shard, _INDEX), size=stored_size)
+        index = in_shards.applyInArrow(_build_shard, _INDEX)
 
-        if (measured["size"] or 0) <= max_broadcast_bytes:
-            arrays = spark.sparkContext.broadcast({row.shard: row.asDict() for row in index.collect()})
+        if census["repeated"] * _MOST_BYTES_PER_LINE + shards * _MOST_BYTES_PER_HEADER <= max_copied_bytes:
+            arrays = ShardFiles.write(index, max_copied_bytes)
             rule = {"min_chars": min_chars, "min_documents": min_documents}
             probe = column_function(spark, _probe_and_edit, _EDIT_DDL, index=arrays, shards=shards, **rule)
             edited = keyed.select("doc", probe(F.col("row.doc_id"), text).alias("edit"))
         else:
-            hits = _probe_at_shards(lines, index, shards, census["single"] // shards, min_documents)
+            hits = _probe_at_shards(lines, work.store(index), shards, census["single"] // shards, min_documents)
             doomed = materialize(hits.groupBy("row").agg(F.collect_set("low").alias("doomed")))
             edit = column_function(spark, _edit, _EDIT_DDL, min_chars=min_chars)
             edited = keyed.join(doomed, "row", "left").select("doc", edit(text, F.col("doomed")).alias("edit"))
@@ -100,20 +101,25 @@ def _probe_at_shards(lines: DataFrame, index: DataFrame, shards: int, misses: in
     def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
         keys = np.stack([asked["high"].to_numpy(), asked["low"].to_numpy()], axis=1)
         doc_ids = asked["row"].combine_chunks().field("doc_id").fill_null(_NO_ID).to_numpy()
-        return asked.select(["row", "low"]).filter(_Shard(stored.to_pylist()[0]).dooms(keys, doc_ids, min_documents))
+        shard = _Shard(np.frombuffer(stored["content"][0].as_py(), np.uint8))
+        return asked.select(["row", "low"]).filter(shard.dooms(keys, doc_ids, min_documents))
 
     meeting = probes.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
     return meeting.applyInArrow(probe, f"{ROW}, low bigint")
 
 
 class _Shard:
-    """The arrays of one shard."""
+    """A view of one shard's bytes: its number, where each of its five arrays ends, and those arrays."""
+
+    _HEADER_BYTES = 6 * 8
 
-    def __init__(self, stored: Mapping[str, Any]) -> None:
-        self._hash = PerfectHash(stored["level_sizes"], stored["marks"])
-        self._fingerprints = np.frombuffer(stored["fingerprints"], np.int64)
-        self._counts = np.frombuffer(stored["counts"], np.uint32)
-        self._keepers = np.frombuffer(stored["keepers"], np.int64)
+    def __init__(self, content: np.ndarray) -> None:
+        ends = content[8 : self._HEADER_BYTES].view(np.int64)
+        level_sizes, marks, fingerprints, keepers, counts, _ = np.split(content[self._HEADER_BYTES :], ends)
+        self._hash = PerfectHash(level_sizes.view(np.int64).tolist(), marks.tobytes())
+        self._fingerprints = fingerprints.view(np.int64)
+        self._keepers = keepers.view(np.int64)
+        self._counts = counts.view(np.uint32)
 
     def dooms(self, keys: np.ndarray, doc_ids: np.ndarray, min_documents: int) -> np.ndarray:
         """Whether the document beside each line hash loses that line."""
@@ -127,16 +133,16 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     function = PerfectHash.build(keys)
     by_slot = lines.take(np.argsort(function.slots(keys)))
     counts = by_slot["count"].to_numpy()
-    shard = {
-        "shard": lines["shard"][0].as_py(),
-        "level_sizes": function.level_sizes,
-        "marks": function.marks,
-        "fingerprints": by_slot["low"].to_numpy().tobytes(),
-        "counts": np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32).tobytes(),
-        "keepers": by_slot["keeper"].fill_null(_NO_ID).to_numpy().tobytes(),
-        "occurrences": int(counts.sum()),
-    }
-    return pa.Table.from_pylist([shard])
+    arrays = [
+        np.array(function.level_sizes, np.int64).tobytes(),
+        function.marks,
+        by_slot["low"].to_numpy().tobytes(),
+        by_slot["keeper"].fill_null(_NO_ID).to_numpy().tobytes(),
+        np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32).tobytes(),
+    ]
+    shard = lines["shard"][0].as_py()
+    header = np.array([shard, *accumulate(map(len, arrays))], np.int64).tobytes()
+    return pa.table({"shard": [shard], "content": [b"".join([header, *arrays])], "occurrences": [counts.sum()]})
 
 
 def _digests(lines: Sequence[bytes], min_chars: int) -> list[bytes]:
@@ -149,49 +155,49 @@ def _digests(lines: Sequence[bytes], min_chars: int) -> list[bytes]:
     ]
 
 
-def _distinct_keys(digests_by_text: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_keys(texts: Sequence[bytes], min_chars: int) -> tuple[np.ndarray, np.ndarray]:
     """The different line hashes of each text as pairs of integers, and the number of the text beside each."""
-    sets = [set(digests) - {b""} for digests in digests_by_text]
+    sets = [set(_digests(text.split(b"\n"), min_chars)) - {b""} for text in texts]
     keys = np.frombuffer(b"".join(map(b"".join, sets)), np.int64).reshape(-1, 2)
     return keys, np.repeat(np.arange(len(sets)), list(map(len, sets)))
 
 
 def _hash_lines(batches: Batches, min_chars: int) -> Batches:
     for batch, texts in with_texts(batches):
-        keys, owners = _distinct_keys([_digests(text.split(b"\n"), min_chars) for text in texts])
+        keys, owners = _distinct_keys(texts, min_chars)
         yield pa.record_batch({"row": batch["row"].take(owners), "high": keys[:, 0], "low": keys[:, 1]})
 
 
-def _without(lines: list[bytes], digests: list[bytes], doomed: Sequence[int] | None) -> tuple[int, int, bytes | None]:
-    """The edit that drops the lines with these fingerprints. It has no text if nothing changes."""
-    if doomed is None or not len(doomed):
-        return len(lines), 0, None
-    fingerprints = {np.int64(value).tobytes() for value in doomed}
-    kept = [line for line, digest in zip(lines, digests) if digest[8:] not in fingerprints]
-    return len(lines), len(lines) - len(kept), b"\n".join(kept)
-
-
 def _probe_and_edit(
-    doc_ids: pa.Array, column: pa.Array, index: Broadcast, shards: int, min_chars: int, min_documents: int
+    doc_ids: pa.Array, column: pa.Array, index: ShardFiles, shards: int, min_chars: int, min_documents: int
 ) -> pa.Array:
-    opened = {number: _Shard(stored) for number, stored in index.value.items()}
-    ids, edits = doc_ids.fill_null(_NO_ID).to_numpy(), []
+    """The lines of a whole batch ask together, so that it maps each shard once."""
+    key_parts, owner_parts = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)]
     for rows, texts in text_portions(column):
-        lines = [text.split(b"\n") for text in texts]
-        digests = [_digests(own, min_chars) for own in lines]
-        keys, owners = _distinct_keys(digests)
-        doomed, shard_of = np.zeros(len(keys), bool), keys[:, 0] % shards
-        for number, shard in opened.items():
-            asking = shard_of == number
-            doomed[asking] = shard.dooms(keys[asking], ids[rows][owners[asking]], min_documents)
-        by_text = np.split(keys[doomed, 1], np.searchsorted(owners[doomed], np.arange(1, len(texts))))
-        edits += map(_without, lines, digests, by_text)
-    return pa.array(edits, _EDIT)
+        keys, owners = _distinct_keys(texts, min_chars)
+        key_parts.append(keys)
+        owner_parts.append(rows.start + owners)
+    keys, owners = np.concatenate(key_parts), np.concatenate(owner_parts)
+
+    ids, doomed = doc_ids.fill_null(_NO_ID).to_numpy(), np.zeros(len(keys), bool)
+    for path, asking in index.visits(keys[:, 0] % shards):
+        shard = _Shard(np.asarray(np.memmap(path, mode="r")))
+        doomed[asking] = shard.dooms(keys[asking], ids[owners[asking]], min_documents)
+    return _edit(column, as_lists(keys[doomed, 1], np.bincount(owners[doomed], minlength=len(column))), min_chars)
 
 
 def _edit(column: pa.Array, doomed: pa.Array, min_chars: int) -> pa.Array:
-    edits = []
-    for text, own in zip(column.fill_null(b"").to_pylist(), doomed.to_pylist()):
-        lines = text.split(b"\n")
-        edits.append(_without(lines, _digests(lines, min_chars) if own else [], own))
-    return pa.array(edits, _EDIT)
+    edits = [pa.array([], _EDIT)]
+    for rows, texts in text_portions(column):
+        pairs = zip(texts, doomed[rows].to_pylist())
+        edits.append(pa.array([_without(text, own, min_chars) for text, own in pairs], _EDIT))
+    return pa.concat_arrays(edits)
+
+
+def _without(text: bytes, doomed: Sequence[int] | None, min_chars: int) -> tuple[int, int, bytes | None]:
+    """The edit that drops the lines with these fingerprints. It has no text if nothing changes."""
+    if not doomed:
+        return text.count(b"\n") + 1, 0, None
+    lines, fingerprints = text.split(b"\n"), {np.int64(value).tobytes() for value in doomed}
+    kept = [line for line, digest in zip(lines, _digests(lines, min_chars)) if digest[8:] not in fingerprints]
+    return len(lines), len(lines) - len(kept), b"\n".join(kept)

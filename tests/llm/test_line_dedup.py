@@ -38,13 +38,22 @@ def odd_corpus():
     ]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"lines_per_shard": 7}, {"lines_per_shard": 7, "max_broadcast_bytes": 0}])
+@pytest.mark.parametrize("sizes", [{}, {"lines_per_shard": 7}, {"lines_per_shard": 7, "max_copied_bytes": 0}])
 def test_the_report_equals_counting_the_lines_wherever_the_probes_run(spark, monkeypatch, sizes):
     monkeypatch.setattr(line_dedup, "_PROBES_PER_TASK", 20)
     rows = odd_corpus()
     assert rows_of(line_dedup.line_report(documents(spark, rows), **sizes)) == in_order(brute_force(rows))
 
 
+def test_the_arrays_are_not_collected_and_no_text_is_shuffled(spark, monkeypatch):
+    docs = documents(spark, odd_corpus())
+    with monkeypatch.context() as patched:
+        for action in ("collect", "toArrow", "toLocalIterator"):
+            patched.setattr(type(docs), action, lambda *_: pytest.fail("rows were collected"))
+        report = line_dedup.line_report(docs, lines_per_shard=7)
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_keep_their_columns(spark):
     rows = odd_corpus()
     docs = documents(spark, rows)
