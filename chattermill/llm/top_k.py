@@ -1,12 +1,15 @@
 """Exact inner-product search by tiled matrix products.
 
-Queries are dealt into blocks and the corpus into shards. Each block meets each shard in one task, which multiplies
-the two and keeps every query's k best by partial selection. The lists of a query are then merged in a tree.
-Nothing is broadcast or collected, so both sides may be of any size.
+Queries are dealt into blocks and the corpus into shards. Each of those is packed once, as a matrix of bounded size in
+the narrowest type that holds its values. Each block meets each shard in one task, which multiplies the two and keeps
+every query's k best by partial selection. The lists of a query are then merged in a tree. No vector is broadcast or
+collected, so both sides may be of any size.
 """
 
+import io
 import math
 import operator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +19,19 @@ from pyspark.sql.types import IntegralType
 
 from chattermill.llm.kernels.arrays import owners_of, ranges
 from chattermill.llm.tasks import as_lists, ship_package
-from chattermill.storage.scratch import materialize_measured
+from chattermill.session import cores
+from chattermill.storage.scratch import materialize
 
+_VALUES_PER_MATRIX = 1 << 22
+_LEAST_ROWS_PER_RESULT = 16
+_MOST_TASKS_PER_CORE = 16
 _SCORES_AT_ONCE = 1 << 21
 _EXACT_IN_DOUBLES = 2.0**52
 _LONG = np.iinfo(np.int64)
 
 
 def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 8192, fan_in: int = 16, skip_own_id: bool = True
+    queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 65536, fan_in: int = 16, skip_own_id: bool = True
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
@@ -34,18 +41,24 @@ def top_k(
     A row takes no part if its id or vector is null, or if a component is null or not finite. A shorter vector counts as
     padded with zeros. A repeated corpus row is listed as often as it occurs; a repeated query is answered once, and
     different queries with one id each get their own list. With ``skip_own_id`` no row with the query's id is listed.
-    ``tile_rows`` is about the size of a block and of a shard, and ``fan_in`` how many lists are merged at once.
+
+    A block or shard has up to about ``tile_rows`` rows, and fewer where the vectors are long or ``k`` is large.
+    ``fan_in`` is how many lists are merged at once. Neither changes the result.
     """
-    if k < 1 or fan_in < 2:
-        raise ValueError("k must be at least 1 and fan_in at least 2")
+    if k < 1 or tile_rows < 1 or fan_in < 2:
+        raise ValueError("k and tile_rows must be at least 1, and fan_in at least 2")
     ship_package(corpus.sparkSession)
     integral = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, corpus))
     number = "bigint" if integral else "double"
-    queries, blocks = _dealt(_usable(queries, number).distinct(), "block", tile_rows)
-    corpus, shards = _dealt(_usable(corpus, number), "shard", tile_rows)
+    workers = cores(corpus.sparkSession)
+    queries, blocks = _packed(_usable(queries, number).distinct(), "block", k, tile_rows, wanted_parts=1)
+    corpus, shards = _packed(_usable(corpus, number), "shard", k, tile_rows, wanted_parts=math.ceil(workers / blocks))
+    # Tiles are much work for their bytes, so the number of tasks is not left to the size of the shuffle.
+    tasks = min(blocks * shards, _MOST_TASKS_PER_CORE * workers)
 
     def everywhere(rows: DataFrame, name: str, count: int) -> GroupedData:
-        return rows.withColumn(name, F.explode(F.expr(f"sequence(0L, {count - 1}L)"))).groupBy("block", "shard")
+        copies = rows.withColumn(name, F.explode(F.expr(f"sequence(0L, {count - 1}L)")))
+        return copies.repartition(tasks, "block", "shard").groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k, skip_own_id)
@@ -67,29 +80,60 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return vectors.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
 
 
-def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Give each row a ``serial`` and deal the rows evenly into parts, however their ids repeat."""
-    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
-    stored, measured = materialize_measured(numbered, count=F.count("*"))
-    parts = max(math.ceil(measured["count"] / size), 1)
-    return stored.withColumn(name, F.pmod(F.xxhash64("serial"), F.lit(parts))), parts
+def _packed(rows: DataFrame, name: str, k: int, most_rows: int, wanted_parts: int) -> tuple[DataFrame, int]:
+    """One row of ``content`` for each part, and the number of parts. Rows are dealt evenly, however their ids repeat.
+
+    Vectors share a part only if their lengths have as many binary digits, so a long one never widens a matrix of short
+    ones. There are at most 31 such classes.
+    """
+    stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS serial", "size(vector) AS width"))
+    digits = F.length(F.bin("width"))
+    part, parts = F.lit(0).cast("bigint"), 0
+    for own_digits, count, width in sorted(stored.groupBy(digits).agg(F.count("*"), F.max("width")).collect()):
+        even_share = max(math.ceil(count / wanted_parts), _LEAST_ROWS_PER_RESULT * k)
+        own_parts = math.ceil(count / min(most_rows, even_share, math.ceil(_VALUES_PER_MATRIX / max(width, k))))
+        part = F.when(digits == own_digits, parts + F.pmod(F.xxhash64("serial"), F.lit(own_parts))).otherwise(part)
+        parts += own_parts
+    parts = max(parts, 1)
+
+    def pack(own: pa.Table) -> pa.Table:
+        return own.select([name])[:1].append_column("content", [[_pack(own)]])
+
+    dealt = stored.withColumn(name, part).repartition(parts, name)
+    return dealt.groupBy(name).applyInArrow(pack, f"{name} bigint, content binary"), parts
+
+
+def _pack(rows: pa.Table) -> bytes:
+    """The serials, ids and vectors of rows, in the order of the ids."""
+    rows, content = rows.sort_by("id"), io.BytesIO()
+    for array in (rows["serial"].to_numpy(), rows["id"].to_numpy(), _narrowest(_matrix(rows["vector"]))):
+        np.save(content, array)
+    return content.getvalue()
+
+
+def _unpack(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    content = io.BytesIO(part["content"][0].as_py())
+    return np.load(content), np.load(content), np.load(content)
+
+
+def _narrowest(matrix: np.ndarray) -> np.ndarray:
+    kinds = (np.float16, np.float32) if matrix.dtype.kind == "f" else (np.int8, np.int16, np.int32)
+    with np.errstate(over="ignore"):
+        return next((narrow for narrow in map(matrix.astype, kinds) if np.array_equal(narrow, matrix)), matrix)
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    shard = shard.sort_by("id")
-    query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
-    queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
-    shared = min(queries.shape[1], vectors.shape[1])
-    queries, vectors = queries[:, :shared], vectors[:, :shared]
-
-    step, lists = max(_SCORES_AT_ONCE // max(len(ids), 1), 1), []
-    for start in range(0, max(len(queries), 1), step):
-        scores = _products(queries[start : start + step], vectors)
-        allowed = query_ids[start : start + step, None] != ids if skip_own_id else np.ones(scores.shape, bool)
+    if not len(block) or not len(shard):
+        return pa.table({})
+    (serials, query_ids, queries), (_, ids, vectors) = _unpack(block), _unpack(shard)
+    shared, lists = min(queries.shape[1], vectors.shape[1]), []
+    for rows, scores in _products(queries[:, :shared], vectors[:, :shared]):
+        allowed = query_ids[rows, None] != ids if skip_own_id else np.ones(scores.shape, bool)
         row, column = _best(scores, allowed, k)
         found = pa.StructArray.from_arrays([scores[row, column], ~ids[column]], ["score", "complement"])
         lists.append(as_lists(found, np.bincount(row, minlength=len(scores))))
-    return block.select(["serial", "id", "shard"]).append_column("best", pa.concat_arrays(lists))
+    numbers = np.full(len(serials), shard["shard"][0].as_py())
+    return pa.table({"serial": serials, "id": query_ids, "shard": numbers, "best": pa.concat_arrays(lists)})
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -100,19 +144,25 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Integers are multiplied as doubles too, and only sums that doubles might round are worked out again."""
-    left, right = queries.astype(np.float64, copy=False), vectors.astype(np.float64, copy=False)
-    scores = left @ right.T
-    if queries.dtype.kind == "f":
-        return scores
-    scores = scores.clip(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES, out=scores).astype(np.int64)
-    left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-    for row in np.flatnonzero(left_norms * right_norms.max(initial=0) >= _EXACT_IN_DOUBLES):
-        for column in np.flatnonzero(left_norms[row] * right_norms >= _EXACT_IN_DOUBLES):
-            exact = sum(map(operator.mul, queries[row].tolist(), vectors[column].tolist()))
-            scores[row, column] = min(max(exact, _LONG.min), _LONG.max)
-    return scores
+def _products(queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The scores of a few queries at a time.
+
+    Integers are multiplied as doubles too, and only sums that doubles might round are worked out again.
+    """
+    right = vectors.astype(np.float64, copy=False)
+    right_norms, step = np.linalg.norm(right, axis=1), max(_SCORES_AT_ONCE // len(vectors), 1)
+    for start in range(0, len(queries), step):
+        rows = slice(start, start + step)
+        left = queries[rows].astype(np.float64, copy=False)
+        scores = left @ right.T
+        if queries.dtype.kind != "f":
+            scores = scores.clip(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES, out=scores).astype(np.int64)
+            left_norms = np.linalg.norm(left, axis=1)
+            for row in np.flatnonzero(left_norms * right_norms.max() >= _EXACT_IN_DOUBLES):
+                for column in np.flatnonzero(left_norms[row] * right_norms >= _EXACT_IN_DOUBLES):
+                    exact = sum(map(operator.mul, queries[start + row].tolist(), vectors[column].tolist()))
+                    scores[row, column] = min(max(exact, _LONG.min), _LONG.max)
+        yield rows, scores
 
 
 def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

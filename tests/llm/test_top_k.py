@@ -4,7 +4,7 @@ import random
 import pytest
 
 from chattermill.llm import queries, statements
-from chattermill.llm.top_k import top_k
+from chattermill.llm.top_k import _packed, top_k
 from tests.comparing import rows_of
 from tests.llm.corpus import assert_matches_statement
 
@@ -35,6 +35,21 @@ def test_lists_equal_sorting_all_scores(spark, k, tile_rows):
     assert rows_of(result) == sorted(brute_force(asking, rows, k))
 
 
+def test_one_very_long_vector_widens_no_other(spark):
+    rows = [(n, [n % 7 - 3, n % 11]) for n in range(3000)] + [(-1, [2] * 400_000), (-2, [1] * 300_000)]
+    corpus, asking = vectors(spark, rows), rows[:3] + rows[-2:]
+    packed, _ = _packed(corpus.select("id", "vector"), "shard", k=4, most_rows=65536, wanted_parts=1)
+    assert packed.selectExpr("sum(length(content))").first()[0] < 1_000_000
+    assert rows_of(top_k(vectors(spark, asking), corpus, 4)) == sorted(brute_force(asking, rows, 4))
+
+
+def test_values_just_beyond_a_narrow_type_stay_exact_and_parts_may_be_empty(spark):
+    rows = list(enumerate([value] for value in (127, 128, -128, -129, 2**15, 2**31, 1)))
+    assert rows_of(top_k(vectors(spark, rows), vectors(spark, rows), 9, 1)) == sorted(brute_force(rows, rows, 9))
+    fractions = vectors(spark, [(1, [1.0]), (2, [1e300]), (3, [70000.0]), (4, [0.1])], "double")
+    assert rows_of(top_k(fractions.where("id = 1"), fractions, 3, 1), "score") == [(0.1,), (70000.0,), (1e300,)]
+
+
 def test_fractions_and_components_that_are_not_finite(spark):
     rows = vectors(spark, [(1, [0.5, 1.0]), (2, [0.25, 0.0]), (3, [math.nan, 1.0]), (4, [-math.inf, 0.0])], "double")
     assert rows_of(top_k(rows.where("id != 2"), rows, 9, skip_own_id=False)) == [(1, 1, 1, 1.25), (1, 2, 2, 0.125)]
