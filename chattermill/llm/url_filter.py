@@ -10,27 +10,25 @@ import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermill.llm.kernels import digest_array
-from chattermill.llm.kernels.arrays import run_bounds
+from chattermill.llm.shard_files import ShardFiles
 from chattermill.llm.tasks import column_function, ship_package
-from chattermill.storage import files, scratch
+from chattermill.storage.scratch import workspace
 
 _RULING = pa.struct([("rule", pa.binary()), ("verdict", pa.binary())])
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Compiled rules. ``paths`` are on a mounted folder, or are the names of files that Spark copies to executors."""
+    """Compiled rules. A key lies in the shard that its digest names, modulo ``shards``."""
 
-    paths: tuple[str, ...]
+    arrays: ShardFiles
     shards: int
     longest_host: int
 
@@ -52,32 +50,19 @@ def compile_rules(rules: DataFrame, keys_per_shard: int = 1 << 20, max_copied_by
     )
     of_hosts = distinct.groupBy("host").agg(F.expr("array_join(collect_set(string(octet_length(path))), ' ') AS value"))
     of_rules = distinct.selectExpr("host", "verdict AS value", "concat(host, '/', path) AS key")
-    folder = f"{scratch.session_folder(spark, 'url-rules')}/shards"
-    with scratch.workspace(spark) as work:
+    with workspace(spark) as work:
         entries, measured = work.store_measured(
             of_rules.unionByName(of_hosts.withColumn("key", F.col("host"))),
             keys=F.count("*"),
             longest_host=F.max(F.octet_length("host")),
         )
         if not measured["keys"]:
-            return RuleIndex((), 1, 0)
+            return RuleIndex(ShardFiles(), 1, 0)
         shards = math.ceil(measured["keys"] / keys_per_shard)
         shard_of = column_function(spark, _shards_of, "bigint", shards=shards)
         binary = entries.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
         packed = binary.withColumn("shard", shard_of("key")).groupBy("shard").applyInArrow(_pack, "content binary")
-        # The text writer puts a row's bytes into a file unchanged, on any store and under Spark's commit protocol.
-        packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
-
-    # Spark's first task leaves a file even if it has no rows.
-    names = [name for name in files.names_in(spark, folder) if files.size_of(spark, f"{folder}/{name}")]
-    if files.size_of(spark, folder) <= max_copied_bytes:
-        for name in names:
-            spark.sparkContext.addFile(f"{folder}/{name}")
-    elif files.is_local(spark, folder):
-        names = [f"{files.locate(spark, folder)[1].toUri().getPath()}/{name}" for name in names]
-    else:
-        raise ValueError("the rules are too large to copy: raise max_copied_bytes, or use a mounted shared folder")
-    return RuleIndex(tuple(names), shards, measured["longest_host"])
+        return RuleIndex(ShardFiles.write(packed, max_copied_bytes), shards, measured["longest_host"])
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: str = "allow") -> DataFrame:
@@ -111,17 +96,12 @@ def _pack(entries: pa.Table) -> pa.Table:
 
 
 def _rulings(hosts: pa.Array, paths: pa.Array, index: RuleIndex) -> pa.Array:
-    arrays = {array.shard: array for array in map(digest_array.DigestArray, map(SparkFiles.get, index.paths))}
-
     def find(keys: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
         digests = digest_array.digests_of(keys)
-        order = np.lexsort((digests, digests % index.shards))
-        shard_of = digests[order] % index.shards
-        for start, end in pairwise(run_bounds(shard_of).tolist()):
-            if array := arrays.get(int(shard_of[start])):
-                asking = order[start:end].tolist()
-                for hit, value in array.find(digests[asking], [keys[number] for number in asking]):
-                    yield asking[hit], value
+        for path, places in index.arrays.visits(digests % index.shards):
+            asking = places[np.argsort(digests[places])].tolist()
+            for hit, value in digest_array.DigestArray(path).find(digests[asking], [keys[place] for place in asking]):
+                yield asking[hit], value
 
     domains = [
         (row, domain) for row, host in enumerate(hosts.to_pylist()) for domain in _domains(host, index.longest_host)
