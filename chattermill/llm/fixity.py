@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattermill.llm import warc
@@ -19,7 +19,7 @@ from chattermill.llm.tasks import Batches, map_batches
 from chattermill.operators.lookups import lookup_by
 from chattermill.session import cores
 from chattermill.storage import files
-from chattermill.storage.scratch import materialize, session_folder, workspace
+from chattermill.storage.scratch import Workspace, materialize, session_folder, workspace
 
 # A node at depth d is named by the first d of these. Those of all five are the records.
 _PATH = ("shelf", "file", "wide_range", "narrow_range", "offset")
@@ -28,8 +28,11 @@ _WIDE_BYTES = 1 << 23
 _NARROW_BYTES = 1 << 16
 _TASKS_PER_CORE = 4
 _ROWS_PER_BATCH = 4096
-_LEAVES = "file string, offset bigint, length bigint, digest binary, sound boolean, record_id string, url string"
-_LEAF_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.string(), pa.string())
+_STRETCHES = (
+    "file string, split bigint, offset bigint, length bigint, digest binary, sound boolean, "
+    "record_id string, url string"
+)
+_STRETCH_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.string(), pa.string())
 
 
 @dataclass(frozen=True)
@@ -40,22 +43,22 @@ class MerkleTree:
     folder: str
 
     @classmethod
-    def build(cls, spark: SparkSession, replica: str, folder: str | None = None) -> "MerkleTree":
-        """Hash all ``.warc`` and ``.warc.gz`` files below ``replica`` into a new folder, or a temporary one."""
+    def build(
+        cls, spark: SparkSession, replica: str, folder: str | None = None, split_bytes: int = 128 << 20
+    ) -> "MerkleTree":
+        """Hash all ``.warc`` and ``.warc.gz`` files below ``replica`` into a new folder, or a temporary one.
+
+        Tasks share a large file in splits of ``split_bytes``, each of which is read from its first sound record.
+        """
         tree = cls(spark, folder or session_folder(spark, "merkle"))
-        system, location = files.locate(spark, replica)
-        root = system.makeQualified(location).toString().rstrip("/")
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        names = reader.load(files.as_pattern(root), "binaryFile").selectExpr(
-            f"substr(path, {len(root) + 2}) AS file", "_metadata.file_path AS uri"
-        )
-        leaves = map_batches(names.repartition(_TASKS_PER_CORE * cores(spark)), _hash_records, _LEAVES).selectExpr(
-            "*",
-            f"pmod(xxhash64(file), {_SHELVES}) AS shelf",
-            f"offset DIV {_WIDE_BYTES} AS wide_range",
-            f"offset DIV {_NARROW_BYTES} AS narrow_range",
-        )
-        leaves.write.parquet(tree._path(len(_PATH)))
+        with workspace(spark) as work:
+            leaves = _records(work, _splits(spark, replica, split_bytes)).selectExpr(
+                "*",
+                f"pmod(xxhash64(file), {_SHELVES}) AS shelf",
+                f"offset DIV {_WIDE_BYTES} AS wide_range",
+                f"offset DIV {_NARROW_BYTES} AS narrow_range",
+            )
+            leaves.write.parquet(tree._path(len(_PATH)))
         for depth in reversed(range(len(_PATH))):
             children = F.to_json(F.sort_array(F.collect_list(F.struct(_PATH[depth], "digest"))))
             nodes = tree.level(depth + 1).groupBy(*_PATH[:depth]).agg(F.unhex(F.sha2(children, 256)).alias("digest"))
@@ -101,6 +104,32 @@ def audit(trees: Mapping[str, MerkleTree]) -> DataFrame:
         return materialize(_findings(records, list(trees)))
 
 
+def _splits(spark: SparkSession, replica: str, size: int) -> DataFrame:
+    """Each ``file``, named from the replica's root, with its ``uri`` and the ranges from ``split`` to ``stop``."""
+    system, location = files.locate(spark, replica)
+    root = system.makeQualified(location).toString().rstrip("/")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    splits = reader.load(files.as_pattern(root), "binaryFile").selectExpr(
+        f"substr(path, {len(root) + 2}) AS file",
+        "_metadata.file_path AS uri",
+        f"explode(sequence(0L, greatest(length - 1, 0), {size}L)) AS split",
+    )
+    return splits.withColumn("stop", F.col("split") + size).repartition(_TASKS_PER_CORE * cores(spark))
+
+
+def _records(work: Workspace, splits: DataFrame) -> DataFrame:
+    """The hashed stretches of all files.
+
+    A split that starts inside a record may find another one quoted there, as in an archived WARC file. What begins
+    within the reach of an earlier split is such a find, and is left out.
+    """
+    found = work.store(map_batches(splits, _hash_records, _STRETCHES))
+    reaches = found.groupBy("file", "split").agg(F.max(F.col("offset") + F.col("length")).alias("reach"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    covered = reaches.select("file", "split", F.max("reach").over(earlier).alias("covered"))
+    return found.join(covered, ["file", "split"]).where("offset >= coalesce(covered, 0)").drop("split", "covered")
+
+
 def _level(trees: Mapping[str, MerkleTree], depth: int) -> DataFrame:
     levels = [tree.level(depth).withColumn("replica", F.lit(name)) for name, tree in trees.items()]
     return functools.reduce(DataFrame.unionByName, levels)
@@ -134,7 +163,8 @@ def _findings(records: DataFrame, replicas: list[str]) -> DataFrame:
 def _hash_records(batches: Batches) -> Batches:
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with warc.open_file(listed["uri"]) as file:
-            stretches = warc.stretches_of(file, gzipped=listed["file"].endswith(".gz"))
-            while rows := [(listed["file"], *stretch) for stretch in islice(stretches, _ROWS_PER_BATCH)]:
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), _LEAF_TYPES)]
-                yield pa.record_batch(columns, ["file", *warc.Stretch._fields])
+            name, split = listed["file"], listed["split"]
+            stretches = warc.stretches_of(file, name.endswith(".gz"), split, listed["stop"])
+            while rows := [(name, split, *stretch) for stretch in islice(stretches, _ROWS_PER_BATCH)]:
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), _STRETCH_TYPES)]
+                yield pa.record_batch(columns, ["file", "split", *warc.Stretch._fields])

@@ -61,7 +61,10 @@ def write_warc(pages: DataFrame, folder: str, crawled_at: str, pages_per_file: i
         "binary(coalesce(html, '')) AS html",
     )
     ordered = rows.sortWithinPartitions("page_id", "url", "html").withColumn("part", F.spark_partition_id())
-    settings = {"folder": folder, "date": crawled_at, "pages_per_file": pages_per_file}
+    # A task has another working folder than the application, and does not know its default file system.
+    system, location = files.locate(pages.sparkSession, folder)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    settings = {"folder": uri, "date": crawled_at, "pages_per_file": pages_per_file}
     return materialize(map_batches(ordered, _write_files, "file string, records bigint", **settings))
 
 
@@ -98,15 +101,24 @@ def write_file(path: str, parts: Iterable[bytes]) -> int:
     return written
 
 
-def stretches_of(file: BinaryIO, gzipped: bool) -> Iterator[Stretch]:
-    """Cut a file into stretches that cover every byte. After damage, reading goes on at the next sound record."""
-    size, offset = file.seek(0, io.SEEK_END), 0
+def stretches_of(file: BinaryIO, gzipped: bool, start: int = 0, stop: float = math.inf) -> Iterator[Stretch]:
+    """Cut a file into stretches that cover every byte. After damage, reading goes on at the next sound record.
+
+    With ``start`` and ``stop``, only the sound records that begin in that range are given, and the damage after each.
+    Damage at the head of the file belongs to the first range.
+    """
+    size, marker = file.seek(0, io.SEEK_END), _GZIP_START if gzipped else _PLAIN_START
+
+    def next_record(first: int, before: float) -> int:
+        places = _occurrences(file, marker, first, before + len(marker) - 1)
+        return next((place for place in places if _record_at(file, place, gzipped)), size)
+
+    offset = next_record(start, stop) if start else 0
     while offset < size:
-        if found := _record_at(file, offset, gzipped):
-            end, fields = found
-        else:
-            later = _occurrences(file, _GZIP_START if gzipped else _PLAIN_START, offset + 1)
-            end, fields = next((start for start in later if _record_at(file, start, gzipped)), size), {}
+        found = _record_at(file, offset, gzipped)
+        if found and offset >= stop:
+            return
+        end, fields = found or (next_record(offset + 1, size), {})
         digest = hashlib.sha256()
         for chunk in _chunks(file, offset, end):
             digest.update(chunk)
@@ -133,9 +145,9 @@ def _chunks(file: BinaryIO, start: int, end: float = math.inf) -> Iterator[bytes
         start, size = start + len(chunk), min(2 * size, _LARGEST_READ)
 
 
-def _occurrences(file: BinaryIO, marker: bytes, start: int) -> Iterator[int]:
+def _occurrences(file: BinaryIO, marker: bytes, start: int, end: float) -> Iterator[int]:
     carried = b""
-    for chunk in _chunks(file, start):
+    for chunk in _chunks(file, start, end):
         yield from (start - len(carried) + match.start() for match in re.finditer(re.escape(marker), carried + chunk))
         start, carried = start + len(chunk), (carried + chunk)[1 - len(marker) :]
 
