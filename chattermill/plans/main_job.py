@@ -14,7 +14,7 @@ from chattermill.functions.formats import top_words_entries
 from chattermill.functions.json_values import as_declared, as_text
 from chattermill.functions.times import MINUTE_MS, floor_to, parse_created_at
 from chattermill.operators.messages import INTEGER, STRING, archived_messages, counted, json_object, parse_messages
-from chattermill.plans.staging import STOP_AT, deliveries, write_job_properties
+from chattermill.plans.staging import STOP_AT, deliveries, word_state, write_job_properties
 from chattermill.settings import ARCHIVE, STATS, WORDS
 from chattermill.sinks.archive import CURRENT
 from chattermill.sources.minute_folders import read_minute_folders
@@ -29,7 +29,7 @@ TABLE = "topic_records"
 
 def etl_three_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job: archived lines per event minute, messages per language window, and the top words."""
-    job = _run_on_stored_topic(spark, data_dir)
+    job = _run_on_stored_topic(spark, data_dir, **word_state(spark, data_dir, TABLE))
     return _stacked("sink", {ARCHIVE: _archived(job), STATS: _indexed(job), WORDS: _listed(job)})
 
 
@@ -48,7 +48,7 @@ def language_stats_to_index(spark: SparkSession, data_dir: str, stop_at: datetim
 
 def trending_words_to_topic(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
     """Run the top-words branch, with a stop and a restart, and return the published messages."""
-    for settings in deliveries(spark, data_dir, stop_at, outputs=WORDS):
+    for settings in deliveries(spark, data_dir, stop_at, outputs=WORDS, **word_state(spark, data_dir, TABLE)):
         job = EtlJob(spark, settings).drain()
     return job.words_topic.read().select("record_id", "payload").toDF("label_ms", "message")
 
@@ -59,7 +59,8 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime
     The end is measured after one more restart, without new records, which must change nothing.
     """
     sizes = {}
-    for delivery, settings in enumerate(deliveries(spark, data_dir, stop_at), start=1):
+    delivered = deliveries(spark, data_dir, stop_at, **word_state(spark, data_dir, TABLE))
+    for delivery, settings in enumerate(delivered, start=1):
         job = EtlJob(spark, settings).drain()
         sizes[delivery] = _output_sizes(job if delivery == 1 else job.drain())
     return _stacked("delivery", sizes)

@@ -23,6 +23,8 @@ WHOLE_FOLDER = 2**31 - 1
 
 # No record of a stored table or a delivery may be late for another one of it, so each is a single batch.
 _WHOLE_DELIVERY = 1 << 62
+# So many stored bytes of messages give up to about a million counters of a word in a window.
+_BYTES_PER_WORD_PARTITION = 8 << 20
 
 
 def write_job_properties(spark: SparkSession, data_dir: str, table: str, chosen: Mapping[str, object]) -> str:
@@ -49,6 +51,12 @@ def job_settings(spark: SparkSession, data_dir: str, table: str, chosen: Mapping
     return load_settings(spark, write_job_properties(spark, data_dir, table, chosen))
 
 
+def word_state(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
+    """The setting for a job that counts a table's words: all windows are open at once, so its state grows with it."""
+    waves = files.size_of(spark, table_path(data_dir, table)) // (cores(spark) * _BYTES_PER_WORD_PARTITION) + 1
+    return {"state.partitions": str(waves * cores(spark))}
+
+
 def deliveries(spark: SparkSession, data_dir: str, stop_at: datetime, **chosen: str) -> Iterator[Settings]:
     """Put the records from before ``stop_at`` on a new topic, then the rest, and yield the settings after each."""
     records = read_table(spark, data_dir, "topic_records")

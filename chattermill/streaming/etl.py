@@ -37,7 +37,7 @@ from chattermill.sinks.archive import RollingArchive, object_on_one_line, shelve
 from chattermill.sinks.index import stats_index
 from chattermill.sources.topics import FolderTopic, message_topic, words_topic
 from chattermill.storage import files
-from chattermill.streaming.control import Run, cached, in_few_tasks, wait_for
+from chattermill.streaming.control import Run, cached, in_few_tasks, small_scan_tasks, wait_for
 from chattermill.streaming.event_time import count_by_window, in_windows, with_watermark
 
 JOB = "etl"
@@ -105,7 +105,8 @@ class EtlJob:
 
     def drain(self) -> "EtlJob":
         """Process everything that is on the topic, then stop completely."""
-        wait_for(*self.start(drain=True))
+        with small_scan_tasks(self.run.spark):
+            wait_for(*self.start(drain=True))
         return self
 
     def quarantined(self) -> DataFrame:
@@ -215,5 +216,6 @@ class EtlJob:
 def run_etl(spark: SparkSession, properties_path: str, *, replay: bool = False, drain: bool = False) -> EtlJob:
     """Run the main job from a properties file until it is stopped, or with ``drain`` until it has caught up."""
     job = EtlJob(spark, load_settings(spark, properties_path), replay=replay)
-    wait_for(*job.start(drain))
+    with small_scan_tasks(spark):
+        wait_for(*job.start(drain))
     return job
