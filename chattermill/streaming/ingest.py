@@ -12,7 +12,7 @@ from chattermill.sinks.batch_log import BatchLog
 from chattermill.sources.feed import stream_feed
 from chattermill.sources.topics import message_topic
 from chattermill.storage.commits import CommitFolder
-from chattermill.streaming.control import Run, cached, wait_for
+from chattermill.streaming.control import Run, cached, small_scan_tasks, wait_for
 from chattermill.streaming.monitoring import ThroughputReport
 
 JOB = "ingest"
@@ -89,5 +89,6 @@ class IngestJob:
 def run_ingest(spark: SparkSession, properties_path: str, *, drain: bool = False) -> IngestJob:
     """Run the ingest job from a properties file until it is stopped, or with ``drain`` until it has caught up."""
     job = IngestJob(spark, load_settings(spark, properties_path))
-    wait_for(job.start(drain))
+    with small_scan_tasks(spark):
+        wait_for(job.start(drain))
     return job

@@ -10,6 +10,7 @@ from chattermill.sources.tables import SCHEMAS, table_path
 from chattermill.storage import files
 from chattermill.streaming.control import Run, small_scan_tasks
 from chattermill.streaming.etl import EtlJob, run_etl
+from chattermill.streaming.ingest import run_ingest
 from tests.builders import arrow_table, at, instant, message
 from tests.comparing import rows_of
 
@@ -33,6 +34,10 @@ def store_topic(folder, payloads) -> str:
     return store(folder, "topic_records", [(n, 0, n, instant(at(n - 1)), text) for n, text in enumerate(payloads)])
 
 
+def store_feed(folder, lines) -> str:
+    return store(folder, "feed_lines", [(n, instant(at(n)), line) for n, line in enumerate(lines)])
+
+
 @pytest.fixture
 def run_as_if_stored_in(spark, tmp_path, monkeypatch):
     """Run a query as if its table took so many MiB for each core; its state partitions for each core, and its rows."""
@@ -84,6 +89,16 @@ def test_the_main_job_reads_a_large_file_in_small_tasks(spark, tmp_path, from_fi
     assert spark.conf.get(SCAN_SIZE, None) is None
 
 
+def test_the_ingest_job_reads_a_large_file_in_small_tasks(spark, tmp_path):
+    lines = large_messages()
+    chosen = {"feed.path": store_feed(tmp_path, lines), "feed.format": "parquet", "source.partitions": ""}
+    with scoped_conf(spark, ONE_CORE):
+        job = run_ingest(spark, staging.write_job_properties(spark, str(tmp_path), "feed_lines", chosen), drain=True)
+    assert rows_of(job.topic.read(), "record_id", "payload") == list(enumerate(lines))
+    assert max(n for _, n in job.topic.read().groupBy("partition_id").count().collect()) <= 16
+    assert spark.conf.get(SCAN_SIZE, None) is None
+
+
 @pytest.mark.parametrize(("own", "during"), [("1m", "1m"), ("4096", "4096"), ("1GB", str(16 << 20))])
 def test_a_smaller_scan_size_is_kept_and_a_larger_one_comes_back(spark, own, during):
     with scoped_conf(spark, {SCAN_SIZE: own}):
