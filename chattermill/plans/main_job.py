@@ -112,7 +112,7 @@ def archive_for_outside_readers(spark: SparkSession, data_dir: str, stop_at: dat
 def ingest_then_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs from one properties file, and count what passed each stage from the feed to the outputs."""
     feed = {"feed.path": table_path(data_dir, "feed_lines"), "feed.format": "parquet"}
-    properties = write_job_properties(spark, data_dir, "feed_lines", feed)
+    properties = write_job_properties(spark, data_dir, "feed_lines", feed | word_state(spark, data_dir, "feed_lines"))
     ingest = run_ingest(spark, properties, drain=True)
     etl = run_etl(spark, properties, drain=True)
     rows = F.count("*").alias("n")

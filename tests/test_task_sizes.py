@@ -99,6 +99,24 @@ def test_the_ingest_job_reads_a_large_file_in_small_tasks(spark, tmp_path):
     assert spark.conf.get(SCAN_SIZE, None) is None
 
 
+def test_both_jobs_are_sized_by_a_large_feed_and_account_for_every_line(spark, tmp_path, run_as_if_stored_in):
+    store_feed(tmp_path, [*large_messages(), message(at(200), lang="es"), '{"text":"no time"}', ""])
+    with scoped_conf(spark, ONE_CORE):
+        partitions, rows = run_as_if_stored_in(main_job.ingest_then_etl, 12)
+    published = [pq.read_metadata(file).num_rows for file in tmp_path.glob("work-12/topics/statuses/commit-*/part-*")]
+    assert partitions == 2 and max(published) <= 16
+    assert dict(rows) == {
+        "read": 23,
+        "published": 22,
+        "quarantined": 1,
+        "counted": 21,
+        "archived": 20,
+        "documents": 2,
+        "indexed": 20,
+        "top_lists": 7,
+    }
+
+
 @pytest.mark.parametrize(("own", "during"), [("1m", "1m"), ("4096", "4096"), ("1GB", str(16 << 20))])
 def test_a_smaller_scan_size_is_kept_and_a_larger_one_comes_back(spark, own, during):
     with scoped_conf(spark, {SCAN_SIZE: own}):
